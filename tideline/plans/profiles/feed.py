@@ -1,0 +1,115 @@
+"""The change feed of the current profiles themselves, for consumers further downstream."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tideline import schemas
+from tideline.functions.columns import is_true
+from tideline.operators import cdc
+from tideline.operators.grouping import last_per_key
+from tideline.plans.profiles.changes import PROFILE_RULES, current_changes, parse_changes
+from tideline.plans.profiles.tables import CurrentProfiles
+from tideline.sources import scratch
+from tideline.sources.change_feed import ChangeFeed, versions_between
+from tideline.sources.tables import ParquetTable
+
+PROFILE_FEED = StructType(
+    [*schemas.PROFILE, schemas.COMMIT["_change_type"], schemas.COMMIT["_commit_version"]]
+)
+
+# The version given to what earlier steps have published: lower than any real one.
+_EARLIER = -(2**63)
+
+
+class ProfileFeed:
+    """What each bronze commit did to the current profiles, under that commit's version.
+
+    Progress is counted in whole commits, not in files, because half a commit would publish a
+    state that the table never had. Each write is named after the versions that it covers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._published = ParquetTable(spark, f"{path}/changes", PROFILE_FEED)
+        self._profiles = CurrentProfiles(spark, f"{path}/profiles")
+
+    def read(self, first_version: int | None = None) -> DataFrame:
+        """The inserts, updates and deletes of profiles from a version on."""
+        return versions_between(self._published.read(), first_version)
+
+    def publish(self, bronze: ChangeFeed, commits_per_step: int = 1000) -> None:
+        """Publish all bronze commits that are new, in steps that bound the rows per user."""
+        covered = [tuple(map(int, w.write_id.split(".."))) for w in self._published.writes()]
+        new = bronze.read(covered[-1][1] + 1 if covered else None)
+        versions = sorted(row[0] for row in new.select("_commit_version").distinct().collect())
+        for index in range(0, len(versions), commits_per_step):
+            step = versions[index], versions[index : index + commits_per_step][-1]
+            with scratch.scope(bronze.spark):
+                # The profiles stay one step behind, so they are right whenever a step is repeated.
+                if covered:
+                    self._profiles.merge(_changes(bronze, covered[-1]), _write_id(covered[-1]))
+                self._published.append(self._effects(_changes(bronze, step)), _write_id(step))
+            covered.append(step)
+
+    def _effects(self, changes: DataFrame) -> DataFrame:
+        events = cdc.to_events(changes, PROFILE_RULES)
+        events = events.withColumn("version", F.col(cdc.TIE)["_commit_version"])
+        events = scratch.materialize(
+            last_per_key(events, ["user_id", "version"], [cdc.SEQUENCE, cdc.TIE])
+        )
+        if not self._profiles.events.is_new():
+            stored = self._profiles.affected_by(events)
+            events = events.unionByName(stored.withColumn("version", F.lit(_EARLIER)))
+        return _transitions(events)
+
+
+def _changes(bronze: ChangeFeed, versions: tuple[int, int]) -> DataFrame:
+    return current_changes(parse_changes(bronze.read(*versions)))
+
+
+def _write_id(versions: tuple[int, int]) -> str:
+    return f"{versions[0]}..{versions[1]}"
+
+
+def _transitions(events: DataFrame) -> DataFrame:
+    """From each user's last event per `version`, the rows that enter and leave the table.
+
+    An event leads from its version until a later event overtakes it. It is `shown` if it is an
+    upsert that no truncate has reached yet, and leaves when overtaken or truncated.
+    """
+    by_version = Window.partitionBy("user_id").orderBy("version")
+    place, version = F.struct(cdc.SEQUENCE, cdc.TIE), F.col("version")
+    best_before = F.max(place).over(by_version.rowsBetween(Window.unboundedPreceding, -1))
+    standing = F.struct("version", "shown", "truncated_at")
+    leaders = (
+        events.where(~cdc.does(cdc.TRUNCATE))
+        .withColumn("is_late", is_true(place <= best_before))
+        .where("NOT is_late")
+        .withColumn("truncates", _truncates(events))
+        .withColumn("truncated_at", _first_truncate())
+        .drop("truncates")
+        .withColumn("shown", cdc.does(cdc.UPSERT) & ~is_true(F.col("truncated_at") <= version))
+        .withColumn("former", F.lag(standing).over(by_version))
+        .withColumn("successor", F.lead(standing).over(by_version))
+        .where("shown")
+    )
+    replaces = F.col("former.shown") & ~is_true(F.col("former.truncated_at") < version)
+    leaves_at = F.least("successor.version", "truncated_at")
+    is_replaced = F.col("successor.shown") & (F.col("successor.version") == leaves_at)
+    entry = F.when(replaces, schemas.UPDATE_POSTIMAGE).otherwise(schemas.INSERT)
+    departure = F.when(is_replaced, schemas.UPDATE_PREIMAGE).otherwise(schemas.DELETE)
+    both = F.stack(F.lit(2), entry, version, departure, leaves_at)
+    return leaders.select(
+        *schemas.PROFILE.names, both.alias("_change_type", "_commit_version")
+    ).where("_commit_version IS NOT NULL")
+
+
+def _truncates(events: DataFrame) -> Column:
+    """An array of the truncates, of which there is at most one per version of a step."""
+    truncates = events.where(cdc.does(cdc.TRUNCATE))
+    return truncates.agg(F.collect_list(F.struct("version", cdc.SEQUENCE))).scalar()
+
+
+def _first_truncate() -> Column:
+    reaching = F.filter("truncates", lambda truncate: truncate[cdc.SEQUENCE] >= F.col(cdc.SEQUENCE))
+    return F.array_min(reaching["version"])

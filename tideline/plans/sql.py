@@ -1,0 +1,18 @@
+"""The results of the queries, stated a second time in plain DuckDB SQL for the tests.
+
+`<query>.sql` lies beside the query's code and reads the tables as views under their names.
+`{{name}}` in it stands for the shared subquery in `_<name>.sql`.
+"""
+
+import re
+from pathlib import Path
+
+
+def sql_by_query() -> dict[str, str]:
+    """A complete statement for every query that has one."""
+    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
+
+    def expand(text: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{expand(texts['_' + use[1]])})", text)
+
+    return {name: expand(texts[name]) for name in sorted(texts) if not name.startswith("_")}
