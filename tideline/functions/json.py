@@ -1,73 +1,73 @@
 """Strict reading of JSON text, on top of Spark's variant type."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tideline.functions.columns import evaluated_once
 
-_DOCUMENT = "_document"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# A JSON string, or a number that a variant would spell in its own way, as 1.5 for 1.50.
+_STRING_OR_RESPELLED = r'"((?:[^"\\]++|\\.)*+)"|(-?\d++[.eE][\d.eE+-]*+|-?\d{19,}+|-0)'
 
 
-@dataclass(frozen=True)
-class JsonDocument:
-    """Expressions over one parsed JSON text. A path is member names joined by dots."""
+class JsonDocuments:
+    """Rows with one column of JSON text parsed, once per row, and expressions over the result.
 
-    text: Column
-    envelope: Column
+    The expressions apply to `self.rows`. A path is member names joined by dots.
+    """
 
-    @classmethod
-    def parse(cls, rows: DataFrame, text: Column) -> tuple[DataFrame, "JsonDocument"]:
-        """Parse `text` once per row. The document's expressions apply to the returned rows.
-
-        Spark's parser refuses repeated member names but stops at the end of the first value and
-        ignores the rest. So the text is parsed inside the envelope `[text, its length]`: the
-        length is the second element only if the text is exactly one value.
-        """
-        length = F.octet_length(text)
-        wrapped = F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]"))
-        envelope = F.col(_DOCUMENT)
-        is_whole = F.try_variant_get(envelope, "$[1]", "int") == length
-        rows = rows.withColumn(_DOCUMENT, F.try_parse_json(wrapped))
-        rows = rows.withColumn(_DOCUMENT, evaluated_once(F.when(is_whole, envelope)))
-        return rows, cls(text, envelope)
+    def __init__(self, rows: DataFrame, text: str):
+        # Spark's parser refuses repeated member names, but it ignores whatever follows the first
+        # value. In `[text, its length]` the length comes second only if the text is one value.
+        length = f"octet_length(`{text}`)"
+        parsed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', string({length}), ']'))")
+        whole = F.expr(f"if(try_variant_get(_envelope, '$[1]', 'int') = {length}, _envelope, NULL)")
+        rows = rows.withColumn("_envelope", parsed)
+        self.rows = rows.withColumn("_envelope", evaluated_once(whole))
+        self.text = text
 
     def get(self, path: str, data_type: str) -> Column:
         """The value at `path`, or the whole document for "", if it casts to `data_type`."""
-        return F.try_variant_get(self.envelope, f"$[0].{path}" if path else "$[0]", data_type)
+        return F.expr(_get(path, data_type))
 
     def is_well_formed(self) -> Column:
         """Whether the text is one JSON value in which no object repeats a name."""
-        return self.envelope.isNotNull()
+        return F.expr("_envelope IS NOT NULL")
 
     def is_object(self, path: str = "") -> Column:
         """Whether there is an object at `path`."""
-        return self.get(path, "struct<>").isNotNull()
+        return F.expr(f"{_get(path, 'struct<>')} IS NOT NULL")
 
     def has(self, path: str) -> Column:
         """Whether the member exists, even if it is JSON null."""
-        return self.get(path, "variant").isNotNull()
+        return F.expr(f"{_get(path, 'variant')} IS NOT NULL")
 
     def has_value(self, path: str) -> Column:
         """Whether the member exists and isn't JSON null."""
-        return self.get(path, "string").isNotNull()
+        return F.expr(f"{_get(path, 'string')} IS NOT NULL")
 
-    def string(self, path: str) -> Column:
-        """The member if it is a JSON string, the only type that casts to binary; else null."""
-        return self.get(path, "binary").cast("string")
+    def strings(self, members: StructType) -> Column:
+        """A struct shaped like `members` with those that are JSON strings; null for no object."""
+        # Strings are the only JSON values that cast to binary.
+        binaries = _get("", _with_leaves(members, "binary"))
+        return F.expr(f"cast({binaries} AS {_with_leaves(members, 'string')})")
 
-    def as_text(self, path: str) -> Column:
-        """The member as text: a string's content, or the JSON spelling of any other value.
+    def with_texts(self, members: StructType, name: str) -> DataFrame:
+        """Add the struct `name`, which is like `strings` but has other values as their JSON text.
 
-        A variant holds 1.50 as 1.5, so the rare number is looked up in the original text.
+        The rare object that isn't all strings is parsed again with its numbers kept as spelled.
         """
-        other = self.get(path, "string")
-        numbers_quoted = F.regexp_replace(self.text, _STRING_OR_NUMBER, '"$1$2"')
-        spelling = F.get_json_object(numbers_quoted, f"$.{path}")
-        is_number = other.try_cast("double").isNotNull()
-        return F.coalesce(self.string(path), F.when(is_number, spelling).otherwise(other))
+        is_complete = " AND ".join(f"{path} IS NOT NULL" for path in _leaf_paths(members, name))
+        quoted = f"""regexp_replace(`{self.text}`, r'{_STRING_OR_RESPELLED}', '"$1$2"')"""
+        texts = F.expr(
+            f"""CASE WHEN {name} IS NULL OR {is_complete} THEN {name}
+            ELSE try_variant_get(try_parse_json({quoted}), '$', '{_with_leaves(members, "string")}')
+            END"""
+        )
+        rows = self.rows.withColumn(name, self.strings(members))
+        return rows.withColumn(name, evaluated_once(texts))
 
 
 def json_type(value: Column) -> Column:
@@ -78,3 +78,23 @@ def json_type(value: Column) -> Column:
         " 'ARRAY', 'array', 'OBJECT', 'object')"
     )
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+
+def _get(path: str, data_type: str) -> str:
+    member = f".{path}" if path else ""
+    return f"try_variant_get(_envelope, '$[0]{member}', '{data_type}')"
+
+
+def _with_leaves(shape: DataType, leaf_type: str) -> str:
+    if not isinstance(shape, StructType):
+        return leaf_type
+    fields = (f"`{field.name}`: {_with_leaves(field.dataType, leaf_type)}" for field in shape)
+    return f"struct<{', '.join(fields)}>"
+
+
+def _leaf_paths(shape: DataType, path: str) -> Iterator[str]:
+    if isinstance(shape, StructType):
+        for field in shape:
+            yield from _leaf_paths(field.dataType, f"{path}.`{field.name}`")
+    else:
+        yield path

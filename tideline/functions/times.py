@@ -13,9 +13,10 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"^{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
 _ISO_8601 = (
-    rf"^({_DATE})(?:[Tt ]({_HOUR_MINUTE})(:[0-5]\d(?:[.,]\d+)?)?"
-    r"(?:[Zz]|([+-]\d{2}(?::?\d{2})?))?)?\z"
+    rf"^{_DATE}(?:[Tt ]{_HOUR_MINUTE}(?::[0-5]\d(?:[.,]\d+)?)?(?:[Zz]|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# What an ISO 8601 time may leave out, by the text that comes before it: clock, seconds and zone.
+_OMITTED = {r"^.{10}\z": "T00:00", r"^.{16}(?!:)": ":00", r"^.{19}[.\d]*\z": "Z"}
 
 
 def to_micros(duration: timedelta) -> int:
@@ -55,29 +56,30 @@ def next_utc_midnight(instant: Column | str) -> Column:
     return utc_date(F.timestamp_micros(F.unix_micros(instant) + (MICROS_PER_DAY - 1)))
 
 
-def parse_date(text: Column) -> Column:
-    """The date that `text` spells as `yyyy-MM-dd`; null for any other or an impossible one."""
-    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
+def parse_date(text: str) -> Column:
+    """The date that the column `text` spells as `yyyy-MM-dd`; null if it spells no real one."""
+    return F.expr(rf"try_cast(if(`{text}` RLIKE r'^{_DATE}\z', `{text}`, NULL) AS date)")
 
 
-def parse_iso_time(text: Column) -> Column:
-    """The instant that `text` spells in ISO 8601, cut to microseconds; null if it is none.
+def parse_iso_time(text: str) -> Column:
+    """The instant that the column `text` spells in ISO 8601, cut to microseconds; else null.
 
     A time without a zone is in UTC. The usual, complete spelling costs one match and one cast.
     """
-
-    def group(number: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_8601, number)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(group(1, ""), F.lit("T"), group(2, "00:00"), group(3, ":00"), group(4, "Z"))
-    spelled_out = F.when(text.rlike(_RFC_3339), text).when(
-        text.rlike(_ISO_8601), F.translate(completed, ",", ".")
+    completed = f"translate(`{text}`, 'tz ,', 'TZT.')"
+    for before, default in _OMITTED.items():
+        completed = f"regexp_replace({completed}, r'{before}', '$0{default}')"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN `{text}` RLIKE r'{_RFC_3339}' THEN `{text}`
+            WHEN `{text}` RLIKE r'{_ISO_8601}' THEN {completed}
+        END AS timestamp_ltz)"""
     )
-    return spelled_out.try_cast("timestamp")
 
 
-def is_rfc3339(text: Column) -> Column:
-    """Whether `text` is an RFC 3339 date-time, zone included, on a day that exists."""
-    normal = F.translate(text, "tz", "TZ")
-    return normal.rlike(_RFC_3339) & F.substring_index(normal, "T", 1).try_cast("date").isNotNull()
+def is_rfc3339(text: str) -> Column:
+    """Whether the column `text` is an RFC 3339 date-time, zone included, on a day that exists."""
+    return F.expr(
+        f"translate(`{text}`, 'tz', 'TZ') RLIKE r'{_RFC_3339}'"
+        f" AND try_cast(left(`{text}`, 10) AS date) IS NOT NULL"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import all_of, is_true
 from tideline.operators.grouping import last_per_key
-from tideline.operators.timeline import Timeline, nearest
+from tideline.operators.timeline import Timeline, neighbour
 
 SEQUENCE = "_sequence"
 TIE = "_tie"
@@ -98,13 +98,10 @@ def as_rows(events: DataFrame) -> DataFrame:
 
 def link_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last event per key and sequence, each with the place of the key's next one."""
-    values = [column for column in events.columns if column not in (*keys, SEQUENCE, TIE)]
-    successor = {NEXT_SEQUENCE: nearest(F.col(SEQUENCE)), NEXT_TIE: nearest(F.col("_last")[TIE])}
-    return (
-        Timeline.of(events, keys, [SEQUENCE])
-        .collapse(F.max(F.struct(TIE, *values)).alias("_last"))
-        .look_ahead(**successor)
-        .rows.select(*keys, SEQUENCE, "_last.*", *successor)
+    timeline = Timeline.of(events, keys, [SEQUENCE]).distinct(TIE)
+    linked = timeline.look_ahead(**{NEXT_SEQUENCE: neighbour(SEQUENCE), NEXT_TIE: neighbour(TIE)})
+    return linked.rows.withColumns(
+        {NEXT_SEQUENCE: F.col(NEXT_SEQUENCE)[SEQUENCE], NEXT_TIE: F.col(NEXT_TIE)[TIE]}
     )
 
 

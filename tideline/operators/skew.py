@@ -1,4 +1,4 @@
-"""Joining to a lookup table when one key may hold a large share of all rows."""
+"""Keeping tasks even when one key, or one file, holds a large part of all rows."""
 
 from collections.abc import Sequence
 
@@ -8,28 +8,37 @@ from pyspark.sql import functions as F
 from tideline import settings
 from tideline.sources import files, scratch
 
-# Work is planned in shares of the input: a few per task, each seen this often in a probe.
-SHARES_PER_TASK = 4
+# Work is planned in shares of the input: several per task, each seen this often in a probe.
+SHARES_PER_TASK = 16
 MAX_SHARES = 50_000
 PROBES_PER_SHARE = 20
 
-_HOT_KEY = "_hot_key"
+# The rows of one scan task are spread over at most this many, which keeps output files few.
+MAX_SPREAD = 8
 
 
-def probe(rows: DataFrame) -> DataFrame:
-    """About `PROBES_PER_SHARE` random rows for each share of `rows`, a million at most.
+def spread(scan: DataFrame) -> DataFrame:
+    """Prepare the rows of a scan for costly work on each, such as parsing.
 
-    Probes only decide how work is spread over tasks. No result depends on which rows they hit.
+    A Parquet row group or a topic partition is read by a single task, so a small input can leave
+    most cores idle. It is dealt out evenly. One that fills the cluster twice isn't shuffled.
     """
-    shares = min(SHARES_PER_TASK * settings.shuffle_partitions(rows.sparkSession), MAX_SHARES)
-    fraction = min(1.0, shares * PROBES_PER_SHARE / max(rows.count(), 1))
-    return rows.sample(fraction, seed=0)
+    tasks, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, tasks * MAX_SPREAD)) if 0 < tasks <= 2 * cores else scan
+
 
+def probe(rows: DataFrame) -> DataFrame | None:
+    """About `PROBES_PER_SHARE` random rows for each share of `rows`, a million at most.
 
-def pinned(summary: DataFrame) -> DataFrame | None:
-    """A summary of probes as a constant, so that all its uses agree; None if it is empty."""
-    table = summary.toArrow()
-    return summary.sparkSession.createDataFrame(table, summary.schema) if table.num_rows else None
+    None if all rows together are no burden for one task. Probes only decide how work is laid
+    out; no result depends on which rows they hit.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    if size <= settings.small_input_rows(spark):
+        return None
+    shares = min(SHARES_PER_TASK * settings.shuffle_partitions(spark), MAX_SHARES)
+    share_rows = max(size / shares, settings.small_input_rows(spark) / SHARES_PER_TASK)
+    return rows.sample(min(1.0, PROBES_PER_SHARE / share_rows), seed=0)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -58,15 +67,16 @@ class Lookup:
             raise ValueError(f"a lookup can't be joined with {how!r}")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-
-        probed = probe(facts.select(key_hash(self.keys).alias(_HOT_KEY)))
-        hot = pinned(probed.groupBy(_HOT_KEY).count().where(F.col("count") >= PROBES_PER_SHARE))
-        if hot is None:
+        hot_hashes = self._hot_hashes(facts)
+        if not hot_hashes:
             return facts.join(self.rows, self.keys, how)
-
-        def by_heat(rows: DataFrame, side: str) -> DataFrame:
-            return rows.join(F.broadcast(hot), key_hash(self.keys) == F.col(_HOT_KEY), side)
-
-        hot_lookup = F.broadcast(by_heat(self.rows, "left_semi"))
-        hot_part = by_heat(facts, "left_semi").join(hot_lookup, self.keys, how)
-        return hot_part.unionByName(by_heat(facts, "left_anti").join(self.rows, self.keys, how))
+        is_hot = key_hash(self.keys).isin(hot_hashes)
+        hot = facts.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.keys, how)
+        return hot.unionByName(facts.where(~is_hot).join(self.rows, self.keys, how))
+
+    def _hot_hashes(self, facts: DataFrame) -> list[int]:
+        probes = probe(facts.select(key_hash(self.keys).alias("hash")))
+        if probes is None:
+            return []
+        hot = probes.groupBy("hash").count().where(F.col("count") >= PROBES_PER_SHARE)
+        return [row["hash"] for row in hot.collect()]

@@ -10,7 +10,7 @@ The rows themselves are shuffled once, as for a plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once, same_keys
@@ -22,20 +22,45 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Scan:
-    """A value folded over the rows on one side of a row; null if there are none.
+    """A value taken from the rows on one side of a row; null if there are none.
 
-    `fold` is the aggregate. `merge` joins its result for nearer rows with that for farther ones.
+    Attributes:
+        fold: The aggregate over those rows; None takes the closest value that isn't null.
+        merge: Joins the result for nearer rows with that for farther ones.
+        never_null: Whether the very next row is sure to have a value.
     """
 
     value: Column
-    fold: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-    order_matters: bool = False
+    fold: Callable[[Column], Column] | None = None
+    merge: Callable[[Column, Column], Column] = F.coalesce
+    never_null: bool = False
+
+    def over(self, keys: Sequence[str], order: Sequence[str], ahead: bool) -> Column:
+        """The scan as a plain window expression."""
+        window = Window.partitionBy(*keys)
+        if self.never_null:
+            return (F.lead if ahead else F.lag)(self.value).over(window.orderBy(*order))
+        # Spark recomputes a frame of following rows for each row, so the order is reversed instead.
+        window = window.orderBy(*map(F.desc if ahead else F.asc, order))
+        folded = self.fold(self.value) if self.fold else F.last(self.value, ignorenulls=True)
+        return folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, order: Sequence[str], ahead: bool) -> Column:
+        """The aggregate that gives the scan over a whole slice, as seen from outside it."""
+        if self.fold:
+            return self.fold(self.value)
+        position = F.when(self.value.isNotNull(), F.struct(*order))
+        return (F.min_by if ahead else F.max_by)(self.value, position)
+
+
+def neighbour(*columns: Column | str) -> Scan:
+    """A struct of the adjacent row's `columns`."""
+    return Scan(F.struct(*columns), never_null=True)
 
 
 def nearest(value: Column) -> Scan:
-    """The closest value that isn't null. Of a struct, which never is, this is `lag` or `lead`."""
-    return Scan(value, lambda v: F.last(v, ignorenulls=True), F.coalesce, order_matters=True)
+    """The closest value that isn't null."""
+    return Scan(value)
 
 
 def greatest(value: Column) -> Scan:
@@ -63,14 +88,13 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Lay out `rows`. They are read more than once, so store them first if they are costly."""
-        cuts = _find_cuts(rows, keys, order)
+        cuts = _Cuts.find(rows, keys, order)
         if cuts is None:
             return cls(rows.repartition(*keys) if keys else rows, keys, order, has_cuts=False)
-        sizes = cuts.select(F.size("_cuts"), F.size(F.array_distinct("_cuts"))).collect()
-        sliced = _assign_slices(rows, cuts, keys, order, max(count for count, _ in sizes))
-        # Two cuts at one position reveal a heap of copies, which no cut can divide. Leaving the
-        # first shuffle to `distinct` or `collapse` lets their partial aggregation flatten it.
-        if all(count == distinct for count, distinct in sizes):
+        sliced = cuts.assign_slices(rows, keys, order)
+        # No cut can divide a heap of copies at one position. Leaving the first shuffle to
+        # `distinct` or `collapse` lets them flatten it in the tasks that read it.
+        if not cuts.meet_a_heap:
             sliced = sliced.repartition(*keys, _IS_CUT, _SLICE)
         return cls(sliced, keys, order, has_cuts=True)
 
@@ -79,9 +103,12 @@ class Timeline:
         """The rows with all that has been added to them."""
         return self.sliced.drop(_IS_CUT, _SLICE)
 
-    def distinct(self) -> "Timeline":
-        """Keep one of the rows at each key and position."""
-        return replace(self, sliced=self.sliced.dropDuplicates([*self._slice_keys, *self.order]))
+    def distinct(self, *tie_break: str) -> "Timeline":
+        """Keep one row at each key and position: the last by `tie_break`, or any of equal ones."""
+        position = Window.partitionBy(*self._slice_keys, *self.order)
+        rank = F.row_number().over(position.orderBy(*map(F.desc, tie_break or self.order)))
+        kept = self.sliced.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return replace(self, sliced=kept)
 
     def collapse(self, *aggregates: Column) -> "Timeline":
         """Aggregate the rows at each key and position into one."""
@@ -101,9 +128,8 @@ class Timeline:
         return [*self.keys, _IS_CUT, _SLICE] if self.has_cuts else list(self.keys)
 
     def _scan(self, scans: dict[str, Scan], ahead: bool) -> "Timeline":
-        in_slice = _rows_on_one_side(self._slice_keys, self.order, ahead)
         rows = self.sliced.withColumns(
-            {name: scan.fold(scan.value).over(in_slice) for name, scan in scans.items()}
+            {name: scan.over(self._slice_keys, self.order, ahead) for name, scan in scans.items()}
         )
         if not self.has_cuts:
             return replace(self, sliced=rows)
@@ -118,57 +144,55 @@ class Timeline:
 
     def _beyond_slices(self, scans: dict[str, Scan], ahead: bool) -> DataFrame:
         """For each slice of a cut key, the scans over the key's slices on one side of it."""
-        position = F.struct(*self.order)
-        outermost = F.min_by if ahead else F.max_by
-
-        def summary(scan: Scan) -> Column:
-            if scan.order_matters:
-                return outermost(scan.value, F.when(scan.value.isNotNull(), position))
-            return scan.fold(scan.value)
-
         slices = (
-            self.sliced.where(F.col(_IS_CUT))
+            self.sliced.where(_IS_CUT)
             .groupBy(*self._slice_keys)
-            .agg(*[summary(scan).alias(name) for name, scan in scans.items()])
+            .agg(*[scan.summary(self.order, ahead).alias(name) for name, scan in scans.items()])
         )
-        others = _rows_on_one_side([*self.keys, _IS_CUT], [_SLICE], ahead)
-        beyond = [scan.fold(F.col(name)).over(others).alias(name) for name, scan in scans.items()]
+        beyond = [
+            replace(scan, value=F.col(name)).over([*self.keys, _IS_CUT], [_SLICE], ahead).alias(name)
+            for name, scan in scans.items()
+        ]
         return slices.select(*self.keys, _SLICE, F.struct(*beyond).alias("_beyond"))
 
 
-def _rows_on_one_side(keys: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
-    # Spark recomputes a frame of following rows for each row, so the order is reversed instead.
-    return (
-        Window.partitionBy(*keys)
-        .orderBy(*[F.desc(column) if ahead else F.asc(column) for column in order])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+@dataclass(frozen=True)
+class _Cuts:
+    """For each key with at least a share of the rows, the sorted positions that end its shares."""
 
+    by_key: DataFrame
+    most_per_key: int
+    meet_a_heap: bool
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """For each key with at least a share of the rows, the sorted positions that end its shares."""
-    step = skew.PROBES_PER_SHARE
-    positions = rows.select(skew.key_hash(keys).alias("_cut_key"), F.struct(*order).alias("position"))
-    return skew.pinned(
-        skew.probe(positions)
-        .groupBy("_cut_key")
-        .agg(F.sort_array(F.collect_list("position")).alias("probes"))
-        .where(F.size("probes") >= step)
-        .selectExpr(
-            "_cut_key", f"transform(sequence({step}, size(probes), {step}), n -> probes[n - 1]) _cuts"
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        key, position = skew.key_hash(keys).alias("_cut_key"), F.struct(*order).alias("position")
+        probes, step = skew.probe(rows.select(key, position)), skew.PROBES_PER_SHARE
+        if probes is None:
+            return None
+        share_ends = f"transform(sequence({step}, size(probes), {step}), n -> probes[n - 1])"
+        cuts = (
+            probes.groupBy("_cut_key")
+            .agg(F.sort_array(F.collect_list("position")).alias("probes"))
+            .where(F.size("probes") >= step)
+            .selectExpr("_cut_key", f"{share_ends} AS _cuts")
         )
-    )
-
-
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
-) -> DataFrame:
-    """Number each row's slice by the cuts below it, in a binary search unrolled for codegen."""
-    rows = rows.join(F.broadcast(cuts), skew.key_hash(keys) == F.col("_cut_key"), "left")
-    rows = rows.withColumns({_IS_CUT: F.col("_cut_key").isNotNull(), _SLICE: F.lit(0)})
-    position, found = F.struct(*order), F.col(_SLICE)
-    for bit in reversed(range(most_cuts.bit_length())):
-        candidate = found + 2**bit
-        is_below = F.get("_cuts", candidate - 1) < position
-        rows = rows.withColumn(_SLICE, F.when(is_below, candidate).otherwise(found))
-    return rows.drop("_cut_key", "_cuts").withColumn(_SLICE, evaluated_once(found))
+        # There is at most one cut per share. As a constant they are the same for every reader.
+        found = cuts.toArrow()
+        if not found.num_rows:
+            return None
+        by_key = rows.sparkSession.createDataFrame(found, cuts.schema)
+        repeats = "exists(sequence(1, size(_cuts)), n -> get(_cuts, n - 1) = get(_cuts, n))"
+        counts, heaps = zip(*by_key.selectExpr("size(_cuts)", repeats).collect())
+        return cls(by_key, max(counts), any(heaps))
+
+    def assign_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Number each row's slice by the cuts below it, in a binary search unrolled for codegen."""
+        rows = rows.join(F.broadcast(self.by_key), skew.key_hash(keys) == F.col("_cut_key"), "left")
+        rows = rows.withColumns({_IS_CUT: F.col("_cut_key").isNotNull(), _SLICE: F.lit(0)})
+        position, found = F.struct(*order), F.col(_SLICE)
+        for bit in reversed(range(self.most_per_key.bit_length())):
+            candidate = found + 2**bit
+            is_below = F.get("_cuts", candidate - 1) < position
+            rows = rows.withColumn(_SLICE, F.when(is_below, candidate).otherwise(found))
+        return rows.drop("_cut_key", "_cuts").withColumn(_SLICE, evaluated_once(found))

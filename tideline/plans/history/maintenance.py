@@ -9,7 +9,7 @@ from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.operators import cdc
 from tideline.operators.grouping import stack
-from tideline.operators.timeline import Timeline, nearest
+from tideline.operators.timeline import Timeline, nearest, neighbour
 from tideline.plans.history.periods import end_at, start_at, user_timeline, with_period
 from tideline.plans.profiles.changes import HISTORY_RULES, history_changes, parse_changes
 from tideline.sources.scratch import materialize
@@ -57,15 +57,14 @@ def merged_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
         points(history, start_at(), _STORED_START, end_at().alias("stored_end"), *_VALUES),
         points(history.where("end_ts IS NOT NULL"), end_at(), _STORED_END),
     )
-    at, kind = F.col("at"), F.col("point.kind")
-    point = F.struct("kind", cdc.TIE, cdc.OPERATION, "stored_end", *_VALUES)
+    at, kind = F.col("at"), F.col("kind")
     linked = (
         Timeline.of(known, ["user_id"], ["at"])
-        .collapse(F.max(point).alias("point"))
+        .distinct("kind", cdc.TIE)
         .look_ahead(next_point=nearest(at), next_change=nearest(F.when(kind == _CHANGE, at)))
-        .rows.select("user_id", "at", "point.*", "next_point", "next_change")
+        .rows
     )
-    is_stored = F.col("kind") == _STORED_START
+    is_stored = kind == _STORED_START
     end = F.when(is_stored, F.least("stored_end", "next_change")).otherwise(F.col("next_point"))
     return with_period(linked.where(is_stored | cdc.does(cdc.UPSERT)), at, end).select(
         *schemas.HISTORY.names, F.when(is_stored, "stored").otherwise("feed").alias("origin")
@@ -83,7 +82,7 @@ def compact_versions(history: DataFrame, tracked: Sequence[str] = TRACKED_COLUMN
     versions = (
         user_timeline(history)
         .distinct()
-        .look_back(before=nearest(F.struct(end_at().alias("end"), content.alias("content"))))
+        .look_back(before=neighbour(end_at().alias("end"), content.alias("content")))
         .look_back(open_run=nearest(opens_run))
         .rows
     )

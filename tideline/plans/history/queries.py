@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tideline import schemas
 from tideline.functions.text import decode_utf8
+from tideline.operators.skew import spread
 from tideline.plans.history import audits, maintenance, validity
 from tideline.plans.profiles.changes import flat_profile
 from tideline.schemas import VERSION_END, VERSION_KEY, VERSION_START
@@ -73,7 +74,7 @@ def history_merge_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored history, closing and splitting versions where it reaches."""
     stored = STORED_HISTORY.path(data_dir)
     history = ParquetTable(spark, new_folder(spark, "history"), schemas.HISTORY, stored)
-    merged = maintenance.merge_changes(history, BRONZE_CHANGES.read(spark, data_dir))
+    merged = maintenance.merge_changes(history, spread(BRONZE_CHANGES.read(spark, data_dir)))
     return merged.select(*VERSION_KEY, *VERSION_END, "origin", "source.record_offset")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.operators.skew import Lookup
-from tideline.operators.timeline import Timeline, nearest
+from tideline.operators.timeline import Timeline, neighbour
 from tideline.schemas import RECORD_KEY
 from tideline.sources.change_feed import of_type
 from tideline.sources.scratch import materialize
@@ -18,7 +18,7 @@ def find_gaps(feed: DataFrame) -> DataFrame:
     return (
         Timeline.of(inserts, ["topic_partition"], ["record_offset"])
         .collapse(F.min("record_ts").alias("record_ts"))
-        .look_back(before=nearest(F.struct("record_offset", "record_ts")))
+        .look_back(before=neighbour("record_offset", "record_ts"))
         .rows.selectExpr(
             "topic_partition",
             "before.record_offset + 1 AS first_missing",

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.operators.skew import spread
 from tideline.plans.monitoring import layers, offsets, sketches
 from tideline.plans.monitoring.tables import HourlyThroughput, Landings
 from tideline.sources.datasets import BRONZE_CHANGES, SINK_RECORDS, TOPIC_RECORDS
@@ -44,7 +45,7 @@ def full_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users changed their profile on each day and in the week up to it."""
-    return sketches.distinct_users(BRONZE_CHANGES.read(spark, data_dir))
+    return sketches.distinct_users(spread(BRONZE_CHANGES.read(spark, data_dir)))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

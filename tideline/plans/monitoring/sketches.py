@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.functions.times import utc_date
 from tideline.plans.bronze.state import latency_ms
-from tideline.plans.profiles.changes import with_user_id
+from tideline.plans.profiles.changes import with_members
 from tideline.sources.change_feed import of_type
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -23,7 +23,7 @@ def distinct_users(feed: DataFrame, window_days: int = 7) -> DataFrame:
 
     The window's estimate comes from merging daily sketches, so each row is read once.
     """
-    inserts = with_user_id(of_type(feed, schemas.INSERT)).where("user_id IS NOT NULL")
+    inserts = with_members(of_type(feed, schemas.INSERT), "user_id").where("user_id IS NOT NULL")
     # The sketch would ignore an empty id, so it is given a hash.
     days = inserts.groupBy(utc_date("record_ts").alias("seen_on")).agg(
         F.count("*").alias("rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tideline.concurrency import run_together
 from tideline.operators.grouping import stack
 from tideline.operators.skew import Lookup
-from tideline.plans.profiles.changes import with_user_id
+from tideline.plans.profiles.changes import with_members
 from tideline.sources.tables import ParquetTable
 
 _REQUESTS = "user_id string, first_requested_at timestamp"
@@ -64,7 +64,7 @@ def _with_owners(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     if "user_id" in rows.columns:
         return rows, ["user_id"]
     keyed = rows.withColumn("_key", F.col("record_key").cast("string"))
-    return with_user_id(keyed), ["_key", "user_id"]
+    return with_members(keyed, "user_id"), ["_key", "user_id"]
 
 
 def _requested_owners(rows: DataFrame, users: Lookup) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.operators.skew import spread
 from tideline.plans.privacy.erasure import Erasure
 from tideline.plans.privacy.users import is_sampled, link_accounts, sample_feed
-from tideline.plans.profiles.changes import with_user_id
+from tideline.plans.profiles.changes import with_members
 from tideline.sources.datasets import (
     BRONZE_CHANGES,
     ERASURE_REQUESTS,
@@ -21,8 +22,8 @@ from tideline.sources.tables import MaterializedView
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write feed, sink, profiles and history without the requested users, and count what went."""
     tables = {
-        "feed": BRONZE_CHANGES.read(spark, data_dir),
-        "sink": SINK_RECORDS.read(spark, data_dir),
+        "feed": spread(BRONZE_CHANGES.read(spark, data_dir)),
+        "sink": spread(SINK_RECORDS.read(spark, data_dir)),
         "profile": STORED_PROFILES.read(spark, data_dir),
         "history": STORED_HISTORY.read(spark, data_dir),
     }
@@ -35,9 +36,9 @@ def user_consistent_sample(
 ) -> DataFrame:
     """Write a development copy of the feed with some users' complete changes, and list them."""
     copy = MaterializedView(spark, new_folder(spark, "sample_feed"), schemas.CHANGE_FEED)
-    copy.refresh(sample_feed(BRONZE_CHANGES.read(spark, data_dir), fraction, seed))
+    copy.refresh(sample_feed(spread(BRONZE_CHANGES.read(spark, data_dir)), fraction, seed))
     return (
-        with_user_id(copy.read())
+        with_members(copy.read(), "user_id")
         .where(is_sampled(fraction, seed))
         .groupBy("user_id")
         .agg(

@@ -7,7 +7,7 @@ from tideline import schemas
 from tideline.functions.text import fold_ascii
 from tideline.operators.components import connected_components
 from tideline.operators.skew import Lookup
-from tideline.plans.profiles.changes import with_user_id
+from tideline.plans.profiles.changes import with_members
 from tideline.sources.scratch import materialize
 
 # Senders fill in addresses under this reserved top-level domain when they have none.
@@ -23,7 +23,7 @@ def is_sampled(fraction: float, seed: int) -> Column:
 def sample_feed(feed: DataFrame, fraction: float, seed: int) -> DataFrame:
     """All changes of a fraction of the users, and the truncates, which concern everyone."""
     is_kept = is_sampled(fraction, seed) | (F.col("_change_type") == schemas.TRUNCATE)
-    return with_user_id(feed).where(is_kept).select(*feed.columns)
+    return with_members(feed, "user_id").where(is_kept).select(*feed.columns)
 
 
 def link_accounts(history: DataFrame) -> DataFrame:

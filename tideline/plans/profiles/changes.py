@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline import schemas
-from tideline.functions.columns import evaluated_once
-from tideline.functions.json import JsonDocument
+from tideline.functions.json import JsonDocuments
 from tideline.functions.times import parse_date, parse_iso_time
 from tideline.operators.cdc import ChangeRules
 from tideline.plans.bronze.state import ROW_CHANGES
@@ -54,52 +53,41 @@ def parse_changes(feed: DataFrame) -> DataFrame:
     """Add the profile in `value_str` to each row as typed columns; no payload can fail the job.
 
     `parsed` says whether the payload is a JSON object, and `fault` names the first thing wrong
-    with it. The text is parsed once per row, and members that a caller drops aren't extracted.
+    with it. Members that are missing or unreadable are null.
     """
-    rows, payload = JsonDocument.parse(feed, F.col("value_str"))
-    texts = ("user_id", "email", "first_name", "last_name", "subscription_level")
-    preferences = [payload.as_text(f"preferences.{n}").alias(n) for n in schemas.PREFERENCES.names]
-    rows = rows.withColumns(
-        {
-            "parsed": payload.is_object(),
-            **{name: payload.as_text(name) for name in texts},
-            "preferences": F.when(payload.is_object("preferences"), F.struct(*preferences)),
-            "last_login": payload.string("last_login"),
-            "registration_date": payload.string("registration_date"),
-        }
-    ).withColumns(
-        {
-            "last_login": parse_iso_time(F.col("last_login")),
-            "registration_date": parse_date(F.col("registration_date")),
-        }
-    )
-
-    def is_lost(name: str) -> Column:
-        return F.col(name).isNull() & payload.has_value(name)
-
+    documents = JsonDocuments(feed, "value_str")
+    typed = {
+        "last_login": parse_iso_time("last_login"),
+        "registration_date": parse_date("registration_date"),
+    }
+    rows = documents.with_texts(schemas.PAYLOAD, "sent").select("*", "sent.*").withColumns(typed)
+    lost_time = " OR ".join(f"{name} IS NULL AND sent.{name} IS NOT NULL" for name in typed)
+    lost_preferences = F.expr("preferences IS NULL") & documents.has_value("preferences")
     fault = (
-        F.when(F.col("value_str").isNull(), NULL_VALUE)
-        .when(~payload.is_well_formed(), MALFORMED)
-        .when(~F.col("parsed"), NOT_OBJECT)
-        .when(F.col("user_id").isNull(), NO_USER_ID)
-        .when(is_lost("last_login") | is_lost("registration_date") | is_lost("preferences"), BAD_CAST)
+        F.when(F.expr("value_str IS NULL"), NULL_VALUE)
+        .when(~documents.is_well_formed(), MALFORMED)
+        .when(F.expr("sent IS NULL"), NOT_OBJECT)
+        .when(F.expr("user_id IS NULL"), NO_USER_ID)
+        .when(F.expr(lost_time) | lost_preferences, BAD_CAST)
     )
-    return rows.select(*feed.columns, "parsed", *schemas.PAYLOAD.names, fault.alias("fault"))
+    judged = rows.withColumns({"parsed": F.expr("sent IS NOT NULL"), "fault": fault})
+    return judged.select(*feed.columns, "parsed", *schemas.PAYLOAD.names, "fault")
 
 
 def fail_on_unreadable(parsed: DataFrame) -> DataFrame:
     """`parsed` with a check that raises at the first change with malformed JSON or a bad cast."""
-    is_unreadable = F.col("_change_type").isin(*ROW_CHANGES) & F.col("fault").isin(
-        MALFORMED, BAD_CAST
-    )
-    message = F.format_string("%s payload in partition %d at offset %d", "fault", *schemas.RECORD_KEY)
+    is_change = F.col("_change_type").isin(*ROW_CHANGES)
+    is_unreadable = is_change & F.col("fault").isin(MALFORMED, BAD_CAST)
+    template = "%s payload in partition %d at offset %d"
+    message = F.format_string(template, "fault", *schemas.RECORD_KEY)
     return parsed.where(F.when(is_unreadable, F.raise_error(message)).otherwise(True))
 
 
-def with_user_id(rows: DataFrame) -> DataFrame:
-    """Add only `user_id`, as `parse_changes` reads it."""
-    parsed, payload = JsonDocument.parse(rows, F.col("value_str"))
-    return parsed.select(*rows.columns, evaluated_once(payload.as_text("user_id")).alias("user_id"))
+def with_members(rows: DataFrame, *names: str) -> DataFrame:
+    """Add only some of the payload's text columns, which is cheaper than `parse_changes`."""
+    members = StructType([schemas.PAYLOAD[name] for name in names])
+    parsed = JsonDocuments(rows, "value_str").with_texts(members, "sent")
+    return parsed.select(*rows.columns, "sent.*")
 
 
 def is_profile_change() -> Column:

@@ -8,6 +8,7 @@ from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.operators import cdc
 from tideline.operators.grouping import last_per_key
+from tideline.operators.skew import spread
 from tideline.plans.profiles.changes import PROFILE_RULES, current_changes, parse_changes
 from tideline.plans.profiles.tables import CurrentProfiles
 from tideline.sources import scratch
@@ -64,7 +65,7 @@ class ProfileFeed:
 
 
 def _changes(bronze: ChangeFeed, versions: tuple[int, int]) -> DataFrame:
-    return current_changes(parse_changes(bronze.read(*versions)))
+    return current_changes(parse_changes(spread(bronze.read(*versions))))
 
 
 def _write_id(versions: tuple[int, int]) -> str:

@@ -7,7 +7,7 @@ from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.operators.timeline import Timeline, greatest
 from tideline.plans.bronze.state import ROW_CHANGES
-from tideline.plans.profiles.changes import IS_ENGLISH, parse_changes, with_user_id
+from tideline.plans.profiles.changes import IS_ENGLISH, with_members
 from tideline.sources.change_feed import of_type
 from tideline.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def find_late_changes(feed: DataFrame) -> DataFrame:
 
     Rows are sorted by time within a commit, so only an earlier commit can hold a later time.
     """
-    inserts = with_user_id(of_type(feed, schemas.INSERT)).where("user_id IS NOT NULL")
+    inserts = with_members(of_type(feed, schemas.INSERT), "user_id").where("user_id IS NOT NULL")
     inserts = inserts.withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
     inserts = materialize(inserts.select(*_FEED_ROW, "user_id", "record_ts"))
     return (
@@ -41,7 +41,7 @@ def explain_deletes(feed: DataFrame) -> DataFrame:
     It is 'effective' unless it names no user ('unusable'), never reaches that table
     ('no_language', 'quarantined'), or the user has a later English message by then ('stale').
     """
-    parsed = parse_changes(of_type(feed, *ROW_CHANGES))
+    parsed = with_members(of_type(feed, *ROW_CHANGES), "user_id", "preferences")
     effect = (
         F.when(F.col("user_id").isNull(), "unusable")
         .when(F.col("preferences.language").isNull(), "no_language")

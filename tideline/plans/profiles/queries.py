@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tideline import schemas
 from tideline.operators.numbering import number_rows
+from tideline.operators.skew import spread
 from tideline.plans.profiles import merges, ordering
 from tideline.plans.profiles.changes import flat_profile, parse_changes
 from tideline.plans.profiles.feed import ProfileFeed
@@ -25,7 +26,7 @@ from tideline.streaming.flows import Target
 
 def profile_changes_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every feed row as a typed profile change with its lineage."""
-    parsed = parse_changes(BRONZE_CHANGES.read(spark, data_dir))
+    parsed = parse_changes(_read_feed(spark, data_dir))
     shown = parsed.select("parsed", *flat_profile(), *schemas.SOURCE.names, *schemas.COMMIT.names)
     return shown.withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
 
@@ -80,7 +81,7 @@ def profiles_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored profiles, and show what became of each user."""
     stored = STORED_PROFILES.path(data_dir)
     profiles = ParquetTable(spark, new_folder(spark, "profiles"), schemas.PROFILE, stored)
-    return merges.merge_backlog(profiles, BRONZE_CHANGES.read(spark, data_dir)).select(
+    return merges.merge_backlog(profiles, _read_feed(spark, data_dir)).select(
         "user_id",
         "action",
         "email",
@@ -130,12 +131,16 @@ def profiles_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the profile messages that were committed after a newer one of the same user."""
-    return ordering.find_late_changes(BRONZE_CHANGES.read(spark, data_dir))
+    return ordering.find_late_changes(_read_feed(spark, data_dir))
 
 
 def delete_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each delete in bronze whether it could remove a profile, or why not."""
-    return ordering.explain_deletes(BRONZE_CHANGES.read(spark, data_dir))
+    return ordering.explain_deletes(_read_feed(spark, data_dir))
+
+
+def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(BRONZE_CHANGES.read(spark, data_dir))
 
 
 def _apply_feed(spark: SparkSession, data_dir: str, *targets: Target) -> None:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline import schemas
+from tideline.operators.skew import spread
 from tideline.plans.history.periods import with_period
 from tideline.plans.profiles import changes
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import ParquetTable
-from tideline.streaming.flows import Target, run_flow
+from tideline.streaming.flows import Target, fan_out, run_flow
 from tideline.streaming.scd import Scd1Table, Scd2Table
 from tideline.streaming.totals import RunningTotals
 
@@ -20,12 +21,19 @@ def apply_feed(feed: DataFrame, progress: str, *targets: Target, strict: bool =
     With `strict`, malformed JSON or a member that can't be cast fails the run before any
     target has received the batch.
     """
-    parsed = changes.parse_changes(feed).drop("record_key", "record_value")
-    if strict:
-        parsed = changes.fail_on_unreadable(parsed)
-    # The raw text is the bulk of a row, and only the table of rejects wants it.
-    faulty_text = F.when(F.col("fault").isNotNull(), F.col("value_str"))
-    run_flow(parsed.withColumn("value_str", faulty_text), progress, *targets)
+
+    def deliver(batch: DataFrame, write_id: str) -> None:
+        # The raw text is the bulk of a row, and only the table of rejects wants it.
+        faulty_text = F.expr("if(fault IS NULL, NULL, value_str)")
+        parsed = changes.parse_changes(spread(batch)).withColumn("value_str", faulty_text)
+        if strict:
+            fan_out(changes.fail_on_unreadable(parsed), write_id, targets)
+        elif len(targets) > 1:
+            fan_out(parsed, write_id, targets)
+        else:
+            targets[0].write(targets[0].select(parsed), write_id)
+
+    run_flow(feed.drop("record_key", "record_value"), progress, Target(deliver))
 
 
 class CurrentProfiles(Scd1Table):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideline import schemas
 from tideline.functions.columns import evaluated_once
-from tideline.functions.json import JsonDocument, json_type
+from tideline.functions.json import JsonDocuments, json_type
 from tideline.functions.text import list_labels
 from tideline.functions.times import is_rfc3339, parse_date
 from tideline.sources.change_feed import of_type
@@ -24,7 +24,7 @@ DECLARED_TYPES = {
     "subscription_level": "string",
 }
 DECLARED_FORMATS = {
-    "email": lambda text: text.rlike(r"^[^@\s]+@[^@\s]+\z"),
+    "email": lambda text: F.col(text).rlike(r"^[^@\s]+@[^@\s]+\z"),
     "last_login": is_rfc3339,
     "registration_date": lambda text: parse_date(text).isNotNull(),
 }
@@ -33,31 +33,22 @@ DECLARED_FORMATS = {
 def check_messages(records: DataFrame) -> DataFrame:
     """Add `reasons`: the ways in which `record_value` breaks the schema, or '' if it doesn't."""
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    rows, message = JsonDocument.parse(records.withColumn("_text", text), F.col("_text"))
-    # One verdict per member comes first, so that each member is extracted once.
-    verdicts = F.struct(*[_verdict(message, path).alias(path) for path in DECLARED_TYPES])
-    violations = {
-        f"{kind}:{path}": F.col("_verdicts")[path] == kind
-        for path in DECLARED_TYPES
-        for kind in ("missing", "type", "format")
-        if kind != "format" or path in DECLARED_FORMATS
-    }
-    reasons = F.when(message.is_object(), list_labels(violations)).otherwise("not_object")
-    checked = rows.withColumn("_verdicts", evaluated_once(verdicts))
-    return checked.select(*records.columns, reasons.alias("reasons"))
+    messages = JsonDocuments(records.withColumn("_text", text), "_text")
+    rows = messages.rows.withColumn("_sent", evaluated_once(messages.strings(schemas.PAYLOAD)))
+    violations = F.array(*[_violation(messages, path) for path in DECLARED_TYPES])
+    reasons = F.when(F.col("_sent").isNull(), "not_object").otherwise(
+        F.array_join(F.sort_array(violations), ",")
+    )
+    return rows.select("*", "_sent.*").select(*records.columns, reasons.alias("reasons"))
 
 
-def _verdict(message: JsonDocument, path: str) -> Column:
-    """'missing', 'type' or 'format'; null if the member is sound or its parent is no object."""
-    if DECLARED_TYPES[path] == "object":
-        has_type = message.is_object(path)
-    else:
-        has_type = message.string(path).isNotNull()
-    has_format = DECLARED_FORMATS.get(path, lambda text: F.lit(True))(message.string(path))
+def _violation(messages: JsonDocuments, path: str) -> Column:
+    """What is wrong with a member, given a column `path` that has it if its type is right."""
+    is_misspelled = ~DECLARED_FORMATS[path](path) if path in DECLARED_FORMATS else F.lit(False)
     return (
-        F.when(has_type, F.when(~has_format, "format"))
-        .when(message.has(path), "type")
-        .when(message.is_object(path.rpartition(".")[0]), "missing")
+        F.when(F.col(path).isNotNull(), F.when(is_misspelled, f"format:{path}"))
+        .when(messages.has(path), f"type:{path}")
+        .when(messages.is_object(path.rpartition(".")[0]), f"missing:{path}")
     )
 
 
@@ -67,10 +58,10 @@ def observed_members(feed: DataFrame) -> DataFrame:
     Payloads come in far fewer shapes than there are rows. So rows are counted by shape, and only
     one example of each shape is taken apart.
     """
-    rows, payload = JsonDocument.parse(of_type(feed, schemas.INSERT), F.col("value_str"))
+    payloads = JsonDocuments(of_type(feed, schemas.INSERT), "value_str")
     shapes = (
-        rows.where(payload.is_object())
-        .groupBy(F.schema_of_variant(payload.get("", "variant")))
+        payloads.rows.where(payloads.is_object())
+        .groupBy(F.schema_of_variant(payloads.get("", "variant")))
         .agg(
             F.any_value("value_str").alias("example"),
             F.count("*").alias("row_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.operators.expectations import Expectations
 from tideline.operators.grouping import stack
+from tideline.operators.skew import spread
 from tideline.plans.profiles.changes import IS_ENGLISH
 from tideline.plans.profiles.tables import apply_feed
 from tideline.plans.quality.payloads import observed_members
@@ -63,4 +64,4 @@ def expectation_split(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members and types that payloads have, declared or not, and since when."""
-    return observed_members(BRONZE_CHANGES.read(spark, data_dir))
+    return observed_members(spread(BRONZE_CHANGES.read(spark, data_dir)))

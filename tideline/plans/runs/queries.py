@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideline.operators import cdc
 from tideline.operators.grouping import stack
 from tideline.plans.bronze.edits import delete_offsets
-from tideline.plans.profiles.changes import with_user_id
+from tideline.plans.profiles.changes import with_members
 from tideline.plans.runs.lakehouse import Lakehouse, Tables
 from tideline.sources.datasets import BRONZE_CHANGES, OFFSET_DELETES, SINK_RECORDS, TOPIC_RECORDS
 from tideline.sources.scratch import new_folder
@@ -58,7 +58,7 @@ def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     version = delete_offsets(tables.bronze, OFFSET_DELETES.read(spark, data_dir))
     tables.propagate()
 
-    deleted = with_user_id(tables.deleted.read().where(F.col("commit_version") == version))
+    deleted = with_members(tables.deleted.read().where(F.col("commit_version") == version), "user_id")
     deleted = _marked(deleted.where("user_id IS NOT NULL"), "is_deleted")
     flags = ["profile_before", "profile_after", "open_before", "open_after"]
     return (

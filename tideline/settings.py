@@ -5,6 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 MAX_FILES_PER_TRIGGER = "spark.tideline.maxFilesPerTrigger"
+SMALL_INPUT_ROWS = "spark.tideline.smallInputRows"
 
 # No result depends on these. They make output tables prunable by time and planning cheaper.
 RECOMMENDED = {
@@ -37,3 +38,8 @@ def max_files_per_trigger(spark: SparkSession) -> int | None:
     """How many input files one micro-batch takes; None takes all that are waiting."""
     setting = spark.conf.get(MAX_FILES_PER_TRIGGER, None)
     return int(setting) if setting else None
+
+
+def small_input_rows(spark: SparkSession) -> int:
+    """The number of rows up to which an input isn't searched for hot keys."""
+    return int(spark.conf.get(SMALL_INPUT_ROWS, "100000"))

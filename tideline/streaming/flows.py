@@ -1,6 +1,6 @@
 """Flows: streaming queries that process what is waiting, write it to tables and stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,26 +23,22 @@ class Target:
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def run_flow(stream: DataFrame, progress: str, *targets: Target) -> None:
+def run_flow(stream: DataFrame, progress: str, target: Target) -> None:
     """Deliver all that `stream` has beyond the position kept in `progress`, exactly once.
 
-    After a stop Spark replays the unfinished batch, and the targets that already have it skip
-    it. With several targets a batch is read and computed once, and they write side by side.
+    After a stop Spark replays the unfinished batch, and a target that already has it skips it.
     """
-    if len(targets) == 1:
-        stream, write = targets[0].select(stream), targets[0].write
-    else:
-        write = partial(_fan_out, targets)
 
     def deliver(batch: DataFrame, batch_number: int) -> None:
         spark = batch.sparkSession
         # Batch numbers start again with every new checkpoint, but the query id doesn't recur.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch.scope(spark):
-            write(batch, f"{query_id}.{batch_number}")
+            target.write(batch, f"{query_id}.{batch_number}")
 
     query = (
-        stream.writeStream.foreachBatch(deliver)
+        target.select(stream)
+        .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", f"{progress}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -53,7 +49,14 @@ def run_flow(stream: DataFrame, progress: str, *targets: Target) -> None:
         query.stop()
 
 
-def _fan_out(targets: tuple[Target, ...], batch: DataFrame, write_id: str) -> None:
-    rows = scratch.materialize(batch)
-    writes = (partial(target.write, target.select(rows), write_id) for target in targets)
-    run_together(batch.sparkSession, writes)
+def fan_out(rows: DataFrame, write_id: str, targets: Sequence[Target]) -> None:
+    """Compute all of a batch once, and then write it to the `targets` side by side."""
+    # Whole rows are cached several times faster than columns, which Spark would try to compress.
+    cached = rows.selectExpr("struct(*) AS row").persist()
+    try:
+        cached.count()
+        shared = cached.select("row.*")
+        writes = (partial(target.write, target.select(shared), write_id) for target in targets)
+        run_together(rows.sparkSession, writes)
+    finally:
+        cached.unpersist()
