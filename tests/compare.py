@@ -5,26 +5,24 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tideline.sources.datasets import DATASETS
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for dataset in DATASETS:
-        path = Path(dataset.path(data_dir))
-        pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {dataset.name} AS SELECT * FROM '{pattern}'")
-    return connection
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    """The result of an in-memory DuckDB that has a view for each table of a data folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for dataset in DATASETS:
+            path = Path(dataset.path(data_dir))
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {dataset.name} AS SELECT * FROM '{pattern}'")
+        return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows equally often in any order."""
-    actual = result.toArrow()
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     got, wanted = _rows(actual), _rows(expected)
     extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert not extra and not missing, (

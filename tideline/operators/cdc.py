@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline import schemas
 from tideline.functions.columns import all_of, is_true
 from tideline.operators.grouping import last_per_key
 from tideline.operators.timeline import Timeline, neighbour
@@ -98,10 +99,12 @@ def as_rows(events: DataFrame) -> DataFrame:
 
 def link_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last event per key and sequence, each with the place of the key's next one."""
-    timeline = Timeline.of(events, keys, [SEQUENCE]).distinct(TIE)
-    linked = timeline.look_ahead(**{NEXT_SEQUENCE: neighbour(SEQUENCE), NEXT_TIE: neighbour(TIE)})
-    return linked.rows.withColumns(
-        {NEXT_SEQUENCE: F.col(NEXT_SEQUENCE)[SEQUENCE], NEXT_TIE: F.col(NEXT_TIE)[TIE]}
+    return (
+        Timeline.of(events, keys, [SEQUENCE])
+        .distinct(TIE)
+        .look_ahead(_next=neighbour(SEQUENCE, TIE))
+        .rows.withColumns({NEXT_SEQUENCE: F.col("_next")[SEQUENCE], NEXT_TIE: F.col("_next")[TIE]})
+        .drop("_next")
     )
 
 
@@ -126,3 +129,19 @@ def apply_scd2(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     A delete closes a version and opens none. Truncates don't touch a history.
     """
     return as_versions(link_events(to_events(changes, rules).where(~does(TRUNCATE)), rules.keys))
+
+
+def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change feed, with `_change_type`, that turns one state of a keyed table into another."""
+    row = F.struct(*after.columns)
+    both = before.select(*keys, row.alias("old")).join(
+        after.select(*keys, row.alias("new")), list(keys), "full"
+    )
+    leaves = F.when(F.expr("new IS NULL"), schemas.DELETE).otherwise(schemas.UPDATE_PREIMAGE)
+    enters = F.when(F.expr("old IS NULL"), schemas.INSERT).otherwise(schemas.UPDATE_POSTIMAGE)
+    return (
+        both.where("NOT old <=> new")
+        .select(F.stack(F.lit(2), "old", leaves, "new", enters).alias("image", "_change_type"))
+        .where("image IS NOT NULL")
+        .select("image.*", "_change_type")
+    )

@@ -6,32 +6,26 @@ Brand and Todor, "In-database connected component analysis", 2020), so the passe
 a small multiple of the first.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.skew import Lookup
 from tideline.sources.scratch import materialize
 
-# What is left below this many edges fits one task with ease and isn't worth a dozen more passes.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with its `component`, named by one of its nodes."""
-    merges: list[Lookup] = []
-    edges = materialize(edges.select("a", "b"))
-    while not merges or edges.count() > remainder_edges:
-        merges.append(Lookup(_choose_targets(edges, len(merges)), ["node"]))
-        edges = materialize(_contract(edges, merges[-1]))
+    return _label(materialize(edges.select("a", "b")), pass_number=0)
+
 
-    labels = _label_remainder(edges)
-    for merge in reversed(merges):
-        of_target = Lookup(labels.withColumnRenamed("node", "target"), ["target"])
-        labels = of_target.join_to(merge.rows, "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
-    return labels
+def _label(edges: DataFrame, pass_number: int) -> DataFrame:
+    merges = Lookup(_choose_targets(edges, pass_number), ["node"])
+    remaining = materialize(_contract(edges, merges))
+    if remaining.isEmpty():
+        return merges.rows.withColumnRenamed("target", "component")
+    of_target = _label(remaining, pass_number + 1).withColumnRenamed("node", "target")
+    labelled = Lookup(of_target, ["target"]).join_to(merges.rows, "left")
+    return labelled.select("node", F.coalesce("component", "target").alias("component"))
 
 
 def _priority(node: str, pass_number: int) -> Column:
@@ -49,29 +43,9 @@ def _choose_targets(edges: DataFrame, pass_number: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
+def _contract(edges: DataFrame, merges: Lookup) -> DataFrame:
     for end in ("a", "b"):
-        moved = merge.join_to(edges.withColumnRenamed(end, "node"))
+        moved = merges.join_to(edges.withColumnRenamed(end, "node"))
         edges = moved.drop("node").withColumnRenamed("target", end)
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where("a <> b").select(*ends).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph whose size the caller has checked."""
-
-    def label(remainder: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for a, b in zip(remainder["a"], remainder["b"]):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    labels = edges.toDF("node", "component").schema
-    return edges.groupBy().applyInPandas(label, labels)

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.sources.scratch import checkpoint
+
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -23,7 +25,7 @@ def number_rows(rows: DataFrame, *order: Column, name: str = "position") -> Numb
     Each task of the sort counts its own rows, and the sizes of the ranges before it are added.
     The checkpoint fixes the ranges, which a second run of the sort could choose differently.
     """
-    ranked = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    ranked = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranked.groupBy(range_number).count().collect())
     ends = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)

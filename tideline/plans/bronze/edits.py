@@ -7,7 +7,7 @@ from tideline import schemas
 from tideline.operators.skew import Lookup
 from tideline.plans.bronze.state import ROW_CHANGES, change_order, live_rows
 from tideline.sources import scratch
-from tideline.sources.change_feed import ChangeFeed, Head, of_type
+from tideline.sources.change_feed import ChangeFeed, of_type, versions_between
 
 OFFSET_DRAW = "draw_no int, min_offset bigint, max_offset bigint, random_offsets bigint"
 
@@ -22,7 +22,7 @@ def draw_offsets(profiles: DataFrame, draws: int = 10, seed: int | None = None)
     bounds = profiles.agg(F.min(offset).alias("min_offset"), F.max(offset).alias("max_offset"))
     span = F.col("max_offset").cast("decimal(20)") - F.col("min_offset")
     drawn = F.col("min_offset") + F.floor(span * F.rand(seed).cast("decimal(16, 16)"))
-    return bounds.withColumn("draw_no", F.explode(F.lit(list(range(draws))))).select(
+    return bounds.withColumn("draw_no", F.expr(f"explode(sequence(0, {draws - 1}))")).select(
         "draw_no", "min_offset", "max_offset", drawn.cast("bigint").alias("random_offsets")
     )
 
@@ -43,12 +43,13 @@ def delete_offsets(bronze: ChangeFeed, draw: DataFrame) -> int | None:
 
     Returns the commit's version, or None if no row matched, as on a second run.
     """
-    head = bronze.head()
     with scratch.scope(bronze.spark):
         offsets = offset_lookup(draw)
-        doomed = rows_at_offsets(bronze.read(last_version=head.version), offsets)
-        deletes = doomed.withColumn("_change_type", F.lit(schemas.DELETE))
-        version = _commit_if_any(bronze, deletes, "delete", head)
+
+        def deletes(feed: DataFrame) -> DataFrame:
+            return rows_at_offsets(feed, offsets).withColumn("_change_type", F.lit(schemas.DELETE))
+
+        version = bronze.edit("delete", deletes)
         if version is not None:
             if kept := rows_at_offsets(bronze.read(last_version=version), offsets).count():
                 raise RuntimeError(f"{kept} rows at deleted offsets are live in version {version}")
@@ -60,12 +61,13 @@ def restore_version(bronze: ChangeFeed, version: int) -> int | None:
 
     Returns the new commit's version, or None if the table is as it was then.
     """
-    head = bronze.head()
-    with scratch.scope(bronze.spark):
-        touched = bronze.read(version + 1).select(*schemas.BRONZE_KEY).distinct()
-        feed = bronze.read(last_version=head.version)
-        feed = Lookup(touched, schemas.BRONZE_KEY).join_to(feed, "left_semi")
-        return _commit_if_any(bronze, changes_back_to(feed, version), "restore", head)
+
+    def changes(feed: DataFrame) -> DataFrame:
+        touched = versions_between(feed, version + 1).select(*schemas.BRONZE_KEY).distinct()
+        of_touched = Lookup(touched, schemas.BRONZE_KEY).join_to(feed, "left_semi")
+        return changes_back_to(of_touched, version)
+
+    return bronze.edit("restore", changes)
 
 
 def changes_back_to(feed: DataFrame, version: int) -> DataFrame:
@@ -95,10 +97,3 @@ def changes_back_to(feed: DataFrame, version: int) -> DataFrame:
     return states.select(*schemas.BRONZE_KEY, F.inline(changes)).select(
         *schemas.BRONZE_KEY, "image.*", "_change_type"
     )
-
-
-def _commit_if_any(bronze: ChangeFeed, changes: DataFrame, edit: str, head: Head) -> int | None:
-    changes = scratch.materialize(changes)
-    if changes.isEmpty():
-        return None
-    return bronze.commit(changes, f"{edit}-after-{head.version}", after=head)

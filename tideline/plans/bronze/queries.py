@@ -136,9 +136,9 @@ def bronze_delete_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_restore_version(spark: SparkSession, data_dir: str, version: int = 50) -> DataFrame:
     """Take bronze back to a version, and show the net changes that this commits."""
     bronze = _adopt_bronze(spark, data_dir)
-    committed = edits.restore_version(bronze, version) or bronze.head().version + 1
+    committed = bronze.read_commit(edits.restore_version(bronze, version))
     action = F.replace("_change_type", F.lit(schemas.UPDATE_POSTIMAGE), F.lit("update"))
-    return of_type(bronze.read(committed), *state.ROW_CHANGES).select(
+    return of_type(committed, *state.ROW_CHANGES).select(
         *BRONZE_KEY, action.alias("action"), "record_id", "value_str"
     )
 

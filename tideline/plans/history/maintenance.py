@@ -32,12 +32,9 @@ _VALUES = [name for name in schemas.PROFILE.names if name != "user_id"]
 _STORED_END, _CHANGE, _STORED_START = range(3)
 
 
-def merge_changes(history: ParquetTable, feed: DataFrame) -> DataFrame:
-    """Merge a feed into a plain history table in one step; return the rows with their `origin`."""
-    number = history.next_number()
-    merged = materialize(merged_versions(history.read(), feed))
-    history.replace(merged, f"merge-{number}", number)
-    return merged
+def merge_changes(history: ParquetTable, feed: DataFrame) -> None:
+    """Merge a feed into a plain history table, all in one step."""
+    history.rewrite("merge", lambda stored: merged_versions(stored, feed))
 
 
 def merged_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -66,9 +63,8 @@ def merged_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
     is_stored = kind == _STORED_START
     end = F.when(is_stored, F.least("stored_end", "next_change")).otherwise(F.col("next_point"))
-    return with_period(linked.where(is_stored | cdc.does(cdc.UPSERT)), at, end).select(
-        *schemas.HISTORY.names, F.when(is_stored, "stored").otherwise("feed").alias("origin")
-    )
+    versions = linked.where(is_stored | cdc.does(cdc.UPSERT))
+    return with_period(versions, at, end).select(*schemas.HISTORY.names)
 
 
 def compact_versions(history: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

@@ -74,7 +74,9 @@ def history_merge_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored history, closing and splitting versions where it reaches."""
     stored = STORED_HISTORY.path(data_dir)
     history = ParquetTable(spark, new_folder(spark, "history"), schemas.HISTORY, stored)
-    merged = maintenance.merge_changes(history, spread(BRONZE_CHANGES.read(spark, data_dir)))
+    before = history.read().select(*VERSION_KEY).distinct().withColumn("origin", F.lit("stored"))
+    maintenance.merge_changes(history, spread(BRONZE_CHANGES.read(spark, data_dir)))
+    merged = history.read().join(before, list(VERSION_KEY), "left").fillna({"origin": "feed"})
     return merged.select(*VERSION_KEY, *VERSION_END, "origin", "source.record_offset")
 
 

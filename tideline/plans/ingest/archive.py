@@ -1,4 +1,4 @@
-"""Checking and cleaning the sink, in which copies and deleted records pile up."""
+"""Checking and cleaning the sink, and recovering lost records from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.functions.identity import fingerprint, record_id
 from tideline.operators.grouping import first_per_key
-from tideline.sources.change_feed import of_type
+from tideline.operators.skew import Lookup
+from tideline.sources.change_feed import ChangeFeed, of_type
 from tideline.sources.tables import ParquetTable
 
 
@@ -44,7 +45,31 @@ def purge_sink(sink: ParquetTable, feed: DataFrame) -> None:
     The new files replace the old in one step. If a flow appends meanwhile, the purge fails
     instead of losing those rows.
     """
-    number = sink.next_number()
-    first_copies = first_per_key(sink.read(), schemas.RECORD_KEY, ["ingest_time", "record_id"])
-    kept = first_copies.join(deleted_for_good(feed), list(schemas.RECORD_KEY), "left_anti")
-    sink.replace(kept.hint("rebalance"), f"purge-{number}", number)
+
+    def purged(rows: DataFrame) -> DataFrame:
+        first_copies = first_per_key(rows, schemas.RECORD_KEY, ["ingest_time", "record_id"])
+        kept = first_copies.join(deleted_for_good(feed), list(schemas.RECORD_KEY), "left_anti")
+        return kept.hint("rebalance")
+
+    sink.rewrite("purge", purged)
+
+
+def repair_gaps(bronze: ChangeFeed, sink_rows: DataFrame) -> int | None:
+    """Insert the archived records that fall into holes among bronze's offsets, as one commit.
+
+    Unlike a full refresh this brings back no deleted record and rebuilds no table. Returns the
+    commit's version, or None if the sink has nothing to offer. Only missing payloads are shuffled.
+    """
+    key = list(schemas.RECORD_KEY)
+
+    def inserts(feed: DataFrame) -> DataFrame:
+        landed = of_type(feed, schemas.INSERT).select(*key)
+        ends = F.min("record_offset").alias("low"), F.max("record_offset").alias("high")
+        ranges = Lookup(landed.groupBy("topic_partition").agg(*ends), ["topic_partition"])
+        inside = ranges.join_to(sink_rows.select(*key)).where("record_offset BETWEEN low AND high")
+        missing = Lookup(inside.select(*key).distinct().join(landed.distinct(), key, "anti"), key)
+        copies = missing.join_to(sink_rows, "left_semi")
+        first_copies = first_per_key(copies, key, ["ingest_time", "record_id"])
+        return first_copies.withColumn("_change_type", F.lit(schemas.INSERT))
+
+    return bronze.edit("repair", inserts)

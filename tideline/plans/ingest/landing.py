@@ -102,9 +102,8 @@ class TopicIngest:
     def land(self, source: TopicSource, start: Start = LATEST) -> None:
         """Append the records that have arrived since the last run to bronze, a commit a batch."""
         progress = f"{self._flows}/land"
-        write = self._insert_unseen if self.land_once else self.bronze.insert
         records = source.stream(self.spark, self.topic, start, progress)
-        run_flow(records, progress, Target(write, to_bronze))
+        run_flow(records, progress, Target(self._insert))
 
     def load_history(self, source: TopicSource) -> None:
         """Append all that the broker still holds to the sink, once."""
@@ -120,8 +119,10 @@ class TopicIngest:
         target = Target(self._copy_pure_inserts, lambda feed: of_type(feed, schemas.INSERT))
         run_flow(self.bronze.stream(), f"{self._flows}/copy_to_sink", target)
 
-    def _insert_unseen(self, rows: DataFrame, write_id: str) -> None:
-        self.bronze.insert(unseen_records(rows, self.bronze.read(), _ADDRESS), write_id)
+    def _insert(self, records: DataFrame, write_id: str) -> None:
+        if self.land_once:
+            records = unseen_records(records, self.bronze.read(), _ADDRESS)
+        self.bronze.insert(to_bronze(records), write_id)
 
     def _copy_pure_inserts(self, inserts: DataFrame, write_id: str) -> None:
         # A batch may hold only a part of a commit, so the feed is asked what else the commit did.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tideline import schemas
 from tideline.operators.grouping import stack
-from tideline.plans.ingest.archive import audit_record_ids, purge_sink
+from tideline.plans.ingest.archive import audit_record_ids, purge_sink, repair_gaps
 from tideline.plans.ingest.compacted import LatestValues
 from tideline.plans.ingest.landing import TopicIngest, ingest_topics, table_name, with_text
 from tideline.sources import files
@@ -118,6 +118,13 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bronze.read().select(*schemas.BRONZE.names)
 
 
+def bronze_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes among bronze's offsets from the sink, and show the rows that this commits."""
+    bronze = _new_ingest(spark, existing_feed=BRONZE_CHANGES.path(data_dir)).bronze
+    recovered = bronze.read_commit(repair_gaps(bronze, SINK_RECORDS.read(spark, data_dir)))
+    return recovered.select(*schemas.BRONZE.names, F.col("_commit_version").alias("commit_version"))
+
+
 def stream_dedup_backfill_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill bronze from the sink and then the topic, each record once, and show who brought it."""
     ingest = _new_ingest(spark, existing_sink=SINK_RECORDS.path(data_dir), land_once=True)

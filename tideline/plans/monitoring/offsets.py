@@ -1,16 +1,26 @@
-"""What offsets reveal: records that were lost, are still waiting, or were sent twice."""
+"""What offsets reveal: records that were lost, are waiting, came late or were sent twice."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline import schemas
 from tideline.functions.columns import is_true
+from tideline.functions.times import to_micros
 from tideline.operators.skew import Lookup
-from tideline.operators.timeline import Timeline, neighbour
+from tideline.operators.timeline import Timeline, greatest, neighbour
 from tideline.schemas import RECORD_KEY
 from tideline.sources.change_feed import of_type
 from tideline.sources.scratch import materialize
 
+DISORDER_LIMITS = {
+    "out_of_order": timedelta(0),
+    "over_a_minute": timedelta(minutes=1),
+    "over_an_hour": timedelta(hours=1),
+    "over_a_day": timedelta(days=1),
+}
+
 
 def find_gaps(feed: DataFrame) -> DataFrame:
     """The ranges of offsets that lie between two inserted ones of a partition."""
@@ -58,6 +68,26 @@ def measure_lag(records: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def measure_disorder(records: DataFrame) -> DataFrame:
+    """For each partition, how many records lag how far behind the latest time at a lower offset.
+
+    A reader of that partition whose watermark has the same delay could drop these records.
+    """
+    partition = ["topic", "topic_partition"]
+    times = records.select(*partition, "record_offset", F.unix_micros("record_ts").alias("time"))
+    behind = F.expr("greatest(latest - time, 0)")
+    counts = [F.count_if(behind > to_micros(by)).alias(name) for name, by in DISORDER_LIMITS.items()]
+    return (
+        Timeline.of(times, partition, ["record_offset"])
+        .distinct()
+        .look_back(latest=greatest(F.col("time")))
+        .rows.groupBy(*partition)
+        .agg(F.count("*").alias("record_count"), *counts, F.max(behind).alias("most"))
+        .withColumn("max_behind_ms", F.expr("most DIV 1000"))
+        .drop("most")
+    )
+
+
 def find_retries(records: DataFrame) -> DataFrame:
     """The records that repeat the key, value and time of one at an earlier place in their topic.
 

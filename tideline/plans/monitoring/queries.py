@@ -25,6 +25,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.measure_lag(records, BRONZE_CHANGES.read(spark, data_dir))
 
 
+def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far out of time order each partition's records are, to choose a watermark."""
+    return offsets.measure_disorder(TOPIC_RECORDS.read(spark, data_dir))
+
+
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that a sender wrote again at a new offset, each with its original."""
     return offsets.find_retries(TOPIC_RECORDS.read(spark, data_dir))

@@ -1,5 +1,7 @@
 """The change feed of the current profiles themselves, for consumers further downstream."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,17 +42,15 @@ class ProfileFeed:
 
     def publish(self, bronze: ChangeFeed, commits_per_step: int = 1000) -> None:
         """Publish all bronze commits that are new, in steps that bound the rows per user."""
-        covered = [tuple(map(int, w.write_id.split(".."))) for w in self._published.writes()]
-        new = bronze.read(covered[-1][1] + 1 if covered else None)
-        versions = sorted(row[0] for row in new.select("_commit_version").distinct().collect())
-        for index in range(0, len(versions), commits_per_step):
-            step = versions[index], versions[index : index + commits_per_step][-1]
+        writes = self._published.writes()
+        done = _Step(*map(int, writes[-1].write_id.split(".."))) if writes else None
+        while step := _next_step(bronze, done, commits_per_step):
             with scratch.scope(bronze.spark):
                 # The profiles stay one step behind, so they are right whenever a step is repeated.
-                if covered:
-                    self._profiles.merge(_changes(bronze, covered[-1]), _write_id(covered[-1]))
-                self._published.append(self._effects(_changes(bronze, step)), _write_id(step))
-            covered.append(step)
+                if done:
+                    self._profiles.merge(done.changes(bronze), done.write_id)
+                self._published.append(self._effects(step.changes(bronze)), step.write_id)
+            done = step
 
     def _effects(self, changes: DataFrame) -> DataFrame:
         events = cdc.to_events(changes, PROFILE_RULES)
@@ -64,12 +64,24 @@ class ProfileFeed:
         return _transitions(events)
 
 
-def _changes(bronze: ChangeFeed, versions: tuple[int, int]) -> DataFrame:
-    return current_changes(parse_changes(spread(bronze.read(*versions))))
+class _Step(NamedTuple):
+    """A range of bronze commits that are published together."""
+
+    first_version: int
+    last_version: int
+
+    @property
+    def write_id(self) -> str:
+        return f"{self.first_version}..{self.last_version}"
+
+    def changes(self, bronze: ChangeFeed) -> DataFrame:
+        return current_changes(parse_changes(spread(bronze.read(*self))))
 
 
-def _write_id(versions: tuple[int, int]) -> str:
-    return f"{versions[0]}..{versions[1]}"
+def _next_step(bronze: ChangeFeed, done: _Step | None, commits: int) -> _Step | None:
+    waiting = bronze.read(done.last_version + 1 if done else None).select("_commit_version")
+    versions = waiting.distinct().orderBy("_commit_version").take(commits)
+    return _Step(versions[0][0], versions[-1][0]) if versions else None
 
 
 def _transitions(events: DataFrame) -> DataFrame:
@@ -100,9 +112,8 @@ def _transitions(events: DataFrame) -> DataFrame:
     entry = F.when(replaces, schemas.UPDATE_POSTIMAGE).otherwise(schemas.INSERT)
     departure = F.when(is_replaced, schemas.UPDATE_PREIMAGE).otherwise(schemas.DELETE)
     both = F.stack(F.lit(2), entry, version, departure, leaves_at)
-    return leaders.select(
-        *schemas.PROFILE.names, both.alias("_change_type", "_commit_version")
-    ).where("_commit_version IS NOT NULL")
+    changes = leaders.select(*schemas.PROFILE.names, both.alias("_change_type", "_commit_version"))
+    return changes.where(F.col("_commit_version") > _EARLIER)
 
 
 def _truncates(events: DataFrame) -> Column:

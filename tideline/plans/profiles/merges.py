@@ -1,10 +1,11 @@
 """One-off merges into the current profiles: a backlog, and changes let out of quarantine."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline import schemas
-from tideline.functions.columns import is_true
 from tideline.functions.text import fold_ascii
 from tideline.operators import cdc
 from tideline.plans.profiles.changes import PROFILE_RULES, current_changes, parse_changes
@@ -19,30 +20,31 @@ def merge_backlog(profiles: ParquetTable, feed: DataFrame) -> DataFrame:
     Such a table knows no commit times and keeps no tombstones. So a user's last change applies
     unless the stored row is from a later message, and truncates are passed over.
     """
-    number = profiles.next_number()
-    values = F.struct(*[name for name in schemas.PROFILE.names if name != "user_id"])
     events = cdc.to_events(current_changes(parse_changes(feed)), PROFILE_RULES)
-    last = cdc.last_events(events.where(~cdc.does(cdc.TRUNCATE)), PROFILE_RULES.keys)
-    both = profiles.read().select("user_id", values.alias("old")).join(
-        last.select("user_id", values.alias("new"), cdc.OPERATION), "user_id", "full"
-    )
+    last = materialize(cdc.last_events(events.where(~cdc.does(cdc.TRUNCATE)), PROFILE_RULES.keys))
+    outcome = _outcome(profiles.read(), last)
+    profiles.rewrite("merge", lambda stored: _outcome(stored, last).where("action <> 'deleted'"))
+    return outcome
+
 
-    old, new = F.col("old"), F.col("new")
-    is_outdated = is_true(F.col("old.source.record_ts") > F.col("new.source.record_ts"))
+def _outcome(stored: DataFrame, last_events: DataFrame) -> DataFrame:
+    values = F.struct(*[name for name in schemas.PROFILE.names if name != "user_id"])
+    both = stored.select("user_id", values.alias("old")).join(
+        last_events.select("user_id", values.alias("new"), cdc.OPERATION), "user_id", "full"
+    )
     action = (
-        F.when(new.isNull() | is_outdated, "kept")
+        F.when(F.expr("new IS NULL OR old.source.record_ts > new.source.record_ts"), "kept")
         .when(cdc.does(cdc.DELETE), "deleted")
-        .when(old.isNull(), "inserted")
+        .when(F.expr("old IS NULL"), "inserted")
         .otherwise("updated")
     )
-    row = F.when(action == "kept", old).when(action != "deleted", new)
-    outcome = materialize(
-        both.where(old.isNotNull() | cdc.does(cdc.UPSERT))
-        .select("user_id", action.alias("action"), row.alias("row"))
+    row = F.expr("CASE action WHEN 'kept' THEN old WHEN 'deleted' THEN NULL ELSE new END")
+    return (
+        both.where(F.expr("old IS NOT NULL") | cdc.does(cdc.UPSERT))
+        .withColumn("action", action)
+        .withColumn("row", row)
         .select("user_id", "action", "row.*")
     )
-    profiles.replace(outcome.where("action <> 'deleted'"), f"merge-{number}", number)
-    return outcome
 
 
 def is_any_english() -> Column:
@@ -58,7 +60,7 @@ def release_quarantine(quarantine: Quarantine, profiles: CurrentProfiles, rule:
     """
     advances = materialize(profiles.advances(quarantine.held_changes().where(rule)))
     before, after = profiles.effect(advances)
-    profiles.events.upsert(advances, f"release-{profiles.events.storage.next_number()}")
+    profiles.events.upsert(advances, f"release-{uuid.uuid4().hex}")
     profile = F.struct(*schemas.PROFILE.names, cdc.SEQUENCE, cdc.TIE)
     return (
         before.select("user_id", profile.alias("old"))

@@ -1,16 +1,6 @@
-WITH feed AS (SELECT * FROM bronze_changes),
-counting AS (
-    SELECT *
-    FROM {{changes}}
-    QUALIFY row_number() OVER (PARTITION BY user_id, sequence ORDER BY place DESC) = 1
-)
+WITH feed AS (SELECT * FROM bronze_changes)
 SELECT
     user_id, email, first_name, last_name, last_login, registration_date,
     language, notifications, subscription_level, topic_partition, record_offset,
-    record_ts AS start_ts,
-    _commit_timestamp AS start_commit_ts,
-    lead(record_ts) OVER versions AS end_ts,
-    lead(_commit_timestamp) OVER versions AS end_commit_ts
-FROM counting
-WINDOW versions AS (PARTITION BY user_id ORDER BY sequence)
-QUALIFY _change_type <> 'delete'
+    start_ts, start_commit_ts, end_ts, end_commit_ts
+FROM {{profile_versions}}

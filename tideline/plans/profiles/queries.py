@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.operators.numbering import number_rows
 from tideline.operators.skew import spread
+from tideline.plans.history.periods import with_period
 from tideline.plans.profiles import merges, ordering
-from tideline.plans.profiles.changes import flat_profile, parse_changes
+from tideline.plans.profiles.changes import flat_profile, history_changes, parse_changes
 from tideline.plans.profiles.feed import ProfileFeed
 from tideline.plans.profiles.tables import (
     CurrentProfiles,
@@ -17,9 +18,9 @@ from tideline.plans.profiles.tables import (
     apply_feed,
 )
 from tideline.plans.quality.tables import Rejects
-from tideline.sources.change_feed import ChangeFeed
+from tideline.sources.change_feed import ChangeFeed, versions_between
 from tideline.sources.datasets import BRONZE_CHANGES, STORED_PROFILES
-from tideline.sources.scratch import new_folder
+from tideline.sources.scratch import materialize, new_folder
 from tideline.sources.tables import ParquetTable
 from tideline.streaming.flows import Target
 
@@ -108,6 +109,22 @@ def profiles_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_change_feed(spark: SparkSession, data_dir: str, version: int = 50) -> DataFrame:
+    """Build the history up to a version, and show what merging all later commits does to it."""
+    history = ProfileHistory(spark, new_folder(spark, "profiles_scd2"))
+    changes = materialize(history_changes(parse_changes(_read_feed(spark, data_dir))))
+    history.merge(versions_between(changes, last_version=version), "earlier")
+    history.merge(versions_between(changes, version + 1), "later")
+    return with_period(history.changes_of("later"), F.col("start_at"), F.col("end_at")).select(
+        F.col("_change_type").alias("change_type"),
+        *schemas.VERSION_KEY,
+        *schemas.VERSION_END,
+        "email",
+        "subscription_level",
+        "source.record_offset",
+    )
+
+
 def stream_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into live counts of current profiles by level and channel."""
     segments = SegmentCounts(spark, new_folder(spark, "segments"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.functions.columns import evaluated_once
 from tideline.functions.json import JsonDocuments, json_type
-from tideline.functions.text import list_labels
 from tideline.functions.times import is_rfc3339, parse_date
 from tideline.sources.change_feed import of_type
 

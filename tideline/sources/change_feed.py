@@ -5,14 +5,17 @@ stream those; the table's content at any version is a fold over them (`plans.bro
 """
 
 import time
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
-from tideline.sources.datasets import stream_matching, stream_parquet
-from tideline.sources.tables import APPEND, ConcurrentWriteError, ParquetTable
+from tideline.sources import scratch
+from tideline.sources.datasets import as_pattern, stream_matching
+from tideline.sources.tables import APPEND, ParquetTable
 
 
 class Head(NamedTuple):
@@ -40,13 +43,17 @@ class ChangeFeed:
         ]
         return versions_between(self._table.read_paths(paths), first_version, last_version)
 
+    def read_commit(self, version: int | None) -> DataFrame:
+        """The changes of one version; none for None, which is what an edit without effect gives."""
+        return self._table.read_paths([]) if version is None else self.read(version, version)
+
     def stream(self) -> DataFrame:
         """All changes as a stream, from the first commit on."""
         table = self._table
         commits = stream_matching(self.spark, f"{table.path}/*-{APPEND}-*", table.schema)
-        if table.seed:
-            return stream_parquet(self.spark, table.seed, table.schema).unionByName(commits)
-        return commits
+        if not table.seed:
+            return commits
+        return stream_matching(self.spark, as_pattern(table.seed), table.schema).unionByName(commits)
 
     def head(self) -> Head:
         """Where the feed ends, read from its newest commit with rows; zeros for an empty feed."""
@@ -59,39 +66,37 @@ class ChangeFeed:
                 return head
         return Head(0, 0)
 
-    def version_of(self, write_id: str) -> int | None:
-        """The version that the write with this id was given, if it has been committed."""
-        write = self._table.find(write_id)
-        return write.number if write else None
+    def insert(self, rows: DataFrame, write_id: str) -> int:
+        """Commit bronze rows as inserts, unless the write id is known, and return the version."""
+        if write := self._table.find(write_id):
+            return write.number
+        inserts = rows.withColumn("_change_type", F.lit(schemas.INSERT))
+        return self._commit(inserts, write_id, self._table.next_number(), self.head())
 
-    def commit(self, changes: DataFrame, write_id: str, after: Head | None = None) -> int:
-        """Append bronze rows with their `_change_type` as one commit and return its version.
+    def edit(self, name: str, find_changes: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Commit the bronze rows with `_change_type` that `find_changes` derives from the feed.
 
-        The commit is the newest in both version and time, even if this machine's clock is behind.
-        If `changes` derive from the feed, pass the head that they saw as `after`; the commit then
-        fails if another has been made since.
+        Returns the commit's version, or None if there is nothing to change. It fails, and changes
+        nothing, if another commit gets in between.
         """
-        if (version := self.version_of(write_id)) is not None:
-            return version
-        free = self._table.next_number()
-        head = self.head()
-        if after is not None and after != head:
-            raise ConcurrentWriteError(f"{self._table.path} changed during write {write_id}")
+        free, head = self._table.next_number(), self.head()
+        with scratch.scope(self.spark):
+            changes = scratch.materialize(find_changes(self.read()))
+            if changes.isEmpty():
+                return None
+            return self._commit(changes, f"{name}-{uuid.uuid4().hex}", free, head)
+
+    def _commit(self, changes: DataFrame, write_id: str, free: int, head: Head) -> int:
+        # The commit is the newest in both version and time, even if this machine's clock is behind.
         version = max(head.version + 1, free)
         micros = max(time.time_ns() // 1000, head.micros + 1)
-        stamped = changes.withColumns(
-            {
-                "_commit_version": F.lit(version).cast("bigint"),
-                "_commit_timestamp": F.timestamp_micros(F.lit(micros)),
-            }
-        )
-        self._table.append(stamped, write_id, version)
+        stamps = {
+            "_commit_version": F.lit(version).cast("bigint"),
+            "_commit_timestamp": F.timestamp_micros(F.lit(micros)),
+        }
+        self._table.append(changes.withColumns(stamps), write_id, version)
         return version
 
-    def insert(self, rows: DataFrame, write_id: str) -> int:
-        """Commit bronze rows as inserts."""
-        return self.commit(rows.withColumn("_change_type", F.lit(schemas.INSERT)), write_id)
-
 
 def versions_between(
     changes: DataFrame, first_version: int | None = None, last_version: int | None = None

@@ -11,18 +11,23 @@ from tideline import schemas, settings
 _NO_AGE_LIMIT = "36500d"
 
 
-def stream_matching(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files and folders that match a glob pattern, now or later."""
+def stream_matching(
+    spark: SparkSession, pattern: str, schema: StructType, in_one_batch: bool = False
+) -> DataFrame:
+    """Stream the Parquet files and folders that match a glob pattern, now or later.
+
+    A batch takes as many files as the session allows, or with `in_one_batch` all that are new.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
-    if batch_files := settings.max_files_per_trigger(spark):
+    if not in_one_batch and (batch_files := settings.max_files_per_trigger(spark)):
         reader = reader.option("maxFilesPerTrigger", batch_files)
     return reader.parquet(pattern)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream a Parquet folder or a single file, which a file stream takes only as a pattern."""
+def as_pattern(path: str) -> str:
+    """A glob pattern for just `path`. A file stream takes a single file only in this form."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return stream_matching(spark, f"{parent}{slash}{{{name}}}", schema)
+    return f"{parent}{slash}{{{name}}}"
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class Dataset:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of its files."""
-        return stream_parquet(spark, self.path(data_dir), self.schema)
+        return stream_matching(spark, as_pattern(self.path(data_dir)), self.schema)
 
 
 TOPIC_RECORDS = Dataset("topic_records", schemas.RECORD)

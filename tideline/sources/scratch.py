@@ -1,6 +1,6 @@
 """Working space in the folder that the cluster shares, named by `spark.checkpoint.dir`.
 
-Intermediate results are written there, not kept on executors, so losing one loses no work.
+Results whose lineage is cut are written there, so that losing an executor never loses them.
 """
 
 import tempfile
@@ -55,3 +55,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """`rows.checkpoint()` in the shared folder, for rows that are read back whole and in order."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

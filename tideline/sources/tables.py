@@ -8,6 +8,8 @@ the table as it was when it was read. The file system must rename folders atomic
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tideline.functions.columns import same_keys
-from tideline.sources import files
+from tideline.sources import files, scratch
 
 APPEND = "append"
 REPLACE = "replace"
@@ -61,10 +63,13 @@ class ParquetTable:
         """The write with this id, if it has been published."""
         return next((write for write in self.writes() if write.write_id == write_id), None)
 
-    def live_paths(self) -> list[str]:
-        """What makes up the table: the last replacement or else the seed, and the appends since."""
+    def live_paths(self, before: int | None = None) -> list[str]:
+        """What makes up the table: the last replacement or else the seed, and the appends since.
+
+        With `before`, only the writes with a lower number count.
+        """
         paths = [self.seed] if self.seed else []
-        for write in self.writes():
+        for write in takewhile(lambda write: write.number != before, self.writes()):
             if write.kind == REPLACE:
                 paths.clear()
             paths.append(write.path)
@@ -91,12 +96,18 @@ class ParquetTable:
         """
         self._publish(rows, APPEND, write_id, number)
 
-    def replace(self, rows: DataFrame, write_id: str, number: int | None = None) -> None:
-        """Make `rows` the table's whole content, unless another write gets in between.
+    def replace(self, rows: DataFrame, write_id: str) -> None:
+        """Make `rows` the table's whole content."""
+        self._publish(rows, REPLACE, write_id, self.next_number())
+
+    def rewrite(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's rows by what `transform` makes of them.
 
-        If `rows` derive from the table, pass the `next_number()` from before it was read.
+        If another write gets in between, this one fails instead of losing those rows.
         """
-        self._publish(rows, REPLACE, write_id, number or self.next_number())
+        number = self.next_number()
+        with scratch.scope(self.spark):
+            self._publish(transform(self.read()), REPLACE, f"{name}-{number}", number)
 
     def next_number(self) -> int:
         """The number that follows those of all published writes."""
@@ -112,7 +123,8 @@ class ParquetTable:
             free = self.next_number()
             if number is not None and number < free:
                 raise ConcurrentWriteError(f"{self.path} changed during write {write_id}")
-            files.rename(self.spark, staging, f"{self.path}/{number or free:010d}-{kind}-{write_id}")
+            name = f"{number or free:010d}-{kind}-{write_id}"
+            files.rename(self.spark, staging, f"{self.path}/{name}")
 
 
 class MaterializedView(ParquetTable):
@@ -120,8 +132,7 @@ class MaterializedView(ParquetTable):
 
     def refresh(self, rows: DataFrame) -> None:
         """Compute and store the result anew."""
-        number = self.next_number()
-        self.replace(rows, f"refresh-{number}", number)
+        self.rewrite("refresh", lambda outdated: rows)
 
 
 class KeyedTable:
@@ -155,34 +166,47 @@ class KeyedTable:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` picks among the stored rows before any are shuffled."""
-        paths = self.storage.live_paths()
-        rows = narrow(self.storage.read_paths(paths).where("NOT _removed"))
-        if len(paths) > 1:
-            later = self.storage.read_paths(paths[1:]).select(*self.keys, "_write").alias("later")
-            replaced = same_keys("kept", "later", self.keys) & F.expr("later._write > kept._write")
-            rows = rows.alias("kept").join(later, replaced, "left_anti")
-        return rows.select(*self.schema.names)
+        return self._latest_in(self.storage.live_paths(), narrow)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`, in which no key may be frequent."""
-        keys = wanted.select(*self.keys).alias("wanted")
-        is_wanted = same_keys("stored", "wanted", self.keys)
-        return self.read(lambda rows: rows.alias("stored").join(keys, is_wanted, "left_semi"))
+        return self.read(partial(self._matching, wanted))
+
+    def images(self, write_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a published upsert replaced or removed, and the rows that it wrote."""
+        write = self.storage.find(write_id)
+        if write is None:
+            raise KeyError(f"{self.storage.path} has no write {write_id}")
+        written = self.storage.read_paths([write.path])
+        earlier = self.storage.live_paths(before=write.number)
+        replaced = self._latest_in(earlier, partial(self._matching, written))
+        return replaced, written.where("NOT _removed").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, write_id: str, remove: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove the keys in `remove`, all in one step."""
         if self.has(write_id):
             return
-        number = self.storage.next_number()
         if len(self.storage.live_paths()) > self.max_upserts:
-            self.storage.replace(_stamp(self.read(), number), f"compaction-{number}", number)
-            number += 1
+            self.storage.rewrite("compaction", lambda stored: _stamp(self.read(), 0))
+        number = self.storage.next_number()
         changes = _stamp(rows.select(*self.schema.names), number)
         if remove is not None:
             removals = _stamp(remove.select(*self.keys), number, removed=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.storage.append(changes, write_id, number)
 
+    def _latest_in(self, paths: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self.storage.read_paths(paths).where("NOT _removed"))
+        if len(paths) > 1:
+            later = self.storage.read_paths(paths[1:]).select(*self.keys, "_write").alias("later")
+            replaced = same_keys("kept", "later", self.keys) & F.expr("later._write > kept._write")
+            rows = rows.alias("kept").join(later, replaced, "left_anti")
+        return rows.select(*self.schema.names)
+
+    def _matching(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = wanted.select(*self.keys).alias("wanted")
+        return rows.alias("stored").join(keys, same_keys("stored", "wanted", self.keys), "semi")
+
 
 def _stamp(rows: DataFrame, number: int, removed: bool = False) -> DataFrame:
     return rows.withColumns({"_write": F.lit(number), "_removed": F.lit(removed)})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.operators.skew import Lookup
 
 
 def unseen_records(
@@ -13,9 +14,12 @@ def unseen_records(
 ) -> DataFrame:
     """One row for each record of `batch` that isn't among the `known` ones.
 
-    A table serves as the memory, since a watermark would forget. Only its rows within the
-    batch's range of offsets are read; Parquet statistics rule out the other files.
+    A table serves as the memory, since a watermark would forget. Parquet statistics rule out its
+    files below the batch's offsets, and only rows within their partition's range are shuffled.
     """
-    low, high = batch.agg(F.min("record_offset"), F.max("record_offset")).first()
-    nearby = known.where(F.col("record_offset").between(low, high)).select(*keys).distinct()
-    return batch.dropDuplicates(list(keys)).join(nearby, list(keys), "left_anti")
+    offset = F.col("record_offset")
+    ends = F.min(offset).alias("low"), F.max(offset).alias("high")
+    ranges = Lookup(batch.groupBy("topic_partition").agg(*ends), ["topic_partition"])
+    recent = known.where(offset >= ranges.rows.agg(F.min("low")).first()[0]).select(*keys)
+    nearby = ranges.join_to(recent).where("record_offset BETWEEN low AND high").select(*keys)
+    return batch.dropDuplicates(list(keys)).join(nearby.distinct(), list(keys), "left_anti")

@@ -1,5 +1,7 @@
 """Flows: streaming queries that process what is waiting, write it to tables and stop."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame
 from tideline.concurrency import run_together
 from tideline.sources import scratch
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -30,11 +34,12 @@ def run_flow(stream: DataFrame, progress: str, target: Target) -> None:
     """
 
     def deliver(batch: DataFrame, batch_number: int) -> None:
-        spark = batch.sparkSession
+        spark, started = batch.sparkSession, time.monotonic()
         # Batch numbers start again with every new checkpoint, but the query id doesn't recur.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch.scope(spark):
             target.write(batch, f"{query_id}.{batch_number}")
+        _log.info("%s: batch %d took %.1f s", progress, batch_number, time.monotonic() - started)
 
     query = (
         target.select(stream)

@@ -40,6 +40,15 @@ class Scd1Table:
         if not self.events.has(write_id):
             self.events.upsert(self.advances(changes), write_id)
 
+    def expire_tombstones(self, before: object, write_id: str) -> None:
+        """Forget the deletes whose first sequence column is below `before`.
+
+        They are kept for ever otherwise. A change that is older still would revive its key.
+        """
+        is_old = F.col(SEQUENCE)[self.rules.sequence_by[0]] < before
+        expired = self.events.read(lambda events: events.where(cdc.does(cdc.DELETE) & is_old))
+        self.events.upsert(expired.limit(0), write_id, remove=expired)
+
     def advances(self, changes: DataFrame) -> DataFrame:
         """The events that merging `changes` would store: those later than their key's stored one."""
         keys = self.rules.keys
@@ -87,6 +96,11 @@ class Scd2Table:
         """The versions, each valid from `start_at` until `end_at`."""
         return cdc.as_versions(self.events.read())
 
+    def changes_of(self, write_id: str) -> DataFrame:
+        """The table's own change feed for one merge: the versions it opened, closed or removed."""
+        replaced, written = map(cdc.as_versions, self.events.images(write_id))
+        return cdc.changes_between(replaced, written, [*self.rules.keys, "start_at"])
+
     def merge(self, changes: DataFrame, write_id: str) -> None:
         """Apply a batch of changes, which is read more than once."""
         if self.events.has(write_id):
