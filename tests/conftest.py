@@ -39,7 +39,7 @@ def spark() -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as huge: many batches, hot keys, nothing broadcast."""
     session = spark.newSession()
-    session.conf.set(settings.MAX_FILES_PER_TRIGGER, 1)
+    session.conf.set(settings.MAX_BYTES_PER_TRIGGER, 1)
     session.conf.set(settings.SMALL_INPUT_ROWS, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

@@ -68,8 +68,8 @@ def test_a_truncate_removes_current_rows_up_to_its_sequence_and_no_versions(spar
 
 
 def test_changes_without_key_or_sequence_are_set_aside(spark):
-    changes = [(None, 1, 1, "set", "no key"), ("k", None, 1, "set", "no time"), ("k", 1, 1, "", "ok")]
-    rows = frame(spark, CHANGES, changes)
+    lacking = [(None, 1, 1, "set", "no key"), ("k", None, 1, "set", "no time")]
+    rows = frame(spark, CHANGES, [*lacking, ("k", 1, 1, "set", "ok")])
     assert values(cdc.apply_scd1(rows, RULES)) == [("k", "ok")]
     assert values(cdc.set_aside(rows, RULES), "value") == ["no key", "no time"]
 

@@ -10,7 +10,7 @@ from tideline.plans.bronze import consumers, edits, queries
 from tideline.plans.bronze.state import live_rows
 from tideline.schemas import BRONZE_KEY, RECORD_KEY
 from tideline.sources.change_feed import ChangeFeed
-from tideline.sources.datasets import BRONZE_CHANGES, STORED_PROFILES
+from tideline.sources.datasets import BRONZE_CHANGES, OFFSET_DELETES, STORED_PROFILES
 from tideline.sources.tables import ParquetTable
 
 
@@ -52,6 +52,12 @@ def test_a_delete_hits_every_partition_once(spark, tmp_path, folder):
     assert edits.delete_offsets(bronze, drawn) is None
 
 
+def test_few_and_many_offsets_match_the_same_rows(spark, awkward_dir):
+    feed, drawn = BRONZE_CHANGES.read(spark, awkward_dir), OFFSET_DELETES.read(spark, awkward_dir)
+    listed, joined = edits.DrawnOffsets(drawn), edits.DrawnOffsets(drawn, max_listed=3)
+    assert values(listed.live_rows(feed)) == values(joined.live_rows(feed)) != []
+
+
 def test_a_restore_gives_the_old_table_and_keeps_the_past(spark, tmp_path, awkward_dir):
     bronze = ChangeFeed(spark, str(tmp_path), BRONZE_CHANGES.path(awkward_dir))
 

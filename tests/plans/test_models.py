@@ -78,7 +78,9 @@ def test_the_upgrade_model_finds_signals_in_the_version_and_the_one_before(spark
     for user in range(3000):
         channel, was_premium = draw.choice(["push", "sms", None]), draw.random() < 0.3
         upgrades = draw.random() < 0.1 + 0.2 * (channel == "push") + 0.5 * was_premium
-        history += [version(user, -9, "Premium")] * was_premium + [version(user, -5, "Free", channel)]
+        if was_premium:
+            history.append(version(user, -9, "Premium"))
+        history.append(version(user, -5, "Free", channel))
         history.append(version(user, user % 2 - 1, "Basic" if upgrades else "Free"))
     scored = score_upgrades(frame(spark, schemas.HISTORY, history + history[:500]), CUT)
     ((size, rate, mean_score),) = values(scored, "count(*)", "avg(int(upgraded))", "avg(score)")

@@ -38,7 +38,9 @@ def test_strict_mode_fails_on_a_bad_cast_but_not_on_a_missing_key(spark, folder)
 
 def test_invalid_messages_are_kept_with_their_bytes_and_all_reasons(spark, tmp_path):
     texts = {
-        payload(user=17, email="a b@c", last_name=...): "format:email,missing:last_name,type:user_id",
+        payload(user=17, email="a b@c", last_name=...): (
+            "format:email,missing:last_name,type:user_id"
+        ),
         payload(preferences={"language": None}): (
             "missing:preferences.notifications,type:preferences.language"
         ),

@@ -6,17 +6,18 @@ from datetime import date
 
 import pytest
 
-from tests.rows import values
+from tests.rows import frame, values
 from tideline.plans.monitoring import queries, sketches
 
 
 def test_distinct_users_are_within_five_percent(spark):
     days = {0: 6000, 1: 10, 6: 3000, 7: 1, 20: 1}
-    feed = spark.range(60_000).selectExpr(
-        "id", "inline(array(" + ", ".join(f"({d} AS day, {n} AS n)" for d, n in days.items()) + "))"
+    messages = frame(spark, "day int, size int", days.items()).selectExpr(
+        "*", "explode(sequence(0, 10 * size - 1)) AS id"
     )
-    feed = feed.where("id < 10 * n").selectExpr(
-        "to_json(named_struct('user_id', if(id % n = 0, '', string(day * 900 + id % n)))) value_str",
+    feed = messages.selectExpr(
+        "if(id % size = 0, '', string(day * 900 + id % size)) AS sender",
+        "to_json(named_struct('user_id', sender)) AS value_str",
         "timestamp_seconds(day * 86400 + id) AS record_ts",
         "'insert' AS _change_type",
     )

@@ -56,8 +56,13 @@ def record(offset: int, user: str = "ann", language: str | None = "en", **column
 
 def landed(offset: int, user: str = "ann", language: str | None = "en", **columns: object) -> dict:
     """That record as a row of bronze or the sink."""
-    stamps = {"record_id": f"id-{offset}", "ingest_time": at(1000)}
-    return {**record(offset, user, language), "value_str": payload(user, language), **stamps, **columns}
+    return {
+        **record(offset, user, language),
+        "record_id": f"id-{offset}",
+        "value_str": payload(user, language),
+        "ingest_time": at(1000),
+        **columns,
+    }
 
 
 def change(row: dict, version: int = 1, kind: str = "insert") -> dict:

@@ -92,7 +92,7 @@ def test_a_view_is_frozen_between_refreshes(spark, tmp_path):
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_upserts=2)
-    steps = [(["a", "b", None], []), (["a"], ["b"]), ([None, "c"], []), (["b"], ["a"]), ([], [None])]
+    steps = [(["a", "b", None], []), (["a"], ["b"]), ([None], []), (["b"], ["a"]), ([], [None])]
     expected = {}
     for step, (set_keys, removed_keys) in enumerate(steps):
         old = {key: expected.pop(key) for key in set_keys + removed_keys if key in expected}

@@ -24,6 +24,7 @@ def test_a_broker_is_reached_over_tls_with_a_scram_login():
         "subscribe": "profiles",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "500000",
     }
 
 

@@ -15,9 +15,9 @@ VERSION = ("key", "value", "start_at.*", "end_at.*")
 
 def random_batches(seed):
     """Overlapping batches of changes that tie, come late and mostly have one key."""
-    draw, kinds = random.Random(seed), ["set", "set", "delete"]
+    draw, keys, kinds = random.Random(seed), "aaaaabcde", ["set", "set", "delete"]
     changes = [
-        (draw.choice("aaaaabcde"), draw.randrange(12), draw.randrange(3), draw.choice(kinds), str(n))
+        (draw.choice(keys), draw.randrange(12), draw.randrange(3), draw.choice(kinds), str(n))
         for n in range(150)
     ]
     batches = [draw.sample(changes, 60) for _ in range(3)]

@@ -91,7 +91,7 @@ class Timeline:
         cuts = _Cuts.find(rows, keys, order)
         if cuts is None:
             return cls(rows.repartition(*keys) if keys else rows, keys, order, has_cuts=False)
-        sliced = cuts.assign_slices(rows, keys, order)
+        sliced = cuts.slice(rows, keys, order)
         # No cut can divide a heap of copies at one position. Leaving the first shuffle to
         # `distinct` or `collapse` lets them flatten it in the tasks that read it.
         if not cuts.meet_a_heap:
@@ -149,8 +149,9 @@ class Timeline:
             .groupBy(*self._slice_keys)
             .agg(*[scan.summary(self.order, ahead).alias(name) for name, scan in scans.items()])
         )
+        same_key = [*self.keys, _IS_CUT]
         beyond = [
-            replace(scan, value=F.col(name)).over([*self.keys, _IS_CUT], [_SLICE], ahead).alias(name)
+            replace(scan, value=F.col(name)).over(same_key, [_SLICE], ahead).alias(name)
             for name, scan in scans.items()
         ]
         return slices.select(*self.keys, _SLICE, F.struct(*beyond).alias("_beyond"))
@@ -186,7 +187,7 @@ class _Cuts:
         counts, heaps = zip(*by_key.selectExpr("size(_cuts)", repeats).collect())
         return cls(by_key, max(counts), any(heaps))
 
-    def assign_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Number each row's slice by the cuts below it, in a binary search unrolled for codegen."""
         rows = rows.join(F.broadcast(self.by_key), skew.key_hash(keys) == F.col("_cut_key"), "left")
         rows = rows.withColumns({_IS_CUT: F.col("_cut_key").isNotNull(), _SLICE: F.lit(0)})

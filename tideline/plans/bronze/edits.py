@@ -27,15 +27,24 @@ def draw_offsets(profiles: DataFrame, draws: int = 10, seed: int | None = None)
     )
 
 
-def offset_lookup(draw: DataFrame) -> Lookup:
-    """The distinct offsets in the column `random_offsets`."""
-    offsets = draw.select(F.col("random_offsets").alias("record_offset"))
-    return Lookup(offsets.dropna().distinct(), ["record_offset"])
+class DrawnOffsets:
+    """The distinct offsets in the column `random_offsets` of a draw, read once.
 
+    A few become a filter, with which Parquet statistics rule out most of a feed unread. Many are
+    joined to it. Either way only the matching rows are folded.
+    """
+
+    def __init__(self, draw: DataFrame, max_listed: int = 1000):
+        offsets = draw.select(F.col("random_offsets").alias("record_offset")).dropna().distinct()
+        self._listed = [str(offset) for (offset,) in offsets.take(max_listed + 1)]
+        are_many = len(self._listed) > max_listed
+        self._lookup = Lookup(offsets, ["record_offset"]) if are_many else None
 
-def rows_at_offsets(feed: DataFrame, offsets: Lookup) -> DataFrame:
-    """The live rows, in any partition, that have one of the offsets. No others are shuffled."""
-    return live_rows(offsets.join_to(feed, "left_semi"))
+    def live_rows(self, feed: DataFrame) -> DataFrame:
+        """The live rows, in any partition, that have one of the offsets."""
+        if self._lookup:
+            return live_rows(self._lookup.join_to(feed, "left_semi"))
+        return live_rows(feed.where(f"record_offset IN ({', '.join(self._listed) or 'NULL'})"))
 
 
 def delete_offsets(bronze: ChangeFeed, draw: DataFrame) -> int | None:
@@ -44,14 +53,14 @@ def delete_offsets(bronze: ChangeFeed, draw: DataFrame) -> int | None:
     Returns the commit's version, or None if no row matched, as on a second run.
     """
     with scratch.scope(bronze.spark):
-        offsets = offset_lookup(draw)
+        offsets = DrawnOffsets(draw)
 
         def deletes(feed: DataFrame) -> DataFrame:
-            return rows_at_offsets(feed, offsets).withColumn("_change_type", F.lit(schemas.DELETE))
+            return offsets.live_rows(feed).withColumn("_change_type", F.lit(schemas.DELETE))
 
         version = bronze.edit("delete", deletes)
         if version is not None:
-            if kept := rows_at_offsets(bronze.read(last_version=version), offsets).count():
+            if kept := offsets.live_rows(bronze.read(last_version=version)).count():
                 raise RuntimeError(f"{kept} rows at deleted offsets are live in version {version}")
     return version
 

@@ -44,9 +44,7 @@ def average_ingest_latency(spark: SparkSession, data_dir: str, count: int = 1000
 
 def bronze_row_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every state of every bronze row with the versions between which it held."""
-    feed = BRONZE_CHANGES.read(spark, data_dir)
-    shown = feed.select(*BRONZE_KEY, "record_id", "value_str", "_change_type", "_commit_version")
-    return state.row_lifetimes(shown).select(
+    return state.row_lifetimes(BRONZE_CHANGES.read(spark, data_dir)).select(
         *BRONZE_KEY, "from_version", "to_version", "closed_by", "record_id", "value_str"
     )
 
@@ -111,8 +109,8 @@ def random_offset_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the bronze rows that deleting the drawn offsets would remove, and change nothing."""
-    offsets = edits.offset_lookup(OFFSET_DELETES.read(spark, data_dir))
-    return edits.rows_at_offsets(BRONZE_CHANGES.read(spark, data_dir), offsets)
+    offsets = edits.DrawnOffsets(OFFSET_DELETES.read(spark, data_dir))
+    return offsets.live_rows(BRONZE_CHANGES.read(spark, data_dir))
 
 
 def bronze_delete_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:

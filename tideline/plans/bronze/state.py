@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.operators import cdc
 from tideline.sources.change_feed import of_type
+from tideline.sources.scratch import checkpoint
 
 # The changes that set or remove a row, in the order in which they count within one commit.
 ROW_CHANGES = (schemas.INSERT, schemas.UPDATE_POSTIMAGE, schemas.DELETE)
@@ -55,10 +56,11 @@ def newest_first() -> list[Column]:
 def newest_rows(feed: DataFrame, count: int) -> DataFrame:
     """The `count` live rows with the latest message times.
 
-    They are found by keys and times alone. Only then are their payloads fetched.
+    They are found by keys and times alone. Payloads are read only from files that recent.
     """
-    keys = newest_times(feed, count).select(*schemas.BRONZE_KEY)
-    return live_rows(feed.join(F.broadcast(keys), list(schemas.BRONZE_KEY), "left_semi"))
+    newest = checkpoint(newest_times(feed, count))
+    recent = feed.where(F.col("record_ts") >= newest.agg(F.min("record_ts")).scalar())
+    return live_rows(recent.join(F.broadcast(newest), list(schemas.BRONZE_KEY), "left_semi"))
 
 
 def newest_times(feed: DataFrame, count: int) -> DataFrame:
@@ -72,10 +74,10 @@ def latency_ms() -> Column:
     return F.unix_millis("ingest_time") - F.unix_millis("record_ts")
 
 
-def row_lifetimes(feed: DataFrame) -> DataFrame:
+def row_lifetimes(feed: DataFrame, rules: cdc.ChangeRules = LIFETIME_RULES) -> DataFrame:
     """Every state that a row has had, valid from `from_version` up to but not at `to_version`."""
-    events = cdc.to_events(of_type(feed, *ROW_CHANGES), LIFETIME_RULES)
-    linked = cdc.link_events(events, LIFETIME_RULES.keys)
+    events = cdc.to_events(of_type(feed, *ROW_CHANGES), rules)
+    linked = cdc.link_events(events, rules.keys)
     versions = cdc.as_versions(linked.withColumn("closed_by", F.col(cdc.NEXT_TIE)["_change_type"]))
     return versions.withColumns(
         {

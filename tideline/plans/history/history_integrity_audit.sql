@@ -14,7 +14,7 @@ FROM (
         unnest([
             CASE WHEN copies > 1 THEN 'repeated' END,
             CASE WHEN end_at <= start_at THEN 'inverted' END,
-            CASE WHEN next_at IS NOT NULL AND (end_at IS NULL OR end_at > next_at) THEN 'overlap' END,
+            CASE WHEN next_at IS NOT NULL AND (end_at > next_at) IS NOT FALSE THEN 'overlap' END,
             CASE WHEN end_at < next_at THEN 'gap' END
         ]) AS finding,
         next_at.ts AS next_start_ts

@@ -88,5 +88,8 @@ def compact_versions(history: DataFrame, tracked: Sequence[str] = TRACKED_COLUMN
         F.max("last_login").alias("latest_login"),
         F.count("*").alias("merged_versions"),
     )
-    compacted = runs.select("*", "start.*", "last.*").withColumn("last_login", F.col("latest_login"))
-    return compacted.select(*schemas.HISTORY.names, "merged_versions")
+    return (
+        runs.select("*", "start.*", "last.*")
+        .withColumn("last_login", F.col("latest_login"))
+        .select(*schemas.HISTORY.names, "merged_versions")
+    )

@@ -21,7 +21,9 @@ from tideline.sources.topics import LOGINS_TOPIC, of_topic
 SNAPSHOT_TIME = datetime(2025, 1, 31, tzinfo=timezone.utc)
 
 
-def history_as_of(spark: SparkSession, data_dir: str, instant: datetime = SNAPSHOT_TIME) -> DataFrame:
+def history_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Rebuild all profiles as they were at a past instant."""
     history = STORED_HISTORY.read(spark, data_dir).drop("source", "end_commit_ts")
     return validity.versions_at(history, instant).select(*flat_profile(), "start_ts")

@@ -63,7 +63,8 @@ def daily_user_counts(history: DataFrame, attribute: str) -> DataFrame:
     )
 
     days = Lookup(history.select(utc_date("start_commit_ts").alias("day")).distinct(), ["day"])
-    low, high = (F.lit(day).cast("date") for day in days.rows.agg(F.min("day"), F.max("day")).first())
+    ends = days.rows.agg(F.min("day"), F.max("day")).first()
+    low, high = (F.lit(day).cast("date") for day in ends)
     first, last = F.greatest("day", low), F.least("last_day", high)
     daily = plateaus.where(first <= last).withColumn("day", F.explode(F.sequence(first, last)))
     return days.join_to(daily, "left_semi").select("day", attribute, "user_count")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline import schemas
+from tideline.operators.cdc import ChangeRules
 from tideline.operators.grouping import stack
 from tideline.plans.ingest.archive import audit_record_ids, purge_sink, repair_gaps
-from tideline.plans.ingest.compacted import LatestValues
+from tideline.plans.ingest.compacted import LATEST_VALUE_RULES, LatestValues
 from tideline.plans.ingest.landing import TopicIngest, ingest_topics, table_name, with_text
 from tideline.sources import files
 from tideline.sources.datasets import BRONZE_CHANGES, SINK_RECORDS, TOPIC_RECORDS
@@ -34,7 +35,9 @@ def topic_bronze_ingest(
     return ingest.bronze.read().select(*schemas.BRONZE.names)
 
 
-def sample_topic_ingest(spark: SparkSession, data_dir: str, topic: str = "hello-world") -> DataFrame:
+def sample_topic_ingest(
+    spark: SparkSession, data_dir: str, topic: str = "hello-world"
+) -> DataFrame:
     """Copy a whole topic into a table named after it, with each body as text, for a first look."""
     root = new_folder(spark, "sample_topic")
     schema = StructType([*schemas.RECORD, schemas.VALUE_TEXT])
@@ -83,10 +86,12 @@ def secured_broker_ingest(
     )
 
 
-def keyed_topic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_topic_latest(
+    spark: SparkSession, data_dir: str, rules: ChangeRules = LATEST_VALUE_RULES
+) -> DataFrame:
     """Stream all topics into a table of each key's latest value, from which tombstones delete."""
     root = new_folder(spark, "latest_values")
-    latest = LatestValues(spark, root)
+    latest = LatestValues(spark, root, rules)
     run_flow(TOPIC_RECORDS.stream(spark, data_dir), f"{root}/flow", latest.target)
     return latest.values.read()
 

@@ -3,7 +3,7 @@
 A forecast is a weekly total, split by a share for the weekday and a share for the hour of day.
 All three are averages over past weeks, in which a week counts less the older it is and the more
 its total differs from the latest one's. That passes over weeks that retention has cut short.
-After the first count, all steps work on one row per topic and hour.
+After the first count, all steps work on at most one row per topic and hour.
 """
 
 from datetime import datetime
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tideline import schemas
 from tideline.functions.times import MICROS_PER_HOUR, period_number
-from tideline.operators.grouping import stack
 from tideline.sources.scratch import materialize
 
 DAYS, HOURS = 7, 24
@@ -35,67 +34,62 @@ def forecast_week(records: DataFrame, cut: datetime) -> DataFrame:
     distinct = records.select("topic", *schemas.RECORD_KEY, hour).distinct()
     hourly = materialize(distinct.groupBy("topic", "hour").agg(F.count("*").alias("records")))
 
-    slots = _weekly_slots(hourly.where("hour < 0"))
-    actual = hourly.selectExpr("topic", "hour AS slot", "records")
+    week = _with_forecast(_typical_week(hourly.where("hour < 0")))
     same_hour = Window.partitionBy("topic", F.pmod("slot", HOURS))
-    return _with_forecast(slots).join(actual, ["topic", "slot"], "left").select(
+    return week.join(hourly.withColumnRenamed("hour", "slot"), ["topic", "slot"], "left").select(
         "topic",
         F.timestamp_micros((cut_hour + F.col("slot")) * MICROS_PER_HOUR).alias("hour_start"),
         F.zeroifnull("records").alias("actual"),
         F.avg("latest").over(same_hour).alias("baseline"),
-        "forecast",
+        F.round("forecast", 6).alias("forecast"),
     )
 
 
-def _weekly_slots(past: DataFrame) -> DataFrame:
-    """All hours of the week per topic: the `latest` week's count and the `weighted` sum of all.
-
-    `weeks` is the sum of the weights.
-    """
-    past = past.withColumn("week", F.expr(f"(-1 - hour) DIV {WEEK_HOURS}"))
-    past = stack(past, past.selectExpr("topic", "-1L hour", "0L records", "0L week").distinct())
-    total, by_topic = F.col("total"), Window.partitionBy("topic")
-    latest = F.max(F.when(F.col("week") == 0, total)).over(by_topic)
-    surprise = (total - latest) ** 2 / (total + latest + 1 + (latest * _DRIFT) ** 2)
-    weights = (
-        past.groupBy("topic", "week")
-        .agg(F.sum("records").alias("total"))
-        .withColumn("weight", F.pow(_DECAY, "week") * F.exp(-surprise / 2))
-    )
-    grid = (
-        weights.groupBy("topic")
-        .agg(F.sum("weight").alias("weeks"))
-        .withColumn("hour", F.expr(f"explode(sequence(0L, {WEEK_HOURS - 1}))"))
-    )
+def _typical_week(past: DataFrame) -> DataFrame:
+    """For each topic and hour of the week (`slot`), the `latest` count and the `typical` one."""
+    latest_hours = F.explode(F.sequence(F.lit(-WEEK_HOURS), F.lit(-1))).alias("hour")
+    zeros = past.select("topic").distinct().select("topic", latest_hours, F.lit(0).alias("records"))
+    hours = past.unionByName(zeros).withColumn("weeks_ago", F.expr(f"(-1 - hour) DIV {WEEK_HOURS}"))
     return (
-        stack(past.join(weights, ["topic", "week"]), grid)
+        hours.join(_week_weights(hours), ["topic", "weeks_ago"])
         .groupBy("topic", F.pmod("hour", WEEK_HOURS).alias("slot"))
         .agg(
-            F.expr("sum(if(week = 0, records, 0))").alias("latest"),
-            F.expr("coalesce(sum(weight * records), 0)").alias("weighted"),
-            F.max("weeks").alias("weeks"),
+            F.expr("sum(records) FILTER (WHERE weeks_ago = 0)").alias("latest"),
+            F.expr("sum(records * weight)").alias("typical"),
         )
     )
 
 
-def _with_forecast(slots: DataFrame) -> DataFrame:
-    def weighted_sum(*groups: Column) -> Column:
-        return F.sum("weighted").over(Window.partitionBy("topic", *groups))
-
-    slots = slots.withColumns(
-        {
-            "in_week": weighted_sum(),
-            "on_day": weighted_sum(F.expr(f"slot DIV {HOURS}")),
-            "at_hour": weighted_sum(F.pmod("slot", HOURS)),
-        }
+def _week_weights(hours: DataFrame) -> DataFrame:
+    """How much each past week counts; a topic's weights add up to 1."""
+    total, by_topic = F.col("total"), Window.partitionBy("topic")
+    latest = F.min_by(total, "weeks_ago").over(by_topic)
+    surprise = (total - latest) ** 2 / (total + latest + 1 + (latest * _DRIFT) ** 2)
+    return (
+        hours.groupBy("topic", "weeks_ago")
+        .agg(F.sum("records").alias("total"))
+        .withColumn("weight", F.pow(_DECAY, "weeks_ago") * F.exp(-surprise / 2))
+        .withColumn("weight", F.col("weight") / F.sum("weight").over(by_topic))
     )
-    mean_hour = F.col("in_week") / F.col("weeks") / WEEK_HOURS
-    return slots.withColumn("forecast", mean_hour * _factor("on_day", DAYS) * _factor("at_hour", HOURS))
+
+
+def _with_forecast(week: DataFrame) -> DataFrame:
+    def typical_sum(*groups: Column) -> Column:
+        return F.sum("typical").over(Window.partitionBy("topic", *groups))
+
+    sums = {
+        "in_week": typical_sum(),
+        "on_day": typical_sum(F.expr(f"slot DIV {HOURS}")),
+        "at_hour": typical_sum(F.pmod("slot", HOURS)),
+    }
+    forecast = F.col("in_week") / WEEK_HOURS * _factor("on_day", DAYS) * _factor("at_hour", HOURS)
+    return week.withColumns(sums).withColumn("forecast", forecast)
 
 
 def _factor(group_sum: str, groups: int) -> Column:
-    """A day's or an hour's volume relative to the mean, pulled towards 1 as far as chance could
-    explain the differences between them (James-Stein shrinkage).
+    """A day's or an hour's volume relative to the mean.
+
+    It is pulled towards 1 as far as chance could explain the differences (James-Stein shrinkage).
     """
     mean = F.col("in_week") / groups
     deviation = F.zeroifnull(F.try_divide(F.col(group_sum) - mean, mean))

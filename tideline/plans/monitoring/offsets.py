@@ -14,7 +14,8 @@ from tideline.schemas import RECORD_KEY
 from tideline.sources.change_feed import of_type
 from tideline.sources.scratch import materialize
 
-DISORDER_LIMITS = {
+# The columns of the disorder report, and the lag beyond which each counts a record.
+LAGS = {
     "out_of_order": timedelta(0),
     "over_a_minute": timedelta(minutes=1),
     "over_an_hour": timedelta(hours=1),
@@ -76,15 +77,16 @@ def measure_disorder(records: DataFrame) -> DataFrame:
     partition = ["topic", "topic_partition"]
     times = records.select(*partition, "record_offset", F.unix_micros("record_ts").alias("time"))
     behind = F.expr("greatest(latest - time, 0)")
-    counts = [F.count_if(behind > to_micros(by)).alias(name) for name, by in DISORDER_LIMITS.items()]
     return (
         Timeline.of(times, partition, ["record_offset"])
         .distinct()
         .look_back(latest=greatest(F.col("time")))
         .rows.groupBy(*partition)
-        .agg(F.count("*").alias("record_count"), *counts, F.max(behind).alias("most"))
-        .withColumn("max_behind_ms", F.expr("most DIV 1000"))
-        .drop("most")
+        .agg(
+            F.count("*").alias("record_count"),
+            *[F.count_if(behind > to_micros(lag)).alias(name) for name, lag in LAGS.items()],
+            F.call_function("div", F.max(behind), F.lit(1000)).alias("max_behind_ms"),
+        )
     )
 
 

@@ -30,8 +30,9 @@ def distinct_users(feed: DataFrame, window_days: int = 7) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("user_id"), _REGISTER_BITS).alias("users"),
     )
     is_own = F.col("seen_on") == F.col("day")
+    window_ends = F.sequence("seen_on", F.date_add("seen_on", window_days - 1))
     return (
-        days.withColumn("day", F.explode(F.sequence("seen_on", F.col("seen_on") + (window_days - 1))))
+        days.withColumn("day", F.explode(window_ends))
         .groupBy("day")
         .agg(
             F.max(F.when(is_own, F.col("rows"))).alias("row_count"),

@@ -47,7 +47,9 @@ class Landings(RunningTotals):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "topic_partition int, record_offset bigint, record_ts timestamp, landed_at timestamp"
+        schema = (
+            "topic_partition int, record_offset bigint, record_ts timestamp, landed_at timestamp"
+        )
         super().__init__(spark, path, schema, {"record_ts": F.min, "landed_at": F.min})
 
     def follow(self, records: DataFrame, feed: DataFrame, progress: str) -> None:

@@ -52,7 +52,9 @@ def is_any_english() -> Column:
     return fold_ascii("preferences.language").rlike(r"^en(?:[-_]|\z)")
 
 
-def release_quarantine(quarantine: Quarantine, profiles: CurrentProfiles, rule: Column) -> DataFrame:
+def release_quarantine(
+    quarantine: Quarantine, profiles: CurrentProfiles, rule: Column
+) -> DataFrame:
     """Merge the held changes that pass a wider `rule` into the profiles, at their original places.
 
     Returns the users whose profile this changes, with its `old` and `new` values as structs.

@@ -1,4 +1,4 @@
-"""Explaining what the order of messages does: which come late, and which deletes come to nothing."""
+"""What the order of messages does: which come late, and which deletes come to nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -71,7 +71,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     _apply_feed(spark, data_dir, profiles.target, quarantine.target)
     return merges.release_quarantine(quarantine, profiles, merges.is_any_english()).selectExpr(
         "user_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END action",
+        "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS action",
         "old.source.record_offset AS old_offset",
         "new.source.record_offset AS new_offset",
         "new.preferences.language",

@@ -27,11 +27,12 @@ judged AS (
                 WHEN 'email' THEN regexp_full_match(text, '[^@\s\v]+@[^@\s\v]+')
                 WHEN 'registration_date' THEN try_cast(text AS DATE) IS NOT NULL
                     AND regexp_full_match(text, '\d{4}-\d\d-\d\d')
-                WHEN 'last_login' THEN try_cast(text[:10] AS DATE) IS NOT NULL AND regexp_full_match(
-                    text,
-                    '\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
-                    || '([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)'
-                )
+                WHEN 'last_login' THEN try_cast(text[:10] AS DATE) IS NOT NULL
+                    AND regexp_full_match(
+                        text,
+                        '\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
+                        || '([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)'
+                    )
             END THEN 'format:' || name
         END AS reason
     FROM members

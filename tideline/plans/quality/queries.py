@@ -37,7 +37,8 @@ def payload_rejects(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Stream the changes with faulty payloads into a table of rejects; or, if strict, fail."""
     root = new_folder(spark, "quality")
     rejects = Rejects(spark, f"{root}/rejects")
-    apply_feed(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flow", rejects.target, strict=strict)
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flow", rejects.target, strict=strict)
     return rejects.read()
 
 

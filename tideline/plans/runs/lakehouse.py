@@ -1,5 +1,7 @@
 """All tables of the profile topic, and the runs that keep them current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.concurrency import run_together
@@ -15,7 +17,7 @@ from tideline.streaming.flows import run_flow
 
 
 class Tables:
-    """The tables that derive from one bronze table, in one folder with the progress of their flows."""
+    """The tables that derive from one bronze table, in one folder with their flows' progress."""
 
     def __init__(self, spark: SparkSession, root: str, ingest: TopicIngest):
         self.spark = spark
@@ -117,7 +119,9 @@ class Lakehouse:
         generation = self._generation()
         folder = self._folder(generation)
         feed = self.existing_feed if generation == 0 else None
-        ingest = TopicIngest(self.spark, self.topic, folder, self.sink_root, feed, self.existing_sink)
+        ingest = TopicIngest(
+            self.spark, self.topic, folder, self.sink_root, feed, self.existing_sink
+        )
         return Tables(self.spark, folder, ingest)
 
     def update(self, source: TopicSource) -> Tables:
@@ -130,8 +134,8 @@ class Lakehouse:
             tables.ingest.backfill()
             # The live flow takes its position first, so the history load leaves no gap before it.
             tables.ingest.land(source, LATEST)
-            jobs = [lambda: tables.ingest.load_history(source), lambda: tables.propagate(self.strict)]
-            run_together(self.spark, jobs)
+            load_history = partial(tables.ingest.load_history, source)
+            run_together(self.spark, [load_history, partial(tables.propagate, self.strict)])
         files.make_folder(self.spark, f"{tables.root}/loaded")
         return tables
 

@@ -58,8 +58,8 @@ def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     version = delete_offsets(tables.bronze, OFFSET_DELETES.read(spark, data_dir))
     tables.propagate()
 
-    deleted = with_members(tables.deleted.read().where(F.col("commit_version") == version), "user_id")
-    deleted = _marked(deleted.where("user_id IS NOT NULL"), "is_deleted")
+    deleted = tables.deleted.read().where(F.col("commit_version") == version)
+    deleted = _marked(with_members(deleted, "user_id").where("user_id IS NOT NULL"), "is_deleted")
     flags = ["profile_before", "profile_after", "open_before", "open_after"]
     return (
         stack(deleted, before, _standing(tables, "after"))

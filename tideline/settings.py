@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-MAX_FILES_PER_TRIGGER = "spark.tideline.maxFilesPerTrigger"
+MAX_BYTES_PER_TRIGGER = "spark.tideline.maxBytesPerTrigger"
 SMALL_INPUT_ROWS = "spark.tideline.smallInputRows"
 
 # No result depends on these. They make output tables prunable by time and planning cheaper.
@@ -29,17 +29,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """The size up to which the session lets a table be broadcast; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _to_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
-def max_files_per_trigger(spark: SparkSession) -> int | None:
-    """How many input files one micro-batch takes; None takes all that are waiting."""
-    setting = spark.conf.get(MAX_FILES_PER_TRIGGER, None)
-    return int(setting) if setting else None
+def max_bytes_per_trigger(spark: SparkSession) -> int:
+    """How much of its input files one micro-batch takes; a gigabyte per core unless set."""
+    default = f"{spark.sparkContext.defaultParallelism}g"
+    return _to_bytes(spark.conf.get(MAX_BYTES_PER_TRIGGER, default))
 
 
 def small_input_rows(spark: SparkSession) -> int:
     """The number of rows up to which an input isn't searched for hot keys."""
     return int(spark.conf.get(SMALL_INPUT_ROWS, "100000"))
+
+
+def _to_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

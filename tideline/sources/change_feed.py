@@ -53,7 +53,8 @@ class ChangeFeed:
         commits = stream_matching(self.spark, f"{table.path}/*-{APPEND}-*", table.schema)
         if not table.seed:
             return commits
-        return stream_matching(self.spark, as_pattern(table.seed), table.schema).unionByName(commits)
+        seed = stream_matching(self.spark, as_pattern(table.seed), table.schema)
+        return seed.unionByName(commits)
 
     def head(self) -> Head:
         """Where the feed ends, read from its newest commit with rows; zeros for an empty feed."""

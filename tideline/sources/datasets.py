@@ -19,8 +19,8 @@ def stream_matching(
     A batch takes as many files as the session allows, or with `in_one_batch` all that are new.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
-    if not in_one_batch and (batch_files := settings.max_files_per_trigger(spark)):
-        reader = reader.option("maxFilesPerTrigger", batch_files)
+    if not in_one_batch:
+        reader = reader.option("maxBytesPerTrigger", settings.max_bytes_per_trigger(spark))
     return reader.parquet(pattern)
 
 

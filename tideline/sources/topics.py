@@ -18,6 +18,9 @@ LOGINS_TOPIC = "logins"
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# A partition with more new records than this, such as that of a hot key, is read by several tasks.
+RECORDS_PER_TASK = 500_000
+
 # Where a new flow starts in each partition: at either end, at the first record from an instant
 # on, or behind the highest `record_offset` per `topic_partition` among rows that it has already.
 Start = Literal["earliest", "latest"] | datetime | DataFrame
@@ -70,6 +73,7 @@ class Broker:
             "kafka.sasl.jaas.config": f"{self.login_module} required {login};",
             "subscribe": topic,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(RECORDS_PER_TASK),
             **position,
             **self.extra_options,
         }
@@ -122,7 +126,8 @@ def _quoted(value: str) -> str:
 
 
 def _end_offsets(records: DataFrame) -> DataFrame:
-    return records.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("start_offset"))
+    start_offset = F.max("record_offset") + 1
+    return records.groupBy("topic_partition").agg(start_offset.alias("start_offset"))
 
 
 def _offsets_at(records: DataFrame, instant: datetime) -> DataFrame:

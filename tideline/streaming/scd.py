@@ -24,7 +24,8 @@ class Scd1Table:
         self, spark: SparkSession, path: str, change_schema: StructType, rules: ChangeRules
     ):
         self.rules = rules
-        self.events = KeyedTable(spark, path, _event_schema(spark, change_schema, rules), rules.keys)
+        events = _event_schema(spark, change_schema, rules)
+        self.events = KeyedTable(spark, path, events, rules.keys)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,7 +51,7 @@ class Scd1Table:
         self.events.upsert(expired.limit(0), write_id, remove=expired)
 
     def advances(self, changes: DataFrame) -> DataFrame:
-        """The events that merging `changes` would store: those later than their key's stored one."""
+        """The events that merging `changes` would store: those after their key's stored one."""
         keys = self.rules.keys
         last = cdc.last_events(_to_stored_events(changes, self.rules), keys)
         if self.events.is_new():
