@@ -39,8 +39,10 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
         Lookup(table(spark), ["key"]).join_to(facts(spark), "full")
 
 
-def test_only_an_input_with_few_tasks_is_spread(spark):
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    many_tasks = spark.range(0, ROWS, 1, 3 * cores)
-    assert spread(many_tasks) is many_tasks
-    assert largest_partition(spread(spark.range(0, ROWS, 1, 1))) == ROWS / cores
+    for tasks in (cores, 3 * cores):
+        even = spark.range(0, ROWS, 1, tasks)
+        assert spread(even, "id") is even
+    in_one_task = spark.range(0, ROWS * cores, 1, cores).where(f"id < {ROWS}")
+    assert largest_partition(spread(in_one_task, "id")) < 1.1 * ROWS / cores

@@ -93,7 +93,7 @@ def _source(options: argparse.Namespace) -> TopicSource:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.format)
     else:
         result.show(options.rows, truncate=60)
 
@@ -115,7 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--replay", help="Parquet records to read in place of a broker")
 
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="new folder to write the whole result to as Parquet")
+    result.add_argument("--output", help="new folder to write the whole result to")
+    result.add_argument("--format", default="parquet", help="any format that Spark can write")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
     parser = argparse.ArgumentParser("tideline", description=__doc__)

@@ -17,14 +17,17 @@ PROBES_PER_SHARE = 20
 MAX_SPREAD = 8
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str = "record_offset") -> DataFrame:
     """Prepare the rows of a scan for costly work on each, such as parsing.
 
-    A Parquet row group or a topic partition is read by a single task, so a small input can leave
-    most cores idle. It is dealt out evenly. One that fills the cluster twice isn't shuffled.
+    A Parquet row group is read by a single task, so a small input can leave most cores idle.
+    Only then is it dealt out by the column `by`; a large one is neither measured nor shuffled.
     """
     tasks, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, tasks * MAX_SPREAD)) if 0 < tasks <= 2 * cores else scan
+    if cores / 2 < tasks <= cores * 2:
+        # Spark cuts the files into a piece per core, whether or not a row group begins in each.
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(min(cores, tasks * MAX_SPREAD), by) if 0 < tasks <= cores / 2 else scan
 
 
 def probe(rows: DataFrame) -> DataFrame | None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tideline import schemas
 from tideline.operators.cdc import ChangeRules
 from tideline.operators.grouping import stack
+from tideline.operators.skew import spread
 from tideline.plans.ingest.archive import audit_record_ids, purge_sink, repair_gaps
 from tideline.plans.ingest.compacted import LATEST_VALUE_RULES, LatestValues
 from tideline.plans.ingest.landing import TopicIngest, ingest_topics, table_name, with_text
@@ -152,7 +153,7 @@ def sink_purge_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the sink's record ids, to find those that would defeat deduplication."""
-    return audit_record_ids(SINK_RECORDS.read(spark, data_dir))
+    return audit_record_ids(spread(SINK_RECORDS.read(spark, data_dir)))
 
 
 def _new_ingest(spark: SparkSession, topic: str = PROFILES_TOPIC, **options) -> TopicIngest:
