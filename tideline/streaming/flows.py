@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tideline.concurrency import run_together
@@ -56,8 +57,9 @@ def run_flow(stream: DataFrame, progress: str, target: Target) -> None:
 
 def fan_out(rows: DataFrame, write_id: str, targets: Sequence[Target]) -> None:
     """Compute all of a batch once, and then write it to the `targets` side by side."""
-    # Whole rows are cached several times faster than columns, which Spark would try to compress.
-    cached = rows.selectExpr("struct(*) AS row").persist()
+    # Whole rows are cached several times faster than columns, which Spark would try to encode.
+    # On disk they leave the heap to the writers, and a lost block is computed again.
+    cached = rows.selectExpr("struct(*) AS row").persist(StorageLevel.DISK_ONLY)
     try:
         cached.count()
         shared = cached.select("row.*")
