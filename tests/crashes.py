@@ -1,41 +1,48 @@
-"""Running a job on a machine that keeps failing."""
+"""Running jobs on a machine that keeps failing."""
 
-import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from typing import TypeVar
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
 
 from tideline.sources import files
 
+T = TypeVar("T")
+
+MAX_ATTEMPTS = 30
+
 
 class Crash(Exception):
     """The process ends here."""
 
 
-def run_despite_crashes(job: Callable[[], object], writes_per_attempt: int = 1) -> int:
-    """Start `job` again and again until it finishes, and return how often it crashed.
+@contextmanager
+def crashes_in(folder: Path) -> Iterator[list[str]]:
+    """Crash after each write that is published in `folder`, before a flow can note it.
 
-    Each attempt crashes right after it has published some writes, before a flow can note them.
+    The list that this gives collects the paths of those writes.
     """
-    for crashes in itertools.count():
-        with mock.patch.object(files, "rename", _crashing_after(writes_per_attempt)):
-            try:
-                job()
-                return crashes
-            except (Crash, StreamingQueryException) as error:
-                if "simulated crash" not in str(error):
-                    raise
-
-
-def _crashing_after(writes: int) -> Callable:
-    publish, counter = files.rename, itertools.count(1)
-
-    def rename(*arguments) -> None:
-        number = next(counter)
-        if number <= writes:
-            publish(*arguments)
-        if number >= writes:
+    publish, published = files.rename, []
+
+    def publish_and_crash(spark, source: str, target: str) -> None:
+        publish(spark, source, target)
+        if Path(target).is_relative_to(folder):
+            published.append(target)
             raise Crash("simulated crash")
 
-    return rename
+    with mock.patch.object(files, "rename", publish_and_crash):
+        yield published
+
+
+def until_finished(job: Callable[..., T], *arguments: object) -> T:
+    """Start `job` again after every crash."""
+    for _ in range(MAX_ATTEMPTS):
+        try:
+            return job(*arguments)
+        except (Crash, StreamingQueryException) as error:
+            if "simulated crash" not in str(error):
+                raise
+    raise AssertionError("the job doesn't get on")

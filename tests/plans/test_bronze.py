@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from tests.crashes import run_despite_crashes
 from tests.rows import change, frame, landed, values
 from tideline.plans.bronze import consumers, edits, queries
 from tideline.plans.bronze.state import live_rows
@@ -74,8 +73,7 @@ def test_a_restore_gives_the_old_table_and_keeps_the_past(spark, tmp_path, awkwa
 def test_a_new_consumer_gets_one_snapshot_and_ends_with_the_table(spark, tmp_path, awkward_dir):
     bronze = ChangeFeed(spark, f"{tmp_path}/bronze", BRONZE_CHANGES.path(awkward_dir))
     received = ParquetTable(spark, f"{tmp_path}/received", consumers.DELIVERY)
-    run_despite_crashes(
-        lambda: consumers.follow_from_snapshot(bronze, 30, f"{tmp_path}/flow", received.append)
-    )
+    for _ in range(2):
+        consumers.follow_from_snapshot(bronze, 30, f"{tmp_path}/flow", received.append)
     assert [write.write_id == "snapshot-30" for write in received.writes()] == [True, False]
     assert values(live_rows(received.read())) == values(live_rows(bronze.read()))

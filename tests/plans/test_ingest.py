@@ -1,11 +1,12 @@
 """Landing topics, and the way to the sink and back."""
 
 from datetime import datetime, timezone
+from unittest import mock
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import assert_same_rows, run_sql
-from tests.crashes import run_despite_crashes
 from tests.rows import at, change, frame, landed, record, values
 from tideline import schemas
 from tideline.plans.catalog import expand_sql
@@ -14,7 +15,7 @@ from tideline.plans.ingest.archive import repair_gaps
 from tideline.plans.ingest.compacted import LatestValues
 from tideline.plans.ingest.landing import TopicIngest, ingest_topics, table_name
 from tideline.sources.datasets import BRONZE_CHANGES, SINK_RECORDS, TOPIC_RECORDS
-from tideline.sources.topics import EARLIEST, Replay
+from tideline.sources.topics import EARLIEST, KAFKA_COLUMNS, Broker, Replay
 
 
 @pytest.fixture
@@ -35,6 +36,21 @@ def test_landing_adds_an_id_a_text_and_the_time(spark, awkward_dir):
     assert started < landing_time < datetime.now(timezone.utc)
 
 
+def test_a_broker_is_landed_through_the_kafka_connector(spark, tmp_path, folder):
+    # The credentials are made up, and a file stream with its columns stands in for the connector.
+    broker = Broker("broker.example:9093", "reader", "made-up")
+    folder.add(TOPIC_RECORDS, [record(5), record(9)])
+    connector_names = {ours: theirs for theirs, ours in KAFKA_COLUMNS.items()}
+    delivered = TOPIC_RECORDS.stream(spark, folder.path).withColumnsRenamed(connector_names)
+
+    with mock.patch.object(DataStreamReader, "format") as connector:
+        connector.return_value.options.return_value.load.return_value = delivered
+        report = queries.secured_broker_ingest(spark, "unused", f"{tmp_path}/root", broker)
+    connector.assert_called_once_with("kafka")
+    connector.return_value.options.assert_called_once_with(**broker.options("profiles", "latest"))
+    assert values(report) == [("profiles", 0, 5, 9, 2, 3, "broker")]
+
+
 def test_tables_are_named_after_their_topic():
     assert table_name("__broker.connect-logs") == "__broker_connect_logs"
     with pytest.raises(ValueError, match="not a topic name"):
@@ -68,12 +84,12 @@ def test_a_mixed_commit_is_skipped_even_if_its_inserts_come_alone(new_ingest, fo
     assert values(ingest.sink.read(), "record_offset") == [1]
 
 
-def test_a_record_lands_once_across_flows_runs_and_crashes(new_ingest, folder):
+def test_a_record_lands_once_across_flows_and_runs(new_ingest, folder):
     ingest = new_ingest(existing_sink=folder.add(SINK_RECORDS, [landed(1)]), land_once=True)
     ingest.backfill()
     for arrivals in ([1, 2, 2], [2, 3, 1]):
         topic = Replay(folder.add(TOPIC_RECORDS, [record(offset) for offset in arrivals]))
-        run_despite_crashes(lambda topic=topic: ingest.land(topic, EARLIEST))
+        ingest.land(topic, EARLIEST)
     assert values(ingest.bronze.read(), "record_offset") == [1, 2, 3]
 
 

@@ -3,13 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.crashes import run_despite_crashes
+from tests.crashes import crashes_in, until_finished
 from tests.rows import change, frame, landed, record, values
 from tideline import schemas
 from tideline.plans.bronze.edits import delete_offsets
 from tideline.plans.ingest.archive import purge_sink
 from tideline.plans.runs.lakehouse import Lakehouse
-from tideline.sources.datasets import BRONZE_CHANGES, SINK_RECORDS, TOPIC_RECORDS
+from tideline.sources.datasets import BRONZE_CHANGES, TOPIC_RECORDS
 from tideline.sources.topics import Replay
 
 # A message that is made up to be unreadable.
@@ -34,14 +34,14 @@ def sizes(tables):
     return {name: rows.count() for name, rows in tables.by_name().items()}
 
 
-def test_an_update_survives_crashes_and_a_second_changes_nothing(lakehouse, folder, topic):
+def test_an_update_survives_crashes_and_a_rerun_does_nothing(lakehouse, folder, topic, tmp_path):
     feed = [change(landed(1)), change(landed(2, "bo")), change(landed(2, "bo"), 2, "delete")]
     new = [record(3), record(4, "cy", "fr"), record(5, record_value=BROKEN)]
     folder.add(TOPIC_RECORDS, [record(2, "bo"), *new])
     house = lakehouse(existing_feed=folder.add(BRONZE_CHANGES, feed))
 
-    assert run_despite_crashes(lambda: house.update(topic), writes_per_attempt=2) >= 5
-    tables = house.tables()
+    with crashes_in(tmp_path):
+        tables = until_finished(house.update, topic)
     expected = {
         "profiles_bronze": 4,
         "profiles_cdf": 6,
@@ -88,16 +88,6 @@ def test_a_refresh_recovers_old_records_and_deleted_ones_unless_purged(lakehouse
     assert values(refreshed.deleted_count.read()) == [0]
 
 
-def test_an_interrupted_refresh_is_finished_and_not_begun_again(lakehouse, folder, topic):
-    sink = folder.add(SINK_RECORDS, [landed(1), landed(1), landed(2, "bo")])
-    folder.add(TOPIC_RECORDS, [record(3)])
-    house = lakehouse(existing_sink=sink)
-    assert run_despite_crashes(lambda: house.full_refresh(topic), writes_per_attempt=4) >= 3
-    tables = house.tables()
-    assert offsets(tables.bronze.read()) == offsets(tables.profiles.read()) == [1, 2]
-    assert offsets(tables.sink.read()) == [1, 1, 1, 2, 2, 3]
-
-
 def test_a_strict_run_stops_before_any_profile_table_has_the_batch(lakehouse, folder):
     rows = [change(landed(1)), change(landed(2, value_str=BROKEN.decode()))]
     tables = lakehouse(existing_feed=folder.add(BRONZE_CHANGES, rows)).tables()

@@ -1,6 +1,6 @@
 """Erasing and sampling users."""
 
-from tests.crashes import run_despite_crashes
+from tests.crashes import crashes_in, until_finished
 from tests.rows import at, change, frame, landed, payload, values
 from tideline import schemas
 from tideline.plans.privacy.erasure import Erasure
@@ -22,7 +22,8 @@ def test_an_erasure_goes_by_key_or_payload_and_keeps_its_first_requests(spark, t
         "profile": frame(spark, "user_id string", [("ann",), ("Ann",)]),
     }
     erasure = Erasure(spark, str(tmp_path), tables)
-    assert run_despite_crashes(lambda: erasure.run(requests(spark, "ann", "bo", "ann"))) >= 3
+    with crashes_in(tmp_path):
+        until_finished(erasure.run, requests(spark, "ann", "bo", "ann"))
 
     report = erasure.run(requests(spark, "cy"))
     assert values(report) == [("ann", at(0), 4, 1), ("bo", at(1), 1, 0)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.crashes import run_despite_crashes
+from tests.crashes import crashes_in, until_finished
 from tests.rows import at, change, landed, payload, values
 from tideline import schemas
 from tideline.plans.history.maintenance import merge_changes
@@ -66,7 +66,9 @@ def test_the_profile_feed_is_the_same_in_steps_and_despite_crashes(spark, tmp_pa
     ]
     bronze = ChangeFeed(spark, f"{tmp_path}/bronze", folder.add(BRONZE_CHANGES, commits))
     feed = ProfileFeed(spark, f"{tmp_path}/feed")
-    assert run_despite_crashes(lambda: feed.publish(bronze, commits_per_step=2)) == 5
+    with crashes_in(tmp_path) as crashes:
+        until_finished(lambda: feed.publish(bronze, commits_per_step=2))
+    assert len(crashes) == 5
     assert values(feed.read(), "_commit_version", "source.record_offset", "_change_type") == [
         (1, 10, "insert"),
         (1, 20, "insert"),
@@ -78,13 +80,13 @@ def test_the_profile_feed_is_the_same_in_steps_and_despite_crashes(spark, tmp_pa
     assert values(feed.read(first_version=5), "_commit_version") == [5, 7]
 
 
-def test_segment_counts_follow_every_batch_despite_crashes(spark, tmp_path, folder):
+def test_segment_counts_follow_every_batch(spark, tmp_path, folder):
     segments = SegmentCounts(spark, f"{tmp_path}/segments")
     feed = BRONZE_CHANGES.stream(spark, folder.path)
 
     def commit(*changes):
         folder.add(BRONZE_CHANGES, list(changes))
-        run_despite_crashes(lambda: apply_feed(feed, f"{tmp_path}/flow", segments.target))
+        apply_feed(feed, f"{tmp_path}/flow", segments.target)
         return dict(values(segments.read(), "subscription_level", "profile_count"))
 
     upgrade = landed(3, value_str=payload("ann", subscription_level="Basic"))

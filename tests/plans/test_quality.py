@@ -51,7 +51,7 @@ def test_invalid_messages_are_kept_with_their_bytes_and_all_reasons(spark, tmp_p
     sound = payload(first_name="", extra=[1]).encode()
     records = [record(n, record_value=value) for n, value in enumerate([sound, *reasons])]
     messages = CheckedMessages(spark, str(tmp_path))
-    messages.add(frame(spark, schemas.RECORD, records * 2), "batch")
+    messages.refresh(frame(spark, schemas.RECORD, records * 2))
     assert values(messages.valid.read(), "record_value") == [sound]
     assert values(messages.invalid.read(), "record_value", "reasons") == sorted(reasons.items())
 
@@ -60,7 +60,7 @@ def test_expectations_split_any_table_and_count_null_as_failure(spark, tmp_path)
     rows = frame(spark, "n int", [(2,), (2,), (3,), (-1,), (None,)])
     rules = {"positive": "n > 0", "even": "n % 2 = 0"}
     split = ExpectationSplit(spark, str(tmp_path), rows.schema, rules)
-    split.add(rows, "batch")
+    split.refresh(rows)
     assert values(split.kept.read()) == [2, 2]
     both = "even,positive"
     assert values(split.quarantined.read()) == [(None, both), (-1, both), (3, "even")]

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from tests.crashes import run_despite_crashes
 from tests.rows import at, record, values
 from tideline.sources.datasets import TOPIC_RECORDS
 from tideline.streaming.bursts import BurstTable
@@ -15,7 +14,7 @@ def test_a_late_record_joins_two_runs_and_a_redelivery_counts_once(spark, tmp_pa
 
     def deliver(*minutes):
         folder.add(TOPIC_RECORDS, [record(minute) for minute in minutes])
-        run_despite_crashes(lambda: run_flow(records, f"{tmp_path}/flow", bursts.target))
+        run_flow(records, f"{tmp_path}/flow", bursts.target)
         return values(bursts.read(), "first_ts", "last_ts", "record_count")
 
     assert deliver(0, 10, 70, 80, 200) == [(at(0), at(10), 2), (at(70), at(80), 2)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.crashes import run_despite_crashes
+from tests.crashes import crashes_in, until_finished
 from tests.rows import record, values
 from tideline import schemas
 from tideline.sources.datasets import TOPIC_RECORDS
@@ -19,7 +19,9 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_doubled(table, tmp_path,
     folder.add(TOPIC_RECORDS, [record(1), record(1)])
     folder.add(TOPIC_RECORDS, [record(2)])
     records, target = TOPIC_RECORDS.stream(table.spark, folder.path), Target(table.append)
-    assert run_despite_crashes(lambda: run_flow(records, f"{tmp_path}/flow", target)) == 2
+    with crashes_in(tmp_path) as crashes:
+        until_finished(run_flow, records, f"{tmp_path}/flow", target)
+    assert len(crashes) == 2
     assert values(table.read(), "record_offset") == [1, 1, 2]
 
 
@@ -31,6 +33,11 @@ def test_two_flows_into_one_table_do_not_hide_each_other(table, tmp_path, folder
     assert values(table.read(), "record_offset") == [1, 1]
 
 
+def test_a_missing_input_is_an_error_and_no_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="topic_records"):
+        TOPIC_RECORDS.stream(spark, str(tmp_path))
+
+
 def test_all_targets_of_a_batch_are_served_even_if_one_fails(spark, tmp_path):
     def fail(rows, write_id):
         raise OSError("disk full")

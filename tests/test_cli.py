@@ -35,6 +35,13 @@ def test_a_query_shows_its_result(spark, awkward_dir, capsys):
     assert "pending_records" in capsys.readouterr().out
 
 
+def test_a_query_with_a_root_keeps_its_table_current(spark, tmp_path, folder):
+    for offset in (1, 2):
+        folder.add(TOPIC_RECORDS, [record(offset, topic="hello-world")])
+        main(["query", "sample_topic_ingest", folder.path, "--root", f"{tmp_path}/root"])
+    assert values(spark.read.parquet(f"{tmp_path}/root/hello_world/*"), "record_offset") == [1, 2]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["list-queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,11 +1,14 @@
 """Every query with a fixed result gives exactly what its SQL statement gives in DuckDB."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import inspect
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, run_sql
+from tests.crashes import crashes_in, until_finished
 from tests.rows import DataFolder
 from tideline.plans.catalog import all_queries, sql_by_query
 from tideline.sources.datasets import DATASETS
@@ -13,50 +16,75 @@ from tideline.sources.datasets import DATASETS
 QUERIES = all_queries()
 STATEMENTS = sql_by_query()
 
+# Every run of these is a new edit or refresh. All other jobs with a `root` resume.
+ONE_OFF_JOBS = {
+    "bronze_delete_by_offset",
+    "bronze_gap_repair",
+    "bronze_restore_version",
+    "delete_propagation",
+    "deleted_record_count",
+    "expectation_split",
+    "history_compaction",
+    "history_merge_late_changes",
+    "payload_contract_check",
+    "profiles_merge_upsert",
+    "quarantine_release",
+    "sink_purge_deleted",
+}
 
-@pytest.mark.parametrize("name", STATEMENTS)
-class MatchesSql:
-    """Subclasses give the session and the data folder as the fixture `setting`."""
+pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
-    @pytest.fixture(scope="class")
-    @classmethod
-    def results(cls, request, setting) -> Iterator[dict[str, Future]]:
-        """The selected queries, run side by side since each leaves most cores idle."""
-        spark, data_dir = setting
-        selected = [item for item in request.session.items if item.cls is cls]
-        names = [item.callspec.params["name"] for item in selected]
 
-        def run(name):
-            return QUERIES[name](spark, data_dir).toArrow()
+def comparisons(request, data_dir: str, run: Callable[[str], DataFrame]) -> Iterator[dict]:
+    """Compare the selected queries side by side, since each alone leaves most cores idle."""
 
-        pool = ThreadPoolExecutor(6)
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    def compare(name: str) -> None:
+        assert_same_rows(run(name).toArrow(), run_sql(STATEMENTS[name], data_dir))
 
-    def test_result(self, results, setting, name):
-        _, data_dir = setting
-        assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], data_dir))
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(8)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-class TestOnSampleTables(MatchesSql):
-    @pytest.fixture(scope="class")
-    @classmethod
-    def setting(cls, spark, data_root):
-        return spark, str(data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    yield from comparisons(request, data_dir, lambda name: QUERIES[name](spark, data_dir))
 
 
-class TestOnAwkwardTablesInBatches(MatchesSql):
-    @pytest.fixture(scope="class")
-    @classmethod
-    def setting(cls, strained, awkward_dir):
-        return strained, awkward_dir
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("empty"))
+    for dataset in DATASETS:
+        folder.add(dataset, [])
+    yield from comparisons(request, folder.path, lambda name: QUERIES[name](spark, folder.path))
 
 
-class TestOnEmptyTables(MatchesSql):
-    @pytest.fixture(scope="class")
-    @classmethod
-    def setting(cls, spark, tmp_path_factory):
-        folder = DataFolder(tmp_path_factory.mktemp("empty"))
-        for dataset in DATASETS:
-            folder.add(dataset, [])
-        return spark, folder.path
+@pytest.fixture(scope="module")
+def under_strain(request, strained, awkward_dir, tmp_path_factory):
+    roots = tmp_path_factory.mktemp("roots")
+
+    def run(name: str) -> DataFrame:
+        query, root = QUERIES[name], f"{roots}/{name}"
+        if name in ONE_OFF_JOBS or "root" not in inspect.signature(query).parameters:
+            return query(strained, awkward_dir)
+        result = until_finished(query, strained, awkward_dir, root)
+        assert any(path.startswith(f"{root}/") for path in crashed_after)
+        return result
+
+    with crashes_in(roots) as crashed_after:
+        yield from comparisons(request, awkward_dir, run)
+
+
+def test_on_the_sample_tables(on_samples, name):
+    on_samples[name].result()
+
+
+def test_on_empty_tables(on_nothing, name):
+    on_nothing[name].result()
+
+
+def test_on_awkward_tables_in_batches_with_a_crash_after_every_write(under_strain, name):
+    under_strain[name].result()

@@ -1,9 +1,11 @@
 """Run the change data capture jobs from a shell or a scheduler."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +60,12 @@ def ingest(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run one of the listed queries over a folder of Parquet tables."""
-    _deliver(all_queries()[options.name](_session(), options.data_dir), options)
+    function = all_queries()[options.name]
+    if options.root:
+        if "root" not in inspect.signature(function).parameters:
+            raise SystemExit(f"{options.name} keeps no tables, so it takes no --root")
+        function = partial(function, root=options.root)
+    _deliver(function(_session(), options.data_dir), options)
 
 
 def list_queries(options: argparse.Namespace) -> None:
@@ -136,5 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     query_parser = add(query, result)
     query_parser.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query_parser.add_argument("data_dir")
+    query_parser.add_argument("--root", help="folder for this query's tables; a rerun resumes")
     add(list_queries)
     return parser

@@ -1,6 +1,9 @@
 """The jobs of the profile lakehouse, by area.
 
 Each area has a `queries` module, whose functions take `(spark, data_dir)`, run one job over the
-Parquet tables in that folder and return its result. Tables that such a job writes go to a new
-folder under `spark.checkpoint.dir`. A `.sql` file beside it states the same result in DuckDB SQL.
+Parquet tables in that folder and return its result. The inputs are never changed.
+
+A job that writes tables keeps them, and its progress, in a folder `root` of its own. Run again
+with the same `root`, it goes on from where it stopped. Without one it starts from nothing in a
+new folder under `spark.checkpoint.dir`.
 """

@@ -57,12 +57,14 @@ def change_feed_deletes_since(spark: SparkSession, data_dir: str, version: int =
     )
 
 
-def change_feed_bootstrap(spark: SparkSession, data_dir: str, version: int = 30) -> DataFrame:
+def change_feed_bootstrap(
+    spark: SparkSession, data_dir: str, root: str | None = None, version: int = 30
+) -> DataFrame:
     """Attach a consumer at a version, and show the snapshot and the later changes that it gets."""
-    root = new_folder(spark, "consumer")
+    root = root or new_folder(spark, "consumer")
     received = ParquetTable(spark, f"{root}/received", consumers.DELIVERY)
-    bronze = _adopt_bronze(spark, data_dir)
-    consumers.follow_from_snapshot(bronze, version, f"{root}/flow", received.append)
+    bronze = _adopt_bronze(spark, data_dir, root)
+    consumers.follow_from_snapshot(bronze, version, f"{root}/flows/received", received.append)
     delivered = received.read().withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
     return delivered.select(
         "is_snapshot",
@@ -80,29 +82,31 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.describe_history(BRONZE_CHANGES.read(spark, data_dir))
 
 
-def profile_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_commits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed into a table of row counts per commit and change type."""
-    root = new_folder(spark, "commits")
+    root = root or new_folder(spark, "commits")
     counts = audit.CommitCounts(spark, f"{root}/profile_commits")
-    run_flow(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flow", counts.target)
+    run_flow(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flows/profile_commits", counts.target)
     return counts.read()
 
 
-def deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def deleted_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed's deletes into a table that keeps what was deleted, and when."""
-    return _collect_deletes(spark, data_dir).read()
+    return _collect_deletes(spark, data_dir, root or new_folder(spark, "deletes")).read()
 
 
-def deleted_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def deleted_record_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the stored number of rows in the table of deleted records."""
-    view = MaterializedView(spark, new_folder(spark, "deleted_record_count"), audit.DELETED_COUNT)
-    view.refresh(_collect_deletes(spark, data_dir).count())
+    root = root or new_folder(spark, "deletes")
+    view = MaterializedView(spark, f"{root}/deleted_count", audit.DELETED_COUNT)
+    view.refresh(_collect_deletes(spark, data_dir, root).count())
     return view.read()
 
 
-def random_offset_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_offset_draw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Draw ten offsets from the range behind the current profiles, and store them for a delete."""
-    view = MaterializedView(spark, new_folder(spark, "offset_draw"), edits.OFFSET_DRAW)
+    root = root or new_folder(spark, "draw")
+    view = MaterializedView(spark, f"{root}/offset_draw", edits.OFFSET_DRAW)
     view.refresh(edits.draw_offsets(STORED_PROFILES.read(spark, data_dir)))
     return view.read()
 
@@ -113,9 +117,11 @@ def bronze_delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.live_rows(BRONZE_CHANGES.read(spark, data_dir))
 
 
-def bronze_delete_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_delete_by_offset(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Delete the drawn offsets from bronze, and show for each former row whether it went."""
-    bronze = _adopt_bronze(spark, data_dir)
+    bronze = _adopt_bronze(spark, data_dir, root)
     version = edits.delete_offsets(bronze, OFFSET_DELETES.read(spark, data_dir))
     deleted = F.col("_commit_version").eqNullSafe(version)
     return (
@@ -131,9 +137,11 @@ def bronze_delete_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_restore_version(spark: SparkSession, data_dir: str, version: int = 50) -> DataFrame:
+def bronze_restore_version(
+    spark: SparkSession, data_dir: str, root: str | None = None, version: int = 50
+) -> DataFrame:
     """Take bronze back to a version, and show the net changes that this commits."""
-    bronze = _adopt_bronze(spark, data_dir)
+    bronze = _adopt_bronze(spark, data_dir, root)
     committed = bronze.read_commit(edits.restore_version(bronze, version))
     action = F.replace("_change_type", F.lit(schemas.UPDATE_POSTIMAGE), F.lit("update"))
     return of_type(committed, *state.ROW_CHANGES).select(
@@ -141,12 +149,13 @@ def bronze_restore_version(spark: SparkSession, data_dir: str, version: int = 50
     )
 
 
-def _adopt_bronze(spark: SparkSession, data_dir: str) -> ChangeFeed:
-    return ChangeFeed(spark, new_folder(spark, "profiles_bronze"), BRONZE_CHANGES.path(data_dir))
+def _adopt_bronze(spark: SparkSession, data_dir: str, root: str | None) -> ChangeFeed:
+    root = root or new_folder(spark, "bronze")
+    return ChangeFeed(spark, f"{root}/profiles_bronze", BRONZE_CHANGES.path(data_dir))
 
 
-def _collect_deletes(spark: SparkSession, data_dir: str) -> audit.DeletedRecords:
-    root = new_folder(spark, "deletes")
+def _collect_deletes(spark: SparkSession, data_dir: str, root: str) -> audit.DeletedRecords:
     deleted = audit.DeletedRecords(spark, f"{root}/deleted_records")
-    run_flow(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flow", deleted.target)
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    run_flow(feed, f"{root}/flows/deleted_records", deleted.target)
     return deleted

@@ -72,10 +72,13 @@ def profiles_history_consistency(spark: SparkSession, data_dir: str) -> DataFram
     return audits.compare_with_profiles(history, profiles)
 
 
-def history_merge_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_merge_late_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Merge the feed into the stored history, closing and splitting versions where it reaches."""
+    root = root or new_folder(spark, "merge")
     stored = STORED_HISTORY.path(data_dir)
-    history = ParquetTable(spark, new_folder(spark, "history"), schemas.HISTORY, stored)
+    history = ParquetTable(spark, f"{root}/stored_history", schemas.HISTORY, stored)
     before = history.read().select(*VERSION_KEY).distinct().withColumn("origin", F.lit("stored"))
     maintenance.merge_changes(history, spread(BRONZE_CHANGES.read(spark, data_dir)))
     merged = history.read().join(before, list(VERSION_KEY), "left").fillna({"origin": "feed"})
@@ -83,11 +86,15 @@ def history_merge_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(
-    spark: SparkSession, data_dir: str, tracked: Sequence[str] = maintenance.TRACKED_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    tracked: Sequence[str] = maintenance.TRACKED_COLUMNS,
 ) -> DataFrame:
     """Write a shorter history, in which only a change to a tracked column opens a version."""
+    root = root or new_folder(spark, "compaction")
     schema = StructType([*schemas.HISTORY]).add("merged_versions", "long")
-    compacted = MaterializedView(spark, new_folder(spark, "compact_history"), schema)
+    compacted = MaterializedView(spark, f"{root}/compact_history", schema)
     compacted.refresh(maintenance.compact_versions(STORED_HISTORY.read(spark, data_dir), tracked))
     return compacted.read().select(
         *VERSION_KEY,

@@ -28,38 +28,51 @@ TOPICS = (PROFILES_TOPIC, "hello-world", "__broker.connect.status", "__broker.co
 
 
 def topic_bronze_ingest(
-    spark: SparkSession, data_dir: str, topic: str = PROFILES_TOPIC, start: Start = REPLAY_START
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    topic: str = PROFILES_TOPIC,
+    start: Start = REPLAY_START,
 ) -> DataFrame:
-    """Land a topic in bronze, with an identity, a text and a landing time for every delivery."""
-    ingest = _new_ingest(spark, topic)
-    ingest.land(Replay(TOPIC_RECORDS.path(data_dir)), start)
+    """Land a topic in bronze, with an identity, a text and a landing time for every delivery.
+
+    Nothing is parsed or dropped, so that later steps can always be repeated from bronze.
+    """
+    ingest = _open_ingest(spark, root, topic)
+    ingest.land(_replay(data_dir), start)
     return ingest.bronze.read().select(*schemas.BRONZE.names)
 
 
 def sample_topic_ingest(
-    spark: SparkSession, data_dir: str, topic: str = "hello-world"
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: str = "hello-world"
 ) -> DataFrame:
     """Copy a whole topic into a table named after it, with each body as text, for a first look."""
-    root = new_folder(spark, "sample_topic")
+    root = root or new_folder(spark, "sample_topic")
     schema = StructType([*schemas.RECORD, schemas.VALUE_TEXT])
     table = ParquetTable(spark, f"{root}/{table_name(topic)}", schema)
-    records = Replay(TOPIC_RECORDS.path(data_dir)).stream(spark, topic, EARLIEST, f"{root}/flow")
-    run_flow(records, f"{root}/flow", Target(table.append, with_text))
+    progress = f"{root}/flows/{table_name(topic)}"
+    records = _replay(data_dir).stream(spark, topic, EARLIEST, progress)
+    run_flow(records, progress, Target(table.append, with_text))
     return table.read()
 
 
 def multi_topic_ingest(
-    spark: SparkSession, data_dir: str, topics: Sequence[str] = TOPICS, start: Start = REPLAY_START
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    sink_root: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    start: Start = REPLAY_START,
 ) -> DataFrame:
-    """Give each topic a bronze table and a sink, and report what a first run puts into them."""
-    root = new_folder(spark, "topics")
-    source = Replay(TOPIC_RECORDS.path(data_dir))
-    ingests = ingest_topics(spark, source, topics, f"{root}/tables", f"{root}/sinks", start)
+    """Give each topic a bronze table and a sink, and report how much these hold."""
+    root = root or new_folder(spark, "topics")
+    sink_root = sink_root or f"{root}/sinks"
+    ingests = ingest_topics(spark, _replay(data_dir), topics, root, sink_root, start)
     return stack(*map(_table_sizes, ingests))
 
 
 def secured_broker_ingest(
-    spark: SparkSession, data_dir: str, broker: Broker | None = None, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, broker: Broker | None = None
 ) -> DataFrame:
     """Land the profile topic from a secured broker and report each partition's offsets.
 
@@ -67,12 +80,11 @@ def secured_broker_ingest(
     Expired offsets are passed over and counted. Without a `broker` the recorded topic goes
     through the same flow, no connection is made, and the `source` column says 'replay'.
     """
-    root = root or new_folder(spark, "broker")
-    ingest = TopicIngest(spark, PROFILES_TOPIC, f"{root}/tables", f"{root}/sinks")
+    ingest = _open_ingest(spark, root)
     if broker:
         ingest.land(broker, LATEST)
     else:
-        ingest.land(Replay(TOPIC_RECORDS.path(data_dir)), REPLAY_START)
+        ingest.land(_replay(data_dir), REPLAY_START)
     first, last = F.min("record_offset"), F.max("record_offset")
     return (
         ingest.bronze.read()
@@ -88,19 +100,25 @@ def secured_broker_ingest(
 
 
 def keyed_topic_latest(
-    spark: SparkSession, data_dir: str, rules: ChangeRules = LATEST_VALUE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    rules: ChangeRules = LATEST_VALUE_RULES,
 ) -> DataFrame:
     """Stream all topics into a table of each key's latest value, from which tombstones delete."""
-    root = new_folder(spark, "latest_values")
-    latest = LatestValues(spark, root, rules)
-    run_flow(TOPIC_RECORDS.stream(spark, data_dir), f"{root}/flow", latest.target)
+    root = root or new_folder(spark, "latest_values")
+    latest = LatestValues(spark, f"{root}/latest_values", rules)
+    run_flow(TOPIC_RECORDS.stream(spark, data_dir), f"{root}/flows/latest_values", latest.target)
     return latest.values.read()
 
 
-def sink_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all that the topic still holds, and count each id's copies and how many are new."""
-    ingest = _new_ingest(spark, existing_sink=SINK_RECORDS.path(data_dir))
-    ingest.load_history(Replay(TOPIC_RECORDS.path(data_dir)))
+def sink_history_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Archive all that the topic still holds, and count each id's copies and how many are new.
+
+    Bronze attaches at the topic's end, so this load is what saves earlier records from expiring.
+    """
+    ingest = _open_ingest(spark, root, existing_sink=SINK_RECORDS.path(data_dir))
+    ingest.load_history(_replay(data_dir))
     added = ingest.sink.read_paths([write.path for write in ingest.sink.writes()])
     return (
         stack(SINK_RECORDS.read(spark, data_dir), added.withColumn("is_new", F.lit(True)))
@@ -109,42 +127,47 @@ def sink_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sink_incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a sink from the commits of bronze that only insert."""
-    ingest = _new_ingest(spark, existing_feed=BRONZE_CHANGES.path(data_dir))
+def sink_incremental_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill a sink from the commits of bronze that only insert; edits never reach the archive."""
+    ingest = _open_ingest(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir))
     ingest.copy_to_sink()
     return ingest.sink.read()
 
 
-def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reload an empty bronze table with the first copy of each id in the sink, if there is one."""
     sink = SINK_RECORDS.path(data_dir)
-    ingest = _new_ingest(spark, existing_sink=sink if files.exists(spark, sink) else None)
+    ingest = _open_ingest(spark, root, existing_sink=sink if files.exists(spark, sink) else None)
     ingest.backfill()
     return ingest.bronze.read().select(*schemas.BRONZE.names)
 
 
-def bronze_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_gap_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fill the holes among bronze's offsets from the sink, and show the rows that this commits."""
-    bronze = _new_ingest(spark, existing_feed=BRONZE_CHANGES.path(data_dir)).bronze
+    bronze = _open_ingest(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir)).bronze
     recovered = bronze.read_commit(repair_gaps(bronze, SINK_RECORDS.read(spark, data_dir)))
     return recovered.select(*schemas.BRONZE.names, F.col("_commit_version").alias("commit_version"))
 
 
-def stream_dedup_backfill_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_backfill_live(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Fill bronze from the sink and then the topic, each record once, and show who brought it."""
-    ingest = _new_ingest(spark, existing_sink=SINK_RECORDS.path(data_dir), land_once=True)
+    ingest = _open_ingest(spark, root, existing_sink=SINK_RECORDS.path(data_dir), land_once=True)
     backfill_version = ingest.backfill()
-    ingest.land(Replay(TOPIC_RECORDS.path(data_dir)), EARLIEST)
+    ingest.land(_replay(data_dir), EARLIEST)
     origin = F.when(F.col("_commit_version") == backfill_version, "sink").otherwise("topic")
     return ingest.bronze.read().select(
         "topic", *schemas.RECORD_KEY, origin.alias("origin"), "record_id", "record_ts"
     )
 
 
-def sink_purge_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rid the sink of copies and deleted records; list what stays and how many copies it had."""
-    sink = _new_ingest(spark, existing_sink=SINK_RECORDS.path(data_dir)).sink
+def sink_purge_deleted(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rid the sink of copies and deleted records; list what stays and how many copies it had.
+
+    After this a full refresh can't bring the deleted records back.
+    """
+    sink = _open_ingest(spark, root, existing_sink=SINK_RECORDS.path(data_dir)).sink
     copies = sink.read().groupBy(*schemas.RECORD_KEY).agg(F.count("*").alias("copies"))
     purge_sink(sink, BRONZE_CHANGES.read(spark, data_dir))
     kept = sink.read().select(*schemas.RECORD_KEY, "record_id", "record_ts", "ingest_time")
@@ -156,9 +179,15 @@ def record_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_record_ids(spread(SINK_RECORDS.read(spark, data_dir)))
 
 
-def _new_ingest(spark: SparkSession, topic: str = PROFILES_TOPIC, **options) -> TopicIngest:
-    root = new_folder(spark, "ingest")
-    return TopicIngest(spark, topic, f"{root}/tables", f"{root}/sinks", **options)
+def _replay(data_dir: str) -> Replay:
+    return Replay(TOPIC_RECORDS.path(data_dir))
+
+
+def _open_ingest(
+    spark: SparkSession, root: str | None, topic: str = PROFILES_TOPIC, **options
+) -> TopicIngest:
+    root = root or new_folder(spark, "ingest")
+    return TopicIngest(spark, topic, root, f"{root}/sinks", **options)
 
 
 def _table_sizes(ingest: TopicIngest) -> DataFrame:

@@ -63,31 +63,39 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_keys(TOPIC_RECORDS.read(spark, data_dir))
 
 
-def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_throughput(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream all topics into a table of hourly volumes, in which late records still count."""
-    root = new_folder(spark, "throughput")
-    throughput = HourlyThroughput(spark, f"{root}/hourly")
-    run_flow(TOPIC_RECORDS.stream(spark, data_dir), f"{root}/flow", throughput.target)
+    root = root or new_folder(spark, "throughput")
+    throughput = HourlyThroughput(spark, f"{root}/throughput")
+    run_flow(TOPIC_RECORDS.stream(spark, data_dir), f"{root}/flows/throughput", throughput.target)
     return throughput.read()
 
 
 def stream_update_bursts(
-    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Stream the profile topic into a table of bursts of messages with the same key."""
-    root = new_folder(spark, "bursts")
+    root = root or new_folder(spark, "bursts")
     bursts = BurstTable(spark, f"{root}/bursts", gap)
     records = of_topic(TOPIC_RECORDS.stream(spark, data_dir), PROFILES_TOPIC)
-    run_flow(records, f"{root}/flow", bursts.target)
+    run_flow(records, f"{root}/flows/bursts", bursts.target)
     return bursts.read()
 
 
 def stream_landing_check(
-    spark: SparkSession, data_dir: str, deadline: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    deadline: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Match the topic's stream with the feed's, to see which records landed in time."""
-    root = new_folder(spark, "landings")
+    root = root or new_folder(spark, "landings")
     landings = Landings(spark, f"{root}/landings")
     records = of_topic(TOPIC_RECORDS.stream(spark, data_dir), PROFILES_TOPIC)
-    landings.follow(records, BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flow")
+    landings.follow(records, BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flows/landings")
     return landings.judged(deadline)

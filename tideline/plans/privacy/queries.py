@@ -19,7 +19,7 @@ from tideline.sources.scratch import new_folder
 from tideline.sources.tables import MaterializedView
 
 
-def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_erasure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write feed, sink, profiles and history without the requested users, and count what went."""
     tables = {
         "feed": spread(BRONZE_CHANGES.read(spark, data_dir)),
@@ -27,15 +27,20 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         "profile": STORED_PROFILES.read(spark, data_dir),
         "history": STORED_HISTORY.read(spark, data_dir),
     }
-    erasure = Erasure(spark, new_folder(spark, "erasure"), tables)
+    erasure = Erasure(spark, root or new_folder(spark, "erasure"), tables)
     return erasure.run(ERASURE_REQUESTS.read(spark, data_dir))
 
 
 def user_consistent_sample(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    fraction: float = 0.1,
+    seed: int = 0,
 ) -> DataFrame:
     """Write a development copy of the feed with some users' complete changes, and list them."""
-    copy = MaterializedView(spark, new_folder(spark, "sample_feed"), schemas.CHANGE_FEED)
+    root = root or new_folder(spark, "sample")
+    copy = MaterializedView(spark, f"{root}/sample_feed", schemas.CHANGE_FEED)
     copy.refresh(sample_feed(spread(BRONZE_CHANGES.read(spark, data_dir)), fraction, seed))
     return (
         with_members(copy.read(), "user_id")

@@ -22,7 +22,6 @@ from tideline.sources.change_feed import ChangeFeed, versions_between
 from tideline.sources.datasets import BRONZE_CHANGES, STORED_PROFILES
 from tideline.sources.scratch import materialize, new_folder
 from tideline.sources.tables import ParquetTable
-from tideline.streaming.flows import Target
 
 
 def profile_changes_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +31,31 @@ def profile_changes_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
 
 
-def profiles_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the table of each user's current English profile."""
-    profiles = CurrentProfiles(spark, new_folder(spark, "profiles"))
-    rejects = Rejects(spark, new_folder(spark, "rejects"))
-    _apply_feed(spark, data_dir, profiles.target, rejects.target)
+def profiles_scd1(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into the table of each user's current English profile.
+
+    The change with the latest message time wins, whenever it arrives. Deletes and truncates
+    remove profiles, and faulty payloads go to a table of rejects.
+    """
+    root = root or new_folder(spark, "profiles")
+    profiles = CurrentProfiles(spark, f"{root}/profiles")
+    rejects = Rejects(spark, f"{root}/profiles_rejects")
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flows/profiles", profiles.target, rejects.target)
     source = ("topic_partition", "record_offset", "record_ts", "ingest_time")
     return profiles.read().select(*flat_profile(), *[f"source.{name}" for name in source])
 
 
-def profiles_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the table of all profile versions with their periods of validity."""
-    history = ProfileHistory(spark, new_folder(spark, "profiles_scd2"))
-    rejects = Rejects(spark, new_folder(spark, "rejects"))
-    _apply_feed(spark, data_dir, history.target, rejects.target)
+def profiles_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the feed into the table of all profile versions with their periods of validity.
+
+    A late change splits the version that it falls into, and a delete ends one without a successor.
+    """
+    root = root or new_folder(spark, "history")
+    history = ProfileHistory(spark, f"{root}/profiles_scd2")
+    rejects = Rejects(spark, f"{root}/profiles_scd2_rejects")
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flows/profiles_scd2", history.target, rejects.target)
     return history.read().select(
         *flat_profile(),
         "source.topic_partition",
@@ -55,20 +65,24 @@ def profiles_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profiles_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the changes in other languages than English into the quarantine."""
-    quarantine = Quarantine(spark, new_folder(spark, "profiles_quarantine"))
-    _apply_feed(spark, data_dir, quarantine.target)
+def profiles_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the changes in other languages than English into the quarantine, to lose none."""
+    root = root or new_folder(spark, "quarantine")
+    quarantine = Quarantine(spark, f"{root}/profiles_quarantine")
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flows/profiles_quarantine", quarantine.target)
     return quarantine.read().select(
         *schemas.SOURCE.names, *flat_profile(), *Quarantine.COMMIT_NAMES.values()
     )
 
 
-def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_release(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Accept every spelling of English, replay the quarantine, and list the changed profiles."""
-    profiles = CurrentProfiles(spark, new_folder(spark, "profiles"))
-    quarantine = Quarantine(spark, new_folder(spark, "profiles_quarantine"))
-    _apply_feed(spark, data_dir, profiles.target, quarantine.target)
+    root = root or new_folder(spark, "release")
+    profiles = CurrentProfiles(spark, f"{root}/profiles")
+    quarantine = Quarantine(spark, f"{root}/profiles_quarantine")
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flows/profiles_and_quarantine", profiles.target, quarantine.target)
     return merges.release_quarantine(quarantine, profiles, merges.is_any_english()).selectExpr(
         "user_id",
         "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS action",
@@ -78,10 +92,11 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profiles_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_merge_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the feed into the stored profiles, and show what became of each user."""
+    root = root or new_folder(spark, "merge")
     stored = STORED_PROFILES.path(data_dir)
-    profiles = ParquetTable(spark, new_folder(spark, "profiles"), schemas.PROFILE, stored)
+    profiles = ParquetTable(spark, f"{root}/stored_profiles", schemas.PROFILE, stored)
     return merges.merge_backlog(profiles, _read_feed(spark, data_dir)).select(
         "user_id",
         "action",
@@ -93,10 +108,11 @@ def profiles_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profiles_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the inserts, updates and deletes that each commit causes in the current profiles."""
-    feed = ProfileFeed(spark, new_folder(spark, "profile_feed"))
-    feed.publish(ChangeFeed(spark, new_folder(spark, "bronze"), BRONZE_CHANGES.path(data_dir)))
+    root = root or new_folder(spark, "profile_feed")
+    feed = ProfileFeed(spark, f"{root}/profile_feed")
+    feed.publish(ChangeFeed(spark, f"{root}/profiles_bronze", BRONZE_CHANGES.path(data_dir)))
     published = feed.read().withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
     return published.select(
         "commit_version",
@@ -110,8 +126,11 @@ def profiles_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_change_feed(spark: SparkSession, data_dir: str, version: int = 50) -> DataFrame:
-    """Build the history up to a version, and show what merging all later commits does to it."""
-    history = ProfileHistory(spark, new_folder(spark, "profiles_scd2"))
+    """Build the history up to a version, and show what merging all later commits does to it.
+
+    A consumer that copied the history then needs only these rows to be current again.
+    """
+    history = ProfileHistory(spark, new_folder(spark, "history"))
     changes = materialize(history_changes(parse_changes(_read_feed(spark, data_dir))))
     history.merge(versions_between(changes, last_version=version), "earlier")
     history.merge(versions_between(changes, version + 1), "later")
@@ -125,10 +144,11 @@ def history_change_feed(spark: SparkSession, data_dir: str, version: int = 50) -
     )
 
 
-def stream_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed into live counts of current profiles by level and channel."""
-    segments = SegmentCounts(spark, new_folder(spark, "segments"))
-    _apply_feed(spark, data_dir, segments.target)
+    root = root or new_folder(spark, "segments")
+    segments = SegmentCounts(spark, f"{root}/segments")
+    apply_feed(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flows/segments", segments.target)
     return segments.read()
 
 
@@ -158,7 +178,3 @@ def delete_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(BRONZE_CHANGES.read(spark, data_dir))
-
-
-def _apply_feed(spark: SparkSession, data_dir: str, *targets: Target) -> None:
-    apply_feed(BRONZE_CHANGES.stream(spark, data_dir), new_folder(spark, "flow"), *targets)

@@ -22,10 +22,12 @@ PROFILE_EXPECTATIONS = {
 }
 
 
-def payload_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_contract_check(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Sort the profile messages into valid and invalid ones, and name every violation."""
-    messages = CheckedMessages(spark, new_folder(spark, "messages"))
-    messages.add(of_topic(TOPIC_RECORDS.read(spark, data_dir), PROFILES_TOPIC), "topic")
+    messages = CheckedMessages(spark, root or new_folder(spark, "messages"))
+    messages.refresh(of_topic(TOPIC_RECORDS.read(spark, data_dir), PROFILES_TOPIC))
     return stack(messages.valid.read(), messages.invalid.read()).select(
         *schemas.RECORD_KEY,
         F.col("reasons").isNull().alias("valid"),
@@ -33,29 +35,35 @@ def payload_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def payload_rejects(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Stream the changes with faulty payloads into a table of rejects; or, if strict, fail."""
-    root = new_folder(spark, "quality")
+    root = root or new_folder(spark, "quality")
     rejects = Rejects(spark, f"{root}/rejects")
     feed = BRONZE_CHANGES.stream(spark, data_dir)
-    apply_feed(feed, f"{root}/flow", rejects.target, strict=strict)
+    apply_feed(feed, f"{root}/flows/rejects", rejects.target, strict=strict)
     return rejects.read()
 
 
-def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed into a log of how the two language expectations fared in each commit."""
-    root = new_folder(spark, "quality")
+    root = root or new_folder(spark, "quality")
     log = ExpectationLog(spark, f"{root}/expectation_metrics")
-    apply_feed(BRONZE_CHANGES.stream(spark, data_dir), f"{root}/flow", log.target)
+    feed = BRONZE_CHANGES.stream(spark, data_dir)
+    apply_feed(feed, f"{root}/flows/expectation_metrics", log.target)
     return log.read()
 
 
 def expectation_split(
-    spark: SparkSession, data_dir: str, rules: Expectations = PROFILE_EXPECTATIONS
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    rules: Expectations = PROFILE_EXPECTATIONS,
 ) -> DataFrame:
     """Split the stored history into kept and quarantined rows, and show where each went and why."""
-    split = ExpectationSplit(spark, new_folder(spark, "split"), schemas.HISTORY, rules)
-    split.add(STORED_HISTORY.read(spark, data_dir), "history")
+    split = ExpectationSplit(spark, root or new_folder(spark, "split"), schemas.HISTORY, rules)
+    split.refresh(STORED_HISTORY.read(spark, data_dir))
     return stack(split.kept.read(), split.quarantined.read()).select(
         *schemas.VERSION_KEY,
         F.col("failed").isNull().alias("kept"),

@@ -13,7 +13,7 @@ from tideline.plans.profiles.changes import BAD_CAST, IS_ENGLISH, IS_NOT_ENGLISH
 from tideline.plans.quality.payloads import check_messages
 from tideline.sources import scratch
 from tideline.sources.change_feed import of_type
-from tideline.sources.tables import ParquetTable
+from tideline.sources.tables import MaterializedView, ParquetTable
 from tideline.streaming.flows import Target
 from tideline.streaming.totals import RunningTotals
 
@@ -81,17 +81,17 @@ class CheckedMessages:
 
     def __init__(self, spark: SparkSession, path: str):
         with_reasons = StructType([*schemas.RECORD]).add("reasons", "string")
-        self.valid = ParquetTable(spark, f"{path}/valid", schemas.RECORD)
-        self.invalid = ParquetTable(spark, f"{path}/invalid", with_reasons)
+        self.valid = MaterializedView(spark, f"{path}/valid", schemas.RECORD)
+        self.invalid = MaterializedView(spark, f"{path}/invalid", with_reasons)
 
-    def add(self, records: DataFrame, write_id: str) -> None:
-        """Check each distinct record of one topic, and append it to one of the tables."""
-        checked = check_messages(records.dropDuplicates(list(schemas.RECORD_KEY)))
+    def refresh(self, records: DataFrame) -> None:
+        """Check each distinct record of one topic, and store it in one of the tables."""
+        distinct = records.dropDuplicates(list(schemas.RECORD_KEY))
         with scratch.scope(records.sparkSession):
-            checked = scratch.materialize(checked)
+            checked = scratch.materialize(check_messages(distinct))
             writes = [
-                lambda: self.valid.append(checked.where("reasons = ''"), write_id),
-                lambda: self.invalid.append(checked.where("reasons <> ''"), write_id),
+                lambda: self.valid.refresh(checked.where("reasons = ''")),
+                lambda: self.invalid.refresh(checked.where("reasons <> ''")),
             ]
             run_together(records.sparkSession, writes)
 
@@ -105,17 +105,15 @@ class ExpectationSplit:
         with_names = StructType([*schema]).add("failed", "string")
         counts = "expectation string, passed_records bigint, failed_records bigint"
         self.rules = rules
-        self.kept = ParquetTable(spark, f"{path}/kept", schema)
-        self.quarantined = ParquetTable(spark, f"{path}/quarantined", with_names)
-        self.metrics = RunningTotals(
-            spark, f"{path}/metrics", counts, {"passed_records": F.sum, "failed_records": F.sum}
-        )
+        self.kept = MaterializedView(spark, f"{path}/kept", schema)
+        self.quarantined = MaterializedView(spark, f"{path}/quarantined", with_names)
+        self.metrics = MaterializedView(spark, f"{path}/metrics", counts)
 
-    def add(self, rows: DataFrame, write_id: str) -> None:
-        """Append each row to exactly one of the two tables, and count the outcomes."""
+    def refresh(self, rows: DataFrame) -> None:
+        """Store each row in exactly one of the two tables, and count the outcomes."""
         writes = [
-            lambda: self.kept.append(expectations.passing(rows, self.rules), write_id),
-            lambda: self.quarantined.append(expectations.failing(rows, self.rules), write_id),
-            lambda: self.metrics.add(expectations.count_outcomes(rows, self.rules), write_id),
+            lambda: self.kept.refresh(expectations.passing(rows, self.rules)),
+            lambda: self.quarantined.refresh(expectations.failing(rows, self.rules)),
+            lambda: self.metrics.refresh(expectations.count_outcomes(rows, self.rules)),
         ]
         run_together(rows.sparkSession, writes)

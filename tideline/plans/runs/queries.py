@@ -13,9 +13,11 @@ from tideline.sources.scratch import new_folder
 from tideline.sources.topics import Replay
 
 
-def daily_triggered_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_triggered_update(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Land the topic's new records, update all tables, and show what each user has in them."""
-    lakehouse = _new_lakehouse(spark, existing_feed=BRONZE_CHANGES.path(data_dir))
+    lakehouse = _open_lakehouse(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir))
     tables = lakehouse.update(Replay(TOPIC_RECORDS.path(data_dir)))
     return (
         stack(
@@ -35,9 +37,9 @@ def daily_triggered_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild all tables from the sink, and show how far each of its records has come."""
-    lakehouse = _new_lakehouse(spark, existing_sink=SINK_RECORDS.path(data_dir))
+    lakehouse = _open_lakehouse(spark, root, existing_sink=SINK_RECORDS.path(data_dir))
     tables = lakehouse.full_refresh(Replay(TOPIC_RECORDS.path(data_dir)))
     return (
         stack(
@@ -50,9 +52,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_propagation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Update all tables, delete the drawn offsets, update again, and show each user's loss."""
-    tables = _new_lakehouse(spark, existing_feed=BRONZE_CHANGES.path(data_dir)).tables()
+    tables = _open_lakehouse(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir)).tables()
     tables.propagate()
     before = _standing(tables, "before")
     version = delete_offsets(tables.bronze, OFFSET_DELETES.read(spark, data_dir))
@@ -69,8 +71,8 @@ def delete_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_lakehouse(spark: SparkSession, **options) -> Lakehouse:
-    root = new_folder(spark, "lakehouse")
+def _open_lakehouse(spark: SparkSession, root: str | None, **options) -> Lakehouse:
+    root = root or new_folder(spark, "lakehouse")
     return Lakehouse(spark, f"{root}/tables", f"{root}/sinks", **options)
 
 

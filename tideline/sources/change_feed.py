@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tideline import schemas
 from tideline.sources import scratch
-from tideline.sources.datasets import as_pattern, stream_matching
+from tideline.sources.datasets import stream_existing, stream_matching
 from tideline.sources.tables import APPEND, ParquetTable
 
 
@@ -53,8 +53,7 @@ class ChangeFeed:
         commits = stream_matching(self.spark, f"{table.path}/*-{APPEND}-*", table.schema)
         if not table.seed:
             return commits
-        seed = stream_matching(self.spark, as_pattern(table.seed), table.schema)
-        return seed.unionByName(commits)
+        return stream_existing(self.spark, table.seed, table.schema).unionByName(commits)
 
     def head(self) -> Head:
         """Where the feed ends, read from its newest commit with rows; zeros for an empty feed."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tideline import schemas, settings
+from tideline.sources import files
 
 # By default a file stream ignores files that are a week older than the newest that it has seen.
 _NO_AGE_LIMIT = "36500d"
@@ -24,10 +25,14 @@ def stream_matching(
     return reader.parquet(pattern)
 
 
-def as_pattern(path: str) -> str:
-    """A glob pattern for just `path`. A file stream takes a single file only in this form."""
+def stream_existing(
+    spark: SparkSession, path: str, schema: StructType, in_one_batch: bool = False
+) -> DataFrame:
+    """Stream a Parquet folder or a single file, which a file stream takes only as a pattern."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    return stream_matching(spark, f"{parent}{slash}{{{name}}}", schema, in_one_batch)
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class Dataset:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of its files."""
-        return stream_matching(spark, as_pattern(self.path(data_dir)), self.schema)
+        return stream_existing(spark, self.path(data_dir), self.schema)
 
 
 TOPIC_RECORDS = Dataset("topic_records", schemas.RECORD)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
-from tideline.sources.datasets import as_pattern, stream_matching
+from tideline.sources.datasets import stream_existing
 from tideline.sources.tables import ParquetTable
 
 PROFILES_TOPIC = "profiles"
@@ -97,7 +97,7 @@ class Replay:
     def stream(self, spark: SparkSession, topic: str, start: Start, progress: str) -> DataFrame:
         """See `TopicSource.stream`."""
         # Like a broker, it hands over all that has arrived at once, so a run is one commit.
-        arrivals = stream_matching(spark, as_pattern(self.path), schemas.RECORD, in_one_batch=True)
+        arrivals = stream_existing(spark, self.path, schemas.RECORD, in_one_batch=True)
         records = of_topic(arrivals, topic)
         if isinstance(start, DataFrame):
             return _from_offsets(records, _end_offsets(start), progress)
