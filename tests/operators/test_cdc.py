@@ -80,6 +80,13 @@ def test_keys_can_have_several_columns(spark):
     assert values(cdc.apply_scd1(rows, rules)) == [("k", 1, 2, "b"), ("k", 2, 1, "c")]
 
 
+def test_values_need_no_order(spark):
+    rows = frame(spark, CHANGES, [("k", 1, 1, "set", "a"), ("k", 2, 1, "set", "b")])
+    tagged = rows.selectExpr("*", "map('tag', value) AS tags")
+    assert values(cdc.apply_scd1(tagged, RULES), "tags.tag") == ["b"]
+    assert values(cdc.apply_scd2(tagged, RULES), "tags.tag") == ["a", "b"]
+
+
 def test_two_states_give_the_changes_between_them(spark):
     before = frame(spark, "key int, value string", [(1, "gone"), (2, None), (3, None)])
     after = frame(spark, "key int, value string", [(2, "set"), (3, None), (4, "new")])

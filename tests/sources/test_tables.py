@@ -54,6 +54,15 @@ def test_a_reader_keeps_what_it_saw_before_a_rewrite(table):
     assert table.superseded_paths() == [table.find("first").path]
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_writes(table):
+    for write_id in ("first", "second"):
+        table.append(rows(table, ("a", 1)), write_id)
+    table.compact()
+    table.append(rows(table, ("a", 1)), "second")
+    assert values(table.read()) == [("a", 1), ("a", 1)]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_rewrite_fails_rather_than_lose_an_append(table):
     def overtaken(stored):
         table.append(rows(table, ("late", 1)), "meanwhile")
@@ -76,6 +85,13 @@ def test_a_seed_is_read_in_place_and_never_changed(spark, tmp_path):
     assert sorted(Path(seed).iterdir()) == seed_files
 
 
+def test_a_table_cannot_be_opened_without_its_seed(spark, tmp_path):
+    seeded = ParquetTable(spark, str(tmp_path), SCHEMA, seed="elsewhere")
+    seeded.append(rows(seeded, ("new", 2)), "first")
+    with pytest.raises(ValueError, match="existing data"):
+        ParquetTable(spark, str(tmp_path), SCHEMA).read()
+
+
 def test_a_write_id_cannot_name_another_folder(table):
     with pytest.raises(ValueError, match="write id"):
         table.append(rows(table), "../elsewhere")

@@ -17,6 +17,7 @@ def test_a_delete_reaches_the_tables_with_the_next_update(spark, tmp_path, folde
     main(["delete-drawn", *places])
     assert "deleted in version" in capsys.readouterr().out
     main(update)
+    main(["compact", *places])
 
     statement = "FROM profiles |> SELECT user_id, (SELECT cnt FROM deleted_count) AS deleted"
     main(["sql", *places, statement, "--output", f"{tmp_path}/result"])

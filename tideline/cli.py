@@ -46,6 +46,11 @@ def delete_drawn(options: argparse.Namespace) -> None:
     print("no row has a drawn offset" if version is None else f"deleted in version {version}")
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Fold each table's writes into one, for faster reading."""
+    _lakehouse(options).tables().compact()
+
+
 def sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the tables."""
     lakehouse = _lakehouse(options)
@@ -138,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     add(update, tables, source)
     add(full_refresh, tables, source)
     add(delete_drawn, tables)
+    add(compact, tables)
     add(sql, tables, result).add_argument("statement")
     add(ingest, places, source).add_argument("topics", nargs="+")
     query_parser = add(query, result)

@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts last by the `order` columns. A task sends on one row per key."""
-    return _extreme_per_key(rows, keys, order, F.max)
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts first by the `order` columns."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    # The other columns settle any tie, so a task that is run again picks the same row.
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_picked"))
+    values = F.struct(*[column for column in rows.columns if column not in keys])
+    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 

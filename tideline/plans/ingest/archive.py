@@ -42,14 +42,13 @@ def deleted_for_good(feed: DataFrame) -> DataFrame:
 def purge_sink(sink: ParquetTable, feed: DataFrame) -> None:
     """Rewrite the sink with the first copy of each record, except those deleted from bronze.
 
-    The new files replace the old in one step. If a flow appends meanwhile, the purge fails
-    instead of losing those rows.
+    The one shuffle by record also gathers the rows into few, large files. These replace the old
+    ones in one step. If a flow appends meanwhile, the purge fails instead of losing those rows.
     """
 
     def purged(rows: DataFrame) -> DataFrame:
         first_copies = first_per_key(rows, schemas.RECORD_KEY, ["ingest_time", "record_id"])
-        kept = first_copies.join(deleted_for_good(feed), list(schemas.RECORD_KEY), "left_anti")
-        return kept.hint("rebalance")
+        return first_copies.join(deleted_for_good(feed), list(schemas.RECORD_KEY), "left_anti")
 
     sink.rewrite("purge", purged)
 

@@ -59,6 +59,16 @@ class Tables:
         jobs = [update_profiles, update_deleted, update_commits, self.ingest.copy_to_sink]
         run_together(self.spark, jobs)
 
+    def compact(self) -> None:
+        """Fold the writes that runs have piled up in each table into one, for faster reading.
+
+        Bronze keeps its folders, since they are the commits of its change feed.
+        """
+        keyed = [self.profiles.events, self.history.events]
+        totals = [self.commits.table, self.expectations.table]
+        appended = [self.quarantine, self.rejects, self.deleted, self.sink]
+        run_together(self.spark, [table.compact for table in (*keyed, *totals, *appended)])
+
     def by_name(self) -> dict[str, DataFrame]:
         """The content of every table at this moment."""
         feed = self.bronze.read()

@@ -22,6 +22,7 @@ from tideline.sources import files, scratch
 APPEND = "append"
 REPLACE = "replace"
 
+_SEEDED = "_seeded"
 _WRITE_ID = r"[A-Za-z0-9_.-]+"
 _WRITE_FOLDER = re.compile(rf"(\d+)-({APPEND}|{REPLACE})-({_WRITE_ID})")
 
@@ -56,7 +57,10 @@ class ParquetTable:
 
     def writes(self) -> list[Write]:
         """All published writes, oldest first."""
-        matches = map(_WRITE_FOLDER.fullmatch, files.child_names(self.spark, self.path))
+        names = files.child_names(self.spark, self.path)
+        if _SEEDED in names and not self.seed:
+            raise ValueError(f"{self.path} continues existing data, which must be named each time")
+        matches = map(_WRITE_FOLDER.fullmatch, names)
         return sorted(Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
 
     def find(self, write_id: str) -> Write | None:
@@ -76,7 +80,7 @@ class ParquetTable:
         return paths
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to expire."""
+        """Folders that a retention policy may expire once readers and flows have finished."""
         live = set(self.live_paths())
         return [write.path for write in self.writes() if write.path not in live]
 
@@ -86,6 +90,8 @@ class ParquetTable:
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, write_id: str, number: int | None = None) -> None:
@@ -109,6 +115,11 @@ class ParquetTable:
         with scratch.scope(self.spark):
             self._publish(transform(self.read()), REPLACE, f"{name}-{number}", number)
 
+    def compact(self) -> None:
+        """Rewrite a table that lies in several folders as one folder of few, large files."""
+        if len(self.live_paths()) > 1:
+            self.rewrite("compaction", lambda rows: rows.hint("rebalance"))
+
     def next_number(self) -> int:
         """The number that follows those of all published writes."""
         return max((write.number for write in self.writes()), default=0) + 1
@@ -118,6 +129,8 @@ class ParquetTable:
             raise ValueError(f"a write id may hold letters, digits, '_', '.' and '-': {write_id!r}")
         if self.find(write_id):
             return
+        if self.seed:
+            files.make_folder(self.spark, f"{self.path}/{_SEEDED}")
         with files.temporary_folder(self.spark, f"{self.path}/_staging") as staging:
             rows.select(*self.schema.names).to(self.schema).write.parquet(staging)
             free = self.next_number()
@@ -139,7 +152,7 @@ class KeyedTable:
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
     Reading hides every row whose key appears in a later upsert. After `max_upserts` of them the
-    table is rewritten in one piece, so that reading stays cheap. Null keys equal each other.
+    table compacts itself. Null keys equal each other.
     """
 
     def __init__(
@@ -187,7 +200,7 @@ class KeyedTable:
         if self.has(write_id):
             return
         if len(self.storage.live_paths()) > self.max_upserts:
-            self.storage.rewrite("compaction", lambda stored: _stamp(self.read(), 0))
+            self.compact()
         number = self.storage.next_number()
         changes = _stamp(rows.select(*self.schema.names), number)
         if remove is not None:
@@ -195,6 +208,11 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.storage.append(changes, write_id, number)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, after which reading it is a plain scan."""
+        if len(self.storage.live_paths()) > 1:
+            self.storage.rewrite("compaction", lambda stored: _stamp(self.read(), 0))
+
     def _latest_in(self, paths: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self.storage.read_paths(paths).where("NOT _removed"))
         if len(paths) > 1:
@@ -215,3 +233,8 @@ def _stamp(rows: DataFrame, number: int, removed: bool = False) -> DataFrame:
 def as_schema(schema: StructType | str) -> StructType:
     """A schema or its DDL text in the form in which Parquet returns it: all fields nullable."""
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the columns of `schema`."""
+    return spark.range(0).drop("id").to(schema.toNullable()).limit(0)

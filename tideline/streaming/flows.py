@@ -36,6 +36,8 @@ def run_flow(stream: DataFrame, progress: str, target: Target) -> None:
 
     def deliver(batch: DataFrame, batch_number: int) -> None:
         spark, started = batch.sparkSession, time.monotonic()
+        if batch.isEmpty():
+            return
         # Batch numbers start again with every new checkpoint, but the query id doesn't recur.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch.scope(spark):

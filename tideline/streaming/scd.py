@@ -14,7 +14,7 @@ from tideline.operators.cdc import NEXT_SEQUENCE, OPERATION, SEQUENCE, TIE, Chan
 from tideline.operators.grouping import stack
 from tideline.operators.skew import Lookup
 from tideline.sources.scratch import materialize
-from tideline.sources.tables import KeyedTable
+from tideline.sources.tables import KeyedTable, no_rows
 
 
 class Scd1Table:
@@ -115,8 +115,8 @@ class Scd2Table:
     def _relink(self, incoming: DataFrame) -> DataFrame:
         """The new events, and the stored ones that they close or split.
 
-        Versions that ended before their key's earliest new event can't change and aren't
-        shuffled, so a long history costs nothing until a change reaches back into it.
+        Versions that ended before their key's earliest new event can't change, so they are
+        neither sorted nor written again.
         """
         keys = self.rules.keys
         earliest = Lookup(incoming.groupBy(*keys).agg(F.min(SEQUENCE).alias("_earliest")), keys)
@@ -136,4 +136,4 @@ def _to_stored_events(changes: DataFrame, rules: ChangeRules) -> DataFrame:
 
 
 def _event_schema(spark: SparkSession, change_schema: StructType, rules: ChangeRules) -> StructType:
-    return cdc.to_events(spark.read.schema(change_schema).parquet(), rules).schema
+    return cdc.to_events(no_rows(spark, change_schema), rules).schema
