@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import largest_partition, values
-from tideline.operators.timeline import Timeline, greatest, nearest, neighbour, total
+from tideline.operators.timeline import Timeline, greatest, nearest, total
 
 ROWS = 6000
 
@@ -23,8 +23,11 @@ def skewed(spark, hot_key="-1"):
 def test_scans_equal_plain_windows(wide, keys, hot_key, direction):
     rows, value = skewed(wide, hot_key), F.col("value")
     timeline = Timeline.of(rows, keys, ["place"])
-    look = timeline.look_back if direction == "ASC" else timeline.look_ahead
-    scanned = look(a=neighbour("place"), b=nearest(value), c=greatest(value), d=total(value))
+    scans = {"b": nearest(value), "c": greatest(value), "d": total(value)}
+    if direction == "ASC":
+        scanned = timeline.with_previous("a", "place").look_back(**scans)
+    else:
+        scanned = timeline.with_next("a", "place").look_ahead(**scans)
 
     window = f"PARTITION BY {keys[0] if keys else 0} ORDER BY place {direction}"
     side = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -34,15 +37,31 @@ def test_scans_equal_plain_windows(wide, keys, hot_key, direction):
     assert values(scanned.rows, "key", "place", "a.place", "b", "c", "d") == expected
 
 
+def test_a_row_can_have_both_its_neighbours(wide):
+    timeline = Timeline.of(wide.range(ROWS), [], ["id"])
+    rows = timeline.with_next("after", "id").with_previous("before", "id").rows
+    ids = [None, *range(ROWS), None]
+    assert values(rows, "before.id", "id", "after.id") == list(zip(ids, ids[1:], ids[2:]))
+
+
+def test_keys_that_differ_only_in_their_nulls_or_bytes_are_cut_apart(wide):
+    keys = ["(NULL, string(X'FF'))", "(string(X'FF'), NULL)", "(string(X'FE'), NULL)"]
+    rows = wide.range(ROWS).selectExpr("id", f"array({', '.join(keys)})[int(id % 3)] AS key")
+    timeline = Timeline.of(rows.select("id", "key.*"), ["col1", "col2"], ["id"])
+    linked = timeline.with_previous("before", "id").rows
+    assert values(linked, "id - before.id") == [None] * 3 + [3] * (ROWS - 3)
+    assert largest_partition(linked) < ROWS / 5
+
+
 def test_a_hot_key_is_spread_over_tasks(wide):
-    timeline = Timeline.of(skewed(wide), ["key"], ["place"]).look_back(before=neighbour("place"))
+    timeline = Timeline.of(skewed(wide), ["key"], ["place"]).with_previous("before", "place")
     assert largest_partition(timeline.rows) < ROWS / 5
 
 
 def test_a_heap_of_copies_is_flattened_before_it_is_shuffled(wide):
     rows = wide.range(0, ROWS, 1, 8).selectExpr("0 AS key", "if(id % 2 = 0, 1000, id) place", "id")
     timeline = Timeline.of(rows, ["key"], ["place"])
-    linked = timeline.distinct("id").look_ahead(after=neighbour("id")).rows
+    linked = timeline.distinct("id").with_next("after", "id").rows
     assert largest_partition(timeline.rows) < ROWS / 5
     around_heap = linked.where("place BETWEEN 999 AND 1001")
     assert values(around_heap, "place", "after.id") == [(999, 5998), (1000, 1001), (1001, 1003)]

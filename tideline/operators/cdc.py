@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.functions.columns import all_of, is_true
 from tideline.operators.grouping import last_per_key
-from tideline.operators.timeline import Timeline, neighbour
+from tideline.operators.timeline import Timeline
 
 SEQUENCE = "_sequence"
 TIE = "_tie"
@@ -102,7 +102,7 @@ def link_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         Timeline.of(events, keys, [SEQUENCE])
         .distinct(TIE)
-        .look_ahead(_next=neighbour(SEQUENCE, TIE))
+        .with_next("_next", SEQUENCE, TIE)
         .rows.withColumns({NEXT_SEQUENCE: F.col("_next")[SEQUENCE], NEXT_TIE: F.col("_next")[TIE]})
         .drop("_next")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline import settings
@@ -44,11 +44,6 @@ def probe(rows: DataFrame) -> DataFrame | None:
     return rows.sample(min(1.0, PROBES_PER_SHARE / share_rows), seed=0)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """A short stand-in for a key of any width, which is never null."""
-    return F.xxhash64(F.lit(0), *keys)
-
-
 class Lookup:
     """A table with at most one row per key, ready to be joined to large and skewed inputs.
 
@@ -73,12 +68,12 @@ class Lookup:
         hot_hashes = self._hot_hashes(facts)
         if not hot_hashes:
             return facts.join(self.rows, self.keys, how)
-        is_hot = key_hash(self.keys).isin(hot_hashes)
+        is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
         hot = facts.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.keys, how)
         return hot.unionByName(facts.where(~is_hot).join(self.rows, self.keys, how))
 
     def _hot_hashes(self, facts: DataFrame) -> list[int]:
-        probes = probe(facts.select(key_hash(self.keys).alias("hash")))
+        probes = probe(facts.select(F.xxhash64(*self.keys).alias("hash")))
         if probes is None:
             return []
         hot = probes.groupBy("hash").count().where(F.col("count") >= PROBES_PER_SHARE)

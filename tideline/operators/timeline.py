@@ -1,10 +1,11 @@
 """Window computations along each key's rows that never put a whole hot key into one task.
 
-`Window.partitionBy(key)` sorts all rows of a key in one task. A `Timeline` instead cuts the keys
-that are large enough to matter into slices of consecutive rows, at positions found by probing.
-Windows run per slice. What a row needs from beyond its slice comes from one summary row per
-slice, and there are at most two of those per share of the input, so they can be broadcast.
-The rows themselves are shuffled once, as for a plain window.
+`Window.partitionBy(key)` sorts all rows of a key in one task. A `Timeline` instead cuts hot keys
+into slices of consecutive rows and runs its windows per slice, so rows are still shuffled once.
+
+Slices begin by overlapping in one row, which is all that `with_previous` or `with_next` needs.
+Scans that reach further get the rest from one summary row per slice. There are at most two of
+those per share of the input, so they can be broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,35 +14,27 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import evaluated_once, same_keys
-from tideline.operators import skew
-
-_IS_CUT = "_is_cut"
-_SLICE = "_slice"
+from tideline.functions.columns import same_keys
+from tideline.operators.slicing import CLOSES, EDGE, IS_CUT, OPENS, SLICE, find_cuts
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A value taken from the rows on one side of a row; null if there are none.
+    """A value taken over all rows on one side of a row; null if there are none.
 
     Attributes:
         fold: The aggregate over those rows; None takes the closest value that isn't null.
         merge: Joins the result for nearer rows with that for farther ones.
-        never_null: Whether the very next row is sure to have a value.
     """
 
     value: Column
-    fold: Callable[[Column], Column] | None = None
-    merge: Callable[[Column, Column], Column] = F.coalesce
-    never_null: bool = False
+    fold: Callable[[Column], Column] | None
+    merge: Callable[[Column, Column], Column]
 
     def over(self, keys: Sequence[str], order: Sequence[str], ahead: bool) -> Column:
         """The scan as a plain window expression."""
-        window = Window.partitionBy(*keys)
-        if self.never_null:
-            return (F.lead if ahead else F.lag)(self.value).over(window.orderBy(*order))
         # Spark recomputes a frame of following rows for each row, so the order is reversed instead.
-        window = window.orderBy(*map(F.desc if ahead else F.asc, order))
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if ahead else F.asc, order))
         folded = self.fold(self.value) if self.fold else F.last(self.value, ignorenulls=True)
         return folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -53,14 +46,9 @@ class Scan:
         return (F.min_by if ahead else F.max_by)(self.value, position)
 
 
-def neighbour(*columns: Column | str) -> Scan:
-    """A struct of the adjacent row's `columns`."""
-    return Scan(F.struct(*columns), never_null=True)
-
-
 def nearest(value: Column) -> Scan:
     """The closest value that isn't null."""
-    return Scan(value)
+    return Scan(value, None, F.coalesce)
 
 
 def greatest(value: Column) -> Scan:
@@ -77,31 +65,32 @@ def total(value: Column) -> Scan:
 class Timeline:
     """Rows grouped by `keys` and sorted by the `order` columns, ascending with nulls first.
 
-    Scans need one row per key and position; `distinct` or `collapse` see to that.
+    Looking at other rows needs one row per key and position; `distinct` or `collapse` see to that.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    has_cuts: bool = False
+    overlaps: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Lay out `rows`. They are read more than once, so store them first if they are costly."""
-        cuts = _Cuts.find(rows, keys, order)
+        """Lay out `rows`. They are read more than once, so store costly or random ones first."""
+        cuts = find_cuts(rows, keys, order)
         if cuts is None:
-            return cls(rows.repartition(*keys) if keys else rows, keys, order, has_cuts=False)
-        sliced = cuts.slice(rows, keys, order)
-        # No cut can divide a heap of copies at one position. Leaving the first shuffle to
-        # `distinct` or `collapse` lets them flatten it in the tasks that read it.
+            return cls(rows.repartition(*keys) if keys else rows, keys, order)
+        sliced = cuts.slice(rows)
+        # Leaving the first shuffle to `distinct` or `collapse` lets them flatten a heap of copies
+        # in the tasks that read it.
         if not cuts.meet_a_heap:
-            sliced = sliced.repartition(*keys, _IS_CUT, _SLICE)
-        return cls(sliced, keys, order, has_cuts=True)
+            sliced = sliced.repartition(*keys, IS_CUT, SLICE)
+        return cls(sliced, keys, order, has_cuts=True, overlaps=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all that has been added to them."""
-        return self.sliced.drop(_IS_CUT, _SLICE)
+        return self._without(OPENS).sliced.drop(IS_CUT, SLICE)
 
     def distinct(self, *tie_break: str) -> "Timeline":
         """Keep one row at each key and position: the last by `tie_break`, or any of equal ones."""
@@ -112,20 +101,43 @@ class Timeline:
 
     def collapse(self, *aggregates: Column) -> "Timeline":
         """Aggregate the rows at each key and position into one."""
-        positions = self.sliced.groupBy(*self._slice_keys, *self.order)
+        edge = [EDGE] if self.overlaps else []
+        positions = self.sliced.groupBy(*self._slice_keys, *self.order, *edge)
         return replace(self, sliced=positions.agg(*aggregates))
 
+    def with_previous(self, name: str, *columns: Column | str) -> "Timeline":
+        """Add the `columns` of the key's previous row as a struct, which is null in its first."""
+        return self._with_neighbour(name, F.struct(*columns), ahead=False)
+
+    def with_next(self, name: str, *columns: Column | str) -> "Timeline":
+        """Add the `columns` of the key's next row as a struct, which is null in its last."""
+        return self._with_neighbour(name, F.struct(*columns), ahead=True)
+
     def look_back(self, **scans: Scan) -> "Timeline":
         """Add a column for each scan, taken over the key's earlier rows."""
-        return self._scan(scans, ahead=False)
+        return self._without(OPENS)._scan(scans, ahead=False)
 
     def look_ahead(self, **scans: Scan) -> "Timeline":
         """Add a column for each scan, taken over the key's later rows."""
-        return self._scan(scans, ahead=True)
+        return self._without(OPENS)._scan(scans, ahead=True)
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _IS_CUT, _SLICE] if self.has_cuts else list(self.keys)
+        return [*self.keys, IS_CUT, SLICE] if self.has_cuts else list(self.keys)
+
+    def _without(self, edge: int) -> "Timeline":
+        """End the overlap, if there is one, by dropping one copy of each row at a cut."""
+        if not self.overlaps:
+            return self
+        rows = self.sliced.where(F.col(EDGE) != edge).drop(EDGE)
+        return replace(self, sliced=rows, overlaps=False)
+
+    def _with_neighbour(self, name: str, value: Column, ahead: bool) -> "Timeline":
+        if self.has_cuts and not self.overlaps:
+            return self._scan({name: nearest(value)}, ahead)
+        in_slice = Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+        rows = self.sliced.withColumn(name, (F.lead if ahead else F.lag)(value).over(in_slice))
+        return replace(self, sliced=rows)._without(CLOSES if ahead else OPENS)
 
     def _scan(self, scans: dict[str, Scan], ahead: bool) -> "Timeline":
         rows = self.sliced.withColumns(
@@ -136,7 +148,7 @@ class Timeline:
         beyond = F.broadcast(self._beyond_slices(scans, ahead)).alias("beyond")
         rows = (
             rows.alias("own")
-            .join(beyond, same_keys("own", "beyond", [*self.keys, _SLICE]), "left")
+            .join(beyond, same_keys("own", "beyond", [*self.keys, SLICE]), "left")
             .select("own.*", "_beyond")
         )
         merged = {name: s.merge(F.col(name), F.col("_beyond")[name]) for name, s in scans.items()}
@@ -145,55 +157,13 @@ class Timeline:
     def _beyond_slices(self, scans: dict[str, Scan], ahead: bool) -> DataFrame:
         """For each slice of a cut key, the scans over the key's slices on one side of it."""
         slices = (
-            self.sliced.where(_IS_CUT)
+            self.sliced.where(IS_CUT)
             .groupBy(*self._slice_keys)
             .agg(*[scan.summary(self.order, ahead).alias(name) for name, scan in scans.items()])
         )
-        same_key = [*self.keys, _IS_CUT]
+        same_key = [*self.keys, IS_CUT]
         beyond = [
-            replace(scan, value=F.col(name)).over(same_key, [_SLICE], ahead).alias(name)
+            replace(scan, value=F.col(name)).over(same_key, [SLICE], ahead).alias(name)
             for name, scan in scans.items()
         ]
-        return slices.select(*self.keys, _SLICE, F.struct(*beyond).alias("_beyond"))
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """For each key with at least a share of the rows, the sorted positions that end its shares."""
-
-    by_key: DataFrame
-    most_per_key: int
-    meet_a_heap: bool
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
-        key, position = skew.key_hash(keys).alias("_cut_key"), F.struct(*order).alias("position")
-        probes, step = skew.probe(rows.select(key, position)), skew.PROBES_PER_SHARE
-        if probes is None:
-            return None
-        share_ends = f"transform(sequence({step}, size(probes), {step}), n -> probes[n - 1])"
-        cuts = (
-            probes.groupBy("_cut_key")
-            .agg(F.sort_array(F.collect_list("position")).alias("probes"))
-            .where(F.size("probes") >= step)
-            .selectExpr("_cut_key", f"{share_ends} AS _cuts")
-        )
-        # There is at most one cut per share. As a constant they are the same for every reader.
-        found = cuts.toArrow()
-        if not found.num_rows:
-            return None
-        by_key = rows.sparkSession.createDataFrame(found, cuts.schema)
-        repeats = "exists(sequence(1, size(_cuts)), n -> get(_cuts, n - 1) = get(_cuts, n))"
-        counts, heaps = zip(*by_key.selectExpr("size(_cuts)", repeats).collect())
-        return cls(by_key, max(counts), any(heaps))
-
-    def slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Number each row's slice by the cuts below it, in a binary search unrolled for codegen."""
-        rows = rows.join(F.broadcast(self.by_key), skew.key_hash(keys) == F.col("_cut_key"), "left")
-        rows = rows.withColumns({_IS_CUT: F.col("_cut_key").isNotNull(), _SLICE: F.lit(0)})
-        position, found = F.struct(*order), F.col(_SLICE)
-        for bit in reversed(range(self.most_per_key.bit_length())):
-            candidate = found + 2**bit
-            is_below = F.get("_cuts", candidate - 1) < position
-            rows = rows.withColumn(_SLICE, F.when(is_below, candidate).otherwise(found))
-        return rows.drop("_cut_key", "_cuts").withColumn(_SLICE, evaluated_once(found))
+        return slices.select(*self.keys, SLICE, F.struct(*beyond).alias("_beyond"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import labels_that_hold
 from tideline.operators.grouping import stack
-from tideline.operators.timeline import neighbour
 from tideline.plans.history.periods import end_at, start_at, user_timeline
 from tideline.plans.profiles.changes import IS_ENGLISH
 from tideline.schemas import VERSION_END, VERSION_KEY
@@ -34,7 +33,7 @@ def field_changes(history: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) ->
     return (
         user_timeline(versions)
         .distinct()
-        .look_back(before=neighbour(*names))
+        .with_previous("before", *names)
         .rows.where("before IS NOT NULL")
         .select(*VERSION_KEY, F.inline(F.array(*map(change, names))))
         .where("NOT old_value <=> new_value")
@@ -46,7 +45,7 @@ def integrity_findings(history: DataFrame) -> DataFrame:
     versions = (
         user_timeline(history.select(*VERSION_KEY, *VERSION_END))
         .collapse(F.count("*").alias("copies"), *[F.max(name).alias(name) for name in VERSION_END])
-        .look_ahead(after=neighbour(start_at().alias("start")))
+        .with_next("after", start_at().alias("start"))
         .rows
     )
     end, next_start = end_at(), F.col("after.start")

@@ -9,7 +9,7 @@ from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.operators import cdc
 from tideline.operators.grouping import stack
-from tideline.operators.timeline import Timeline, nearest, neighbour
+from tideline.operators.timeline import Timeline, nearest
 from tideline.plans.history.periods import end_at, start_at, user_timeline, with_period
 from tideline.plans.profiles.changes import HISTORY_RULES, history_changes, parse_changes
 from tideline.sources.scratch import materialize
@@ -78,7 +78,7 @@ def compact_versions(history: DataFrame, tracked: Sequence[str] = TRACKED_COLUMN
     versions = (
         user_timeline(history)
         .distinct()
-        .look_back(before=neighbour(end_at().alias("end"), content.alias("content")))
+        .with_previous("before", end_at().alias("end"), content.alias("content"))
         .look_back(open_run=nearest(opens_run))
         .rows
     )

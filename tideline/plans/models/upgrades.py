@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.times import utc_date
-from tideline.operators.timeline import neighbour
 from tideline.plans.history.periods import user_timeline
 from tideline.schemas import VERSION_KEY
 from tideline.sources.scratch import materialize
@@ -40,8 +39,8 @@ def upgrade_examples(history: DataFrame) -> DataFrame:
     neighboured = (
         user_timeline(versions)
         .distinct()
-        .look_back(before=neighbour("level"))
-        .look_ahead(after=neighbour("level", "start_ts"))
+        .with_next("after", "level", "start_ts")
+        .with_previous("before", "level")
         .rows
     )
     age = F.floor(F.col("age_days") / _AGE_STEP_DAYS)

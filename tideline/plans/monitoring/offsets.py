@@ -9,7 +9,7 @@ from tideline import schemas
 from tideline.functions.columns import is_true
 from tideline.functions.times import to_micros
 from tideline.operators.skew import Lookup
-from tideline.operators.timeline import Timeline, greatest, neighbour
+from tideline.operators.timeline import Timeline, greatest
 from tideline.schemas import RECORD_KEY
 from tideline.sources.change_feed import of_type
 from tideline.sources.scratch import materialize
@@ -29,7 +29,7 @@ def find_gaps(feed: DataFrame) -> DataFrame:
     return (
         Timeline.of(inserts, ["topic_partition"], ["record_offset"])
         .collapse(F.min("record_ts").alias("record_ts"))
-        .look_back(before=neighbour("record_offset", "record_ts"))
+        .with_previous("before", "record_offset", "record_ts")
         .rows.selectExpr(
             "topic_partition",
             "before.record_offset + 1 AS first_missing",
