@@ -1,9 +1,11 @@
-"""Numbering rows across tasks."""
+"""Numbering and summing rows across tasks."""
+
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from tests.rows import largest_partition, values
-from tideline.operators.numbering import number_rows
+from tideline.operators.numbering import number_rows, with_running_total
 
 
 def test_numbers_follow_the_order_without_gaps_or_a_single_task(wide):
@@ -11,3 +13,10 @@ def test_numbers_follow_the_order_without_gaps_or_a_single_task(wide):
     assert numbered.size == 2000
     assert values(numbered.rows, "position", "id") == [(n + 1, 1999 - n) for n in range(2000)]
     assert largest_partition(numbered.rows) < 500
+
+
+def test_a_running_total_carries_over_from_range_to_range(wide):
+    value = F.expr("nullif(id % 7 - 4, 0)")
+    rows = with_running_total(wide.range(0, 2000, 1, 3), "total", value, F.asc("id"))
+    expected = accumulate(n % 7 - 4 for n in range(2000))
+    assert values(rows) == list(enumerate(expected))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import largest_partition, values
-from tideline.operators.timeline import Timeline, greatest, nearest, total
+from tideline.operators.timeline import Timeline, greatest, nearest
 
 ROWS = 6000
 
@@ -18,27 +18,27 @@ def skewed(spark, hot_key="-1"):
     )
 
 
-@pytest.mark.parametrize(("keys", "hot_key"), [(["key"], "-1"), (["key"], "NULL"), ([], "-1")])
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
 @pytest.mark.parametrize("direction", ["ASC", "DESC"])
-def test_scans_equal_plain_windows(wide, keys, hot_key, direction):
+def test_scans_equal_plain_windows(wide, hot_key, direction):
     rows, value = skewed(wide, hot_key), F.col("value")
-    timeline = Timeline.of(rows, keys, ["place"])
-    scans = {"b": nearest(value), "c": greatest(value), "d": total(value)}
+    timeline = Timeline.of(rows, ["key"], ["place"])
+    scans = {"b": nearest(value), "c": greatest(value)}
     if direction == "ASC":
         scanned = timeline.with_previous("a", "place").look_back(**scans)
     else:
         scanned = timeline.with_next("a", "place").look_ahead(**scans)
 
-    window = f"PARTITION BY {keys[0] if keys else 0} ORDER BY place {direction}"
+    window = f"PARTITION BY key ORDER BY place {direction}"
     side = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    folds = ["last(place)", "last(value, true)", "max(value)", "sum(value)"]
+    folds = ["last(place)", "last(value, true)", "max(value)"]
     expected = values(rows, "key", "place", *[f"{fold} {side}" for fold in folds])
     assert timeline.has_cuts
-    assert values(scanned.rows, "key", "place", "a.place", "b", "c", "d") == expected
+    assert values(scanned.rows, "key", "place", "a.place", "b", "c") == expected
 
 
 def test_a_row_can_have_both_its_neighbours(wide):
-    timeline = Timeline.of(wide.range(ROWS), [], ["id"])
+    timeline = Timeline.of(wide.range(ROWS).selectExpr("id >= 0 AS key", "id"), ["key"], ["id"])
     rows = timeline.with_next("after", "id").with_previous("before", "id").rows
     ids = [None, *range(ROWS), None]
     assert values(rows, "before.id", "id", "after.id") == list(zip(ids, ids[1:], ids[2:]))

@@ -11,9 +11,8 @@ from tideline.sources.datasets import TOPIC_RECORDS
 def test_a_delete_reaches_the_tables_with_the_next_update(spark, tmp_path, folder, capsys):
     places = ["--root", f"{tmp_path}/tables", "--sink-root", f"{tmp_path}/sinks"]
     update = ["update", *places, "--replay", TOPIC_RECORDS.path(folder.path)]
-    main(update)
     folder.add(TOPIC_RECORDS, [record(1, "ann"), record(2, "bo")])
-    main(update)
+    main([*update, "--start", "earliest"])
     main(["delete-drawn", *places])
     assert "deleted in version" in capsys.readouterr().out
     main(update)

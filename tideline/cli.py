@@ -14,7 +14,7 @@ from tideline.plans.bronze.edits import delete_offsets
 from tideline.plans.catalog import all_queries
 from tideline.plans.ingest.landing import ingest_topics
 from tideline.plans.runs.lakehouse import Lakehouse
-from tideline.sources.topics import PROFILES_TOPIC, Broker, Replay, TopicSource
+from tideline.sources.topics import EARLIEST, LATEST, PROFILES_TOPIC, Broker, Replay, TopicSource
 
 # Credentials come from the environment, because other users can see a command line.
 USERNAME_VARIABLE = "TIDELINE_BROKER_USERNAME"
@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def update(options: argparse.Namespace) -> None:
     """Land what is new on the topic and bring all tables up to date."""
-    _lakehouse(options).update(_source(options))
+    _lakehouse(options).update(_source(options), options.start)
 
 
 def full_refresh(options: argparse.Namespace) -> None:
@@ -60,7 +60,8 @@ def sql(options: argparse.Namespace) -> None:
 
 def ingest(options: argparse.Namespace) -> None:
     """Land any topics, each in a bronze table and a sink of its own."""
-    ingest_topics(_session(), _source(options), options.topics, options.root, options.sink_root)
+    places = options.root, options.sink_root
+    ingest_topics(_session(), _source(options), options.topics, *places, options.start)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -126,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--servers", help="bootstrap servers of a broker")
     either.add_argument("--replay", help="Parquet records to read in place of a broker")
 
+    start = argparse.ArgumentParser(add_help=False)
+    start.add_argument(
+        "--start", choices=[LATEST, EARLIEST], default=LATEST, help="where a first run attaches"
+    )
+
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the whole result to")
     result.add_argument("--format", default="parquet", help="any format that Spark can write")
@@ -140,12 +146,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(update, tables, source)
+    add(update, tables, source, start)
     add(full_refresh, tables, source)
     add(delete_drawn, tables)
     add(compact, tables)
     add(sql, tables, result).add_argument("statement")
-    add(ingest, places, source).add_argument("topics", nargs="+")
+    add(ingest, places, source, start).add_argument("topics", nargs="+")
     query_parser = add(query, result)
     query_parser.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query_parser.add_argument("data_dir")

@@ -1,15 +1,20 @@
-"""Numbering all rows of a table in a given order, without moving them into one task."""
+"""Numbering and summing along the order of a whole table, without moving it into one task.
+
+The rows are sorted into ranges. Each range counts for itself, and the totals of the ranges before
+it, one number per task, are added. A checkpoint fixes the ranges, which a second run of the sort
+could choose differently.
+"""
 
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
-_ROW_BITS = 33
+_ROW_MASK = 2**33 - 1
 
 
 class Numbered(NamedTuple):
@@ -20,15 +25,29 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, *order: Column, name: str = "position") -> Numbered:
-    """Sort `rows` and number them from 1 without gaps.
-
-    Each task of the sort counts its own rows, and the sizes of the ranges before it are added.
-    The checkpoint fixes the ranges, which a second run of the sort could choose differently.
-    """
-    ranked = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    range_number = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranked.groupBy(range_number).count().collect())
-    ends = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    rows_before = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")[range_number]
-    position = rows_before + F.col(name).bitwiseAND(2**_ROW_BITS - 1) + 1
-    return Numbered(ranked.select(position.alias(name), *rows.columns), sum(sizes.values()))
+    """Sort `rows` and number them from 1 without gaps."""
+    ranged = _in_ranges(rows, *order)
+    rows_before, size = _totals_before(ranged, F.lit(1))
+    position = rows_before + F.col("_row") + 1
+    return Numbered(ranged.select(position.alias(name), *rows.columns), size)
+
+
+def with_running_total(rows: DataFrame, name: str, value: Column, *order: Column) -> DataFrame:
+    """Add the sum of the whole number `value` over all rows up to and including each row."""
+    ranged, value = _in_ranges(rows, *order), F.zeroifnull(value)
+    before, _ = _totals_before(ranged, value)
+    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_row"))
+    return ranged.select(*rows.columns, (before + in_range).alias(name))
+
+
+def _in_ranges(rows: DataFrame, *order: Column) -> DataFrame:
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+    place = {"_range": F.spark_partition_id(), "_row": row}
+    return checkpoint(rows.orderBy(*order).withColumns(place))
+
+
+def _totals_before(ranged: DataFrame, value: Column) -> tuple[Column, int]:
+    """The sum of `value` over the ranges before a row's own, and its sum over all rows."""
+    sums = dict(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    totals = list(accumulate((sums.get(n, 0) for n in range(max(sums, default=0) + 1)), initial=0))
+    return F.expr(f"array({', '.join(f'{total}L' for total in totals)})[_range]"), totals[-1]

@@ -33,14 +33,14 @@ def spread(scan: DataFrame, by: str = "record_offset") -> DataFrame:
 def probe(rows: DataFrame) -> DataFrame | None:
     """About `PROBES_PER_SHARE` random rows for each share of `rows`, a million at most.
 
-    None if all rows together are no burden for one task. Probes only decide how work is laid
-    out; no result depends on which rows they hit.
+    None if the input is so small that it is no burden for one task; no share is below a hundredth
+    of that size. Probes only decide how work is laid out; no result depends on them.
     """
-    spark, size = rows.sparkSession, rows.count()
-    if size <= settings.small_input_rows(spark):
+    size, small = rows.count(), settings.small_input_rows(rows.sparkSession)
+    if size <= small:
         return None
-    shares = min(SHARES_PER_TASK * settings.shuffle_partitions(spark), MAX_SHARES)
-    share_rows = max(size / shares, settings.small_input_rows(spark) / SHARES_PER_TASK)
+    shares = min(SHARES_PER_TASK * settings.shuffle_partitions(rows.sparkSession), MAX_SHARES)
+    share_rows = max(size / shares, small / 100)
     return rows.sample(min(1.0, PROBES_PER_SHARE / share_rows), seed=0)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators import skew
@@ -32,7 +32,7 @@ class Cuts:
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add `IS_CUT`, `SLICE` and `EDGE`. A key without cuts has the single slice 0."""
-        is_own_key = _as_one(self.keys) == F.col("_cut_key")
+        is_own_key = F.struct(*self.keys) == F.col("_cut_key")
         rows = rows.join(F.broadcast(self.by_key), is_own_key, "left").withColumns(
             {IS_CUT: F.expr("_cuts IS NOT NULL"), "_at": F.struct(*self.order), "_below": F.lit(0)}
         )
@@ -51,7 +51,7 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Where to cut the hot keys of `rows`; None if there are no such keys."""
-    key, position = _as_one(keys).alias("_cut_key"), F.struct(*order).alias("position")
+    key, position = F.struct(*keys).alias("_cut_key"), F.struct(*order).alias("position")
     probes, step = skew.probe(rows.select(key, position)), skew.PROBES_PER_SHARE
     if probes is None:
         return None
@@ -74,8 +74,3 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     by_key = rows.sparkSession.createDataFrame(found, cuts.schema).select("_cut_key", "_cuts")
     counts, heaps = found["cut_count"].to_pylist(), found["has_heap"].to_pylist()
     return Cuts(keys, order, by_key, max(counts), any(heaps))
-
-
-def _as_one(keys: Sequence[str]) -> Column:
-    """Any number of keys as one value, in which null equals null."""
-    return F.struct(F.lit(0).alias("_any"), *keys)

@@ -56,11 +56,6 @@ def greatest(value: Column) -> Scan:
     return Scan(value, F.max, F.greatest)
 
 
-def total(value: Column) -> Scan:
-    """The sum of the values."""
-    return Scan(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by `keys` and sorted by the `order` columns, ascending with nulls first.
@@ -79,7 +74,7 @@ class Timeline:
         """Lay out `rows`. They are read more than once, so store costly or random ones first."""
         cuts = find_cuts(rows, keys, order)
         if cuts is None:
-            return cls(rows.repartition(*keys) if keys else rows, keys, order)
+            return cls(rows.repartition(*keys), keys, order)
         sliced = cuts.slice(rows)
         # Leaving the first shuffle to `distinct` or `collapse` lets them flatten a heap of copies
         # in the tasks that read it.

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
-from tideline.operators.timeline import Timeline, total
+from tideline.operators.numbering import with_running_total
 from tideline.sources.change_feed import of_type
-from tideline.sources.scratch import materialize
 from tideline.sources.tables import ParquetTable
 from tideline.streaming.flows import Target
 from tideline.streaming.totals import RunningTotals
@@ -59,7 +58,7 @@ def describe_history(feed: DataFrame) -> DataFrame:
         rows = F.when(F.col("_change_type") == change_type, F.col("rows")).otherwise(0)
         return F.sum(rows).alias(name)
 
-    commits = materialize(
+    commits = (
         feed.groupBy(F.col("_commit_version").alias("commit_version"), "_change_type")
         .agg(F.count("*").alias("rows"), F.max("_commit_timestamp").alias("time"))
         .groupBy("commit_version")
@@ -74,8 +73,7 @@ def describe_history(feed: DataFrame) -> DataFrame:
         )
     )
     growth = F.col("inserted") - F.col("deleted")
-    history = Timeline.of(commits, [], ["commit_version"]).look_back(before=total(growth)).rows
-    return history.select(*commits.columns, (F.zeroifnull("before") + growth).alias("table_rows"))
+    return with_running_total(commits, "table_rows", growth, F.asc("commit_version"))
 
 
 def _one_per_row(feed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tideline.concurrency import run_together
 from tideline.operators.grouping import stack
 from tideline.operators.skew import Lookup
 from tideline.plans.profiles.changes import with_members
+from tideline.sources import scratch
 from tideline.sources.tables import ParquetTable
 
 _REQUESTS = "user_id string, first_requested_at timestamp"
@@ -36,39 +37,48 @@ class Erasure:
         first = F.min("requested_at").alias("first_requested_at")
         named = requests.where("user_id IS NOT NULL")
         self.requests.replace(named.groupBy("user_id").agg(first), "frozen")
-        users = Lookup(self.requests.read().select(F.col("user_id").alias("_owner")), ["_owner"])
-        run_together(self.spark, (partial(self._clean, name, users) for name in self.tables))
-
-        removed = [
-            _requested_owners(rows, users).withColumn("table", F.lit(name))
-            for name, rows in self.tables.items()
-        ]
-        counts = [F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in self.tables]
+        with scratch.scope(self.spark):
+            users = Lookup(self.requests.read().select("user_id"), ["user_id"])
+            run_together(self.spark, (partial(self._clean, name, users) for name in self.tables))
+
+        removed = {f"{name}_rows": rows for name, rows in self.tables.items()}
+        counts = [self._count_by_requested_user(rows, column) for column, rows in removed.items()]
         return (
-            stack(self.requests.read(), *removed)
+            stack(self.requests.read(), *counts)
             .groupBy("user_id")
-            .agg(F.min("first_requested_at").alias("first_requested_at"), *counts)
+            .agg(*[F.max(column).alias(column) for column in ("first_requested_at", *removed)])
+            .fillna(0, list(removed))
         )
 
     def _clean(self, name: str, users: Lookup) -> None:
-        rows, owners = _with_owners(self.tables[name])
-        for owner in owners:
-            rows = users.join_to(rows.withColumn("_owner", F.col(owner)), "left_anti")
-        self.cleaned[name].replace(rows, "erased")
-        if left := _requested_owners(self.cleaned[name].read(), users).count():
-            raise RuntimeError(f"{left} rows of erased users are left in {name}")
+        cleaned = self.cleaned[name]
+        if not cleaned.find("erased"):
+            cleaned.replace(_without_users(self.tables[name], users), "erased")
+        if left := self._count_by_requested_user(cleaned.read(), "rows").count():
+            raise RuntimeError(f"{left} erased users still have rows in {name}")
+
+    def _count_by_requested_user(self, rows: DataFrame, column: str) -> DataFrame:
+        owners = _with_owners(rows).select(F.explode("_owners").alias("user_id"))
+        counts = owners.groupBy("user_id").agg(F.count("*").alias(column))
+        return counts.join(self.requests.read().select("user_id"), "user_id")
 
 
-def _with_owners(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """`rows` and the columns that name their users: a raw record has its key and its payload."""
+def _with_owners(rows: DataFrame) -> DataFrame:
+    """Add the array `_owners`. A raw record has two if its key and its payload disagree."""
     if "user_id" in rows.columns:
-        return rows, ["user_id"]
-    keyed = rows.withColumn("_key", F.col("record_key").cast("string"))
-    return with_members(keyed, "user_id"), ["_key", "user_id"]
+        return rows.withColumn("_owners", F.array("user_id"))
+    owners = F.expr("array_except(array(string(record_key), user_id), array(NULL))")
+    return with_members(rows, "user_id").withColumn("_owners", owners).drop("user_id")
 
 
-def _requested_owners(rows: DataFrame, users: Lookup) -> DataFrame:
-    """One `user_id` for each row and requested user that it belongs to."""
-    rows, owners = _with_owners(rows)
-    named = rows.select(F.explode(F.array_distinct(F.array(*owners))).alias("_owner"))
-    return users.join_to(named, "left_semi").withColumnRenamed("_owner", "user_id")
+def _without_users(table: DataFrame, users: Lookup) -> DataFrame:
+    if "user_id" in table.columns:
+        return users.join_to(table, "left_anti")
+    rows = _with_owners(table)
+    if not users.is_small:
+        # A large lookup reads its input several times, which mustn't parse it each time.
+        rows = scratch.materialize(rows)
+    # Few rows have a second owner, so at most the last join shuffles the bulk of the table.
+    for index in (1, 0):
+        rows = users.join_to(rows.withColumn("user_id", F.get("_owners", index)), "left_anti")
+    return rows

@@ -12,7 +12,7 @@ from tideline.plans.profiles.tables import CurrentProfiles, ProfileHistory, Quar
 from tideline.plans.quality.tables import ExpectationLog, Rejects
 from tideline.sources import files
 from tideline.sources.tables import MaterializedView
-from tideline.sources.topics import LATEST, PROFILES_TOPIC, TopicSource
+from tideline.sources.topics import LATEST, PROFILES_TOPIC, Start, TopicSource
 from tideline.streaming.flows import run_flow
 
 
@@ -134,8 +134,11 @@ class Lakehouse:
         )
         return Tables(self.spark, folder, ingest)
 
-    def update(self, source: TopicSource) -> Tables:
-        """The scheduled run: land what is new on the topic, update every table, and stop."""
+    def update(self, source: TopicSource, start: Start = LATEST) -> Tables:
+        """The scheduled run: land what is new on the topic, update every table, and stop.
+
+        `start` is where a new bronze table attaches to the topic. Later runs ignore it.
+        """
         tables = self.tables()
         if self.existing_feed and self._generation() == 0:
             tables.ingest.land(source, start=tables.bronze.read())
@@ -143,7 +146,7 @@ class Lakehouse:
         else:
             tables.ingest.backfill()
             # The live flow takes its position first, so the history load leaves no gap before it.
-            tables.ingest.land(source, LATEST)
+            tables.ingest.land(source, start)
             load_history = partial(tables.ingest.load_history, source)
             run_together(self.spark, [load_history, partial(tables.propagate, self.strict)])
         files.make_folder(self.spark, f"{tables.root}/loaded")
