@@ -1,5 +1,8 @@
 """Reading JSON strictly. The broken texts are made up for the tests."""
 
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from tests.rows import frame, values
@@ -56,6 +59,43 @@ def test_members_read_as_text_keep_their_spelling(spark):
     assert dict(values(rows, "text", "found.b.c")) == texts
 
 
+def read_strictly(text):
+    """Whether Python finds `text` sound, and its member 'a' as text."""
+
+    def unique(members):
+        if len(dict(members)) < len(members):
+            raise ValueError("repeated name")
+        return dict(members)
+
+    try:
+        document = json.loads(text, object_pairs_hook=unique, parse_int=str, parse_float=str)
+    except ValueError:
+        return False, None
+    member = document.get("a") if isinstance(document, dict) else None
+    return True, json.dumps(member) if isinstance(member, bool) else member
+
+
+def test_randomly_damaged_texts_read_as_in_python(spark):
+    draw, texts = random.Random(0), set()
+    originals = [
+        '{"a":"x\\ 1.0\"","b":{"a":2,"aa":[1e5,null]},"ab":-0.50}',
+        '{"b": "é\u0041", "aa": false, "a": 10.250}',
+        '{"a":true}',
+    ]
+    while len(texts) < 20_000:
+        characters = list(draw.choice(originals))
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(characters) + 1)
+            inserted = draw.choices('{}[]",:\\/ \t\n\x00\ufeff-+.0e1a', k=draw.randrange(2))
+            characters[at : at + draw.randrange(2)] = inserted
+        texts.add("".join(characters))
+
+    parsed = documents(spark, texts)
+    rows = parsed.with_texts(as_schema("a string"), "found")
+    found = values(rows.select("text", parsed.is_well_formed(), "found.a"))
+    assert [row for row in found if row[1:] != read_strictly(row[0])] == []
+
+
 def test_members_match_by_exact_name_and_level(spark):
     texts = ['{"A": "x"}', '{"other": {"a": "x"}}', '{"b": "{\\"c\\": 1}"}', '{"b": [{"c": 1}]}']
     members = as_schema("a string, b struct<c: string>")

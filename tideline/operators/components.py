@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _label(edges: DataFrame, pass_number: int) -> DataFrame:
     merges = Lookup(_choose_targets(edges, pass_number), ["node"])
-    remaining = materialize(_contract(edges, merges))
+    remaining = materialize(_merge_ends(edges, merges))
     if remaining.isEmpty():
         return merges.rows.withColumnRenamed("target", "component")
     of_target = _label(remaining, pass_number + 1).withColumnRenamed("node", "target")
@@ -43,9 +43,11 @@ def _choose_targets(edges: DataFrame, pass_number: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: Lookup) -> DataFrame:
-    for end in ("a", "b"):
-        moved = merges.join_to(edges.withColumnRenamed(end, "node"))
-        edges = moved.drop("node").withColumnRenamed("target", end)
+def _merge_ends(edges: DataFrame, merges: Lookup) -> DataFrame:
+    def move(rows: DataFrame, end: str) -> DataFrame:
+        moved = merges.join_to(rows.withColumnRenamed(end, "node"))
+        return moved.drop("node").withColumnRenamed("target", end)
+
+    moved = move(merges.prepare(move(edges, "a")), "b")
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where("a <> b").select(*ends).distinct()
+    return moved.where("a <> b").select(*ends).distinct()

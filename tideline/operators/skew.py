@@ -59,6 +59,10 @@ class Lookup:
         self.rows = scratch.materialize(rows, folder)
         self.is_small = files.size_bytes(spark, folder) <= settings.broadcast_limit_bytes(spark)
 
+    def prepare(self, costly_facts: DataFrame) -> DataFrame:
+        """Store facts if the lookup is large, since `join_to` then reads them several times."""
+        return costly_facts if self.is_small else scratch.materialize(costly_facts)
+
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts.join(lookup, keys, how)` for an inner, left, left_semi or left_anti join."""
         if how not in ("inner", "left", "left_semi", "left_anti"):

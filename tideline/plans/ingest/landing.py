@@ -142,7 +142,10 @@ def ingest_topics(
     sink_root: str,
     start: Start = LATEST,
 ) -> list[TopicIngest]:
-    """Run the flows of several topics side by side, each into tables named after it."""
+    """Run the flows of several topics side by side, each into tables named after it.
+
+    A new `root` with the same `sink_root` is a full refresh: bronze is reloaded from the sinks.
+    """
     if len(set(map(table_name, topics))) < len(topics):
         raise ValueError(f"some of these topics would share their tables: {topics}")
     ingests = [TopicIngest(spark, topic, root, sink_root) for topic in topics]

@@ -74,10 +74,7 @@ def _with_owners(rows: DataFrame) -> DataFrame:
 def _without_users(table: DataFrame, users: Lookup) -> DataFrame:
     if "user_id" in table.columns:
         return users.join_to(table, "left_anti")
-    rows = _with_owners(table)
-    if not users.is_small:
-        # A large lookup reads its input several times, which mustn't parse it each time.
-        rows = scratch.materialize(rows)
+    rows = users.prepare(_with_owners(table))
     # Few rows have a second owner, so at most the last join shuffles the bulk of the table.
     for index in (1, 0):
         rows = users.join_to(rows.withColumn("user_id", F.get("_owners", index)), "left_anti")
