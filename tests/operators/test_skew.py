@@ -15,7 +15,8 @@ def facts(spark):
 
 
 def table(spark):
-    return spark.range(0, ROWS, 2).selectExpr("id AS key", "-id AS value")
+    """Every other key, in a narrower type than the facts have."""
+    return spark.range(0, ROWS, 2).selectExpr("int(id) AS key", "-id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline import settings
@@ -72,12 +72,16 @@ class Lookup:
         hot_hashes = self._hot_hashes(facts)
         if not hot_hashes:
             return facts.join(self.rows, self.keys, how)
-        is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
+        is_hot = self._key_hash().isin(hot_hashes)
         hot = facts.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.keys, how)
         return hot.unionByName(facts.where(~is_hot).join(self.rows, self.keys, how))
 
+    def _key_hash(self) -> Column:
+        # Equal numbers of different types would hash differently.
+        return F.xxhash64(*[F.col(k).try_cast(self.rows.schema[k].dataType) for k in self.keys])
+
     def _hot_hashes(self, facts: DataFrame) -> list[int]:
-        probes = probe(facts.select(F.xxhash64(*self.keys).alias("hash")))
+        probes = probe(facts.select(self._key_hash().alias("hash")))
         if probes is None:
             return []
         hot = probes.groupBy("hash").count().where(F.col("count") >= PROBES_PER_SHARE)

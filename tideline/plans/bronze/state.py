@@ -36,9 +36,10 @@ def last_changes(feed: DataFrame) -> DataFrame:
         "is_live", F.col("_change_type") != schemas.DELETE
     )
     values = [name for name in changes.columns if name not in schemas.BRONZE_KEY]
+    # Spark sorts fastest if the first key tells most rows apart.
     return (
         changes.withColumn("_order", change_order())
-        .groupBy(*schemas.BRONZE_KEY)
+        .groupBy("record_offset", "topic_partition", "ingest_time")
         .agg(*[F.max_by(name, "_order").alias(name) for name in values])
     )
 

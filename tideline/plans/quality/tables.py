@@ -19,8 +19,9 @@ from tideline.streaming.totals import RunningTotals
 
 
 class Rejects(ParquetTable):
-    """The changes whose payload has a fault, with its text. Most are `skipped` by all profile
-    tables; one with a bad cast is applied with null in that field.
+    """The changes whose payload has a fault, with its text, gathered into few files.
+
+    Most are `skipped` by all profile tables; one with a bad cast is applied with a null field.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,6 +38,7 @@ class Rejects(ParquetTable):
             faulty.withColumnsRenamed({**schemas.PLAIN_COMMIT_NAMES, "fault": "reason"})
             .withColumn("skipped", F.col("reason") != BAD_CAST)
             .select(*self.schema.names)
+            .hint("rebalance")
         )
 
 
