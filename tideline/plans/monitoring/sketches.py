@@ -16,6 +16,8 @@ _REGISTER_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+# There are few topics, so the tasks' sketches are first merged in this many groups for each.
+_MERGE_GROUPS = 256
 
 
 def distinct_users(feed: DataFrame, window_days: int = 7) -> DataFrame:
@@ -66,12 +68,17 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     for a quarter of `share`, and keys are reported from three quarters of it on.
     """
     counters, candidates = math.ceil(4 * 3.5 / share), math.ceil(2 / share)
-    frequent = F.expr(f"approx_top_k(hex(record_key), {candidates}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate(hex(record_key), {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {candidates})")
     return (
         records.where("record_key IS NOT NULL")
+        .select("topic", "record_key", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("topic", "group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("topic")
-        .agg(F.count("*").alias("keyed_rows"), frequent.alias("frequent"))
-        .select("topic", "keyed_rows", F.inline("frequent").alias("key", "estimated_rows"))
+        .agg(F.sum("rows").alias("keyed_rows"), merged.alias("sketch"))
+        .select("topic", "keyed_rows", F.inline(frequent).alias("key", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("keyed_rows") * (0.75 * share))
         .select("topic", F.unhex("key").alias("record_key"), "estimated_rows", "keyed_rows")
     )
