@@ -88,7 +88,8 @@ def _transitions(events: DataFrame) -> DataFrame:
     """From each user's last event per `version`, the rows that enter and leave the table.
 
     An event leads from its version until a later event overtakes it. It is `shown` if it is an
-    upsert that no truncate has reached yet, and leaves when overtaken or truncated.
+    upsert that no truncate has reached yet, and leaves when overtaken or truncated. The windows
+    hold one row per commit of a step, however many messages a user sends.
     """
     by_version = Window.partitionBy("user_id").orderBy("version")
     place, version = F.struct(cdc.SEQUENCE, cdc.TIE), F.col("version")
@@ -106,6 +107,7 @@ def _transitions(events: DataFrame) -> DataFrame:
         .withColumn("successor", F.lead(standing).over(by_version))
         .where("shown")
     )
+    # One leader's leaving and the next one's entering in the same version make an update.
     replaces = F.col("former.shown") & ~is_true(F.col("former.truncated_at") < version)
     leaves_at = F.least("successor.version", "truncated_at")
     is_replaced = F.col("successor.shown") & (F.col("successor.version") == leaves_at)
