@@ -5,16 +5,17 @@ import pytest
 from tests.rows import record, values
 from tideline.cli import PASSWORD_VARIABLE, main
 from tideline.plans.catalog import all_queries
+from tideline.plans.runs.lakehouse import Lakehouse
 from tideline.sources.datasets import TOPIC_RECORDS
 
 
-def test_a_delete_reaches_the_tables_with_the_next_update(spark, tmp_path, folder, capsys):
+def test_a_delete_and_its_undoing_arrive_with_the_next_update(spark, tmp_path, folder, capsys):
     places = ["--root", f"{tmp_path}/tables", "--sink-root", f"{tmp_path}/sinks"]
     update = ["update", *places, "--replay", TOPIC_RECORDS.path(folder.path)]
     folder.add(TOPIC_RECORDS, [record(1, "ann"), record(2, "bo")])
     main([*update, "--start", "earliest"])
     main(["delete-drawn", *places])
-    assert "deleted in version" in capsys.readouterr().out
+    assert "deleted in version 3" in capsys.readouterr().out
     main(update)
     main(["compact", *places])
 
@@ -22,6 +23,14 @@ def test_a_delete_reaches_the_tables_with_the_next_update(spark, tmp_path, folde
     main(["sql", *places, statement, "--output", f"{tmp_path}/result"])
     assert values(spark.read.parquet(f"{tmp_path}/result")) == [("bo", 1)]
 
+    tables = Lakehouse(spark, f"{tmp_path}/tables", f"{tmp_path}/sinks").tables()
+    main(["purge-sink", *places])
+    assert values(tables.sink.read(), "record_offset") == [2]
+    main(["restore", *places, "2"])
+    main(update)
+    assert values(tables.profiles.read(), "user_id") == ["ann", "bo"]
+    assert values(tables.sink.read(), "record_offset") == [1, 2]
+
 
 def test_any_topic_can_be_ingested(spark, tmp_path, folder):
     replay = folder.add(TOPIC_RECORDS, [record(1, topic="page-views")])

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline import settings
-from tideline.plans.bronze.edits import delete_offsets
+from tideline.plans.bronze.edits import delete_offsets, restore_version
 from tideline.plans.catalog import all_queries
 from tideline.plans.ingest.landing import ingest_topics
 from tideline.plans.runs.lakehouse import Lakehouse
@@ -46,6 +46,17 @@ def delete_drawn(options: argparse.Namespace) -> None:
     print("no row has a drawn offset" if version is None else f"deleted in version {version}")
 
 
+def restore(options: argparse.Namespace) -> None:
+    """Take bronze back to an earlier version; the next update passes that on."""
+    version = restore_version(_lakehouse(options).tables().bronze, options.version)
+    print("nothing has changed since" if version is None else f"restored in version {version}")
+
+
+def purge_sink(options: argparse.Namespace) -> None:
+    """Drop copies and deleted records from the sink, so that no refresh brings them back."""
+    _lakehouse(options).tables().ingest.purge_sink()
+
+
 def compact(options: argparse.Namespace) -> None:
     """Fold each table's writes into one, for faster reading."""
     _lakehouse(options).tables().compact()
@@ -149,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     add(update, tables, source, start)
     add(full_refresh, tables, source)
     add(delete_drawn, tables)
+    add(restore, tables).add_argument("version", type=int)
+    add(purge_sink, tables)
     add(compact, tables)
     add(sql, tables, result).add_argument("statement")
     add(ingest, places, source, start).add_argument("topics", nargs="+")

@@ -23,6 +23,7 @@ from tideline.functions.identity import record_id
 from tideline.functions.text import decode_utf8
 from tideline.operators.grouping import first_per_key
 from tideline.operators.skew import Lookup
+from tideline.plans.ingest import archive
 from tideline.sources import files
 from tideline.sources.change_feed import ChangeFeed, of_type
 from tideline.sources.tables import ParquetTable
@@ -119,6 +120,12 @@ class TopicIngest:
         target = Target(self._copy_pure_inserts, lambda feed: of_type(feed, schemas.INSERT))
         run_flow(self.bronze.stream(), f"{self._flows}/copy_to_sink", target)
 
+    def purge_sink(self) -> None:
+        """Rid the sink of copies and of the records deleted from bronze."""
+        # An insert that was copied only after the purge would put its deleted record back.
+        self.copy_to_sink()
+        archive.purge_sink(self.sink, self.bronze.read())
+
     def _insert(self, records: DataFrame, write_id: str) -> None:
         if self.land_once:
             records = unseen_records(records, self.bronze.read(), _ADDRESS)
