@@ -1,5 +1,7 @@
 """The profile tables, and the flow that feeds any number of them from one parse of the feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,7 +84,11 @@ class SegmentCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.profiles = CurrentProfiles(spark, f"{path}/profiles")
+        # Of each profile only what decides its segment is shuffled and remembered.
+        kept = ("user_id", "subscription_level", "preferences")
+        others = [name for name in changes.PROFILE_CHANGE.names if name not in kept]
+        rules = replace(changes.PROFILE_RULES, except_columns=others)
+        self.profiles = Scd1Table(spark, f"{path}/profiles", changes.PROFILE_CHANGE, rules)
         self.counts = RunningTotals(
             spark,
             f"{path}/counts",

@@ -66,7 +66,7 @@ class Scd1Table:
 
         If there is a truncate among the new ones, that is all of them.
         """
-        if not events.where(cdc.does(cdc.TRUNCATE)).isEmpty():
+        if self.events.is_new() or not events.where(cdc.does(cdc.TRUNCATE)).isEmpty():
             return self.events.read()
         truncate = self.events.read(lambda stored: stored.where(cdc.does(cdc.TRUNCATE)))
         return self.events.read_matching(events).unionByName(truncate)
