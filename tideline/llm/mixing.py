@@ -26,7 +26,7 @@ class Mix:
     draws: DataFrame
 
     def documents(self) -> DataFrame:
-        """The input's rows once per draw, with `epoch` (from 0) and `finish_time` added or replaced.
+        """The input rows once per draw, with `epoch` (from 0) and `finish_time` added or replaced.
 
         Training reads them in the order of `finish_time`.
         """
@@ -51,7 +51,7 @@ def mix_sources(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> Mix:
-    """Draw whole `docs` (`doc_id`, `source`) up to a total `size` of `budget`, by default their own.
+    """Draw whole `docs` (`doc_id`, `source`) up to a `budget` of `size`, by default their total.
 
     `weights` has a `weight` for each `source`; any other source weighs nothing. No target exceeds
     `max_epochs` times its source, and what that cuts off is shared among the others by weight.
@@ -73,7 +73,7 @@ def mix_sources(
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources of `docs`, by code point and with null last, the weights of `cycle` in turn."""
+    """Give the sources of `docs`, by code point and null last, the weights of `cycle` in turn."""
     sources = number_rows(docs.select("source").distinct(), F.col("source").asc_nulls_last()).rows
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))

@@ -4,9 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once, is_true
-from tideline.llm import chat, fertility, language, mixing, packing, search, toxicity
+from tideline.llm import (
+    chat,
+    fertility,
+    jaccard_join,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    repeats,
+    search,
+    toxicity,
+)
 from tideline.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
-from tideline.llm.words import WORD_PATTERN
+from tideline.llm.words import word_count
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -22,6 +33,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where sharing 85% of the four-word shingles links two documents."""
+    similarity = jaccard_join.Similarity(shingle_words=4, min_percent=85)
+    return jaccard_join.jaccard_components(DOCUMENTS.read(spark, sf_dir), similarity)
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = DOCUMENTS.read(spark, sf_dir)
@@ -44,6 +61,17 @@ def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     return chat.rotate_perspectives(CONVERSATIONS.read(spark, sf_dir))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return repeats.remove_repeats(DOCUMENTS.read(spark, sf_dir), window=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches among all embeddings, in steps of 1/256, for every fiftieth id."""
 
@@ -72,9 +100,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.report().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def word_count(text: Column) -> Column:
-    """The number of runs of anything but white space."""
-    return F.regexp_count(text, F.lit(WORD_PATTERN))
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line equals or closely resembles."""
+    return line_dedup.dedup_lines(DOCUMENTS.read(spark, sf_dir).select("doc_id", "text"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

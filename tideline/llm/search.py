@@ -32,13 +32,13 @@ _KMEANS_PASSES = 5
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The `rows` (`shard`, `vec_id`, `vector`), and as `layout` the pivots and each shard's rings."""
+    """The `rows` (`shard`, `vec_id`, `vector`), and the `layout`: pivots and each shard's rings."""
 
     rows: DataFrame
     layout: Broadcast
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """The `k` highest inner products of each of `queries` (`vec_id`, `vector`), or all if fewer.
+        """The `k` highest inner products, or all if fewer, for `queries` (`vec_id`, `vector`).
 
         Gives `query_id`, `rank` (from 1), `vec_id` and `score`; ties go to the smaller id. Rows
         with the query's own id are left out. Queries that `build_index` would ignore get no rows,
@@ -76,7 +76,7 @@ class PivotIndex:
         return queries.mapInArrow(route, "query_id long, vector array<long>, floor long, shard int")
 
     def _visit(self, visits: DataFrame, k: int) -> DataFrame:
-        """Search each shard for its visitors. One with many is copied to as many lanes as needed."""
+        """Search each shard for its visitors. One with many is copied to several lanes."""
         layout = self.layout
 
         def search_shard(rows: pa.Table, queries: pa.Table) -> pa.Table:
@@ -177,4 +177,5 @@ def _destinations(
         promising = rings.score_bounds(vectors, pivots) >= queries["floor"].to_numpy()[:, None]
         rows, entries = np.nonzero(promising & (shards != queries["shard"].to_numpy()[:, None]))
         rows, targets = np.divmod(np.unique(rows * MAX_SHARDS + shards[entries]), MAX_SHARDS)
-    return queries.drop_columns("shard").take(rows).append_column("shard", pa.array(targets, "int32"))
+    visitors = queries.drop_columns("shard").take(rows)
+    return visitors.append_column("shard", pa.array(targets, pa.int32()))

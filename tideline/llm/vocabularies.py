@@ -16,7 +16,7 @@ import tokenizers
 from tideline.llm.arrays import Ragged, from_binary, offsets_of
 
 # How text is split before the merges of a .tiktoken rank file apply.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Token ids are little-endian unsigned 32-bit numbers wherever they are stored.
 ID_TYPE = "<u4"
@@ -69,7 +69,7 @@ class RankVocabulary:
         entries = map(bytes.split, content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self.is_fallback = np.zeros(max(ranks.values()) + 1, bool)
         for token, rank in ranks.items():
@@ -101,9 +101,8 @@ class TextEncoder:
         return Ragged(in_order.values, in_order.offsets[text_offsets])
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
+        encoded, unread = [], (word.decode(errors="replace") for word in words)
+        while some := list(islice(unread, _WORDS_PER_CALL)):
             encoded.extend(self.vocabulary.encode(some).to_binary().to_numpy(zero_copy_only=False))
         return encoded
 

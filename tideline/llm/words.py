@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Ragged, offsets_of, ranges
 from tideline.llm.hashing import chain, span_hashes
@@ -31,6 +33,11 @@ class Words(NamedTuple):
         return words.to_binary().dictionary_encode()
 
 
+def word_count(text: Column) -> Column:
+    """The number of words in `text`."""
+    return F.regexp_count(text, F.lit(WORD_PATTERN))
+
+
 def find_words(texts: Ragged, in_word: np.ndarray | None = None) -> Words:
     """The runs of bytes that `in_word` marks, by default those of `WORD_PATTERN`."""
     data = texts.values
