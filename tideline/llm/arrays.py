@@ -55,6 +55,13 @@ class Ragged(NamedTuple):
         ordered = self.sorted()
         return ordered.where(ordered.run_starts())
 
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often the row has each of those values."""
+        ordered = self.sorted()
+        starts = np.flatnonzero(ordered.run_starts())
+        distinct = Ragged(ordered.values[starts], np.searchsorted(starts, self.offsets))
+        return distinct, np.diff(starts, append=len(self.values))
+
     def to_binary(self) -> pa.Array:
         """One binary value for each row, sharing the memory."""
         values = np.ascontiguousarray(self.values)

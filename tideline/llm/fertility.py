@@ -120,10 +120,9 @@ def _measure(batch: pa.RecordBatch, encoders: Sequence[TextEncoder]) -> pa.Recor
 
 
 def _entropy(ids: Ragged) -> np.ndarray:
-    starts = np.flatnonzero(ids.sorted().run_starts())
-    kinds = Ragged(np.diff(starts, append=len(ids.values)), np.searchsorted(starts, ids.offsets))
-    texts = kinds.row_numbers()
-    shares = kinds.values / ids.lengths[texts]
+    distinct, counts = ids.tally()
+    texts = distinct.row_numbers()
+    shares = counts / ids.lengths[texts]
     bits = np.bincount(texts, shares * np.log2(1 / shares), len(ids.lengths))
     return bits / np.log2(np.clip(ids.lengths, 2, _ENTROPY_TOKENS))
 

@@ -1,52 +1,47 @@
 """Logistic regression by FTRL-proximal (McMahan et al., "Ad click prediction", 2013)."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tideline.llm.arrays import Ragged, SparseTable
+# An example's distinct coordinates, and its values there.
+Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """An online learner for examples that are sets of features.
+    """An online learner for sparse examples.
 
     A coordinate learns at the rate alpha / (beta + the root of its summed squared gradients). Its
     weight is exactly zero until the evidence for it passes `l1`.
     """
 
-    alpha: float = 8.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 3.0
     l2: float = 0.0
-    epochs: int = 6
-
-    def fit(self, examples: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features whose weight isn't zero, and those weights.
-
-        A feature of a single example could only memorise it, and gets no coordinate.
-        """
-        features, counts = np.unique(examples.values, return_counts=True)
-        features = features[counts > 1]
-        numbers = SparseTable(features, np.arange(1, len(features) + 1, dtype=np.int32))
-        rows = [known[known > 0] - 1 for known in map(numbers.__getitem__, examples.rows())]
-        evidence, gradient_norms = np.zeros(len(features)), np.zeros(len(features))
+    epochs: int = 5
+
+    def fit(self, examples: Sequence[Example], labels: np.ndarray, dimensions: int) -> np.ndarray:
+        """The weights after some passes over the examples, each in another fixed random order."""
+        evidence, gradient_norms = np.zeros(dimensions), np.zeros(dimensions)
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
-            for example in shuffler.permutation(len(rows)):
-                self._step(evidence, gradient_norms, rows[example].astype(np.intp), labels[example])
-        weights = self._weights(evidence, gradient_norms)
-        return features[weights != 0], weights[weights != 0]
+            for number in shuffler.permutation(len(examples)):
+                self._step(evidence, gradient_norms, examples[number], labels[number])
+        return self._weights(evidence, gradient_norms)
 
     def _step(
-        self, evidence: np.ndarray, gradient_norms: np.ndarray, active: np.ndarray, label: int
+        self, evidence: np.ndarray, gradient_norms: np.ndarray, example: Example, label: int
     ) -> None:
+        active, values = example
         seen, norms = evidence[active], gradient_norms[active]
         weights = self._weights(seen, norms)
-        gradient = (1 + math.tanh(weights.sum() / 2)) / 2 - label
-        grown = np.sqrt(norms * norms + gradient * gradient)
-        evidence[active] = seen + gradient - (grown - norms) / self.alpha * weights
+        gradients = ((1 + math.tanh(weights @ values / 2)) / 2 - label) * values
+        grown = np.sqrt(norms * norms + gradients * gradients)
+        evidence[active] = seen + gradients - (grown - norms) / self.alpha * weights
         gradient_norms[active] = grown
 
     def _weights(self, evidence: np.ndarray, gradient_norms: np.ndarray) -> np.ndarray:

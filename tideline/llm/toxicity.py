@@ -26,10 +26,21 @@ THRESHOLD = 0.5
 # Words, pairs of neighbours, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 # Words also count by their first bytes, so that an inflection that was never labelled is caught.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 
 _BIAS_FEATURE = 0
-_SHARD_ROWS = 2_500
+# A feature's log-count ratio starts from this many imagined texts that show no tendency.
+_PRIOR_TEXTS = 12
+_USUAL_WORDS = 300
+_SHARD_BYTES = 10 * 2**20
+_SLICE_BYTES = 2**18
+
+
+class _Vectors(NamedTuple):
+    """Each text's distinct feature hashes, the bias among them, and a value for each."""
+
+    features: Ragged
+    values: np.ndarray
 
 
 class ToxicityModel(NamedTuple):
@@ -50,7 +61,7 @@ class ToxicityModel(NamedTuple):
             features, weights = shared.value
             table = SparseTable(features, weights)
             for texts in columns:
-                scores = [_probabilities(rows, table) for rows in _features_in_slices(texts)]
+                scores = [_probabilities(vectors, table) for vectors in _vectors_in_slices(texts)]
                 yield pa.array(np.concatenate(scores) * (len(features) > 0))
 
         return toxicity(F.make_valid_utf8(text))
@@ -65,27 +76,26 @@ def train_toxicity(
     labels and texts teach nothing. An id with several labels is toxic if any says so, and one with
     several texts contributes the least. Without examples the model is empty.
     """
+    sample = (
+        labels.select("doc_id", F.col("toxic").cast("int"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
     with workspace(docs.sparkSession):
-        sample = materialize(
-            labels.select("doc_id", F.col("toxic").cast("int"))
-            .dropna()
-            .groupBy("doc_id")
-            .agg(F.max("toxic").alias("toxic"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_rows)
-        )
-        shard = F.pmod(F.hash("doc_id", F.lit(1)), max(1, math.ceil(sample.count() / _SHARD_ROWS)))
-        fitted = (
+        examples = materialize(
             docs.select("doc_id", "text")
             .dropna()
             .join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id", "toxic")
             .agg(F.make_valid_utf8(F.min("text")).alias("text"))
-            .groupBy(shard.alias("shard"))
-            .applyInArrow(
-                lambda examples: _fit_shard(examples, learner),
-                "examples long, features binary, weights binary",
-            )
+        )
+        size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        shard = F.pmod(F.hash("doc_id", F.lit(1)), math.ceil(size / _SHARD_BYTES))
+        fitted = examples.groupBy(shard.alias("shard")).applyInArrow(
+            lambda rows: _fit_shard(rows, learner), "examples long, features binary, weights binary"
         )
         return _average(fitted.toArrow())
 
@@ -104,13 +114,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession, F.col("text")) < THRESHOLD)
 
 
-def _fit_shard(examples: pa.Table, learner: Ftrl) -> pa.Table:
-    examples = examples.sort_by("doc_id")
-    parts = [rows.to_binary() for rows in _features_in_slices(examples["text"].combine_chunks())]
-    rows = from_binary(pa.chunked_array(parts), "u4")
-    features, weights = learner.fit(rows, examples["toxic"].to_numpy())
-    fitted = {"features": [features.tobytes()], "weights": [weights.tobytes()]}
-    return pa.table({"examples": [len(examples)], **fitted})
+def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
+    shard = shard.sort_by("doc_id")
+    labels, slices = shard["toxic"].to_numpy(), list(_vectors_in_slices(shard["text"]))
+    rows = [row for vectors in slices for row in vectors.features.rows()]
+    features, scales = _signs_of_toxicity(rows, labels)
+    numbers, examples = SparseTable(features, np.arange(1, len(features) + 1)), []
+    for vectors in slices:
+        found = numbers[vectors.features.values]
+        active = Ragged(found - 1, vectors.features.offsets).where(found > 0)
+        values = Ragged(vectors.values[found > 0] * scales[active.values], active.offsets)
+        examples.extend(zip(active.rows(), values.rows()))
+    weights = learner.fit(examples, labels, len(features)) * scales
+    used = weights != 0
+    fitted = {"features": [features[used].tobytes()], "weights": [weights[used].tobytes()]}
+    return pa.table({"examples": [len(shard)], **fitted})
+
+
+def _signs_of_toxicity(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several texts have, toxic ones unusually often, and a scale for each.
+
+    Scaling by the log-count ratio (Wang and Manning, "Baselines and bigrams", 2012) lets a rare
+    but telling word pass the L1 penalty long before a common one does by chance.
+    """
+    features, holders = np.unique(np.concatenate(rows), return_counts=True)
+    features, holders = features[holders > 1], holders[holders > 1]
+    of_toxic = np.concatenate([row if label else row[:0] for row, label in zip(rows, labels)])
+    toxic = SparseTable(*np.unique(of_toxic, return_counts=True))[features]
+    usual = (toxic.sum() + 1) / (holders.sum() + 2)
+    odds = (toxic + _PRIOR_TEXTS * usual) / (holders - toxic + _PRIOR_TEXTS * (1 - usual))
+    ratios = np.maximum(np.log(odds * (1 - usual) / usual), 0)
+    scales = np.where(features == _BIAS_FEATURE, 1, ratios**2 / 2)
+    return features[scales > 0], scales[scales > 0]
 
 
 def _average(shards: pa.Table) -> ToxicityModel:
@@ -120,17 +155,19 @@ def _average(shards: pa.Table) -> ToxicityModel:
     return ToxicityModel(features, np.bincount(slots, weights.values * shares).astype(float))
 
 
-def _probabilities(features: Ragged, weights: SparseTable) -> np.ndarray:
-    margins = np.add.reduceat(weights[features.values], features.offsets[:-1])
+def _probabilities(vectors: _Vectors, weights: SparseTable) -> np.ndarray:
+    features = vectors.features
+    margins = np.add.reduceat(weights[features.values] * vectors.values, features.offsets[:-1])
     return np.where(features.lengths > 1, (1 + np.tanh(margins / 2)) / 2, 0.0)
 
 
-def _features_in_slices(texts: pa.Array) -> Iterator[Ragged]:
-    return (_features(part["text"]) for part in in_slices([pa.record_batch({"text": texts})]))
+def _vectors_in_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[_Vectors]:
+    batches = pa.table({"text": texts}).to_batches()
+    return (_vectors(part["text"]) for part in in_slices(batches, max_bytes=_SLICE_BYTES))
 
 
-def _features(texts: pa.Array) -> Ragged:
-    """Each text's set of feature hashes, the bias among them."""
+def _vectors(texts: pa.Array) -> _Vectors:
+    """A feature's value is the root of its count, damped in long texts, where anything occurs."""
     lowered = from_binary(pc.utf8_lower(texts))
     words = find_words(lowered, _is_alphanumeric(lowered.values))
     hashes = words.hashes()
@@ -140,11 +177,15 @@ def _features(texts: pa.Array) -> Ragged:
         kinds.append(Ragged(chain(stems, size), words.offsets))
 
     offsets = offsets_of(1 + sum(kind.lengths for kind in kinds))
-    features, filled = np.full(offsets[-1], _BIAS_FEATURE, np.uint32), offsets[:-1]
+    found, filled = np.full(offsets[-1], _BIAS_FEATURE, np.uint32), offsets[:-1]
     for kind in kinds:
-        features[ranges(filled, kind.lengths).values] = kind.values.astype(np.uint32)
+        found[ranges(filled, kind.lengths).values] = kind.values.astype(np.uint32)
         filled = filled + kind.lengths
-    return Ragged(features, offsets).distinct()
+    features, counts = Ragged(found, offsets).tally()
+    damping = (_USUAL_WORDS / np.maximum(hashes.lengths, _USUAL_WORDS / 10)) ** 0.25
+    values = np.sqrt(counts, dtype=np.float32) * np.repeat(damping.astype("f4"), features.lengths)
+    values[features.values == _BIAS_FEATURE] = 1
+    return _Vectors(features, values)
 
 
 def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
