@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once
 from tideline.llm.linking import link_groups, with_both
+from tideline.llm.union_find import UnionFind
 from tideline.llm.workspace import workspace
 from tideline.operators.skew import Lookup
 from tideline.sources.scratch import materialize
@@ -21,6 +22,7 @@ from tideline.sources.scratch import materialize
 _CHAR_BYTES = 4
 # One row of the signature's aggregation carries this many shingles, which share its overhead.
 _SHINGLES_PER_ROW = 8
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     and there the first. Lines of white space alone always stay. A null text stays null, and a text
     that loses all lines becomes empty. Rows equal in `doc_id` and `text` are one document and all
     get its result. Other columns pass through, but for one named `n_removed`. Lines of any length
-    are compared whole; they and their shingles are identified by 64-bit hashes.
+    are compared whole, and a tie with the threshold links. Equal lines are known by a 64-bit hash.
     """
     with workspace(docs.sparkSession) as keep:
         removals = keep(_removals(_lines(docs), similarity))
@@ -96,10 +98,7 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "place", "node", F.when(F.col("in_bucket"), F.col("line")).alias("line")
         )
     )
-    texts = materialize(found.select("node", "line").dropna().distinct())
-    sets = link_groups(
-        members, lambda *_: F.lit(True), lambda pairs: _similar(pairs, texts, similarity)
-    )
+    sets = _link(members, materialize(found.select("node", "line").dropna().distinct()), similarity)
     rooted = materialize(sets.find(found.select("place", "node")))
     keepers = Lookup(rooted.groupBy("root").agg(F.min("place").alias("keeper")), ["root"])
     losers = keepers.join_to(rooted).where("place <> keeper").select("place.*")
@@ -108,11 +107,11 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line, its `copies` and the `buckets` of its signature's bands."""
-    chars, start = F.col("chars"), F.col("start")
-    last = _last_start(chars, similarity)
+    start, width = F.col("start"), _CHAR_BYTES * similarity.shingle_chars
+    last = F.greatest(F.length("chars") - width + 1, F.lit(1))
     starts = [F.least(start + _CHAR_BYTES * n, last) for n in range(_SHINGLES_PER_ROW)]
     hashes = {
-        f"hash_{n}": F.shiftrightunsigned(_shingle(chars, at, similarity), 33)
+        f"hash_{n}": F.shiftrightunsigned(F.xxhash64(F.substring("chars", at, width)), 33)
         for n, at in enumerate(starts)
     }
     # Multiplying by an odd number permutes the 32-bit numbers.
@@ -138,32 +137,51 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of buckets with several lines. The most copied line makes the best centre."""
+    """The `node` and `copies` of each line in each `group`, a bucket that has several."""
     entries = signed.select(F.explode("buckets").alias("group"), "node", "copies")
     shared = materialize(entries.groupBy("group").count().where("count > 1").select("group"))
-    members = entries.join(shared.hint("shuffle_hash"), "group")
-    return members.select("group", "node", (-F.col("copies")).alias("traits"))
+    return entries.join(shared.hint("shuffle_hash"), "group")
+
+
+def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> UnionFind:
+    """Unite the similar lines of each bucket. The most copied line makes the best centre."""
+    percent, sketches = similarity.min_percent, materialize(_sketches(texts, similarity))
+    traits = F.struct((-F.col("copies")).alias("rarity"), "size", "parities").alias("traits")
+    sized = materialize(texts.join(sketches.select("node", "size"), "node"))
+
+    def differ_little(differences: Column, sizes: Column) -> Column:
+        return (100 + percent) * differences <= (100 - percent) * sizes
 
+    def may_link(a: Column, b: Column) -> Column:
+        words = (a["parities"][n].bitwiseXOR(b["parities"][n]) for n in range(_PARITY_WORDS))
+        fewest = F.greatest(sum(map(F.bit_count, words)), F.abs(a["size"] - b["size"]))
+        return differ_little(fewest, a["size"] + b["size"])
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    both = with_both(pairs, texts, "line")
-    for end in "ab":
-        both = both.withColumn("chars", evaluated_once(F.encode(f"{end}_line", "UTF-32")))
-        both = both.withColumn(f"{end}_set", evaluated_once(_shingles(F.col("chars"), similarity)))
-    # With u = a + b - i, "100 i >= p u" needs the intersection only once.
-    shared, sizes = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
-    percent = F.lit(similarity.min_percent).cast("long")
-    return both.where((100 + percent) * shared >= percent * sizes).select("a", "b")
+    def verify(pairs: DataFrame) -> DataFrame:
+        both, sizes = with_both(pairs, sized, "line", "size"), F.col("a_size") + F.col("b_size")
+        union = F.array_union(_shingles("a_line", similarity), _shingles("b_line", similarity))
+        return both.where(differ_little(2 * F.size(union) - sizes, sizes)).select("a", "b")
 
+    described = materialize(members.join(sketches, "node").select("group", "node", traits))
+    return link_groups(described, may_link, verify)
 
-def _shingles(chars: Column, similarity: LineSimilarity) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(chars, start, similarity)))
 
+def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's set `size`, and `parities`: bits of which each distinct shingle flips one.
 
-def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
+    Shared shingles cancel, so two sets differ in at least as many shingles as their parities differ
+    in bits. That turns most near misses away for certain, without a look at their texts.
+    """
+    shingles = F.explode(F.array_distinct(_shingles("line", similarity))).alias("shingle")
+    words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
+    return (
+        texts.select("node", shingles)
+        .withColumn("slot", F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS))
+        .selectExpr("node", "shiftright(slot, 6) AS word", "shiftleft(1L, slot & 63) AS bit")
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
+    )
 
 
-def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest(F.length(chars) - _CHAR_BYTES * similarity.shingle_chars + 1, F.lit(1))
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{similarity.shingle_chars}}}|\A.+))"))
