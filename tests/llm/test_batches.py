@@ -43,8 +43,8 @@ def test_windows_hash_alike_only_if_equal(text, width):
 
 def test_slices_keep_every_row_and_never_cut_one():
     rows = [b"x" * 30, None, b"y" * 4, b"z" * 4, b"", b"w" * 4]
-    slices = [part["text"].to_pylist() for part in in_slices([pa.record_batch({"text": rows})], max_bytes=10)]
-    assert slices == [rows[:1], rows[1:]]
+    slices = in_slices([pa.record_batch({"text": rows})], max_bytes=10)
+    assert [part["text"].to_pylist() for part in slices] == [rows[:1], rows[1:]]
 
 
 @quickly
@@ -58,10 +58,8 @@ def test_a_sparse_table_is_a_dict_with_zero_as_default(entries, others):
 @quickly
 @given(st.lists(st.lists(st.tuples(st.integers(0, 2), numbers)), min_size=1, max_size=4))
 def test_parcels_of_any_widths_arrive_whole(mail):
-    parcels = pa.concat_tables(
-        wrap(sender, np.array([a for a, _ in sent], int), {"n": np.array([n for _, n in sent], "u8")})
-        for sender, sent in enumerate(mail)
-    )
+    columns = [np.array(sent, "u8").reshape(-1, 2).T for sent in mail]
+    parcels = pa.concat_tables(wrap(s, to, {"n": n}) for s, (to, n) in enumerate(columns))
     addresses = np.repeat(parcels["address"].to_numpy(), parcels["records"].to_numpy())
     arrived = zip(senders(parcels).tolist(), addresses.tolist(), unwrap(parcels, "n")["n"].tolist())
     assert sorted(arrived) == sorted((s, *record) for s, sent in enumerate(mail) for record in sent)

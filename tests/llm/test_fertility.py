@@ -31,7 +31,8 @@ def base_counts(text: str) -> tuple[int, ...]:
 
 
 def test_base_counts_match_brute_force(spark):
-    draw, parts = random.Random(0), ["a "] * 12 + ["A ", "é|", "\n", "\n", "\r", "\xa0", "🙂#", "\x0b"]
+    draw = random.Random(0)
+    parts = ["a "] * 12 + ["A ", "é|", "\n", "\n", "\r", "\xa0", "🙂#", "\x0b"]
     texts = ["".join(draw.choices(parts, k=n)) for n in range(300)]
     texts += [None, "a " * 8, "a " * 9, "a " * 8, prose("long", 100_000) + "\nend\nend"]
     measured = measure_texts(documents(spark, enumerate(texts)))
@@ -42,7 +43,8 @@ def test_base_counts_match_brute_force(spark):
 def test_fertility_matches_encoding_the_whole_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    scripts = {"The cat and the hat.": "latin", "日本語 ꙮ": "han", prose(0, 400, GREEK): "greek", "1 2": "none"}
+    scripts = {"The cat and the hat.": "latin", "日本語 ꙮ": "han", "1 2": "none"}
+    scripts[prose(0, 400, GREEK)] = "greek"
     measured = measure_texts(documents(spark, enumerate(scripts)), [path]).orderBy("doc_id")
     for (text, script), row in zip(scripts.items(), measured.collect()):
         ids = model.encode(text)

@@ -19,8 +19,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 @pytest.fixture(scope="module")
 def rows():
     draw, long, words = random.Random(0), prose("long", 30_000), prose("chain", 200).split()
-    texts = [None, "", " \n", "", "Two Words", "two\twords", "two", "É a", "é a", "la " * 50, "la " * 9]
-    texts += [long, edited(long, 5, 29_000), long[: len(long) // 2]]
+    texts = [None, "", " \n", "", "Two Words", "two\twords", "two", "É a", "é a"]
+    texts += ["la " * 50, "la " * 9, long, edited(long, 5, 29_000), long[: len(long) // 2]]
     texts += [" ".join(words[n : n + 60]) for n in range(0, 60, 3)]
     # With four words, 17 of 20 shingles tie with the threshold, and 16 of 19 just miss it.
     texts += [prose("tie", 23), prose("tie", 20), prose("miss", 22), prose("miss", 19)]

@@ -34,7 +34,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 def rows():
     banner, long, trail = prose("banner", 60), prose("long", 20_000), prose("trail", 200).split()
     unicode = prose("unicode", 50, "é ß 日 本 🙂 ж".split())
-    texts = [None, "", "\n \n\r\n", "hi\nhi\n\nho\n", "hi", " hi", long, f"own\n{edited(long, 19_000)}"]
+    texts = [None, "", "\n \n\r\n", "hi\nhi\n\nho\n", "hi", " hi"]
+    texts += [long, f"own\n{edited(long, 19_000)}"]
     texts += [unicode, edited(unicode, 3), edited(banner, *range(0, 60, 5))]
     texts += [f"{prose(n, 9)}\n{edited(banner, n)}\n\nAll rights reserved" for n in range(60)]
     texts += [" ".join(trail[n : n + 100]) for n in range(0, 60, 3)]

@@ -26,7 +26,7 @@ def test_a_shuffled_chain_a_star_and_loops(spark):
 def test_a_large_group_whose_centre_is_unlike_all_others(spark):
     # Nodes are points on a line, similar if at most 1 apart: a loner, a crowd, and a trail from it.
     points = [-9] + [0] * 1_000 + list(range(1, 6)) + [20, 21, 30]
-    members = frame(spark, "group long, node long, traits int", [(7, *p) for p in enumerate(points)])
+    members = frame(spark, "node long, traits int", enumerate(points)).withColumn("group", F.lit(7))
     compared = Counter()
 
     def verify(pairs):

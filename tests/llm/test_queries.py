@@ -8,8 +8,10 @@ from tideline.llm import queries
 from tideline.llm.statements import statement_for
 from tideline.llm.tables import TABLES
 
+EXACT_QUERIES = ["near_duplicate_components", "repeated_passages", "nearest_vectors"]
 
-@pytest.mark.parametrize("name", ["near_duplicate_components", "repeated_passages", "nearest_vectors"])
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_on_the_sample_corpus(spark, data_root, name):
     folder = str(data_root / "sf0.001")
     with duckdb.connect() as connection:

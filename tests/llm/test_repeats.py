@@ -58,8 +58,8 @@ def test_suffixes_of_all_blocks_come_in_one_order_and_in_even_stretches(spark, m
     schema = "stretch long, block long, place long, turn long"
     array = map_sorted_suffixes(blocks, depth, choose, [], listing, schema)
     found = values(array, "stretch", "turn", "block", "place")
-    joined = {n: b"".join(unpack(payload)["text"].to_pylist()) for n, payload in values(blocks.rows)}
-    expected = [text[n : n + depth] for text in joined.values() for n in range(len(text) - depth + 1)]
+    joined = {n: b"".join(unpack(data)["text"].to_pylist()) for n, data in values(blocks.rows)}
+    expected = [t[n : n + depth] for t in joined.values() for n in range(len(t) - depth + 1)]
     assert [joined[block][place : place + depth] for *_, block, place in found] == sorted(expected)
     assert max(turn for _, turn, *_ in found) < 1_000 < expected.count(b"a" * depth)
 

@@ -12,6 +12,7 @@ from tideline.llm.annuli import NO_SCORE, Shard
 from tideline.llm.tables import EMBEDDINGS
 
 VECTORS = "vec_id long, vector array<long>"
+NOT_FINITE = [(50, [math.nan, 1.0]), (8, [math.inf]), (9, None), (100, [1.0, None])]
 
 
 def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
@@ -66,13 +67,7 @@ def test_the_bounds_stop_the_search_early_on_clustered_vectors():
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [
-        (
-            [(0, [0.5, -0.001]), (7, [1.0, 1.0]), (50, [math.nan, 1.0]), (8, [math.inf]), (9, None)],
-            [(0, 1, 7, 128 * 256 - 256)],
-        ),
-        ([], []),
-    ],
+    [([(0, [0.5, -0.001]), (7, [1.0, 1.0]), *NOT_FINITE], [(0, 1, 7, 128 * 256 - 256)]), ([], [])],
 )
 def test_the_query_rounds_down_and_gives_all_if_there_are_few(spark, tmp_path, rows, expected):
     write_table(tmp_path, EMBEDDINGS, rows)
