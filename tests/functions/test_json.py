@@ -1,5 +1,6 @@
 """Reading JSON strictly. The broken texts are made up for the tests."""
 
+import hashlib
 import json
 import random
 
@@ -25,6 +26,9 @@ def test_a_text_is_well_formed_only_if_it_is_exactly_one_value(spark):
         "{}]",
         "{},{}",
         "1,2",
+        "{},4",
+        "{},5]",
+        '{},"' + hashlib.sha256(b"{}").hexdigest() + '"]',
         "{'a': 1}",
         '{"a": 1,}',
         '{"a": NaN}',
@@ -51,6 +55,8 @@ def test_members_read_as_text_keep_their_spelling(spark):
         "1E+3": "1E+3",
         "9" * 50: "9" * 50,
         '[1,"x"]': '[1,"x"]',
+        "[1.5,2]": "[1.5,2]",
+        '{"x":1.5}': '{"x":1.5}',
     }
     texts = {f'{{"a": {value}, "b": {{"c": {value}}}}}': text for value, text in expected.items()}
     members = as_schema("a string, b struct<c: string>")
@@ -59,6 +65,21 @@ def test_members_read_as_text_keep_their_spelling(spark):
     assert dict(values(rows, "text", "found.b.c")) == texts
 
 
+def test_a_number_beside_nested_ones_is_the_only_member_that_is_respelled(spark):
+    parsed = documents(spark, ['{"a": 1.50, "b": {"c": [1.5, {"x": 2.5}]}, "d": "text", "e": 7}'])
+    members = as_schema("a string, b struct<c: string>, d string, e struct<f: string>")
+    assert values(parsed.with_texts(members, "found"), "found") == [
+        {"a": "1.50", "b": {"c": '[1.5,{"x":2.5}]'}, "d": "text", "e": None}
+    ]
+
+
+def test_only_arrays_of_strings_read_as_such(spark):
+    others = ['["a", 1]', '["a", null]', '[["a"]]', '"a"', "null", "{}"]
+    expected = {'["a", "", "1"]': ["a", "", "1"], "[]": [], **dict.fromkeys(others)}
+    parsed = documents(spark, expected)
+    assert dict(values(parsed.rows.select("text", parsed.string_array("")))) == expected
+
+
 def read_strictly(text):
     """Whether Python finds `text` sound, and its member 'a' as text."""
 

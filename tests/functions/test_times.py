@@ -30,6 +30,25 @@ def test_iso_times_are_utc_unless_they_name_a_zone(spark):
     assert_maps(spark, times.parse_iso_time, "string", expected)
 
 
+def test_the_rarer_iso_spellings(spark):
+    expected = {
+        "20250309T023000Z": utc(2025, 3, 9, 2, 30),
+        "20250309T0230-0330": utc(2025, 3, 9, 6),
+        "20250309": utc(2025, 3, 9),
+        "2024-366T02": utc(2024, 12, 31, 2),
+        "2025-W01-1": utc(2024, 12, 30),
+        "2020W537T02,5": utc(2021, 1, 3, 2, 30),
+        "2021-W01-1T00:00.5": utc(2021, 1, 4, 0, 0, 30),
+        "2025-03-09T24:00:00Z": utc(2025, 3, 10),
+        "2025-03-09T23:59:00+23:59": utc(2025, 3, 9),
+        "2016-12-31T23:59:60Z": utc(2017, 1, 1),
+        "1990-12-31T15:59:60.25-08:00": utc(1991, 1, 1, 0, 0, 0, 250000),
+    }
+    unreal = ["2025-366", "2025-000", "2025-W53-1", "2025-0309", "20250230", "2025-03-09T02:3000"]
+    unreal += ["2025-03-09T24:00:01", "2025-03-09T23:59:60Z", "2016-12-31T23:59:60+01:00"]
+    assert_maps(spark, times.parse_iso_time, "string", expected | dict.fromkeys(unreal))
+
+
 def test_other_texts_are_no_times(spark):
     texts = ["", "2025", "now", "02:30:00", " 2025-03-09T02:30:00Z", "2025-03-09T02:30:00Z\n"]
     impossible = ["2025-02-29T00:00:00Z", "2025-03-09T25:00:00Z", "2025-03-09T02:60:00"]
@@ -46,6 +65,10 @@ def test_rfc3339_needs_seconds_a_zone_and_a_real_day(spark):
     expected = {
         "2025-03-09T02:30:00.123456789012+23:59": True,
         "2025-03-09t02:30:00z": True,
+        "2016-12-31T23:59:60Z": True,
+        "2025-03-09T02:30:60Z": False,
+        "2025-03-09T02:30:00+24:00": False,
+        "20250309T023000Z": False,
         "2025-03-09T02:30:00": False,
         "2025-03-09T02:30Z": False,
         "2025-02-30T02:30:00Z": False,

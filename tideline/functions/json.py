@@ -20,12 +20,12 @@ class JsonDocuments:
 
     def __init__(self, rows: DataFrame, text: str):
         # Spark's parser refuses repeated member names, but it ignores whatever follows the first
-        # value. In `[text, its length]` the length comes second only if the text is one value.
-        length = f"octet_length(`{text}`)"
-        parsed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', string({length}), ']'))")
-        whole = F.expr(f"if(try_variant_get(_envelope, '$[1]', 'int') = {length}, _envelope, NULL)")
-        rows = rows.withColumn("_envelope", parsed)
-        self.rows = rows.withColumn("_envelope", evaluated_once(whole))
+        # value. No text holds its own SHA-256, so in `[text, "that hash"]` the hash comes second
+        # only if the text is exactly one value.
+        parsed = F.expr(f"""try_parse_json(concat('[', `{text}`, ',"', _seal, '"]'))""")
+        whole = F.expr("if(try_variant_get(_envelope, '$[1]', 'string') = _seal, _envelope, NULL)")
+        rows = rows.withColumn("_seal", F.sha2(text, 256)).withColumn("_envelope", parsed)
+        self.rows = rows.withColumn("_envelope", evaluated_once(whole)).drop("_seal")
         self.text = text
 
     def get(self, path: str, data_type: str) -> Column:
@@ -54,20 +54,41 @@ class JsonDocuments:
         binaries = _get("", _with_leaves(members, "binary"))
         return F.expr(f"cast({binaries} AS {_with_leaves(members, 'string')})")
 
+    def string_array(self, path: str) -> Column:
+        """The array at `path` if all of its elements are JSON strings; else null."""
+        elements = f"cast({_get(path, 'array<binary>')} AS array<string>)"
+        return F.expr(f"if({elements} = array_compact({elements}), {elements}, NULL)")
+
     def with_texts(self, members: StructType, name: str) -> DataFrame:
         """Add the struct `name`, which is like `strings` but has other values as their JSON text.
 
-        The rare object that isn't all strings is parsed again with its numbers kept as spelled.
+        Only if one of the members is a number is the text parsed again, with its numbers quoted,
+        and only such members are taken from that, as they were spelled.
         """
-        is_complete = " AND ".join(f"{path} IS NOT NULL" for path in _leaf_paths(members, name))
+        shape = _with_leaves(members, "string")
+
+        def is_number(path: str) -> str:
+            return f"{name}{path} IS NULL AND left(_texts{path}, 1) NOT IN ('{{', '[', 't', 'f')"
+
+        def as_text(part: DataType, path: str) -> str:
+            if not isinstance(part, StructType):
+                return f"if({is_number(path)}, _spelled{path}, _texts{path})"
+            fields = (f"'{f.name}', {as_text(f.dataType, f'{path}.`{f.name}`')}" for f in part)
+            return f"if(_texts{path} IS NULL, NULL, named_struct({', '.join(fields)}))"
+
+        paths = list(_leaf_paths(members, ""))
+        all_strings = " AND ".join(f"{name}{path} IS NOT NULL" for path in paths)
         quoted = f"""regexp_replace(`{self.text}`, r'{_STRING_OR_RESPELLED}', '"$1$2"')"""
-        texts = F.expr(
-            f"""CASE WHEN {name} IS NULL OR {is_complete} THEN {name}
-            ELSE try_variant_get(try_parse_json({quoted}), '$', '{_with_leaves(members, "string")}')
-            END"""
+        spelled = f"try_variant_get(try_parse_json({quoted}), '$', '{shape}')"
+        has_number = " OR ".join(map(is_number, paths))
+        texts = F.expr(f"if(_spelled IS NULL, _texts, {as_text(members, '')})")
+        return (
+            self.rows.withColumn(name, self.strings(members))
+            .withColumn("_texts", F.expr(f"if({all_strings}, {name}, {_get('', shape)})"))
+            .withColumn("_spelled", F.expr(f"if({has_number}, {spelled}, NULL)"))
+            .withColumn(name, evaluated_once(texts))
+            .drop("_texts", "_spelled")
         )
-        rows = self.rows.withColumn(name, self.strings(members))
-        return rows.withColumn(name, evaluated_once(texts))
 
 
 def json_type(value: Column) -> Column:

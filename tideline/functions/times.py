@@ -10,13 +10,21 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Spark's casts also take forms such as '2025' or ' 2025-3-1 x', so the shape is checked first.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"^{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
+_HOUR = r"(?:[01]\d|2[0-3])"
+_RFC_3339 = rf"^{_DATE}[Tt]{_HOUR}:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)\z"
+# The usual spelling, which a cast reads rightly: no leap second, and a zone within 18 hours.
+_CASTABLE = rf"^{_DATE}T{_HOUR}:[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
+
+# ISO 8601 in basic or extended form: a calendar, ordinal or week date, then a clock and a zone.
 _ISO_8601 = (
-    rf"^{_DATE}(?:[Tt ]{_HOUR_MINUTE}(?::[0-5]\d(?:[.,]\d+)?)?(?:[Zz]|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"^(?!0000)(\d{4})(-?)(?:(\d\d)\2(\d\d)|(\d{3})|W(\d\d)\2([1-7]))"
+    rf"(?:[Tt ]({_HOUR}|24)(?:(:?)([0-5]\d)(?:\9([0-5]\d|60))?)?(?:[.,](\d+))?"
+    rf"(?:[Zz]|([+-])({_HOUR})(?::?([0-5]\d))?)?)?\z"
 )
-# What an ISO 8601 time may leave out, by the text that comes before it: clock, seconds and zone.
-_OMITTED = {r"^.{10}\z": "T00:00", r"^.{16}(?!:)": ":00", r"^.{19}[.\d]*\z": "Z"}
+_ISO_GROUPS = """
+    year date_separator month day day_of_year week weekday
+    hour clock_separator minute second fraction zone_sign zone_hour zone_minute
+""".split()
 
 
 def to_micros(duration: timedelta) -> int:
@@ -64,22 +72,50 @@ def parse_date(text: str) -> Column:
 def parse_iso_time(text: str) -> Column:
     """The instant that the column `text` spells in ISO 8601, cut to microseconds; else null.
 
-    A time without a zone is in UTC. The usual, complete spelling costs one match and one cast.
+    A time without a zone is in UTC. A leap second is real at the end of a UTC half-year, and reads
+    as the second after it. The usual, complete spelling costs one match and one cast.
     """
-    completed = f"translate(`{text}`, 'tz ,', 'TZT.')"
-    for before, default in _OMITTED.items():
-        completed = f"regexp_replace({completed}, r'{before}', '$0{default}')"
+    groups = "|".join(f"${number + 1}" for number in range(len(_ISO_GROUPS)))
+    parts = f"split(regexp_replace(`{text}`, r'{_ISO_8601}', '{groups}'), '[|]')"
     return F.expr(
-        f"""try_cast(CASE
-            WHEN `{text}` RLIKE r'{_RFC_3339}' THEN `{text}`
-            WHEN `{text}` RLIKE r'{_ISO_8601}' THEN {completed}
-        END AS timestamp_ltz)"""
+        f"""CASE
+            WHEN `{text}` RLIKE r'{_CASTABLE}' THEN try_cast(`{text}` AS timestamp_ltz)
+            WHEN `{text}` RLIKE r'{_ISO_8601}'
+                THEN transform(array({parts}), parts -> {_instant_of('parts')})[0]
+        END"""
     )
 
 
 def is_rfc3339(text: str) -> Column:
-    """Whether the column `text` is an RFC 3339 date-time, zone included, on a day that exists."""
-    return F.expr(
-        f"translate(`{text}`, 'tz', 'TZ') RLIKE r'{_RFC_3339}'"
-        f" AND try_cast(left(`{text}`, 10) AS date) IS NOT NULL"
-    )
+    """Whether the column `text` spells a real time in full, with seconds and a zone."""
+    return F.col(text).rlike(_RFC_3339) & parse_iso_time(text).isNotNull()
+
+
+def _instant_of(parts: str) -> str:
+    """SQL for the instant that an array of the `_ISO_GROUPS` names; null if there is none."""
+    text = {name: f"{parts}[{index}]" for index, name in enumerate(_ISO_GROUPS)}
+    number = {name: f"int('0' || {part})" for name, part in text.items()}
+    year, week = number["year"], number["week"]
+    by_ordinal = f"date_add(make_date({year}, 1, 1), {number['day_of_year']} - 1)"
+    # Week 1 is the one with the fourth of January.
+    second_monday = f"next_day(make_date({year}, 1, 4), 'Monday')"
+    by_week = f"date_add({second_monday}, 7 * ({week} - 2) + {number['weekday']} - 1)"
+    day = f"""CASE
+        WHEN {text['month']} <> ''
+            THEN try_cast(concat_ws('-', {text['year']}, {text['month']}, {text['day']}) AS date)
+        WHEN {text['week']} <> '' THEN if(weekofyear({by_week}) = {week}, {by_week}, NULL)
+        WHEN year({by_ordinal}) = {year} THEN {by_ordinal}
+    END"""
+    # A fraction belongs to the last unit that is given.
+    unit = f"if({text['second']} <> '', 1, if({text['minute']} <> '', 60, 3600))"
+    fraction = f"bigint(rpad({text['fraction']}, 12, '0')) * {unit} div 1000000"
+    clock = f"(3600 * {number['hour']} + 60 * {number['minute']} + {number['second']})"
+    zone = f"3600 * {number['zone_hour']} + 60 * {number['zone_minute']}"
+    seconds = f"(86400L * unix_date({day}) + {clock} - int({text['zone_sign']} || ({zone})))"
+    following_day = f"string(date_from_unix_date(int({seconds} div 86400)))"
+    may_leap = f"{seconds} % 86400 = 0 AND right({following_day}, 5) IN ('01-01', '07-01')"
+    is_real = f"""CASE
+        WHEN {number['hour']} = 24 THEN {clock} = 86400 AND {fraction} = 0
+        ELSE {number['second']} < 60 OR {may_leap}
+    END"""
+    return f"if({is_real}, timestamp_micros(1000000 * {seconds} + {fraction}), NULL)"
