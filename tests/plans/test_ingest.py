@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import assert_same_rows, run_sql
+from tests.crashes import crashes_in, until_finished
 from tests.rows import at, change, frame, landed, record, values
 from tideline import schemas
 from tideline.plans.catalog import expand_sql
@@ -47,10 +48,42 @@ def test_a_broker_is_landed_through_the_kafka_connector(spark, tmp_path, folder)
         connector.return_value.options.return_value.load.return_value = delivered
         report = queries.secured_broker_ingest(spark, "unused", f"{tmp_path}/root", broker)
     connector.assert_called_once_with("kafka")
-    connector.return_value.options.assert_called_once_with(**broker.options("profiles", "latest"))
+    options = broker.options("profiles", "latest")
+    connector.return_value.options.assert_called_once_with(**options, maxOffsetsPerTrigger=mock.ANY)
     assert values(report) == [("profiles", 0, 5, 9, 2, 3, "broker")]
 
 
+def test_a_broker_resumes_existing_rows_at_explicit_offsets(spark, tmp_path, folder):
+    # The credentials are made up, and a file stream with its columns stands in for the connector.
+    broker = Broker("broker.example:9093", "reader", "made-up", partitions={"profiles": 2})
+    landed_before = frame(spark, TOPIC_RECORDS.schema, [record(5), record(9)])
+    with mock.patch.object(DataStreamReader, "format") as connector:
+        options = connector.return_value.options
+        options.return_value.load.return_value = TOPIC_RECORDS.stream(spark, folder.path)
+        broker.stream(spark, "profiles", landed_before, str(tmp_path), at_once=True)
+    assert options.call_args.kwargs["startingOffsets"] == '{"profiles": {"0": 10, "1": -2}}'
+    assert "maxOffsetsPerTrigger" not in options.call_args.kwargs
+
+
+def test_a_replayed_broker_starts_where_it_is_told(spark, folder):
+    folder.add(TOPIC_RECORDS, [record(5), record(9)])
+    for start, first_offset in ((None, 5), (at(6), 9)):
+        report = queries.secured_broker_ingest(spark, folder.path, start=start)
+        assert values(report, "first_offset") == [first_offset]
+
+
+def test_an_interrupted_history_load_resumes_at_its_last_batch(strained, tmp_path, folder):
+    for offset in range(3):
+        topic = Replay(folder.add(TOPIC_RECORDS, [record(offset)]))
+    ingest = TopicIngest(strained, "profiles", f"{tmp_path}/tables", f"{tmp_path}/sinks")
+    with crashes_in(tmp_path / "sinks") as crashes:
+        until_finished(ingest.load_history, topic)
+    assert len(crashes) == 3
+    assert values(ingest.sink.read(), "record_offset") == [0, 1, 2]
+    ingest.land(topic, EARLIEST, at_once=True)
+    assert values(ingest.bronze.read(), "_commit_version") == [1, 1, 1]
+
+
 def test_tables_are_named_after_their_topic():
     assert table_name("__broker.connect-logs") == "__broker_connect_logs"
     with pytest.raises(ValueError, match="not a topic name"):

@@ -55,7 +55,7 @@ def test_a_replay_starts_once_and_then_takes_every_new_record(
 ):
     table, progress = ParquetTable(spark, f"{tmp_path}/table", schemas.RECORD), f"{tmp_path}/flow"
 
-    def run(*arrivals):
+    def run(start, *arrivals):
         source = Replay(folder.add(TOPIC_RECORDS, list(arrivals)))
         run_flow(source.stream(spark, "profiles", start, progress), progress, Target(table.append))
         return values(table.read(), "record_offset")
@@ -64,5 +64,6 @@ def test_a_replay_starts_once_and_then_takes_every_new_record(
         return record(offset, topic_partition=partition, record_ts=at(0))
 
     other_topic = record(9, topic="logins")
-    assert run(record(1), record(2), early(3, 0), early(4, 1), other_topic) == first_run
-    assert run(early(5, 0), early(6, 1), early(7, 2)) == [*first_run, 5, 6, 7]
+    assert run(start, record(1), record(2), early(3, 0), early(4, 1), other_topic) == first_run
+    other_start = EARLIEST if start == LATEST else LATEST
+    assert run(other_start, early(5, 0), early(6, 1), early(7, 2)) == [*first_run, 5, 6, 7]

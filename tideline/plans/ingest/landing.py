@@ -100,10 +100,10 @@ class TopicIngest:
             rows = first_per_key(self.sink.read(), ["record_id"], ["ingest_time"])
         return self.bronze.insert(rows, "backfill")
 
-    def land(self, source: TopicSource, start: Start = LATEST) -> None:
-        """Append the records that have arrived since the last run to bronze, a commit a batch."""
+    def land(self, source: TopicSource, start: Start = LATEST, at_once: bool = False) -> None:
+        """Append what has arrived since the last run to bronze: a commit a batch, or `at_once`."""
         progress = f"{self._flows}/land"
-        records = source.stream(self.spark, self.topic, start, progress)
+        records = source.stream(self.spark, self.topic, start, progress, at_once)
         run_flow(records, progress, Target(self._insert))
 
     def load_history(self, source: TopicSource) -> None:

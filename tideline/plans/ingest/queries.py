@@ -72,19 +72,22 @@ def multi_topic_ingest(
 
 
 def secured_broker_ingest(
-    spark: SparkSession, data_dir: str, root: str | None = None, broker: Broker | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    broker: Broker | None = None,
+    start: Start | None = None,
 ) -> DataFrame:
     """Land the profile topic from a secured broker and report each partition's offsets.
 
-    The first run in a `root` attaches at the topic's end; later ones land what has come since.
-    Expired offsets are passed over and counted. Without a `broker` the recorded topic goes
-    through the same flow, no connection is made, and the `source` column says 'replay'.
+    The first run in a `root` attaches at `start`, by default the topic's end; later ones land what
+    has come since. Expired offsets are passed over and counted. Without a `broker` the recorded
+    topic goes through the same flow, by default all of it, and the `source` column says 'replay'.
     """
+    if start is None:
+        start = LATEST if broker else EARLIEST
     ingest = _open_ingest(spark, root)
-    if broker:
-        ingest.land(broker, LATEST)
-    else:
-        ingest.land(_replay(data_dir), REPLAY_START)
+    ingest.land(broker or _replay(data_dir), start)
     first, last = F.min("record_offset"), F.max("record_offset")
     return (
         ingest.bronze.read()

@@ -6,6 +6,6 @@ SELECT
     count(*) AS landed_rows,
     last_offset - first_offset + 1 - count(DISTINCT record_offset) AS skipped_offsets,
     'replay' AS source
-FROM {{since_replay_start}}
+FROM topic_records
 WHERE topic = 'profiles'
 GROUP BY topic, topic_partition

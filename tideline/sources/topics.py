@@ -1,5 +1,6 @@
 """Topics as streams of records: live from a Kafka-protocol broker, or replayed from Parquet."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.sources import files
 from tideline.sources.datasets import stream_existing
 from tideline.sources.tables import ParquetTable
 
@@ -17,6 +19,8 @@ LOGINS_TOPIC = "logins"
 
 EARLIEST = "earliest"
 LATEST = "latest"
+# How the Kafka connector spells "earliest" among explicit offsets.
+_EARLIEST_OFFSET = -2
 
 # A partition with more new records than this, such as that of a hot key, is read by several tasks.
 RECORDS_PER_TASK = 500_000
@@ -39,22 +43,30 @@ KAFKA_COLUMNS = {
 class TopicSource(Protocol):
     """Something that delivers the records of a topic."""
 
-    def stream(self, spark: SparkSession, topic: str, start: Start, progress: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, topic: str, start: Start, progress: str, at_once: bool = False
+    ) -> DataFrame:
         """The records from `start` on, for the flow that keeps its progress in `progress`.
 
-        The start is fixed when the flow first runs; later runs continue where it stopped.
+        The start is fixed when the flow first runs; later runs continue where it stopped. A backlog
+        comes in bounded batches, so that a stop loses little work, or `at_once` in a single one.
         """
 
 
 @dataclass(frozen=True)
 class Broker:
-    """A broker reached over TLS with a SCRAM login. Needs Spark's Kafka connector package."""
+    """A broker reached over TLS with a SCRAM login. Needs Spark's Kafka connector package.
+
+    `partitions` says how many partitions a topic has. With it, a flow that continues existing rows
+    asks the broker for just the later offsets; without it, it has to read and skip the others.
+    """
 
     servers: str
     username: str
     password: str = field(repr=False)
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     login_module: str = "org.apache.kafka.common.security.scram.ScramLoginModule"
+    partitions: Mapping[str, int] = field(default_factory=dict)
 
     def options(self, topic: str, start: str | datetime) -> dict[str, str]:
         """Reader options. Offsets that expire before they are read don't stop the stream."""
@@ -78,14 +90,26 @@ class Broker:
             **self.extra_options,
         }
 
-    def stream(self, spark: SparkSession, topic: str, start: Start, progress: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, topic: str, start: Start, progress: str, at_once: bool = False
+    ) -> DataFrame:
         """See `TopicSource.stream`."""
         if isinstance(start, DataFrame):
-            # The connector takes explicit offsets only for all partitions, and some may be new.
-            records = self.stream(spark, topic, EARLIEST, progress)
-            return _from_offsets(records, _end_offsets(start), progress)
-        records = spark.readStream.format("kafka").options(**self.options(topic, start)).load()
-        return from_kafka_columns(records)
+            offsets = _frozen(_end_offsets(start), progress)
+            records = self.stream(spark, topic, self._position(topic, offsets), progress, at_once)
+            return _from_offsets(records, offsets)
+        batch_size = RECORDS_PER_TASK * spark.sparkContext.defaultParallelism
+        limit = {} if at_once else {"maxOffsetsPerTrigger": str(batch_size)}
+        options = limit | self.options(topic, start)
+        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+
+    def _position(self, topic: str, offsets: DataFrame) -> str:
+        """The connector takes explicit offsets only if they name all partitions."""
+        if topic not in self.partitions:
+            return EARLIEST
+        count = self.partitions[topic]
+        known = dict(offsets.where(F.col("topic_partition").between(0, count - 1)).collect())
+        return json.dumps({topic: {n: known.get(n, _EARLIEST_OFFSET) for n in range(count)}})
 
 
 @dataclass(frozen=True)
@@ -94,20 +118,25 @@ class Replay:
 
     path: str
 
-    def stream(self, spark: SparkSession, topic: str, start: Start, progress: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, topic: str, start: Start, progress: str, at_once: bool = False
+    ) -> DataFrame:
         """See `TopicSource.stream`."""
-        # Like a broker, it hands over all that has arrived at once, so a run is one commit.
-        arrivals = stream_existing(spark, self.path, schemas.RECORD, in_one_batch=True)
-        records = of_topic(arrivals, topic)
-        if isinstance(start, DataFrame):
-            return _from_offsets(records, _end_offsets(start), progress)
-        if start == EARLIEST:
+        records = of_topic(stream_existing(spark, self.path, schemas.RECORD, at_once), topic)
+        if start == EARLIEST and not files.exists(spark, progress):
+            files.make_folder(spark, f"{progress}/{EARLIEST}")
+        if files.exists(spark, f"{progress}/{EARLIEST}"):
             return records
+        return _from_offsets(records, _frozen(self._offsets(spark, topic, start), progress))
+
+    def _offsets(self, spark: SparkSession, topic: str, start: Start) -> DataFrame:
+        if isinstance(start, DataFrame):
+            return _end_offsets(start)
         held = of_topic(spark.read.schema(schemas.RECORD).parquet(self.path), topic)
         if isinstance(start, datetime):
-            return _from_offsets(records, _offsets_at(held, start), progress)
-        if start == LATEST:
-            return _from_offsets(records, _end_offsets(held), progress)
+            return _offsets_at(held, start)
+        if start in (EARLIEST, LATEST):
+            return _end_offsets(held if start == LATEST else held.limit(0))
         raise ValueError(f"not a start position: {start!r}")
 
 
@@ -136,15 +165,17 @@ def _offsets_at(records: DataFrame, instant: datetime) -> DataFrame:
     return records.groupBy("topic_partition").agg(start_offset.alias("start_offset"))
 
 
-def _from_offsets(records: DataFrame, offsets: DataFrame, progress: str) -> DataFrame:
-    """Pass over the records before each partition's start; other partitions are read whole.
-
-    The offsets, one row per partition, are stored at the first run so that restarts agree.
-    """
-    stored = ParquetTable(records.sparkSession, f"{progress}/start", offsets.schema)
+def _frozen(offsets: DataFrame, progress: str) -> DataFrame:
+    """The offsets, one row per partition, as they were at the first run, so that restarts agree."""
+    stored = ParquetTable(offsets.sparkSession, f"{progress}/start", offsets.schema)
     stored.replace(offsets, "first-run")
+    return stored.read()
+
+
+def _from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Pass over the records before each partition's start; other partitions are read whole."""
     return (
-        records.join(stored.read(), "topic_partition", "left")
+        records.join(offsets, "topic_partition", "left")
         .where("start_offset IS NULL OR record_offset >= start_offset")
         .select(*schemas.RECORD.names)
     )
