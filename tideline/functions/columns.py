@@ -4,8 +4,9 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def evaluated_once(value: Column) -> Column:
@@ -17,6 +18,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def literals(one_row: DataFrame) -> list[Column]:
+    """The values of a row as constants, which unlike subqueries let a filter reach the files."""
+    # Instants travel as numbers, since Python would take them through its local time.
+    are_instants = [isinstance(field.dataType, TimestampType) for field in one_row.schema]
+    names = [f"value_{number}" for number in range(len(are_instants))]
+    portable = [F.unix_micros(c) if instant else c for c, instant in zip(names, are_instants)]
+    constants = map(F.lit, one_row.toDF(*names).select(portable).first())
+    return [F.timestamp_micros(c) if instant else c for c, instant in zip(constants, are_instants)]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of `conditions`; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

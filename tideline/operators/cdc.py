@@ -97,10 +97,14 @@ def as_rows(events: DataFrame) -> DataFrame:
     return events.drop(SEQUENCE, TIE, OPERATION)
 
 
-def link_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last event per key and sequence, each with the place of the key's next one."""
+def link_events(events: DataFrame, keys: Sequence[str], may_be_hot: bool = True) -> DataFrame:
+    """The last event per key and sequence, each with the place of the key's next one.
+
+    If no key has many distinct events, turn off `may_be_hot`, and they are read only once.
+    """
+    lay_out = Timeline.of if may_be_hot else Timeline
     return (
-        Timeline.of(events, keys, [SEQUENCE])
+        lay_out(events, keys, [SEQUENCE])
         .distinct(TIE)
         .with_next("_next", SEQUENCE, TIE)
         .rows.withColumns({NEXT_SEQUENCE: F.col("_next")[SEQUENCE], NEXT_TIE: F.col("_next")[TIE]})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.operators.cdc import ChangeRules
 from tideline.operators.numbering import number_rows
 from tideline.plans.bronze import audit, consumers, edits, state
 from tideline.schemas import BRONZE_KEY
@@ -42,11 +43,16 @@ def average_ingest_latency(spark: SparkSession, data_dir: str, count: int = 1000
     )
 
 
-def bronze_row_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every state of every bronze row with the versions between which it held."""
-    return state.row_lifetimes(BRONZE_CHANGES.read(spark, data_dir)).select(
-        *BRONZE_KEY, "from_version", "to_version", "closed_by", "record_id", "value_str"
-    )
+def bronze_row_lifetimes(
+    spark: SparkSession, data_dir: str, rules: ChangeRules = state.LIFETIME_RULES
+) -> DataFrame:
+    """List every state of every bronze row with the versions between which it held.
+
+    `rules` give the keys, the sequence, what deletes and which columns are dropped.
+    """
+    lifetimes = state.row_lifetimes(BRONZE_CHANGES.read(spark, data_dir), rules)
+    shown = (*rules.keys, "from_version", "to_version", "closed_by", "record_id", "value_str")
+    return lifetimes.select(*[name for name in dict.fromkeys(shown) if name in lifetimes.columns])
 
 
 def change_feed_deletes_since(spark: SparkSession, data_dir: str, version: int = 11) -> DataFrame:

@@ -1,12 +1,16 @@
 """What a bronze table holds, now or at any version, as a fold over its change feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline import schemas
+from tideline import schemas, settings
+from tideline.functions.columns import literals
 from tideline.operators import cdc
+from tideline.operators.skew import Lookup
 from tideline.sources.change_feed import of_type
-from tideline.sources.scratch import checkpoint
+from tideline.sources.scratch import materialize
 
 # The changes that set or remove a row, in the order in which they count within one commit.
 ROW_CHANGES = (schemas.INSERT, schemas.UPDATE_POSTIMAGE, schemas.DELETE)
@@ -20,6 +24,9 @@ LIFETIME_RULES = cdc.ChangeRules(
     except_columns=schemas.COMMIT.names,
 )
 
+# How many of the newest changes are tried, one attempt after the other, for each row wanted.
+_CANDIDATES_PER_ROW = (4, 64)
+
 
 def change_order() -> Column:
     """A number that rises with a change's version and, within it, along `ROW_CHANGES`."""
@@ -59,15 +66,32 @@ def newest_rows(feed: DataFrame, count: int) -> DataFrame:
 
     They are found by keys and times alone. Payloads are read only from files that recent.
     """
-    newest = checkpoint(newest_times(feed, count))
-    recent = feed.where(F.col("record_ts") >= newest.agg(F.min("record_ts")).scalar())
-    return live_rows(recent.join(F.broadcast(newest), list(schemas.BRONZE_KEY), "left_semi"))
+    newest = Lookup(newest_times(feed, count), schemas.BRONZE_KEY)
+    (oldest,) = literals(newest.rows.agg(F.min("record_ts")))
+    return live_rows(newest.join_to(feed.where(F.col("record_ts") >= oldest), "left_semi"))
 
 
 def newest_times(feed: DataFrame, count: int) -> DataFrame:
-    """Key and message time of the rows of `newest_rows`."""
-    times = live_rows(feed).select(*schemas.BRONZE_KEY, "record_ts")
-    return times.orderBy(*newest_first()).limit(count)
+    """Key and message time of the rows of `newest_rows`.
+
+    Of a large feed only the rows behind its newest changes are folded. If too many of those turn
+    out to be deleted, the search goes further back.
+    """
+    key = list(schemas.BRONZE_KEY)
+
+    def newest_among(changes: DataFrame, is_certain: Column) -> DataFrame:
+        times = live_rows(changes).where(is_certain).select(*key, "record_ts")
+        return times.orderBy(*newest_first()).limit(count)
+
+    if feed.count() > settings.small_input_rows(feed.sparkSession):
+        for reach in _CANDIDATES_PER_ROW:
+            newest = feed.select("record_ts").orderBy(F.desc("record_ts")).limit(reach * count)
+            is_recent = F.col("record_ts") >= literals(newest.agg(F.min("record_ts")))[0]
+            candidates = Lookup(feed.where(is_recent).select(*key).distinct(), key)
+            found = materialize(newest_among(candidates.join_to(feed, "left_semi"), is_recent))
+            if found.count() == count:
+                return found
+    return newest_among(feed, F.lit(True))
 
 
 def latency_ms() -> Column:
@@ -76,13 +100,16 @@ def latency_ms() -> Column:
 
 
 def row_lifetimes(feed: DataFrame, rules: cdc.ChangeRules = LIFETIME_RULES) -> DataFrame:
-    """Every state that a row has had, valid from `from_version` up to but not at `to_version`."""
-    events = cdc.to_events(of_type(feed, *ROW_CHANGES), rules)
-    linked = cdc.link_events(events, rules.keys)
-    versions = cdc.as_versions(linked.withColumn("closed_by", F.col(cdc.NEXT_TIE)["_change_type"]))
-    return versions.withColumns(
-        {
-            "from_version": F.col("start_at._commit_version"),
-            "to_version": F.col("end_at._commit_version"),
-        }
-    ).drop("start_at", "end_at")
+    """Every state that a key has had, valid from `from_version` up to but not at `to_version`.
+
+    These two are values of the rules' sequence column, or structs if there are several.
+    `closed_by` is the type of the change that ended the state.
+    """
+    typed = replace(rules, tie_break=[*rules.tie_break, "_change_type AS closed_by"])
+    events = cdc.to_events(of_type(feed, *ROW_CHANGES), typed)
+    # A bronze row has few distinct changes in each commit; coarser keys can have any number.
+    linked = cdc.link_events(events, rules.keys, not set(schemas.BRONZE_KEY) <= set(rules.keys))
+    versions = cdc.as_versions(linked.withColumn("closed_by", F.col(cdc.NEXT_TIE)["closed_by"]))
+    field = f".`{rules.sequence_by[0]}`" if len(rules.sequence_by) == 1 else ""
+    period = {"from_version": F.col(f"start_at{field}"), "to_version": F.col(f"end_at{field}")}
+    return versions.withColumns(period).drop("start_at", "end_at")
