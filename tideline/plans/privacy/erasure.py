@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.concurrency import run_together
@@ -16,6 +16,48 @@ from tideline.sources.tables import ParquetTable
 _REQUESTS = "user_id string, first_requested_at timestamp"
 
 
+class ErasedUsers:
+    """The users in `user_id` of some requests, and the rows that are theirs.
+
+    A row belongs to its `user_id`. A raw record belongs to the user in its key and to the one in
+    its payload, and is parsed only once, into a narrow table.
+    """
+
+    def __init__(self, requests: DataFrame):
+        self._users = Lookup(requests.select("user_id").dropna().distinct(), ["user_id"])
+
+    def claims_on(self, table: DataFrame) -> DataFrame:
+        """A `user_id` for each row of `table` and each of these users whom it belongs to."""
+        if "user_id" in table.columns:
+            return self._users.join_to(table.select("user_id"), "left_semi")
+        owners = F.expr("array_except(array(string(record_key), user_id), array(NULL))")
+        claims = with_members(table, "user_id").select(
+            "record_key", _content(), F.explode(owners).alias("user_id")
+        )
+        return self._users.join_to(self._users.prepare(claims), "left_semi")
+
+    def remove_from(self, table: DataFrame, claims: DataFrame | None = None) -> DataFrame:
+        """`table` without these users' rows, which is shuffled once at most.
+
+        `claims` are those of `claims_on`, if the caller has stored them.
+        """
+        if "user_id" in table.columns:
+            return self._users.join_to(table, "left_anti").select(*table.columns)
+        rows, claims = table, self.claims_on(table) if claims is None else claims
+        if self._users.is_small:
+            # Few users can have very many records, but their keys find nearly all of those.
+            keyed = table.withColumn("user_id", F.col("record_key").cast("string"))
+            rows = self._users.join_to(keyed, "left_anti")
+            claims = claims.where("NOT user_id <=> string(record_key)")
+        claimed = Lookup(claims.select("_content").distinct(), ["_content"])
+        return claimed.join_to(rows.select("*", _content()), "left_anti").select(*table.columns)
+
+    def check_gone(self, table: DataFrame, name: str) -> None:
+        """Raise if `table` has a row of one of these users."""
+        if left := self.claims_on(table).count():
+            raise RuntimeError(f"erased users still have {left} rows in {name}")
+
+
 class Erasure:
     """One erasure, which writes a cleaned copy of each table under `root`.
 
@@ -31,6 +73,10 @@ class Erasure:
             name: ParquetTable(spark, f"{root}/tables/{name}", rows.schema)
             for name, rows in tables.items()
         }
+        self._counts = {
+            name: ParquetTable(spark, f"{root}/counts/{name}", f"user_id string, {name}_rows long")
+            for name in tables
+        }
 
     def run(self, requests: DataFrame) -> DataFrame:
         """Erase the requested users, and return for each the `<table>_rows` that were removed."""
@@ -38,44 +84,30 @@ class Erasure:
         named = requests.where("user_id IS NOT NULL")
         self.requests.replace(named.groupBy("user_id").agg(first), "frozen")
         with scratch.scope(self.spark):
-            users = Lookup(self.requests.read().select("user_id"), ["user_id"])
+            users = ErasedUsers(self.requests.read())
             run_together(self.spark, (partial(self._clean, name, users) for name in self.tables))
 
-        removed = {f"{name}_rows": rows for name, rows in self.tables.items()}
-        counts = [self._count_by_requested_user(rows, column) for column, rows in removed.items()]
+        removed = [f"{name}_rows" for name in self.tables]
         return (
-            stack(self.requests.read(), *counts)
+            stack(self.requests.read(), *(counts.read() for counts in self._counts.values()))
             .groupBy("user_id")
             .agg(*[F.max(column).alias(column) for column in ("first_requested_at", *removed)])
-            .fillna(0, list(removed))
+            .fillna(0, removed)
         )
 
-    def _clean(self, name: str, users: Lookup) -> None:
-        cleaned = self.cleaned[name]
-        if not cleaned.find("erased"):
-            cleaned.replace(_without_users(self.tables[name], users), "erased")
-        if left := self._count_by_requested_user(cleaned.read(), "rows").count():
-            raise RuntimeError(f"{left} erased users still have rows in {name}")
-
-    def _count_by_requested_user(self, rows: DataFrame, column: str) -> DataFrame:
-        owners = _with_owners(rows).select(F.explode("_owners").alias("user_id"))
-        counts = owners.groupBy("user_id").agg(F.count("*").alias(column))
-        return counts.join(self.requests.read().select("user_id"), "user_id")
-
-
-def _with_owners(rows: DataFrame) -> DataFrame:
-    """Add the array `_owners`. A raw record has two if its key and its payload disagree."""
-    if "user_id" in rows.columns:
-        return rows.withColumn("_owners", F.array("user_id"))
-    owners = F.expr("array_except(array(string(record_key), user_id), array(NULL))")
-    return with_members(rows, "user_id").withColumn("_owners", owners).drop("user_id")
-
-
-def _without_users(table: DataFrame, users: Lookup) -> DataFrame:
-    if "user_id" in table.columns:
-        return users.join_to(table, "left_anti")
-    rows = users.prepare(_with_owners(table))
-    # Few rows have a second owner, so at most the last join shuffles the bulk of the table.
-    for index in (1, 0):
-        rows = users.join_to(rows.withColumn("user_id", F.get("_owners", index)), "left_anti")
-    return rows
+    def _clean(self, name: str, users: ErasedUsers) -> None:
+        # The counts are written last, so they also say that the table has passed its check.
+        if self._counts[name].writes():
+            return
+        table, cleaned = self.tables[name], self.cleaned[name]
+        claims = scratch.materialize(users.claims_on(table))
+        cleaned.replace(users.remove_from(table, claims), "erased")
+        users.check_gone(cleaned.read(), name)
+        counts = claims.groupBy("user_id").agg(F.count("*").alias(f"{name}_rows"))
+        self._counts[name].replace(counts, "erased")
+
+
+def _content() -> Column:
+    """A hash of all that decides whom a raw record belongs to."""
+    key = F.coalesce(F.hex("record_key"), F.lit("none"))
+    return F.unhex(F.sha2(F.concat_ws(" ", key, "value_str"), 256)).alias("_content")
