@@ -12,7 +12,7 @@ from tideline.sources import files
 
 T = TypeVar("T")
 
-MAX_ATTEMPTS = 30
+MAX_ATTEMPTS = 50
 
 
 class Crash(Exception):
@@ -29,7 +29,7 @@ def crashes_in(folder: Path) -> Iterator[list[str]]:
 
     def publish_and_crash(spark, source: str, target: str) -> None:
         publish(spark, source, target)
-        if Path(target).is_relative_to(folder):
+        if Path(target.removeprefix("file:")).is_relative_to(folder):
             published.append(target)
             raise Crash("simulated crash")
 
@@ -37,6 +37,36 @@ def crashes_in(folder: Path) -> Iterator[list[str]]:
         yield published
 
 
+@contextmanager
+def crashes_before_writes_in(folder: Path) -> Iterator[list[str]]:
+    """Crash once for each table in `folder`, when its first write is staged. Gives those tables."""
+    publish, tables = files.rename, []
+
+    def crash_or_publish(spark, source: str, target: str) -> None:
+        table = Path(target).parent
+        if table.is_relative_to(folder) and str(table) not in tables:
+            tables.append(str(table))
+            raise Crash("simulated crash")
+        publish(spark, source, target)
+
+    with mock.patch.object(files, "rename", crash_or_publish):
+        yield tables
+
+
+@contextmanager
+def overtaken_by(rival: Callable[[], object]) -> Iterator[None]:
+    """Let `rival` run between the next write's last check and its rename."""
+    publish = files.rename
+
+    def publish_second(*arguments: object) -> None:
+        files.rename = publish
+        rival()
+        publish(*arguments)
+
+    with mock.patch.object(files, "rename", publish_second):
+        yield
+
+
 def until_finished(job: Callable[..., T], *arguments: object) -> T:
     """Start `job` again after every crash."""
     for _ in range(MAX_ATTEMPTS):

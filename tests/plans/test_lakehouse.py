@@ -30,6 +30,10 @@ def offsets(rows):
     return values(rows, "source.record_offset" if "source" in rows.columns else "record_offset")
 
 
+def content(rows):
+    return sorted(map(repr, rows.collect()))
+
+
 def sizes(tables):
     return {name: rows.count() for name, rows in tables.by_name().items()}
 
@@ -48,6 +52,8 @@ def test_an_update_survives_crashes_and_a_rerun_does_nothing(lakehouse, folder,
         "profiles_sink": 5,
         "profiles": 1,
         "profiles_scd2": 4,
+        "profiles_feed": 5,
+        "profiles_scd2_feed": 8,
         "profiles_quarantine": 1,
         "profiles_rejects": 1,
         "expectation_metrics": 6,
@@ -88,6 +94,61 @@ def test_a_refresh_recovers_old_records_and_deleted_ones_unless_purged(lakehouse
     assert values(refreshed.deleted_count.read()) == [0]
 
 
+def test_a_delete_in_bronze_reaches_both_feeds_and_named_tables(spark, lakehouse, folder, topic):
+    folder.add(TOPIC_RECORDS, [record(1), record(2), record(3, "bo", "fr")])
+    house = lakehouse()
+    tables = house.update(topic, "earliest")
+    house.publish("silver", "archive", "json")
+    version = delete_offsets(tables.bronze, frame(spark, "random_offsets long", [(2,)]))
+    folder.add(TOPIC_RECORDS, [record(4, "cy")])
+    house.update(topic)
+
+    def effects(table):
+        feed = table.read_feed(version).where(f"_commit_version = {version}")
+        return values(feed, "_change_type", "source.record_offset")
+
+    assert effects(tables.profiles) == [("delete", 2)]
+    assert effects(tables.history) == [("update_postimage", 2), ("update_preimage", 2)]
+    for file_format in ("json", "json", "orc"):
+        names = house.publish("silver", "archive", file_format)
+        assert names["profiles_sink"] == "archive.profiles_sink"
+        for name, table in zip(names.values(), (tables.sink, tables.profiles, tables.history)):
+            published = spark.newSession().table(name)
+            assert published.schema == table.read().schema
+            assert content(published) == content(table.read())
+            assert all(file.endswith(file_format) for file in published.inputFiles())
+
+
+def test_publishing_leaves_a_foreign_table_of_that_name_alone(spark, lakehouse, tmp_path):
+    spark.sql(f"CREATE NAMESPACE taken LOCATION '{tmp_path}/taken'")
+    spark.range(3).write.saveAsTable("taken.profiles")
+    with pytest.raises(ValueError, match="lies elsewhere"):
+        lakehouse().publish("taken", "taken")
+    assert spark.table("taken.profiles").count() == 3
+
+
+def test_an_erased_user_is_in_no_table_and_updates_go_on(spark, lakehouse, folder, topic):
+    # In the last two only the key, or only the payload, names the user.
+    theirs = [record(1, "gone"), record(2, "gone"), record(3, "gone", "fr")]
+    theirs += [record(4, "gone", record_value=BROKEN), record(5, "gone", record_key=None)]
+    folder.add(TOPIC_RECORDS, [*theirs, record(6), record(7, record_value=b"")])
+    house = lakehouse()
+    tables = house.update(topic, "earliest")
+    delete_offsets(tables.bronze, frame(spark, "random_offsets long", [(1,)]))
+
+    expired = tables.erase(frame(spark, "user_id string", [("gone",), (None,)]))
+    folder.add(TOPIC_RECORDS, [record(8)])
+    for name, rows in house.update(topic).by_name().items():
+        assert "gone" not in repr(rows.collect()), name
+        assert not [file for file in rows.inputFiles() if any(path in file for path in expired)]
+    assert offsets(tables.rejects.read()) == [7]
+    assert offsets(tables.bronze.read()) == [6, 7, 8]
+    # The first run archived its records twice, from the topic and from bronze.
+    assert offsets(tables.sink.read()) == [6, 6, 7, 7, 8]
+    assert offsets(tables.history.read()) == [6, 8]
+    assert values(tables.deleted_count.read()) == [0]
+
+
 def test_a_strict_run_stops_before_any_profile_table_has_the_batch(lakehouse, folder):
     rows = [change(landed(1)), change(landed(2, value_str=BROKEN.decode()))]
     tables = lakehouse(existing_feed=folder.add(BRONZE_CHANGES, rows)).tables()

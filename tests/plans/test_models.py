@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.compare import run_sql
 from tests.rows import at, frame, values
 from tideline import schemas
 from tideline.plans.models import queries
@@ -15,6 +16,24 @@ from tideline.plans.models.volume import WEEK_HOURS, forecast_week
 
 CUT = at(0)
 
+# Scores each later example with the upgrade rate of the earlier ones of its level and channel.
+UPGRADE_RATES = """
+    WITH versions AS (
+        SELECT DISTINCT user_id, start_ts, start_commit_ts, preferences.notifications AS channel,
+            list_position(['Free', 'Basic', 'Premium'], subscription_level) AS level
+        FROM stored_history
+    ), examples AS (
+        SELECT level, channel, lead(level) OVER own > level AS upgraded,
+            lead(start_ts) OVER own < TIMESTAMPTZ '2025-02-01 00:00:00+00' AS is_earlier
+        FROM versions
+        WINDOW own AS (PARTITION BY user_id ORDER BY start_ts, start_commit_ts)
+        QUALIFY level < 3 AND upgraded IS NOT NULL
+    )
+    SELECT upgraded, coalesce(
+        avg(upgraded::INT) FILTER (is_earlier) OVER (PARTITION BY level, channel), 0) AS score
+    FROM examples QUALIFY NOT is_earlier
+"""
+
 
 def records_with(spark, counts_by_hour):
     """A topic with the given number of records in each hour from the cut, all delivered twice."""
@@ -96,6 +115,9 @@ def test_only_versions_with_a_known_next_level_are_scored_even_without_training(
     assert values(scored, "start_ts", "upgraded", "score") == [(at(0), True, 0), (at(2), False, 0)]
 
 
-def test_the_upgrade_model_ranks_the_sample_history_better_than_chance(spark, data_root):
+def test_the_upgrade_model_matches_the_upgrade_rates_per_level_and_channel(spark, data_root):
+    baseline = run_sql(UPGRADE_RATES, data_root / "sf0.1")
     scored = queries.subscription_upgrade_model(spark, str(data_root / "sf0.1"))
-    assert area_under_curve(scored) > 0.6
+    assert scored.count() == baseline.num_rows
+    least = area_under_curve(spark.createDataFrame(baseline)) - 0.01
+    assert area_under_curve(scored) >= least > 0.7

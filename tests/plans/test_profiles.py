@@ -1,14 +1,24 @@
 """Profile jobs that are repeated or interrupted."""
 
+import json
+from datetime import date, datetime, timezone
+
 from pyspark.sql import functions as F
 
 from tests.crashes import crashes_in, until_finished
 from tests.rows import at, change, landed, payload, values
 from tideline import schemas
 from tideline.plans.history.maintenance import merge_changes
-from tideline.plans.profiles import merges
-from tideline.plans.profiles.feed import ProfileFeed
-from tideline.plans.profiles.tables import CurrentProfiles, Quarantine, SegmentCounts, apply_feed
+from tideline.plans.profiles import merges, queries
+from tideline.plans.profiles.changes import parse_changes
+from tideline.plans.profiles.export import TopicExport
+from tideline.plans.profiles.tables import (
+    CurrentProfiles,
+    Quarantine,
+    SegmentCounts,
+    apply_commits,
+    apply_feed,
+)
 from tideline.sources.change_feed import ChangeFeed
 from tideline.sources.datasets import BRONZE_CHANGES, STORED_HISTORY, STORED_PROFILES
 from tideline.sources.tables import ParquetTable
@@ -65,11 +75,12 @@ def test_the_profile_feed_is_the_same_in_steps_and_despite_crashes(spark, tmp_pa
         change(landed(30, "ann"), 7, "delete"),
     ]
     bronze = ChangeFeed(spark, f"{tmp_path}/bronze", folder.add(BRONZE_CHANGES, commits))
-    feed = ProfileFeed(spark, f"{tmp_path}/feed")
+    profiles, flow = CurrentProfiles(spark, f"{tmp_path}/profiles", True), f"{tmp_path}/flow"
     with crashes_in(tmp_path) as crashes:
-        until_finished(lambda: feed.publish(bronze, commits_per_step=2))
-    assert len(crashes) == 5
-    assert values(feed.read(), "_commit_version", "source.record_offset", "_change_type") == [
+        until_finished(lambda: apply_commits(bronze, flow, profiles.target, commits_per_step=2))
+    assert len(crashes) == 6
+    feed = profiles.read_feed()
+    assert values(feed, "_commit_version", "source.record_offset", "_change_type") == [
         (1, 10, "insert"),
         (1, 20, "insert"),
         (2, 10, "update_preimage"),
@@ -77,7 +88,7 @@ def test_the_profile_feed_is_the_same_in_steps_and_despite_crashes(spark, tmp_pa
         (5, 20, "delete"),
         (7, 30, "delete"),
     ]
-    assert values(feed.read(first_version=5), "_commit_version") == [5, 7]
+    assert values(profiles.read_feed(first_version=5), "_commit_version") == [5, 7]
 
 
 def test_segment_counts_follow_every_batch(spark, tmp_path, folder):
@@ -93,3 +104,24 @@ def test_segment_counts_follow_every_batch(spark, tmp_path, folder):
     assert commit(change(landed(1, "ann")), change(landed(2, "bo"))) == {"Free": 2}
     assert commit(change(upgrade, 2)) == {"Free": 1, "Basic": 1}
     assert commit(truncate(2, 3)) == {"Basic": 1}
+
+
+def test_exported_messages_parse_back_and_faulty_profiles_are_held(spark, tmp_path, folder):
+    # Half past two doesn't exist on that day in the session's time zone.
+    sound = json.loads(payload("zoë 😀", first_name="", last_name=' "O\\Neil"\n\x00'))
+    sound["last_login"] = datetime(2025, 3, 9, 2, 30, 0, 1, timezone.utc)
+    sound["registration_date"] = date(987, 6, 5)
+    faulty = {**sound, "user_id": "bo", "email": "b o@x", "last_login": None, "preferences": None}
+    folder.add(STORED_PROFILES, [sound, faulty])
+
+    report = queries.profiles_topic_export(spark, folder.path, f"{tmp_path}/export", topic="seed")
+    held = "format:email,missing:last_login,missing:preferences.language"
+    assert values(report, "user_id", "record_key", "value_str IS NULL", "reasons") == [
+        ("bo", None, True, f"{held},missing:preferences.notifications"),
+        ("zoë 😀", "zoë 😀".encode(), False, ""),
+    ]
+    texts = report.where("reasons = ''").select("value_str")
+    assert json.loads(values(texts)[0]).keys() == sound.keys()
+    assert parse_changes(texts).select(*sound).toArrow().to_pylist() == [sound]
+    messages = TopicExport(spark, f"{tmp_path}/export", "seed").messages.read()
+    assert values(messages, "topic", "string(value)") == [("seed", *values(texts))]

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from tests.crashes import overtaken_by
 from tests.rows import change, frame, landed, values
 from tideline import schemas
 from tideline.sources.change_feed import ChangeFeed
@@ -55,3 +56,28 @@ def test_an_edit_fails_if_a_commit_gets_in_between(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         feed.edit("repeat", overtaken)
     assert values(feed.read(), "record_offset") == [1, 2]
+
+
+@pytest.mark.parametrize("winner", ["insert", "delete"])
+def test_of_a_landing_and_a_delete_with_the_same_version_one_fails(spark, tmp_path, winner):
+    feed = ChangeFeed(spark, str(tmp_path))
+    insert(feed, 1)
+    deletes = frame(spark, schemas.CHANGE_FEED, [change(landed(1), kind="delete")])
+    writers = {
+        "insert": lambda: insert(feed, 2),
+        "delete": lambda: feed.edit("delete", lambda changes: deletes),
+    }
+    first, (second,) = writers.pop(winner), writers.values()
+    with overtaken_by(first), pytest.raises(ConcurrentWriteError):
+        second()
+    assert values(feed.read(2), "_commit_version", "_change_type") == [(2, winner)]
+    assert second() == 3
+
+
+def test_a_rewrite_never_frees_a_version_for_reuse(spark, tmp_path, folder):
+    seed = folder.add(BRONZE_CHANGES, [change(landed(1), 5), change(landed(2), 9)])
+    feed = ChangeFeed(spark, str(tmp_path / "bronze"), seed)
+    feed.rewrite("trim", lambda changes: changes.where("record_offset = 1"))
+    assert insert(feed, 3) > 9
+    assert values(feed.read(), "record_offset") == [1, 3]
+    assert values(feed.read(5, 9), "record_offset") == [1]

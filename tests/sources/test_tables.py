@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tests.crashes import overtaken_by
 from tests.rows import frame, values
-from tideline.sources.tables import ConcurrentWriteError, KeyedTable, MaterializedView, ParquetTable
+from tideline.sources.tables import ConcurrentWriteError, MaterializedView, ParquetTable
 
 SCHEMA = "key string, value int"
 
@@ -73,6 +74,31 @@ def test_a_rewrite_fails_rather_than_lose_an_append(table):
     assert values(table.read(), "key") == ["late"]
 
 
+def test_a_compaction_overtaken_at_the_last_moment_fails_and_loses_no_row(table):
+    for key in "ab":
+        table.append(rows(table, (key, 1)), key)
+    with overtaken_by(lambda: table.append(rows(table, ("c", 1)), "c")):
+        with pytest.raises(ConcurrentWriteError):
+            table.compact()
+    assert values(table.read(), "key") == ["a", "b", "c"]
+    assert not list(Path(table.path).rglob("replace-*"))
+
+
+def test_an_append_overtaken_at_the_last_moment_takes_the_next_number(table):
+    for key in "ab":
+        table.append(rows(table, (key, 1)), key)
+    with overtaken_by(table.compact):
+        table.append(rows(table, ("c", 1)), "c")
+    assert values(table.read(), "key") == ["a", "b", "c"]
+    assert [write.number for write in table.writes()] == [1, 2, 3, 4]
+
+
+def test_a_write_overtaken_by_its_own_replay_counts_once(table):
+    with overtaken_by(lambda: table.append(rows(table, ("a", 1)), "same")):
+        table.append(rows(table, ("a", 1)), "same")
+    assert values(table.read(), "key") == ["a"]
+
+
 def test_a_seed_is_read_in_place_and_never_changed(spark, tmp_path):
     seed = str(tmp_path / "seed")
     frame(spark, SCHEMA, [("old", 1)]).write.parquet(seed)
@@ -104,18 +130,3 @@ def test_a_view_is_frozen_between_refreshes(spark, tmp_path):
     assert values(view.read()) == first
     view.refresh(spark.sql("SELECT uuid() AS token"))
     assert values(view.read()) != first
-
-
-def test_upserts_and_removals_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_upserts=2)
-    steps = [(["a", "b", None], []), (["a"], ["b"]), ([None], []), (["b"], ["a"]), ([], [None])]
-    expected = {}
-    for step, (set_keys, removed_keys) in enumerate(steps):
-        old = {key: expected.pop(key) for key in set_keys + removed_keys if key in expected}
-        new = dict.fromkeys(set_keys, step)
-        expected.update(new)
-        removed = frame(spark, "key string", [(key,) for key in removed_keys])
-        table.upsert(frame(spark, SCHEMA, new.items()), f"step-{step}", removed)
-        assert values(table.read()) == values(frame(spark, SCHEMA, expected.items()))
-        assert [dict(values(image)) for image in table.images(f"step-{step}")] == [old, new]
-    assert len(table.storage.live_paths()) == 3

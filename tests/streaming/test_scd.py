@@ -1,11 +1,16 @@
 """Merging batch by batch gives what applying all changes at once gives."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.crashes import Crash, crashes_in
 from tests.operators.test_cdc import CHANGES, RULES
 from tests.rows import frame, values
+from tests.work import measured
 from tideline.operators import cdc
 from tideline.sources.tables import as_schema
 from tideline.streaming.scd import Scd1Table, Scd2Table
@@ -38,17 +43,63 @@ def test_any_cut_into_batches_gives_the_same_tables(strained, tmp_path, seed):
     assert values(history.read(), *VERSION) == values(cdc.apply_scd2(everything, RULES), *VERSION)
 
 
-def test_a_late_change_rewrites_only_the_version_that_it_splits(spark, tmp_path):
+def test_the_feeds_tell_what_each_commit_changed_in_any_batches(spark, strained, tmp_path):
+    rules, draw = replace(RULES, tie_break=["value", "version"]), random.Random(0)
+    columns = as_schema(f"{CHANGES}, version int")
+    changes = [(*row, draw.choice([1, 2, 3, 5, 6, 9])) for row in sum(random_batches(0), [])]
+    everything, plain = frame(strained, columns, changes), frame(spark, columns, changes)
+    for kind, apply, keys in (
+        (Scd1Table, cdc.apply_scd1, ["key"]),
+        (Scd2Table, cdc.apply_scd2, ["key", "start_at"]),
+    ):
+        table = kind(strained, f"{tmp_path}/{kind.__name__}", columns, rules, version_by="version")
+        for first, last in ((1, 1), (2, 9)):
+            table.merge(everything.where(F.col("version").between(first, last)), f"up-to-{last}")
+        for version in (1, 3, 9):
+            states = [apply(plain.where(f"version {op} {version}"), rules) for op in ("<", "<=")]
+            expected = cdc.changes_between(*states, keys).collect()
+            published = table.feed.read().where(f"_commit_version = {version}")
+            assert Counter(published.drop("_commit_version").collect()) == Counter(expected)
+
+
+@pytest.fixture
+def history(strained, tmp_path):
+    """A hundred keys, each with a version every ten time steps up to 1990."""
+    table = Scd2Table(strained, str(tmp_path), as_schema(CHANGES), RULES)
+    changes = [(f"k{key}", 10 * n, 1, "set", "") for key in range(100) for n in range(200)]
+    table.merge(frame(strained, CHANGES, changes), "first")
+    return table
+
+
+def test_a_batch_in_order_neither_reads_nor_shuffles_closed_versions(strained, history):
+    with measured(strained) as work:
+        history.merge(frame(strained, CHANGES, [("k1", 5000, 2, "set", "new")]), "second")
+    # There are 19,900 closed versions. The hundred open ones are so few that they are compacted.
+    assert work.rows_read < 250 and work.rows_shuffled < 150
+    newest = history.read().where("key = 'k1' AND start_at.time >= 1990")
+    assert values(newest, "start_at.time", "end_at.time") == [(1990, 5000), (5000, None)]
+
+
+def test_a_late_change_rewrites_only_the_version_that_it_splits(strained, history):
+    with measured(strained) as work:
+        history.merge(frame(strained, CHANGES, [("k1", 1925, 2, "set", "late")]), "second")
+    assert work.rows_shuffled < 2000
+    written = history.closed.storage.read_paths([history.closed.storage.find("second").path])
+    assert values(written, "_sequence.time", "_next_sequence.time") == [(1920, 1925), (1925, 1930)]
+    assert history.read().count() == 20_001
+
+
+def test_half_a_merge_is_invisible_and_must_be_finished_first(spark, tmp_path):
     history = Scd2Table(spark, str(tmp_path), as_schema(CHANGES), RULES)
-    history.merge(frame(spark, CHANGES, [("k", 10 * n, 1, "set", "") for n in range(9)]), "first")
-    history.merge(frame(spark, CHANGES, [("k", 25, 2, "set", "late")]), "second")
-    _, written = history.events.images("second")
-    assert written.count() == 2
-    assert values(history.changes_of("second"), "start_at.time", "end_at.time", "_change_type") == [
-        (20, 25, "update_postimage"),
-        (20, 30, "update_preimage"),
-        (25, 30, "insert"),
-    ]
+    first, second = (frame(spark, CHANGES, [("k", time, 1, "set", "")]) for time in (1, 2))
+    history.merge(first, "first")
+    with crashes_in(tmp_path), pytest.raises(Crash):
+        history.merge(second, "second")
+    assert values(history.read(), "start_at.time", "end_at.time") == [(1, None)]
+    with pytest.raises(RuntimeError, match="interrupted"):
+        history.merge(first, "third")
+    history.merge(second, "second")
+    assert values(history.read(), "start_at.time", "end_at.time") == [(1, 2), (2, None)]
 
 
 def test_a_tombstone_holds_no_values_and_blocks_older_changes_until_it_expires(spark, tmp_path):

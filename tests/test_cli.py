@@ -36,7 +36,8 @@ def test_any_topic_can_be_ingested(spark, tmp_path, folder):
     replay = folder.add(TOPIC_RECORDS, [record(1, topic="page-views")])
     places = ["--root", f"{tmp_path}/tables", "--sink-root", f"{tmp_path}/sinks"]
     main(["ingest", *places, "--replay", replay, "page-views"])
-    assert values(spark.read.parquet(f"{tmp_path}/sinks/page_views_sink/*"), "record_offset") == [1]
+    sink = spark.read.parquet(f"{tmp_path}/sinks/page_views_sink/*/*")
+    assert values(sink, "record_offset") == [1]
 
 
 def test_a_query_shows_its_result(spark, awkward_dir, capsys):
@@ -48,7 +49,7 @@ def test_a_query_with_a_root_keeps_its_table_current(spark, tmp_path, folder):
     for offset in (1, 2):
         folder.add(TOPIC_RECORDS, [record(offset, topic="hello-world")])
         main(["query", "sample_topic_ingest", folder.path, "--root", f"{tmp_path}/root"])
-    assert values(spark.read.parquet(f"{tmp_path}/root/hello_world/*"), "record_offset") == [1, 2]
+    assert values(spark.read.parquet(f"{tmp_path}/root/hello_world/*/*"), "record_offset") == [1, 2]
 
 
 def test_every_query_is_listed_with_a_description(capsys):

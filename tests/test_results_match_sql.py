@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, run_sql
-from tests.crashes import crashes_in, until_finished
+from tests.crashes import crashes_before_writes_in, crashes_in, until_finished
 from tests.rows import DataFolder
 from tideline.plans.catalog import all_queries, sql_by_query
 from tideline.sources.datasets import DATASETS
@@ -16,7 +16,8 @@ from tideline.sources.datasets import DATASETS
 QUERIES = all_queries()
 STATEMENTS = sql_by_query()
 
-# Every run of these is a new edit or refresh. All other jobs with a `root` resume.
+# A run of these that has written is done, and the next one is a new edit or refresh. So they are
+# crashed with a write staged but not published. Other jobs with a `root` resume after any write.
 ONE_OFF_JOBS = {
     "bronze_delete_by_offset",
     "bronze_gap_repair",
@@ -64,17 +65,17 @@ def on_nothing(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def under_strain(request, strained, awkward_dir, tmp_path_factory):
-    roots = tmp_path_factory.mktemp("roots")
+    resuming, one_off = tmp_path_factory.mktemp("resuming"), tmp_path_factory.mktemp("one_off")
 
     def run(name: str) -> DataFrame:
-        query, root = QUERIES[name], f"{roots}/{name}"
-        if name in ONE_OFF_JOBS or "root" not in inspect.signature(query).parameters:
+        query, root = QUERIES[name], f"{one_off if name in ONE_OFF_JOBS else resuming}/{name}"
+        if "root" not in inspect.signature(query).parameters:
             return query(strained, awkward_dir)
         result = until_finished(query, strained, awkward_dir, root)
-        assert any(path.startswith(f"{root}/") for path in crashed_after)
+        assert any(path.startswith(f"{root}/") for path in crashed_after + crashed_before)
         return result
 
-    with crashes_in(roots) as crashed_after:
+    with crashes_in(resuming) as crashed_after, crashes_before_writes_in(one_off) as crashed_before:
         yield from comparisons(request, awkward_dir, run)
 
 
@@ -86,5 +87,5 @@ def test_on_empty_tables(on_nothing, name):
     on_nothing[name].result()
 
 
-def test_on_awkward_tables_in_batches_with_a_crash_after_every_write(under_strain, name):
+def test_on_awkward_tables_in_batches_with_crashes_in_every_job_that_writes(under_strain, name):
     under_strain[name].result()

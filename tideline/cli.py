@@ -14,6 +14,7 @@ from tideline.plans.bronze.edits import delete_offsets, restore_version
 from tideline.plans.catalog import all_queries
 from tideline.plans.ingest.landing import ingest_topics
 from tideline.plans.runs.lakehouse import Lakehouse
+from tideline.sources import scratch
 from tideline.sources.topics import EARLIEST, LATEST, PROFILES_TOPIC, Broker, Replay, TopicSource
 
 # Credentials come from the environment, because other users can see a command line.
@@ -62,6 +63,18 @@ def compact(options: argparse.Namespace) -> None:
     _lakehouse(options).tables().compact()
 
 
+def erase(options: argparse.Namespace) -> None:
+    """Remove users from all tables, and list the folders that must be expired to complete that."""
+    lakehouse = _lakehouse(options)
+    print(*lakehouse.tables().erase(lakehouse.spark.read.parquet(options.requests)), sep="\n")
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Put the sink, the profiles and the history in Spark's catalog, as plain files."""
+    names = _lakehouse(options).publish(options.namespace, options.sink_namespace, options.format)
+    print(*names.values(), sep="\n")
+
+
 def sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the tables."""
     lakehouse = _lakehouse(options)
@@ -82,7 +95,9 @@ def query(options: argparse.Namespace) -> None:
         if "root" not in inspect.signature(function).parameters:
             raise SystemExit(f"{options.name} keeps no tables, so it takes no --root")
         function = partial(function, root=options.root)
-    _deliver(function(_session(), options.data_dir), options)
+    spark = _session()
+    with scratch.scope(spark):
+        _deliver(function(spark, options.data_dir), options)
 
 
 def list_queries(options: argparse.Namespace) -> None:
@@ -112,7 +127,9 @@ def _source(options: argparse.Namespace) -> TopicSource:
         return Replay(options.replay)
     if USERNAME_VARIABLE not in os.environ or PASSWORD_VARIABLE not in os.environ:
         raise SystemExit(f"set {USERNAME_VARIABLE} and {PASSWORD_VARIABLE} to reach a broker")
-    return Broker(options.servers, os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE])
+    login = os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE]
+    partitions = {topic: int(count) for topic, count in options.partitions}
+    return Broker(options.servers, *login, partitions=partitions)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -137,6 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--servers", help="bootstrap servers of a broker")
     either.add_argument("--replay", help="Parquet records to read in place of a broker")
+    source.add_argument(
+        "--partitions",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TOPIC", "COUNT"),
+        help="lets an existing feed resume at its offsets without reading the topic's past",
+    )
 
     start = argparse.ArgumentParser(add_help=False)
     start.add_argument(
@@ -163,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     add(restore, tables).add_argument("version", type=int)
     add(purge_sink, tables)
     add(compact, tables)
+    add(erase, tables).add_argument("requests", help="Parquet rows with a user_id")
+    publish_parser = add(publish, tables)
+    publish_parser.add_argument("namespace", help="namespace of the profiles and the history")
+    publish_parser.add_argument("sink_namespace", help="namespace of the sink")
+    publish_parser.add_argument("--format", default="parquet", help="a file format of Spark's")
     add(sql, tables, result).add_argument("statement")
     add(ingest, places, source, start).add_argument("topics", nargs="+")
     query_parser = add(query, result)

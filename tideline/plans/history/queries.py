@@ -11,8 +11,10 @@ from tideline import schemas
 from tideline.functions.text import decode_utf8
 from tideline.operators.skew import spread
 from tideline.plans.history import audits, maintenance, validity
+from tideline.plans.history.evolution import EvolvingHistory, NewColumn
 from tideline.plans.profiles.changes import flat_profile
 from tideline.schemas import VERSION_END, VERSION_KEY, VERSION_START
+from tideline.sources.change_feed import ChangeFeed
 from tideline.sources.datasets import BRONZE_CHANGES, STORED_HISTORY, STORED_PROFILES, TOPIC_RECORDS
 from tideline.sources.scratch import new_folder
 from tideline.sources.tables import MaterializedView, ParquetTable
@@ -20,6 +22,13 @@ from tideline.sources.topics import LOGINS_TOPIC, of_topic
 
 SNAPSHOT_TIME = datetime(2025, 1, 31, tzinfo=timezone.utc)
 
+# Members that senders added after the history's schema was fixed.
+LATER_MEMBERS = (
+    NewColumn("theme", "preferences.theme"),
+    NewColumn("referrer_id", "referrer.user_id"),
+    NewColumn("tags", "tags", is_list=True),
+)
+
 
 def history_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = SNAPSHOT_TIME
@@ -53,7 +62,25 @@ def daily_subscription_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_versions_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the versions that each commit opened; the history knows a commit by its time."""
     history = STORED_HISTORY.read(spark, data_dir)
-    return history.groupBy("start_commit_ts").agg(F.count("*").alias("rcrd_cnt"))
+    statement = "FROM {history} |> AGGREGATE count(*) AS rcrd_cnt GROUP BY start_commit_ts"
+    return spark.sql(statement, history=history)
+
+
+def history_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    columns: Sequence[NewColumn] = LATER_MEMBERS,
+    switch_version: int = 70,
+) -> DataFrame:
+    """Widen a running history by payload members that came later, and show each version's values.
+
+    Versions from before the switch are filled from bronze, so no full refresh is needed.
+    """
+    root = root or new_folder(spark, "evolution")
+    history = EvolvingHistory(spark, f"{root}/profiles_scd2", columns, switch_version)
+    history.follow(ChangeFeed(spark, f"{root}/profiles_bronze", BRONZE_CHANGES.path(data_dir)))
+    return history.read().select(*schemas.VERSION_KEY, *[c.name for c in columns], "backfilled")
 
 
 def history_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ class HourlyThroughput(RunningTotals):
             " deliveries bigint, tombstones bigint, value_bytes bigint, max_value_bytes bigint"
         )
         sums = dict.fromkeys(["deliveries", "tombstones", "value_bytes"], F.sum)
-        super().__init__(spark, path, schema, {**sums, "max_value_bytes": F.max})
+        super().__init__(spark, path, schema, {**sums, "max_value_bytes": F.max}, "hour_start")
         self.target = Target(self.add, _deliveries)
 
 
@@ -50,7 +50,8 @@ class Landings(RunningTotals):
         schema = (
             "topic_partition int, record_offset bigint, record_ts timestamp, landed_at timestamp"
         )
-        super().__init__(spark, path, schema, {"record_ts": F.min, "landed_at": F.min})
+        earliest = {"record_ts": F.min, "landed_at": F.min}
+        super().__init__(spark, path, schema, earliest, order_by="record_offset")
 
     def follow(self, records: DataFrame, feed: DataFrame, progress: str) -> None:
         """Take in what is new in the topic's stream and in the stream of bronze's changes."""

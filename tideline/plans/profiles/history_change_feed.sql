@@ -1,23 +1,7 @@
--- Builds the whole history at version 50 and at the end, and compares the two.
-WITH past AS (
-    WITH feed AS (SELECT * FROM bronze_changes WHERE _commit_version <= 50)
-    SELECT *, true AS is_past FROM {{profile_versions}}
-),
-present AS (
-    WITH feed AS (SELECT * FROM bronze_changes)
-    SELECT *, false AS is_past FROM {{profile_versions}}
-)
+WITH feed AS (SELECT * FROM bronze_changes)
 SELECT
-    CASE count(*) OVER (PARTITION BY user_id, sequence)
-        WHEN 1 THEN if(is_past, 'delete', 'insert')
-        ELSE if(is_past, 'update_preimage', 'update_postimage')
-    END AS change_type,
-    user_id, start_ts, start_commit_ts, end_ts, end_commit_ts,
+    commit_version, change_type, user_id,
+    sequence.ts AS start_ts, sequence.commit_ts AS start_commit_ts,
+    ending.ts AS end_ts, ending.commit_ts AS end_commit_ts,
     email, subscription_level, record_offset
-FROM (SELECT * FROM past UNION ALL SELECT * FROM present)
-QUALIFY 1 = count(*) OVER (
-    PARTITION BY user_id, sequence, end_ts, end_commit_ts,
-        email, first_name, last_name, last_login, registration_date,
-        language, notifications, subscription_level,
-        topic, topic_partition, record_offset, timestamp_type, ingest_time
-)
+FROM {{history_feed}}

@@ -1,35 +1,3 @@
--- Rebuilds the whole table at every version and compares neighbouring versions.
-WITH feed AS (SELECT * FROM bronze_changes),
-versions AS (
-    SELECT
-        _commit_version AS commit_version,
-        row_number() OVER so_far AS step,
-        max(
-            max({'ts': record_ts, 'commit_ts': _commit_timestamp})
-                FILTER (_change_type = 'truncate')
-        ) OVER so_far AS horizon
-    FROM feed
-    GROUP BY _commit_version
-    WINDOW so_far AS (ORDER BY _commit_version)
-),
-states AS (
-    SELECT step, user_id, place, email, subscription_level, record_offset, record_ts
-    FROM versions JOIN {{changes}} ON _commit_version <= commit_version
-    WHERE language = 'en'
-    QUALIFY row_number() OVER (PARTITION BY step, user_id ORDER BY place DESC) = 1
-        AND _change_type <> 'delete'
-        AND (horizon IS NULL OR sequence > horizon)
-),
-differences AS (
-    SELECT own.*, if(other.step IS NULL, 'insert', 'update_postimage') AS change_type
-    FROM states AS own
-    LEFT JOIN states AS other ON other.user_id = own.user_id AND other.step = own.step - 1
-    WHERE own.place IS DISTINCT FROM other.place
-    UNION ALL
-    SELECT own.* REPLACE (own.step + 1 AS step), if(other.step IS NULL, 'delete', 'update_preimage')
-    FROM states AS own
-    LEFT JOIN states AS other ON other.user_id = own.user_id AND other.step = own.step + 1
-    WHERE own.place IS DISTINCT FROM other.place
-)
+WITH feed AS (SELECT * FROM bronze_changes)
 SELECT commit_version, user_id, change_type, email, subscription_level, record_offset, record_ts
-FROM differences JOIN versions USING (step)
+FROM {{profile_feed}}

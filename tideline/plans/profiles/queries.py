@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.operators.grouping import stack
 from tideline.operators.numbering import number_rows
 from tideline.operators.skew import spread
-from tideline.plans.history.periods import with_period
 from tideline.plans.profiles import merges, ordering
-from tideline.plans.profiles.changes import flat_profile, history_changes, parse_changes
-from tideline.plans.profiles.feed import ProfileFeed
+from tideline.plans.profiles.changes import flat_profile, parse_changes
+from tideline.plans.profiles.export import TopicExport
 from tideline.plans.profiles.tables import (
     CurrentProfiles,
     ProfileHistory,
     Quarantine,
     SegmentCounts,
+    apply_commits,
     apply_feed,
 )
 from tideline.plans.quality.tables import Rejects
-from tideline.sources.change_feed import ChangeFeed, versions_between
+from tideline.sources.change_feed import ChangeFeed
 from tideline.sources.datasets import BRONZE_CHANGES, STORED_PROFILES
-from tideline.sources.scratch import materialize, new_folder
+from tideline.sources.scratch import new_folder
 from tideline.sources.tables import ParquetTable
 
 
@@ -111,9 +112,9 @@ def profiles_merge_upsert(spark: SparkSession, data_dir: str, root: str | None =
 def profiles_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the inserts, updates and deletes that each commit causes in the current profiles."""
     root = root or new_folder(spark, "profile_feed")
-    feed = ProfileFeed(spark, f"{root}/profile_feed")
-    feed.publish(ChangeFeed(spark, f"{root}/profiles_bronze", BRONZE_CHANGES.path(data_dir)))
-    published = feed.read().withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
+    profiles = CurrentProfiles(spark, f"{root}/profiles", has_feed=True)
+    apply_commits(_adopt_bronze(spark, data_dir, root), f"{root}/flows/profiles", profiles.target)
+    published = profiles.read_feed().withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
     return published.select(
         "commit_version",
         "user_id",
@@ -125,17 +126,18 @@ def profiles_change_feed(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def history_change_feed(spark: SparkSession, data_dir: str, version: int = 50) -> DataFrame:
-    """Build the history up to a version, and show what merging all later commits does to it.
+def history_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the versions that each commit opens, closes, splits or removes in the history.
 
-    A consumer that copied the history then needs only these rows to be current again.
+    A consumer that copied the history at some commit needs only the later rows to be current.
     """
-    history = ProfileHistory(spark, new_folder(spark, "history"))
-    changes = materialize(history_changes(parse_changes(_read_feed(spark, data_dir))))
-    history.merge(versions_between(changes, last_version=version), "earlier")
-    history.merge(versions_between(changes, version + 1), "later")
-    return with_period(history.changes_of("later"), F.col("start_at"), F.col("end_at")).select(
-        F.col("_change_type").alias("change_type"),
+    root = root or new_folder(spark, "history_feed")
+    history = ProfileHistory(spark, f"{root}/profiles_scd2", has_feed=True)
+    apply_commits(_adopt_bronze(spark, data_dir, root), f"{root}/flows/history", history.target)
+    published = history.read_feed().withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES)
+    return published.select(
+        "commit_version",
+        "change_type",
         *schemas.VERSION_KEY,
         *schemas.VERSION_END,
         "email",
@@ -144,6 +146,21 @@ def history_change_feed(spark: SparkSession, data_dir: str, version: int = 50) -
     )
 
 
+def profiles_topic_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: str = "profiles-export"
+) -> DataFrame:
+    """Write the stored profiles to `root` as messages for a topic, and list them or their faults.
+
+    A profile whose message would break the message schema is held back, with the reasons.
+    """
+    export = TopicExport(spark, root or new_folder(spark, "export"), topic)
+    export.refresh(STORED_PROFILES.read(spark, data_dir))
+    messages = export.messages.read().selectExpr(
+        "string(key) AS user_id", "key AS record_key", "string(value) AS value_str", "'' AS reasons"
+    )
+    return stack(messages, export.held_back.read().select("user_id", "reasons"))
+
+
 def stream_segment_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed into live counts of current profiles by level and channel."""
     root = root or new_folder(spark, "segments")
@@ -178,3 +195,7 @@ def delete_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(BRONZE_CHANGES.read(spark, data_dir))
+
+
+def _adopt_bronze(spark: SparkSession, data_dir: str, root: str) -> ChangeFeed:
+    return ChangeFeed(spark, f"{root}/profiles_bronze", BRONZE_CHANGES.path(data_dir))

@@ -1,6 +1,8 @@
 """The profile tables, and the flow that feeds any number of them from one parse of the feed."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,10 @@ from tideline import schemas
 from tideline.operators.skew import spread
 from tideline.plans.history.periods import with_period
 from tideline.plans.profiles import changes
+from tideline.sources.change_feed import ChangeFeed, versions_between
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import ParquetTable
+from tideline.streaming.commits import follow_commits
 from tideline.streaming.flows import Target, fan_out, run_flow
 from tideline.streaming.scd import Scd1Table, Scd2Table
 from tideline.streaming.totals import RunningTotals
@@ -23,40 +27,66 @@ def apply_feed(feed: DataFrame, progress: str, *targets: Target, strict: bool =
     With `strict`, malformed JSON or a member that can't be cast fails the run before any
     target has received the batch.
     """
+    deliver = partial(_parse_and_deliver, targets, strict)
+    run_flow(feed.drop("record_key", "record_value"), progress, Target(deliver))
 
-    def deliver(batch: DataFrame, write_id: str) -> None:
-        # The raw text is the bulk of a row, and only the table of rejects wants it.
-        faulty_text = F.expr("if(fault IS NULL, NULL, value_str)")
-        parsed = changes.parse_changes(spread(batch)).withColumn("value_str", faulty_text)
-        if strict:
-            fan_out(changes.fail_on_unreadable(parsed), write_id, targets)
-        elif len(targets) > 1:
-            fan_out(parsed, write_id, targets)
-        else:
-            targets[0].write(targets[0].select(parsed), write_id)
 
-    run_flow(feed.drop("record_key", "record_value"), progress, Target(deliver))
+def apply_commits(
+    bronze: ChangeFeed, progress: str, *targets: Target, strict: bool = False, **steps: int
+) -> None:
+    """Like `apply_feed`, but in whole commits, as tables with a change feed of their own need them.
+
+    `steps` are the options of `follow_commits`.
+    """
+    follow_commits(bronze, progress, partial(_parse_and_deliver, targets, strict), **steps)
+
+
+def _parse_and_deliver(
+    targets: Sequence[Target], strict: bool, batch: DataFrame, write_id: str
+) -> None:
+    # The raw text is the bulk of a row, and only the table of rejects wants it.
+    faulty_text = F.expr("if(fault IS NULL, NULL, value_str)")
+    parsed = changes.parse_changes(spread(batch.drop("record_key", "record_value")))
+    parsed = parsed.withColumn("value_str", faulty_text)
+    if strict:
+        fan_out(changes.fail_on_unreadable(parsed), write_id, targets)
+    elif len(targets) > 1 or targets[0].rereads:
+        fan_out(parsed, write_id, targets)
+    else:
+        targets[0].write(targets[0].select(parsed), write_id)
 
 
 class CurrentProfiles(Scd1Table):
-    """Each user's latest English profile."""
+    """Each user's latest English profile. One that `has_feed` is filled by `apply_commits`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, changes.PROFILE_CHANGE, changes.PROFILE_RULES)
+    def __init__(self, spark: SparkSession, path: str, has_feed: bool = False):
+        version_by = "_commit_version" if has_feed else None
+        super().__init__(spark, path, changes.PROFILE_CHANGE, changes.PROFILE_RULES, version_by)
         self.target = Target(self.merge, changes.current_changes)
 
+    def read_feed(self, first_version: int | None = None) -> DataFrame:
+        """The profiles that bronze's commits inserted, updated and deleted, from a version on."""
+        return versions_between(self.feed.read(), first_version)
+
 
 class ProfileHistory(Scd2Table):
-    """Every version of every user's profile, in all languages."""
+    """Every version of every profile. One that `has_feed` is filled by `apply_commits`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, changes.PROFILE_CHANGE, changes.HISTORY_RULES)
-        self.target = Target(self.merge, changes.history_changes)
+    def __init__(self, spark: SparkSession, path: str, has_feed: bool = False):
+        version_by = "_commit_version" if has_feed else None
+        super().__init__(spark, path, changes.PROFILE_CHANGE, changes.HISTORY_RULES, version_by)
+        self.target = Target(self.merge, changes.history_changes, rereads=True)
 
     def read(self) -> DataFrame:
         """The versions, with the columns of `schemas.HISTORY`."""
         return with_period(super().read(), F.col("start_at"), F.col("end_at")).to(schemas.HISTORY)
 
+    def read_feed(self, first_version: int | None = None) -> DataFrame:
+        """The versions that bronze's commits opened, changed and removed, from a version on."""
+        feed = versions_between(self.feed.read(), first_version)
+        periods = with_period(feed, F.col("start_at"), F.col("end_at"))
+        return periods.select(*schemas.HISTORY.names, "_change_type", "_commit_version")
+
 
 class Quarantine(ParquetTable):
     """Every change that names another language than English, deletes and update images too."""

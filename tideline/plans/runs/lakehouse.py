@@ -4,14 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline import schemas
 from tideline.concurrency import run_together
+from tideline.operators.skew import Lookup
 from tideline.plans.bronze import audit, edits
 from tideline.plans.bronze.state import live_rows
 from tideline.plans.ingest.landing import TopicIngest
-from tideline.plans.profiles.tables import CurrentProfiles, ProfileHistory, Quarantine, apply_feed
+from tideline.plans.privacy.erasure import ErasedUsers
+from tideline.plans.profiles.tables import (
+    CurrentProfiles,
+    ProfileHistory,
+    Quarantine,
+    apply_commits,
+)
 from tideline.plans.quality.tables import ExpectationLog, Rejects
-from tideline.sources import files
-from tideline.sources.tables import MaterializedView
+from tideline.sources import files, scratch
+from tideline.sources.keyed import KeyedTable
+from tideline.sources.named import Namespace
+from tideline.sources.tables import MaterializedView, ParquetTable
 from tideline.sources.topics import LATEST, PROFILES_TOPIC, Start, TopicSource
 from tideline.streaming.flows import run_flow
 
@@ -25,8 +35,8 @@ class Tables:
         self.ingest = ingest
         self.bronze = ingest.bronze
         self.sink = ingest.sink
-        self.profiles = CurrentProfiles(spark, f"{root}/profiles")
-        self.history = ProfileHistory(spark, f"{root}/profiles_scd2")
+        self.profiles = CurrentProfiles(spark, f"{root}/profiles", has_feed=True)
+        self.history = ProfileHistory(spark, f"{root}/profiles_scd2", has_feed=True)
         self.quarantine = Quarantine(spark, f"{root}/profiles_quarantine")
         self.rejects = Rejects(spark, f"{root}/profiles_rejects")
         self.expectations = ExpectationLog(spark, f"{root}/expectation_metrics")
@@ -39,14 +49,16 @@ class Tables:
         """Carry bronze's new commits into all other tables, and refresh the views if there are any.
 
         The flows don't depend on each other and run side by side. The five tables that need the
-        payload share one flow, so that it is parsed once.
+        payload share one flow, so that it is parsed once. Profiles and history append to their own
+        change feeds as they go.
         """
         state = f"bronze-{self.bronze.head().version}"
         flows, feed = f"{self.root}/flows", self.bronze.stream
         parsed = (self.profiles, self.history, self.quarantine, self.rejects, self.expectations)
 
         def update_profiles() -> None:
-            apply_feed(feed(), f"{flows}/profiles", *[t.target for t in parsed], strict=strict)
+            targets = [table.target for table in parsed]
+            apply_commits(self.bronze, f"{flows}/profiles", *targets, strict=strict)
             self.offset_draw.replace(edits.draw_offsets(self.profiles.read()), state)
 
         def update_deleted() -> None:
@@ -64,10 +76,28 @@ class Tables:
 
         Bronze keeps its folders, since they are the commits of its change feed.
         """
-        keyed = [self.profiles.events, self.history.events]
-        totals = [self.commits.table, self.expectations.table]
-        appended = [self.quarantine, self.rejects, self.deleted, self.sink]
-        run_together(self.spark, [table.compact for table in (*keyed, *totals, *appended)])
+        others = [self.rejects, self.commits.table, self.expectations.table]
+        run_together(self.spark, [table.compact for table in (*self._personal_tables(), *others)])
+
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Remove the users in `user_id` of `requests` from every table, and check that.
+
+        No commit tells of it, since that would have to name them. It is safe to repeat after a
+        stop. Returns the folders that still hold the old content, for their owner to expire.
+        """
+        self.propagate()
+        with scratch.scope(self.spark):
+            users = ErasedUsers(requests)
+            tables = [self.bronze, *self._personal_tables()]
+            rewrites = [partial(table.rewrite, "erasure", users.remove_from) for table in tables]
+            run_together(self.spark, rewrites)
+            # An unreadable payload may name nobody, so a reject goes when its record has gone.
+            self.rejects.rewrite("erasure", partial(_still_in, self.bronze.read()))
+            self.deleted_count.refresh(self.deleted.count())
+            for name, rows in self.by_name().items():
+                if {"user_id", "record_key"} & set(rows.columns):
+                    users.check_gone(rows, name)
+        return [path for table in (*tables, self.rejects) for path in table.superseded_paths()]
 
     def by_name(self) -> dict[str, DataFrame]:
         """The content of every table at this moment."""
@@ -78,6 +108,8 @@ class Tables:
             "profiles_sink": self.sink.read(),
             "profiles": self.profiles.read(),
             "profiles_scd2": self.history.read(),
+            "profiles_feed": self.profiles.read_feed(),
+            "profiles_scd2_feed": self.history.read_feed(),
             "profiles_quarantine": self.quarantine.read(),
             "profiles_rejects": self.rejects.read(),
             "expectation_metrics": self.expectations.read(),
@@ -92,6 +124,16 @@ class Tables:
         for name, rows in self.by_name().items():
             rows.createOrReplaceTempView(name)
 
+    def _personal_tables(self) -> list[ParquetTable | KeyedTable]:
+        """The tables after bronze whose rows say whose they are."""
+        return [*self.profiles.parts, *self.history.parts, self.quarantine, self.deleted, self.sink]
+
+
+def _still_in(feed: DataFrame, rejects: DataFrame) -> DataFrame:
+    key = [*schemas.BRONZE_KEY, "change_type", "commit_version"]
+    changes = feed.withColumnsRenamed(schemas.PLAIN_COMMIT_NAMES).select(*key).distinct()
+    return Lookup(changes, key).join_to(rejects, "left_semi")
+
 
 class Lakehouse:
     """The profile tables under `root` and their sink under `sink_root`.
@@ -137,16 +179,17 @@ class Lakehouse:
     def update(self, source: TopicSource, start: Start = LATEST) -> Tables:
         """The scheduled run: land what is new on the topic, update every table, and stop.
 
-        `start` is where a new bronze table attaches to the topic. Later runs ignore it.
+        The landing is one commit. `start` is where a new bronze table attaches to the topic; later
+        runs ignore it.
         """
         tables = self.tables()
         if self.existing_feed and self._generation() == 0:
-            tables.ingest.land(source, start=tables.bronze.read())
+            tables.ingest.land(source, tables.bronze.read(), at_once=True)
             tables.propagate(self.strict)
         else:
             tables.ingest.backfill()
             # The live flow takes its position first, so the history load leaves no gap before it.
-            tables.ingest.land(source, start)
+            tables.ingest.land(source, start, at_once=True)
             load_history = partial(tables.ingest.load_history, source)
             run_together(self.spark, [load_history, partial(tables.propagate, self.strict)])
         files.make_folder(self.spark, f"{tables.root}/loaded")
@@ -162,6 +205,36 @@ class Lakehouse:
             files.make_folder(self.spark, self._folder(generation + 1))
         return self.update(source)
 
+    def publish(
+        self, namespace: str, sink_namespace: str, file_format: str = "parquet"
+    ) -> dict[str, str]:
+        """Put sink, profiles and history in the catalog as plain files; return their full names.
+
+        The sink gets only its new writes, and stays under `sink_root`. The other two are written
+        anew if they have changed.
+        """
+        tables, spark = self.tables(), self.spark
+        silver = Namespace(spark, namespace, f"{self.root}/published", file_format)
+        archive = Namespace(spark, sink_namespace, f"{self.sink_root}/published", file_format)
+
+        def whole(name: str, table: CurrentProfiles | ProfileHistory) -> str:
+            edition = f"{self._generation()}-{table.parts[-1].storage.next_number()}"
+            return silver.publish(name, table.read().schema, edition, {"rows": table.read})
+
+        def in_parts(name: str, table: ParquetTable) -> str:
+            numbers = {write.path: write.number for write in table.writes()}
+            paths = {str(numbers.get(path, 0)): path for path in table.live_paths()}
+            parts = {part: partial(table.read_paths, [path]) for part, path in paths.items()}
+            return archive.publish(name, table.schema, next(iter(parts), "0"), parts)
+
+        jobs = {
+            tables.ingest.sink_name: partial(in_parts, table=tables.sink),
+            "profiles": partial(whole, table=tables.profiles),
+            "profiles_scd2": partial(whole, table=tables.history),
+        }
+        names = run_together(spark, [partial(job, name) for name, job in jobs.items()])
+        return dict(zip(jobs, names))
+
     def _generation(self) -> int:
         names = files.child_names(self.spark, f"{self.root}/generations")
         return max((int(name) for name in names if name.isdigit()), default=0)

@@ -1,13 +1,17 @@
 """Whole runs of the lakehouse over a data folder, each with a report read from its tables."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import cdc
 from tideline.operators.grouping import stack
+from tideline.operators.numbering import with_running_total
 from tideline.plans.bronze.edits import delete_offsets
 from tideline.plans.profiles.changes import with_members
 from tideline.plans.runs.lakehouse import Lakehouse, Tables
+from tideline.schemas import DELETE, INSERT, UPDATE_POSTIMAGE
 from tideline.sources.datasets import BRONZE_CHANGES, OFFSET_DELETES, SINK_RECORDS, TOPIC_RECORDS
 from tideline.sources.scratch import new_folder
 from tideline.sources.topics import Replay
@@ -21,7 +25,7 @@ def daily_triggered_update(
     tables = lakehouse.update(Replay(TOPIC_RECORDS.path(data_dir)))
     return (
         stack(
-            tables.history.events.read().select("user_id", cdc.OPERATION),
+            tables.history.linked_events().select("user_id", cdc.OPERATION),
             tables.profiles.read().select("user_id", "source.record_ts"),
             _marked(tables.quarantine.read(), "is_held"),
         )
@@ -71,6 +75,54 @@ def delete_propagation(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
+def silver_commit_effects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Update all tables, and count in the feeds of profiles and history what each commit did."""
+    tables = _open_lakehouse(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir)).tables()
+    tables.propagate()
+    commits = tables.commits.read().select("commit_version")
+    feeds = {"profiles": tables.profiles.read_feed(), "profiles_scd2": tables.history.read_feed()}
+    return stack(*(_effects(name, feed, commits) for name, feed in feeds.items()))
+
+
+def publish_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    file_format: str = "parquet",
+    namespace: str | None = None,
+    sink_namespace: str | None = None,
+) -> DataFrame:
+    """Update all tables, publish sink, profiles and history by name, and describe what these hold.
+
+    Unless they are given, the namespaces are named after the `root`, so that runs don't collide.
+    """
+    lakehouse = _open_lakehouse(spark, root, existing_feed=BRONZE_CHANGES.path(data_dir))
+    lakehouse.tables().propagate()
+    namespace = namespace or f"tideline_{hashlib.sha256(lakehouse.root.encode()).hexdigest()[:12]}"
+    names = lakehouse.publish(namespace, sink_namespace or f"{namespace}_sinks", file_format)
+    return stack(*(_holdings(table, spark.table(name)) for table, name in names.items()))
+
+
+def _effects(name: str, feed: DataFrame, commits: DataFrame) -> DataFrame:
+    kinds = {"inserted": INSERT, "updated": UPDATE_POSTIMAGE, "deleted": DELETE}
+    counts = (
+        stack(commits, feed.selectExpr("_commit_version AS commit_version", "_change_type"))
+        .groupBy(F.lit(name).alias("table_name"), "commit_version")
+        .agg(*[F.count_if(F.col("_change_type") == kind).alias(c) for c, kind in kinds.items()])
+    )
+    growth = F.col("inserted") - F.col("deleted")
+    return with_running_total(counts, "table_rows", growth, F.asc("commit_version"))
+
+
+def _holdings(name: str, rows: DataFrame) -> DataFrame:
+    records = rows.select("source.*") if "source" in rows.columns else rows
+    return records.groupBy(F.lit(name).alias("table_name"), "topic_partition").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_offset").alias("offset_count"),
+        F.max("record_ts").alias("newest_ts"),
+    )
+
+
 def _open_lakehouse(spark: SparkSession, root: str | None, **options) -> Lakehouse:
     root = root or new_folder(spark, "lakehouse")
     return Lakehouse(spark, f"{root}/tables", f"{root}/sinks", **options)

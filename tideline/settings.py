@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 MAX_BYTES_PER_TRIGGER = "spark.tideline.maxBytesPerTrigger"
 SMALL_INPUT_ROWS = "spark.tideline.smallInputRows"
 
-# No result depends on these. They make output tables prunable by time and planning cheaper.
+# No result depends on these. They make output tables prunable by time and planning cheaper, and
+# have Spark remove its checkpoints when they are no longer used.
 RECOMMENDED = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,6 +4,7 @@ Every commit appends the full images of the rows that it inserts, updates or del
 stream those; the table's content at any version is a fold over them (`plans.bronze.state`).
 """
 
+import math
 import time
 import uuid
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tideline import schemas
 from tideline.sources import scratch
 from tideline.sources.datasets import stream_existing, stream_matching
-from tideline.sources.tables import APPEND, ParquetTable
+from tideline.sources.tables import APPEND, REPLACE, ParquetTable
 
 
 class Head(NamedTuple):
@@ -34,13 +35,12 @@ class ChangeFeed:
 
     def read(self, first_version: int | None = None, last_version: int | None = None) -> DataFrame:
         """The changes of a range of versions, both ends included. Other commits aren't opened."""
-        paths = [self._table.seed] if self._table.seed else []
-        paths += [
-            write.path
-            for write in self._table.writes()
-            if (first_version is None or write.number >= first_version)
-            and (last_version is None or write.number <= last_version)
-        ]
+        lowest = -math.inf if first_version is None else first_version
+        highest = math.inf if last_version is None else last_version
+        live = self._table.live_paths()
+        commits = (write for write in self._table.writes() if write.kind == APPEND)
+        others = {write.path for write in commits if not lowest <= write.number <= highest}
+        paths = [path for path in live if path not in others]
         return versions_between(self._table.read_paths(paths), first_version, last_version)
 
     def read_commit(self, version: int | None) -> DataFrame:
@@ -48,12 +48,13 @@ class ChangeFeed:
         return self._table.read_paths([]) if version is None else self.read(version, version)
 
     def stream(self) -> DataFrame:
-        """All changes as a stream, from the first commit on."""
+        """All changes as a stream, from the first commit or else from the last `rewrite` on."""
         table = self._table
-        commits = stream_matching(self.spark, f"{table.path}/*-{APPEND}-*", table.schema)
-        if not table.seed:
-            return commits
-        return stream_existing(self.spark, table.seed, table.schema).unionByName(commits)
+        commits = stream_matching(self.spark, f"{table.path}/[0-9]*/{APPEND}-*", table.schema)
+        if table.seed:
+            commits = stream_existing(self.spark, table.seed, table.schema).unionByName(commits)
+        rewrites = (write.number for write in table.writes() if write.kind == REPLACE)
+        return versions_between(commits, max(rewrites, default=None))
 
     def head(self) -> Head:
         """Where the feed ends, read from its newest commit with rows; zeros for an empty feed."""
@@ -86,6 +87,19 @@ class ChangeFeed:
                 return None
             return self._commit(changes, f"{name}-{uuid.uuid4().hex}", free, head)
 
+    def rewrite(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the past by what `transform` makes of it, without telling the consumers.
+
+        They must have caught up. One that attaches later starts from a snapshot.
+        """
+        number = max(self._table.next_number(), self.head().version + 1)
+        with scratch.scope(self.spark):
+            self._table.publish(transform(self.read()), REPLACE, f"{name}-{number}", number)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that rewrites have replaced."""
+        return self._table.superseded_paths()
+
     def _commit(self, changes: DataFrame, write_id: str, free: int, head: Head) -> int:
         # The commit is the newest in both version and time, even if this machine's clock is behind.
         version = max(head.version + 1, free)

@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names, through Hadoop's client."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,12 +20,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, as a catalog needs it."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return file_system.makeQualified(location).toString()
+
+
+def sql_literal(path: str) -> str:
+    """`path` as a string in a SQL statement."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob such as `*/*`; none if it doesn't exist."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    file_system, location = _resolve(spark, f"{escaped}/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted("/".join(found.split("/")[-1 - pattern.count("/") :]) for found in paths)
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -41,13 +53,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a folder that isn't empty a new name. Of several that try for one name, one gets it."""
     file_system, source_location = _resolve(spark, source)
     _, target_location = _resolve(spark, target)
+    # Where the name is taken, Hadoop moves the folder into its rival instead of failing.
+    _, inside_rival = _resolve(spark, f"{target}/{source_location.getName()}")
+    moved = file_system.rename(source_location, target_location)
+    if moved and not file_system.exists(inside_rival):
+        return
+    if moved:
+        file_system.rename(inside_rival, source_location)
     if file_system.exists(target_location):
         raise FileExistsError(target)
-    if not file_system.rename(source_location, target_location):
-        raise OSError(f"could not rename {source} to {target}")
+    raise OSError(f"could not rename {source} to {target}")
 
 
 @contextmanager

@@ -1,30 +1,32 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-A write goes to a staging folder, which is then renamed to `<number>-<kind>-<write id>`. Readers
-therefore see all of it or none, and a write whose id is there already is skipped, which is what
-makes a replayed micro-batch harmless. Published files never change, so a DataFrame keeps showing
-the table as it was when it was read. The file system must rename folders atomically.
+A write is staged and then published as `<number>/<kind>-<write id>` by renaming the outer folder.
+Readers therefore see all of it or none, and of two writers with the same number only one succeeds.
+A write whose id is there already is skipped, which is what makes a replayed micro-batch harmless.
+Published files never change, so a DataFrame keeps showing the table as it was when it was read.
+The file system must rename folders atomically.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from tideline.functions.columns import same_keys
 from tideline.sources import files, scratch
 
 APPEND = "append"
 REPLACE = "replace"
+# Replaces all of the table but its first folder, which usually holds the bulk.
+FOLD = "fold"
 
-_SEEDED = "_seeded"
+_SEEDED = "_marks/seeded"
 _WRITE_ID = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"(\d+)-({APPEND}|{REPLACE})-({_WRITE_ID})")
+_WRITE_FOLDER = re.compile(rf"(\d+)/({APPEND}|{REPLACE}|{FOLD})-({_WRITE_ID})")
+
+Saver = Callable[[DataFrame, str], None]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -57,7 +59,7 @@ class ParquetTable:
 
     def writes(self) -> list[Write]:
         """All published writes, oldest first."""
-        names = files.child_names(self.spark, self.path)
+        names = files.child_names(self.spark, self.path, "*/*")
         if _SEEDED in names and not self.seed:
             raise ValueError(f"{self.path} continues existing data, which must be named each time")
         matches = map(_WRITE_FOLDER.fullmatch, names)
@@ -68,14 +70,14 @@ class ParquetTable:
         return next((write for write in self.writes() if write.write_id == write_id), None)
 
     def live_paths(self, before: int | None = None) -> list[str]:
-        """What makes up the table: the last replacement or else the seed, and the appends since.
+        """What makes up the table: the last replacement or else the seed, and what was added.
 
         With `before`, only the writes with a lower number count.
         """
         paths = [self.seed] if self.seed else []
         for write in takewhile(lambda write: write.number != before, self.writes()):
-            if write.kind == REPLACE:
-                paths.clear()
+            if write.kind != APPEND:
+                paths = paths[:1] if write.kind == FOLD else []
             paths.append(write.path)
         return paths
 
@@ -100,11 +102,11 @@ class ParquetTable:
         Flows may append side by side. One that passes a `number` claims that place at the end of
         the table's writes, and fails if another writer has reached it first.
         """
-        self._publish(rows, APPEND, write_id, number)
+        self.publish(rows, APPEND, write_id, number)
 
     def replace(self, rows: DataFrame, write_id: str) -> None:
         """Make `rows` the table's whole content."""
-        self._publish(rows, REPLACE, write_id, self.next_number())
+        self.publish(rows, REPLACE, write_id, self.next_number())
 
     def rewrite(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table's rows by what `transform` makes of them.
@@ -113,7 +115,7 @@ class ParquetTable:
         """
         number = self.next_number()
         with scratch.scope(self.spark):
-            self._publish(transform(self.read()), REPLACE, f"{name}-{number}", number)
+            self.publish(transform(self.read()), REPLACE, f"{name}-{number}", number)
 
     def compact(self) -> None:
         """Rewrite a table that lies in several folders as one folder of few, large files."""
@@ -122,9 +124,17 @@ class ParquetTable:
 
     def next_number(self) -> int:
         """The number that follows those of all published writes."""
-        return max((write.number for write in self.writes()), default=0) + 1
+        return _number_after(self.writes())
 
-    def _publish(self, rows: DataFrame, kind: str, write_id: str, number: int | None) -> None:
+    def publish(
+        self,
+        rows: DataFrame,
+        kind: str,
+        write_id: str,
+        number: int | None,
+        save: Saver = lambda rows, folder: rows.write.parquet(folder),
+    ) -> None:
+        """Make a write of any kind, under `number` or else under the first one that is free."""
         if not re.fullmatch(_WRITE_ID, write_id):
             raise ValueError(f"a write id may hold letters, digits, '_', '.' and '-': {write_id!r}")
         if self.find(write_id):
@@ -132,12 +142,24 @@ class ParquetTable:
         if self.seed:
             files.make_folder(self.spark, f"{self.path}/{_SEEDED}")
         with files.temporary_folder(self.spark, f"{self.path}/_staging") as staging:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(staging)
-            free = self.next_number()
-            if number is not None and number < free:
-                raise ConcurrentWriteError(f"{self.path} changed during write {write_id}")
-            name = f"{number or free:010d}-{kind}-{write_id}"
-            files.rename(self.spark, staging, f"{self.path}/{name}")
+            save(rows.select(*self.schema.names).to(self.schema), f"{staging}/{kind}-{write_id}")
+            while not self._take_place(staging, write_id, number):
+                if number is not None:
+                    raise ConcurrentWriteError(f"{self.path} changed during write {write_id}")
+
+    def _take_place(self, staging: str, write_id: str, number: int | None) -> bool:
+        """Try to publish a staged write, and tell whether the table has it now."""
+        writes = self.writes()
+        free = _number_after(writes)
+        if any(write.write_id == write_id for write in writes):
+            return True
+        if number is not None and number < free:
+            return False
+        try:
+            files.rename(self.spark, staging, f"{self.path}/{number or free:010d}")
+        except FileExistsError:
+            return False
+        return True
 
 
 class MaterializedView(ParquetTable):
@@ -148,86 +170,8 @@ class MaterializedView(ParquetTable):
         self.rewrite("refresh", lambda outdated: rows)
 
 
-class KeyedTable:
-    """A table with one row per key, in which an upsert writes only the rows that it changes.
-
-    Reading hides every row whose key appears in a later upsert. After `max_upserts` of them the
-    table compacts itself. Null keys equal each other.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        max_upserts: int = 16,
-    ):
-        self.schema = as_schema(schema)
-        self.keys = list(keys)
-        self.max_upserts = max_upserts
-        stored = StructType([*self.schema]).add("_write", LongType()).add("_removed", BooleanType())
-        self.storage = ParquetTable(spark, path, stored)
-
-    def has(self, write_id: str) -> bool:
-        """Whether the upsert with this id has been published."""
-        return self.storage.find(write_id) is not None
-
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self.storage.writes()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `narrow` picks among the stored rows before any are shuffled."""
-        return self._latest_in(self.storage.live_paths(), narrow)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`, in which no key may be frequent."""
-        return self.read(partial(self._matching, wanted))
-
-    def images(self, write_id: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that a published upsert replaced or removed, and the rows that it wrote."""
-        write = self.storage.find(write_id)
-        if write is None:
-            raise KeyError(f"{self.storage.path} has no write {write_id}")
-        written = self.storage.read_paths([write.path])
-        earlier = self.storage.live_paths(before=write.number)
-        replaced = self._latest_in(earlier, partial(self._matching, written))
-        return replaced, written.where("NOT _removed").select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, write_id: str, remove: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and remove the keys in `remove`, all in one step."""
-        if self.has(write_id):
-            return
-        if len(self.storage.live_paths()) > self.max_upserts:
-            self.compact()
-        number = self.storage.next_number()
-        changes = _stamp(rows.select(*self.schema.names), number)
-        if remove is not None:
-            removals = _stamp(remove.select(*self.keys), number, removed=True)
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.storage.append(changes, write_id, number)
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece, after which reading it is a plain scan."""
-        if len(self.storage.live_paths()) > 1:
-            self.storage.rewrite("compaction", lambda stored: _stamp(self.read(), 0))
-
-    def _latest_in(self, paths: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self.storage.read_paths(paths).where("NOT _removed"))
-        if len(paths) > 1:
-            later = self.storage.read_paths(paths[1:]).select(*self.keys, "_write").alias("later")
-            replaced = same_keys("kept", "later", self.keys) & F.expr("later._write > kept._write")
-            rows = rows.alias("kept").join(later, replaced, "left_anti")
-        return rows.select(*self.schema.names)
-
-    def _matching(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
-        keys = wanted.select(*self.keys).alias("wanted")
-        return rows.alias("stored").join(keys, same_keys("stored", "wanted", self.keys), "semi")
-
-
-def _stamp(rows: DataFrame, number: int, removed: bool = False) -> DataFrame:
-    return rows.withColumns({"_write": F.lit(number), "_removed": F.lit(removed)})
+def _number_after(writes: Sequence[Write]) -> int:
+    return writes[-1].number + 1 if writes else 1
 
 
 def as_schema(schema: StructType | str) -> StructType:

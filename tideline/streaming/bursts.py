@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import schemas
+from tideline.functions.columns import literals
 from tideline.functions.times import to_micros
 from tideline.operators.sessions import merge_spans, to_spans
 from tideline.operators.skew import Lookup
+from tideline.sources.keyed import KeyedTable
 from tideline.sources.scratch import materialize
-from tideline.sources.tables import KeyedTable, ParquetTable
+from tideline.sources.tables import ParquetTable
 from tideline.streaming.dedup import unseen_records
 from tideline.streaming.flows import Target
 
@@ -27,7 +29,7 @@ class BurstTable:
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta):
         self.gap = gap
-        self.runs = KeyedTable(spark, f"{path}/runs", _RUN, [*_KEYS, "first_ts"])
+        self.runs = KeyedTable(spark, f"{path}/runs", _RUN, [*_KEYS, "first_ts"], "last_ts")
         self.seen = ParquetTable(spark, f"{path}/seen", "topic_partition int, record_offset bigint")
         self.target = Target(self._add, _keyed_records)
 
@@ -53,7 +55,9 @@ class BurstTable:
     def _runs_within_reach(self, fresh: DataFrame) -> DataFrame:
         since = F.timestamp_micros(F.unix_micros(F.min("record_ts")) - to_micros(self.gap))
         reach = Lookup(fresh.groupBy(*_KEYS).agg(since.alias("_since")), _KEYS)
-        return self.runs.read(lambda runs: reach.join_to(runs).where("last_ts >= _since"))
+        (earliest,) = literals(reach.rows.agg(F.min("_since")))
+        recent = self.runs.read().where(F.col("last_ts") >= earliest)
+        return reach.join_to(recent).where("last_ts >= _since").drop("_since")
 
 
 def _keyed_records(records: DataFrame) -> DataFrame:

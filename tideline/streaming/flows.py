@@ -22,10 +22,12 @@ class Target:
     Attributes:
         write: Takes a batch and its write id, and does nothing for an id that it has had.
         select: Picks and shapes this target's rows, row by row.
+        rereads: Whether `write` reads its batch several times, which makes caching worthwhile.
     """
 
     write: Callable[[DataFrame, str], object]
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rereads: bool = False
 
 
 def run_flow(stream: DataFrame, progress: str, target: Target) -> None:

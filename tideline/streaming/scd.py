@@ -2,30 +2,45 @@
 
 Both store events (see `operators.cdc`) and write only those that a batch changes. `read` shows
 the table that users expect, without tombstones and bookkeeping.
+
+A table that is given `version_by`, the column with each change's commit, keeps a change `feed` of
+its own. It must then get whole commits, in their order. The feed is written first, so that a
+replay after a stop in between finds the table as the feed found it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideline.functions.columns import same_keys
+from tideline import schemas
+from tideline.functions.columns import literals, same_keys
 from tideline.operators import cdc
 from tideline.operators.cdc import NEXT_SEQUENCE, OPERATION, SEQUENCE, TIE, ChangeRules
 from tideline.operators.grouping import stack
 from tideline.operators.skew import Lookup
+from tideline.operators.table_changes import EARLIER, VERSION, scd1_changes, scd2_changes
+from tideline.sources.keyed import KeyedTable
 from tideline.sources.scratch import materialize
-from tideline.sources.tables import KeyedTable, no_rows
+from tideline.sources.tables import APPEND, ParquetTable, Write, no_rows
 
 
 class Scd1Table:
     """The current row of each key, for changes with the columns of `change_schema`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, change_schema: StructType, rules: ChangeRules
+        self,
+        spark: SparkSession,
+        path: str,
+        change_schema: StructType,
+        rules: ChangeRules,
+        version_by: str | None = None,
     ):
         self.rules = rules
-        events = _event_schema(spark, change_schema, rules)
-        self.events = KeyedTable(spark, path, events, rules.keys)
+        self.version_by = version_by
+        events = cdc.to_events(no_rows(spark, change_schema), rules)
+        self.events = KeyedTable(spark, f"{path}/events", events.schema, rules.keys)
+        self.feed = _feed_table(spark, path, cdc.as_rows(events).schema)
+        self.parts = [self.feed, self.events]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -38,8 +53,17 @@ class Scd1Table:
 
     def merge(self, changes: DataFrame, write_id: str) -> None:
         """Apply a batch of changes."""
-        if not self.events.has(write_id):
-            self.events.upsert(self.advances(changes), write_id)
+        if self.events.has(write_id):
+            return
+        if not self.version_by:
+            return self.events.upsert(self.advances(changes), write_id)
+        keys = self.rules.keys
+        events = _to_stored_events(changes, self.rules, self.version_by)
+        events = materialize(cdc.last_events(events, [*keys, VERSION]))
+        if not self.events.is_new():
+            events = events.unionByName(_as_earlier(materialize(self.affected_by(events))))
+        self.feed.append(scd1_changes(events, keys), write_id)
+        self.events.upsert(cdc.last_events(events, keys).where(F.col(VERSION) > EARLIER), write_id)
 
     def expire_tombstones(self, before: object, write_id: str) -> None:
         """Forget the deletes whose first sequence column is below `before`.
@@ -47,7 +71,7 @@ class Scd1Table:
         They are kept for ever otherwise. A change that is older still would revive its key.
         """
         is_old = F.col(SEQUENCE)[self.rules.sequence_by[0]] < before
-        expired = self.events.read(lambda events: events.where(cdc.does(cdc.DELETE) & is_old))
+        expired = self.events.read().where(cdc.does(cdc.DELETE) & is_old)
         self.events.upsert(expired.limit(0), write_id, remove=expired)
 
     def advances(self, changes: DataFrame) -> DataFrame:
@@ -68,8 +92,8 @@ class Scd1Table:
         """
         if self.events.is_new() or not events.where(cdc.does(cdc.TRUNCATE)).isEmpty():
             return self.events.read()
-        truncate = self.events.read(lambda stored: stored.where(cdc.does(cdc.TRUNCATE)))
-        return self.events.read_matching(events).unionByName(truncate)
+        key_of_truncates = events.sparkSession.range(1).drop("id")
+        return self.events.read_matching(stack(events.select(*self.rules.keys), key_of_truncates))
 
     def effect(self, advances: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The live events of the keys that unstored `advances` bear on, before and after them."""
@@ -83,57 +107,111 @@ class Scd1Table:
 
 
 class Scd2Table:
-    """All versions of each key, for changes with the columns of `change_schema`."""
+    """All versions of each key, for changes with the columns of `change_schema`.
+
+    Each key's `latest` event lies apart from the `closed` ones, which are the bulk. A change that
+    comes in order needs only the former. Closed events are read only for a batch with a late
+    change, and then only those that ended after it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, change_schema: StructType, rules: ChangeRules
+        self,
+        spark: SparkSession,
+        path: str,
+        change_schema: StructType,
+        rules: ChangeRules,
+        version_by: str | None = None,
     ):
         self.rules = rules
-        events = _event_schema(spark, change_schema, rules)
-        linked = StructType([*events]).add(NEXT_SEQUENCE, events[SEQUENCE].dataType)
-        self.events = KeyedTable(spark, path, linked, [*rules.keys, SEQUENCE])
+        self.version_by = version_by
+        events = cdc.to_events(no_rows(spark, change_schema), rules)
+        linked = events.withColumn(NEXT_SEQUENCE, F.col(SEQUENCE))
+        self.latest = KeyedTable(spark, f"{path}/latest", events.schema, rules.keys)
+        self.closed = KeyedTable(
+            spark,
+            f"{path}/closed",
+            linked.schema,
+            [*rules.keys, SEQUENCE],
+            order_by=f"{NEXT_SEQUENCE}.`{rules.sequence_by[0]}`",
+        )
+        self.feed = _feed_table(spark, path, cdc.as_versions(linked).schema)
+        self.parts = [self.feed, self.closed, self.latest]
 
     def read(self) -> DataFrame:
         """The versions, each valid from `start_at` until `end_at`."""
-        return cdc.as_versions(self.events.read())
+        return cdc.as_versions(self.linked_events())
 
-    def changes_of(self, write_id: str) -> DataFrame:
-        """The table's own change feed for one merge: the versions it opened, closed or removed."""
-        replaced, written = map(cdc.as_versions, self.events.images(write_id))
-        return cdc.changes_between(replaced, written, [*self.rules.keys, "start_at"])
+    def linked_events(self) -> DataFrame:
+        """All events, deletes included, each with the sequence of its key's next one."""
+        return stack(self._closed_events(), self.latest.read())
 
     def merge(self, changes: DataFrame, write_id: str) -> None:
         """Apply a batch of changes, which is read more than once."""
-        if self.events.has(write_id):
+        if self.latest.has(write_id):
             return
-        incoming = _to_stored_events(changes, self.rules).where(~cdc.does(cdc.TRUNCATE))
-        if self.events.is_new():
-            self.events.upsert(cdc.link_events(incoming, self.rules.keys), write_id)
-        else:
-            self.events.upsert(self._relink(incoming), write_id)
-
-    def _relink(self, incoming: DataFrame) -> DataFrame:
-        """The new events, and the stored ones that they close or split.
-
-        Versions that ended before their key's earliest new event can't change, so they are
-        neither sorted nor written again.
-        """
+        if (unfinished := self._unfinished_merge()) and unfinished.write_id != write_id:
+            raise RuntimeError(f"merge {unfinished.write_id} was interrupted; repeat it first")
         keys = self.rules.keys
-        earliest = Lookup(incoming.groupBy(*keys).agg(F.min(SEQUENCE).alias("_earliest")), keys)
-        reached = f"{NEXT_SEQUENCE} IS NULL OR {NEXT_SEQUENCE} > _earliest"
-        stored = materialize(self.events.read(lambda rows: earliest.join_to(rows).where(reached)))
-        stored = stored.withColumn("_stored", F.struct(NEXT_SEQUENCE)).drop(NEXT_SEQUENCE)
-        linked = cdc.link_events(stack(stored, incoming), keys)
-        return linked.where(f"_stored IS NULL OR NOT _stored.{NEXT_SEQUENCE} <=> {NEXT_SEQUENCE}")
-
-
-def _to_stored_events(changes: DataFrame, rules: ChangeRules) -> DataFrame:
+        events = _to_stored_events(changes, self.rules, self.version_by)
+        events = events.where(~cdc.does(cdc.TRUNCATE))
+        if self.version_by:
+            events = materialize(cdc.last_events(events, [*keys, SEQUENCE, VERSION]))
+        if self.latest.is_new():
+            stored = no_rows(changes.sparkSession, self.closed.schema)
+        else:
+            stored = self._within_reach(events)
+        if self.version_by:
+            together = events.unionByName(_as_earlier(stored.drop(NEXT_SEQUENCE)))
+            self.feed.append(scd2_changes(together, keys), write_id)
+
+        marked = stored.withColumn("_stored", F.struct(NEXT_SEQUENCE)).drop(NEXT_SEQUENCE)
+        together = stack(marked, events)
+        is_changed = f"_stored IS NULL OR NOT _stored.{NEXT_SEQUENCE} <=> {NEXT_SEQUENCE}"
+        closed = cdc.link_events(together, keys).where(f"{NEXT_SEQUENCE} IS NOT NULL")
+        self.closed.upsert(closed.where(is_changed), write_id)
+        self.latest.upsert(cdc.last_events(together, keys).where("_stored IS NULL"), write_id)
+
+    def _closed_events(self) -> DataFrame:
+        """A merge counts from the moment that `latest` has it, so readers never see half of one."""
+        unfinished = self._unfinished_merge()
+        return self.closed.read(before=unfinished and unfinished.number)
+
+    def _unfinished_merge(self) -> Write | None:
+        finished = {write.write_id for write in self.latest.storage.writes()}
+        upserts = (write for write in self.closed.storage.writes() if write.kind == APPEND)
+        return next((write for write in upserts if write.write_id not in finished), None)
+
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored events that new ones can close, split or replace."""
+        keys = list(self.rules.keys)
+        earliest = materialize(events.groupBy(*keys).agg(F.min(SEQUENCE).alias("_earliest")))
+        latest = materialize(self.latest.read_matching(earliest).join(earliest, keys))
+        late = latest.where(f"_earliest < {SEQUENCE}").select(*keys, "_earliest")
+        closed = no_rows(events.sparkSession, self.closed.schema)
+        if not late.isEmpty():
+            (since,) = literals(late.agg(F.min("_earliest")[self.rules.sequence_by[0]]))
+            recent = self._closed_events().where(F.expr(self.closed.order_by) >= since)
+            closed = Lookup(late, keys).join_to(recent).where(f"{NEXT_SEQUENCE} > _earliest")
+            closed = materialize(closed)
+        return stack(closed, latest).drop("_earliest")
+
+
+def _to_stored_events(
+    changes: DataFrame, rules: ChangeRules, version_by: str | None = None
+) -> DataFrame:
     """Events in which a tombstone keeps its key and place but none of the deleted values."""
+    if version_by:
+        changes = changes.withColumn(VERSION, F.col(version_by).cast("bigint"))
     events = cdc.to_events(changes, rules)
-    values = [c for c in events.columns if c not in (*rules.keys, SEQUENCE, TIE, OPERATION)]
-    is_upsert = cdc.does(cdc.UPSERT)
-    return events.withColumns({name: F.when(is_upsert, F.col(name)) for name in values})
+    kept = (*rules.keys, SEQUENCE, TIE, OPERATION, VERSION)
+    values = [name for name in events.columns if name not in kept]
+    return events.withColumns({name: F.when(cdc.does(cdc.UPSERT), F.col(name)) for name in values})
+
+
+def _as_earlier(stored: DataFrame) -> DataFrame:
+    return stored.withColumn(VERSION, F.lit(EARLIER))
 
 
-def _event_schema(spark: SparkSession, change_schema: StructType, rules: ChangeRules) -> StructType:
-    return cdc.to_events(no_rows(spark, change_schema), rules).schema
+def _feed_table(spark: SparkSession, path: str, rows: StructType) -> ParquetTable:
+    commit = [schemas.COMMIT["_change_type"], schemas.COMMIT["_commit_version"]]
+    return ParquetTable(spark, f"{path}/feed", StructType([*rows, *commit]))

@@ -10,14 +10,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tideline.sources.keyed import KeyedTable
 from tideline.sources.scratch import materialize
-from tideline.sources.tables import KeyedTable, as_schema
+from tideline.sources.tables import as_schema
 
 
 class RunningTotals:
     """One row per group. The columns of `schema` that aren't `measures` make up the group.
 
     Each measure has an aggregate that can be applied to its own results: `sum`, `min` or `max`.
+    `order_by` is a column of the group in which a batch covers a narrow range.
     """
 
     def __init__(
@@ -26,10 +28,12 @@ class RunningTotals:
         path: str,
         schema: StructType | str,
         measures: Mapping[str, Callable[[str], Column]],
+        order_by: str | None = None,
     ):
         schema = as_schema(schema)
         self.measures = measures
-        self.table = KeyedTable(spark, path, schema, [c for c in schema.names if c not in measures])
+        group = [name for name in schema.names if name not in measures]
+        self.table = KeyedTable(spark, path, schema, group, order_by)
 
     def read(self) -> DataFrame:
         """The totals over all batches so far."""
