@@ -19,7 +19,7 @@ from tideline.llm.arrays import Ragged, SparseTable, in_slices
 from tideline.llm.parcels import parcel_schema, senders, unwrap, wrap
 from tideline.sources.scratch import materialize
 
-_KEYS_PER_BUCKET = 2**20
+_KEYS_PER_BUCKET = 2**19
 # Hashing goes through a text many times, and is fastest on slices that stay in the CPU's cache.
 _SLICE_BYTES = 2**17
 _COUNTS = parcel_schema("key", "holders")
@@ -44,7 +44,7 @@ class Blocks(NamedTuple):
         """Apply `transform` to all rows, giving it a function that tells how many rows hold a key.
 
         `keys_of` gives each row's hashed keys, about one per `bytes_per_key`. A key of one row
-        counts as 0. Within its bucket a key is known by 32 bits, so about one count in 4000 is too
+        counts as 0. Within its bucket a key is known by 32 bits, so about one count in 8000 is too
         high; none is too low, and all rows are told the same.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism

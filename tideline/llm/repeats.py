@@ -24,7 +24,7 @@ from tideline.llm.workspace import workspace
 from tideline.sources.scratch import materialize
 
 _SPANS = "array<struct<start: long, stop: long>>"
-_SUFFIX_BLOCK_BYTES = 2**19
+_SUFFIX_BLOCK_BYTES = 3 * 2**17
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from tideline.llm.blocks import map_rows
 from tideline.llm.parcels import Records, parcel_schema, select, senders, unwrap, wrap
 
-RANGE_RECORDS = 2**19
+RANGE_RECORDS = 2**18
 # This bounds the collected sample to 200 MB, and the broadcast splitters to 8 MB.
 MAX_RANGES = 2**17
 _SAMPLES_PER_RANGE = 24
@@ -20,7 +21,8 @@ _SAMPLES_PER_RANGE = 24
 class Sorting(NamedTuple):
     """What to sort: at most `size` records with `fields`, which `records_of` makes of each row.
 
-    `keys_of` turns any collection of records into numbers that sort as those records do.
+    `keys_of` turns any collection of records into numbers that sort as those records do. The ranges
+    are sorted in `waves`, so that only a share of the records is on disk at a time.
     """
 
     rows: DataFrame
@@ -28,37 +30,49 @@ class Sorting(NamedTuple):
     fields: Sequence[str]
     records_of: Callable[[dict], Records]
     keys_of: Callable[[Records], np.ndarray]
-
-    def map_ranges(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call `function` with the parcels of each range. Equal records share their range."""
-        _, _, fields, records_of, keys_of = self
-        shared = self.rows.sparkSession.sparkContext.broadcast(self._splitters())
-
-        def route(row: dict) -> pa.Table:
+    waves: int = 1
+
+    def map_ranges(
+        self,
+        function: Callable[[pa.Table], pa.Table],
+        schema: str,
+        store: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Store what `function` makes of the parcels of each range. Equal records share a range."""
+        rows, _, fields, records_of, keys_of, waves = self
+        shared = rows.sparkSession.sparkContext.broadcast(self._splitters())
+
+        def route(wave: int, row: dict) -> pa.Table:
             splitters, records = shared.value, records_of(row)
             keys = keys_of({f: np.concatenate([splitters[f], records[f]]) for f in fields})
             borders, own = np.split(keys, [len(splitters[fields[0]])])
-            return wrap(row["block"], np.searchsorted(np.sort(borders), own), records)
+            addresses = np.searchsorted(np.sort(borders), own)
+            due = np.flatnonzero(addresses % waves == wave)
+            return wrap(row["block"], addresses[due], select(records, due))
+
+        def run(wave: int) -> DataFrame:
+            routed = map_rows(rows, partial(route, wave), parcel_schema(*fields))
+            return store(routed.groupBy("address").applyInArrow(function, schema))
 
-        routed = map_rows(self.rows, route, parcel_schema(*fields))
-        return routed.groupBy("address").applyInArrow(function, schema)
+        return reduce(DataFrame.union, map(run, range(waves)))
 
-    def ranks(self) -> DataFrame:
-        """Parcels that tell each block the `rank` of the record at each `place`.
+    def ranks(self, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stored parcels that tell each block the rank of the record at each `place`.
 
-        Ranks rise with the order and are equal for equal records, but have gaps.
+        Ranks rise with the order and are equal for equal records, but have gaps. A parcel's sender
+        is the first rank of its range, and its records count from there.
         """
-        _, size, fields, _, keys_of = self
+        _, size, fields, _, keys_of, _ = self
 
         def rank(parcels: pa.Table) -> pa.Table:
-            number, records = parcels["address"][0].as_py(), unwrap(parcels, *fields)
-            ranks = np.uint64(number * size) + dense_ranks(keys_of(records))
-            return wrap(number, senders(parcels), {"place": records["place"], "rank": ranks})
+            records = unwrap(parcels, *fields)
+            answers = {"place": records["place"], "rank": dense_ranks(keys_of(records))}
+            return wrap(parcels["address"][0].as_py() * size, senders(parcels), answers)
 
-        return self.map_ranges(rank, parcel_schema("place", "rank"))
+        return self.map_ranges(rank, parcel_schema("place", "rank"), store)
 
     def _splitters(self) -> Records:
-        rows, size, fields, records_of, keys_of = self
+        rows, size, fields, records_of, keys_of, _ = self
         cores = rows.sparkSession.sparkContext.defaultParallelism
         ranges = min(max(math.ceil(size / RANGE_RECORDS), cores), MAX_RANGES)
 
@@ -77,7 +91,7 @@ def ranks_by_place(parcels: pa.Table) -> np.ndarray:
     """The ranks that `Sorting.ranks` sent to a block whose places count from 0 without gaps."""
     answers = unwrap(parcels, "place", "rank")
     ranks = np.empty(len(answers["rank"]), np.uint64)
-    ranks[answers["place"].view(np.int64)] = answers["rank"]
+    ranks[answers["place"].view(np.int64)] = senders(parcels).view(np.uint64) + answers["rank"]
     return ranks
 
 

@@ -37,6 +37,8 @@ from tideline.sources.scratch import materialize
 _TRIPLE = ("first", "second", "third")
 # A suffix's two first symbols, and the ranks at its next positions that are 1 and 2 modulo 3.
 _SUFFIX = ("place", "first", "second", "rank_1", "rank_2")
+# Merges move the most and the widest records.
+_MERGE_WAVES = 2
 
 
 class _Level(NamedTuple):
@@ -74,9 +76,11 @@ def map_sorted_suffixes(
         records = unwrap(parcels, "place", *extra_fields) | {"block": senders(parcels)}
         return function(select(records, order) | {"stretch": stretch})
 
-    ranked = _with_sample_ranks(_Level(blocks.rows, _text_symbols, blocks.size, span=1), depth)
-    merge = Sorting(ranked, blocks.size, (*_SUFFIX, *extra_fields), suffixes, _merge_positions)
-    return merge.map_ranges(in_order, schema)
+    with workspace(blocks.rows.sparkSession) as keep:
+        ranked = _with_sample_ranks(_Level(blocks.rows, _text_symbols, blocks.size, span=1), depth)
+        fields = (*_SUFFIX, *extra_fields)
+        merge = Sorting(ranked, blocks.size, fields, suffixes, _merge_positions, _MERGE_WAVES)
+        return merge.map_ranges(in_order, schema, keep)
 
 
 def _with_sample_ranks(level: _Level, depth: int) -> DataFrame:
@@ -86,7 +90,8 @@ def _with_sample_ranks(level: _Level, depth: int) -> DataFrame:
         return block.append_column("ranks", pa.array([numbers_to_bytes(ranks_by_place(parcels))]))
 
     with workspace(level.rows.sparkSession) as keep:
-        ranks = _suffix_sorting(_name_triples(level), depth).ranks()
+        with workspace(level.rows.sparkSession) as keep_ranks:
+            ranks = _suffix_sorting(_name_triples(level), depth).ranks(keep_ranks)
         return keep(deliver(level.rows, ranks, attach, "block long, payload binary, ranks binary"))
 
 
@@ -112,7 +117,7 @@ def _name_triples(level: _Level) -> _Level:
         names = ranks_by_place(parcels)[local_names(block["payload"][0].as_py())[1]]
         return pa.table({"block": block["block"], "payload": [numbers_to_bytes(names)]})
 
-    names = _lexical_sorting(rows, reduced_size, _TRIPLE, distinct_triples).ranks()
+    names = _lexical_sorting(rows, reduced_size, _TRIPLE, distinct_triples).ranks(materialize)
     reduced = materialize(deliver(rows, names, rename, "block long, payload binary"))
     return _Level(reduced, numbers_from_bytes, reduced_size, 3 * span)
 
@@ -135,7 +140,8 @@ def _suffix_sorting(level: _Level, depth: int) -> Sorting:
 
     if 3 * span >= depth:
         return _lexical_sorting(rows, size, (*deciding, "lot"), beginnings)
-    return Sorting(_with_sample_ranks(level, depth), size, _SUFFIX, suffixes, _merge_positions)
+    ranked = _with_sample_ranks(level, depth)
+    return Sorting(ranked, size, _SUFFIX, suffixes, _merge_positions, _MERGE_WAVES)
 
 
 def _lexical_sorting(
