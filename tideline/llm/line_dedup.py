@@ -5,6 +5,7 @@ signature are candidates, the exact Jaccard similarity of their shingles decides
 gathers the links into components, of which one line stays.
 """
 
+import math
 import random
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ from tideline.sources.scratch import materialize
 
 # In UTF-32 a character is found by its number, without walking the line.
 _CHAR_BYTES = 4
-# One row of the signature's aggregation carries this many shingles, which share its overhead.
-_SHINGLES_PER_ROW = 8
+# Shingles are hashed in generated code, which array functions aren't, and share a row's overhead.
+_HASHES = [f"hash_{number}" for number in range(8)]
 _PARITY_WORDS = 16
 
 
@@ -50,7 +51,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     and there the first. Lines of white space alone always stay. A null text stays null, and a text
     that loses all lines becomes empty. Rows equal in `doc_id` and `text` are one document and all
     get its result. Other columns pass through, but for one named `n_removed`. Lines of any length
-    are compared whole, and a tie with the threshold links. Equal lines are known by a 64-bit hash.
+    are compared whole, and a tie with the threshold links. Lines and shingles are identified by
+    64-bit hashes.
     """
     with workspace(docs.sparkSession) as keep:
         removals = keep(_removals(_lines(docs), similarity))
@@ -106,33 +108,32 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, its `copies` and the `buckets` of its signature's bands."""
-    start, width = F.col("start"), _CHAR_BYTES * similarity.shingle_chars
-    last = F.greatest(F.length("chars") - width + 1, F.lit(1))
-    starts = [F.least(start + _CHAR_BYTES * n, last) for n in range(_SHINGLES_PER_ROW)]
-    hashes = {
-        f"hash_{n}": F.shiftrightunsigned(F.xxhash64(F.substring("chars", at, width)), 33)
-        for n, at in enumerate(starts)
-    }
-    # Multiplying by an odd number permutes the 32-bit numbers.
-    seeded = random.Random(0)
-
-    def min_hash() -> Column:
-        factor = seeded.getrandbits(32) | 1
-        permuted = ", ".join(f"{name} * {factor}L & {2**32 - 1}L" for name in hashes)
-        return F.expr(f"min(least({permuted}))")
+    """For each distinct line, its `copies` and the `buckets` of its signature's bands.
+
+    Each permutation of the shingles' hashes is a rotation and then an exclusive or. The rows of a
+    band rotate different bits to the front, which makes them independent.
+    """
+    seeded, turns = random.Random(0), range(0, 64, math.ceil(64 / similarity.band_rows))
+    rotated = [
+        f"shiftleft({name}, {turn}) | shiftrightunsigned({name}, {-turn}) AS {name}_{turn}"
+        for name in _HASHES
+        for turn in turns
+    ]
+
+    def min_hash(band: int, turn: int) -> Column:
+        # The masks of the bands are spread evenly, so that they tend to pick different shingles.
+        mask = (band * 2**64 + seeded.getrandbits(64)) // similarity.bands - 2**63
+        return F.expr(f"min(least({', '.join(f'{name}_{turn} ^ {mask}L' for name in _HASHES)}))")
 
     buckets = [
-        F.xxhash64(F.lit(band), *[min_hash() for _ in range(similarity.band_rows)])
+        F.xxhash64(F.lit(band), *[min_hash(band, turn) for turn in turns])
         for band in range(similarity.bands)
     ]
-    row_starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
     return (
-        lines.select("node", evaluated_once(F.encode("line", "UTF-32")).alias("chars"))
-        .withColumn("start", F.explode(row_starts))
-        .withColumns(hashes)
+        _with_shingle_hashes(lines.select("node", "line"), similarity)
+        .selectExpr("node", "start", *rotated)
         .groupBy("node")
-        .agg(F.count_if(start == 1).alias("copies"), F.array(*buckets).alias("buckets"))
+        .agg(F.expr("count_if(start = 1) AS copies"), F.array(*buckets).alias("buckets"))
     )
 
 
@@ -158,9 +159,11 @@ def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> U
         return differ_little(fewest, a["size"] + b["size"])
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both, sizes = with_both(pairs, sized, "line", "size"), F.col("a_size") + F.col("b_size")
-        union = F.array_union(_shingles("a_line", similarity), _shingles("b_line", similarity))
-        return both.where(differ_little(2 * F.size(union) - sizes, sizes)).select("a", "b")
+        both = with_both(pairs, sized, "line", "size").selectExpr(
+            "a", "b", "a_size + b_size AS sizes", "explode(array(a_line, b_line)) AS line"
+        )
+        unions, sizes = _shingle_sets(both, similarity), F.col("sizes")
+        return unions.where(differ_little(2 * F.size("shingles") - sizes, sizes)).select("a", "b")
 
     described = materialize(members.join(sketches, "node").select("group", "node", traits))
     return link_groups(described, may_link, verify)
@@ -172,16 +175,37 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Shared shingles cancel, so two sets differ in at least as many shingles as their parities differ
     in bits. That turns most near misses away for certain, without a look at their texts.
     """
-    shingles = F.explode(F.array_distinct(_shingles("line", similarity))).alias("shingle")
+    word = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word"
     words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
     return (
-        texts.select("node", shingles)
-        .withColumn("slot", F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS))
-        .selectExpr("node", "shiftright(slot, 6) AS word", "shiftleft(1L, slot & 63) AS bit")
+        _shingle_sets(texts, similarity)
+        .select("node", F.explode("shingles").alias("shingle"))
+        .selectExpr("node", word, "shiftleft(1L, int(shingle & 63)) AS bit")
         .groupBy("node")
         .agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
     )
 
 
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{similarity.shingle_chars}}}|\A.+))"))
+def _shingle_sets(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct `shingles` of each `line`, or of all lines whose other columns are equal."""
+    keys = rows.drop("line").columns
+    # Dealing the lines out first means that their shingles, eight times as large, needn't move.
+    hashed = _with_shingle_hashes(rows.repartition(*keys), similarity)
+    shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
+    return hashed.groupBy(*keys).agg(shingles.alias("shingles"))
+
+
+def _with_shingle_hashes(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Rows of `_HASHES` for all shingles of `line`. The last row repeats the last shingle."""
+    width = _CHAR_BYTES * similarity.shingle_chars
+    last = f"greatest(length(chars) - {width} + 1, 1)"
+    hashes = [
+        f"xxhash64(substring(chars, least(start + {_CHAR_BYTES * n}, last), {width})) AS {name}"
+        for n, name in enumerate(_HASHES)
+    ]
+    return (
+        rows.withColumn("chars", evaluated_once(F.encode("line", "UTF-32")))
+        .withColumn("last", F.expr(last))
+        .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * len(_HASHES)}))"))
+        .selectExpr("*", *hashes)
+    )
