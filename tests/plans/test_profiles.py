@@ -108,7 +108,7 @@ def test_segment_counts_follow_every_batch(spark, tmp_path, folder):
 
 def test_exported_messages_parse_back_and_faulty_profiles_are_held(spark, tmp_path, folder):
     # Half past two doesn't exist on that day in the session's time zone.
-    sound = json.loads(payload("zoë 😀", first_name="", last_name=' "O\\Neil"\n\x00'))
+    sound = json.loads(payload("zoë 😀", email="Z@x", first_name="", last_name=' "O\\Neil"\n\x00'))
     sound["last_login"] = datetime(2025, 3, 9, 2, 30, 0, 1, timezone.utc)
     sound["registration_date"] = date(987, 6, 5)
     faulty = {**sound, "user_id": "bo", "email": "b o@x", "last_login": None, "preferences": None}

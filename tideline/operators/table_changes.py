@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline import schemas
+from tideline import schemas, settings
 from tideline.functions.columns import is_true
 from tideline.operators import cdc
 from tideline.operators.cdc import SEQUENCE, TIE
@@ -125,7 +125,8 @@ def _possible_ends(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     younger. Halving the versions again and again splits these into a logarithmic number of groups:
     at each level, the sequences of an upper half look both ways for the nearest of the lower half.
     """
-    first, last = events.where(F.col(VERSION) > EARLIER).agg(F.min(VERSION), F.max(VERSION)).first()
+    new_version = F.nullif(VERSION, F.lit(EARLIER))
+    size, first, last = events.agg(F.count("*"), F.min(new_version), F.max(new_version)).first()
     first, last = first or 0, last or 0
     levels = (last - first + 1).bit_length()
     age = f"(greatest({VERSION}, {first - 1}L) - {first - 1}L)"
@@ -137,7 +138,9 @@ def _possible_ends(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("_group", F.expr(f"shiftright({age}, _level)"))
     )
     candidate = nearest(F.when(is_lowest | ~is_upper, own))
-    timeline = Timeline.of(grouped, [*keys, "_level", "_group"], [SEQUENCE, VERSION])
+    # No group is larger than `events`, however many levels there are.
+    lay_out = Timeline.of if size > settings.small_input_rows(events.sparkSession) else Timeline
+    timeline = lay_out(grouped, [*keys, "_level", "_group"], [SEQUENCE, VERSION])
     found = timeline.look_back(_before=candidate).look_ahead(_after=candidate).rows
     pairs = F.stack(F.lit(2), "_before", own, own, "_after").alias("opening", "closing")
     opening, closing = F.col("opening"), F.col("closing")

@@ -4,8 +4,8 @@ Both store events (see `operators.cdc`) and write only those that a batch change
 the table that users expect, without tombstones and bookkeeping.
 
 A table that is given `version_by`, the column with each change's commit, keeps a change `feed` of
-its own. It must then get whole commits, in their order. The feed is written first, so that a
-replay after a stop in between finds the table as the feed found it.
+its own. It must then get whole commits, in their order. The feed is written before the table
+shows the change, so a replay after a stop in between finds the table as the feed found it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline import schemas
+from tideline.concurrency import run_together
 from tideline.functions.columns import literals, same_keys
 from tideline.operators import cdc
 from tideline.operators.cdc import NEXT_SEQUENCE, OPERATION, SEQUENCE, TIE, ChangeRules
@@ -160,15 +161,21 @@ class Scd2Table:
             stored = no_rows(changes.sparkSession, self.closed.schema)
         else:
             stored = self._within_reach(events)
-        if self.version_by:
-            together = events.unionByName(_as_earlier(stored.drop(NEXT_SEQUENCE)))
-            self.feed.append(scd2_changes(together, keys), write_id)
 
         marked = stored.withColumn("_stored", F.struct(NEXT_SEQUENCE)).drop(NEXT_SEQUENCE)
         together = stack(marked, events)
         is_changed = f"_stored IS NULL OR NOT _stored.{NEXT_SEQUENCE} <=> {NEXT_SEQUENCE}"
-        closed = cdc.link_events(together, keys).where(f"{NEXT_SEQUENCE} IS NOT NULL")
-        self.closed.upsert(closed.where(is_changed), write_id)
+
+        def write_feed() -> None:
+            dated = events.unionByName(_as_earlier(stored.drop(NEXT_SEQUENCE)))
+            self.feed.append(scd2_changes(dated, keys), write_id)
+
+        def write_closed() -> None:
+            closed = cdc.link_events(together, keys).where(f"{NEXT_SEQUENCE} IS NOT NULL")
+            self.closed.upsert(closed.where(is_changed), write_id)
+
+        writes = [write_feed, write_closed] if self.version_by else [write_closed]
+        run_together(changes.sparkSession, writes)
         self.latest.upsert(cdc.last_events(together, keys).where("_stored IS NULL"), write_id)
 
     def _closed_events(self) -> DataFrame:
