@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Ragged, from_binary, in_slices
 from tideline.llm.text_stats import base_counts, main_scripts
-from tideline.llm.vocabularies import PieceVocabulary, RankVocabulary, TextEncoder, read_vocabulary
+from tideline.llm.vocabularies import PieceVocabulary, RankVocabulary, TextEncoder, share_encoder
 from tideline.llm.words import find_words
 from tideline.operators.skew import Lookup
 from tideline.sources.scratch import materialize
@@ -30,7 +30,7 @@ _MEASURED = """
 """
 # Entropy is given as a share of the most that a text's tokens allow, up to this many.
 _ENTROPY_TOKENS = 256
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -89,17 +89,12 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -
 
     All are 0 for a text that is null or has no word. Other columns are ignored.
     """
-    files = [(name.endswith(".tiktoken"), read_vocabulary(name)) for name in vocabularies]
-    shared = docs.sparkSession.sparkContext.broadcast(files)
+    kinds = [RankVocabulary if v.endswith(".tiktoken") else PieceVocabulary for v in vocabularies]
+    encoders = [share_encoder(docs.sparkSession, *file) for file in zip(vocabularies, kinds)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = None
         for batch in in_slices(batches, max_bytes=_SLICE_BYTES):
-            encoders = encoders or [
-                TextEncoder(RankVocabulary(content) if has_ranks else PieceVocabulary(content))
-                for has_ranks, content in shared.value
-            ]
-            yield _measure(batch, encoders)
+            yield _measure(batch, [encoder() for encoder in encoders])
 
     types = {"doc_id": "long", "lang": "string", "text": "binary"}
     return docs.select(*[F.col(c).cast(t) for c, t in types.items()]).mapInArrow(measure, _MEASURED)

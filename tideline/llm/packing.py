@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Ragged, from_binary, in_slices, offsets_of, ranges
 from tideline.llm.bin_completion import pack_sizes
-from tideline.llm.vocabularies import TextEncoder, WordVocabulary, read_vocabulary
+from tideline.llm.vocabularies import WordVocabulary, share_encoder
 from tideline.llm.words import find_words
 from tideline.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -30,14 +30,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     `tokenizer` names a `tokenizers` file that drops white space. Every row is a document, also one
     with a null or repeated id. A null or empty text is the end id alone. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    encoder = share_encoder(docs.sparkSession, tokenizer, WordVocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in in_slices(batches, max_bytes=_SLICE_BYTES):
-            encoder = encoder or TextEncoder(WordVocabulary(shared.value))
             words = find_words(from_binary(batch["text"]))
-            ids = encoder.encode(words.dictionary(), words.offsets)
+            ids = encoder().encode(words.dictionary(), words.offsets)
             yield _cut(batch["doc_id"], ids, capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))

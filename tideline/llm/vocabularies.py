@@ -2,16 +2,18 @@
 
 import base64
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, islice
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+from pyspark.sql import SparkSession
 
 from tideline.llm.arrays import Ragged, from_binary, offsets_of
 
@@ -45,9 +47,10 @@ class WordVocabulary:
 
     def encode(self, words: Sequence[str]) -> Ragged:
         """A row of ids for each word."""
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words) + 1))
-        return Ragged(np.array(encoded.ids, ID_TYPE), offsets)
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.array([start for start, _ in encoded.offsets], np.int64)
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        return Ragged(np.array(encoded.ids, ID_TYPE), np.searchsorted(token_starts, word_starts))
 
 
 class PieceVocabulary:
@@ -81,30 +84,51 @@ class RankVocabulary:
 
 
 class TextEncoder:
-    """Encodes batches of texts, remembering the first `cache_words` words that it meets."""
+    """Encodes batches of texts, and remembers the words that it meets up to `cache_bytes`."""
 
-    def __init__(self, vocabulary: Vocabulary, cache_words: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, cache_bytes: int = 64 * 2**20):
         self.vocabulary = vocabulary
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_words = cache_words
+        self._cache_bytes = cache_bytes
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, words: pa.DictionaryArray, text_offsets: np.ndarray) -> Ragged:
         """A row of ids for each text, given all words in order and where each text's begin."""
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._cache.get, distinct))
-        new_words = [word for word, ids in zip(distinct, known) if ids is None]
-        new_ids = self._encode_new(new_words)
-        self._cache.update(islice(zip(new_words, new_ids), self._cache_words - len(self._cache)))
-        unread = iter(new_ids)
-        by_word = pa.array([next(unread) if ids is None else ids for ids in known], pa.binary())
-        in_order = from_binary(by_word.take(words.indices), ID_TYPE)
+        in_order = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return Ragged(in_order.values, in_order.offsets[text_offsets])
 
-    def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        encoded, unread = [], (word.decode(errors="replace") for word in words)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # Looking the cache up in the batch, not the reverse, builds the smaller hash table.
+        matches = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        new_words = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, *self._encode_new(new_words)])
+        if self._words.nbytes + self._ids.nbytes < self._cache_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(slots)
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+        unread = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
         while some := list(islice(unread, _WORDS_PER_CALL)):
-            encoded.extend(self.vocabulary.encode(some).to_binary().to_numpy(zero_copy_only=False))
-        return encoded
+            yield self.vocabulary.encode(some).to_binary()
+
+
+def share_encoder(
+    spark: SparkSession, path: str, kind: Callable[[bytes], Vocabulary]
+) -> Callable[[], TextEncoder]:
+    """Send a vocabulary file to the executors. In a task, the function returned gives its encoder.
+
+    A worker keeps a broadcast value from task to task, and with it the encoder and its cache.
+    """
+    shared = spark.sparkContext.broadcast({"content": read_vocabulary(path)})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(kind(shared.value["content"]))
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def read_vocabulary(path: str) -> bytes:
