@@ -40,6 +40,10 @@ class JsonDocuments:
         """Whether there is an object at `path`."""
         return F.expr(f"{_get(path, 'struct<>')} IS NOT NULL")
 
+    def is_string(self, path: str) -> Column:
+        """Whether there is a string at `path`."""
+        return F.expr(f"{_get(path, 'binary')} IS NOT NULL")
+
     def has(self, path: str) -> Column:
         """Whether the member exists, even if it is JSON null."""
         return F.expr(f"{_get(path, 'variant')} IS NOT NULL")

@@ -57,7 +57,8 @@ def parse_changes(feed: DataFrame) -> DataFrame:
     """
     documents = JsonDocuments(feed, "value_str")
     typed = {
-        "last_login": parse_iso_time("last_login"),
+        # As text, a number such as 20250301 would spell a day.
+        "last_login": F.when(documents.is_string("last_login"), parse_iso_time("last_login")),
         "registration_date": parse_date("registration_date"),
     }
     rows = documents.with_texts(schemas.PAYLOAD, "sent").select("*", "sent.*").withColumns(typed)
