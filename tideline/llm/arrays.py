@@ -92,6 +92,12 @@ def in_slices(
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on beside its executor's later work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

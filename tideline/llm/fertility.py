@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Ragged, from_binary, in_slices
+from tideline.llm.arrays import Ragged, from_binary, in_slices, release_memory
 from tideline.llm.text_stats import base_counts, main_scripts
 from tideline.llm.vocabularies import PieceVocabulary, RankVocabulary, TextEncoder, share_encoder
 from tideline.llm.words import find_words
@@ -30,7 +30,7 @@ _MEASURED = """
 """
 # Entropy is given as a share of the most that a text's tokens allow, up to this many.
 _ENTROPY_TOKENS = 256
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, max_bytes=_SLICE_BYTES):
             yield _measure(batch, [encoder() for encoder in encoders])
+            release_memory()
 
     types = {"doc_id": "long", "lang": "string", "text": "binary"}
     return docs.select(*[F.col(c).cast(t) for c, t in types.items()]).mapInArrow(measure, _MEASURED)

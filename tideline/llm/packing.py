@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Ragged, from_binary, in_slices, offsets_of, ranges
+from tideline.llm.arrays import Ragged, from_binary, in_slices, offsets_of, ranges, release_memory
 from tideline.llm.bin_completion import pack_sizes
 from tideline.llm.vocabularies import WordVocabulary, share_encoder
 from tideline.llm.words import find_words
 from tideline.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 3 * 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -37,6 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
             words = find_words(from_binary(batch["text"]))
             ids = encoder().encode(words.dictionary(), words.offsets)
             yield _cut(batch["doc_id"], ids, capacity, end_id)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return texts.mapInArrow(tokenize, _PIECES)

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Ragged, SparseTable, from_binary, in_slices, offsets_of, ranges
+from tideline.llm.arrays import (
+    Ragged,
+    SparseTable,
+    from_binary,
+    in_slices,
+    offsets_of,
+    ranges,
+    release_memory,
+)
 from tideline.llm.ftrl import Ftrl
 from tideline.llm.hashing import chain, span_hashes
 from tideline.llm.words import find_words, gram_hashes, is_between
@@ -63,6 +71,7 @@ class ToxicityModel(NamedTuple):
             for texts in columns:
                 scores = [_probabilities(vectors, table) for vectors in _vectors_in_slices(texts)]
                 yield pa.array(np.concatenate(scores) * (len(features) > 0))
+            release_memory()
 
         return toxicity(F.make_valid_utf8(text))
 
