@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.llm.corpus import components, documents, edited, in_order, overlap_by, prose
-from tests.rows import values
+from tests.rows import frame, values
+from tideline.llm import line_dedup
 from tideline.llm.line_dedup import LineSimilarity, dedup_lines
 
 WIDTH = LineSimilarity().shingle_chars
@@ -62,5 +63,13 @@ def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
 
-def test_the_default_bands_have_the_stated_recall():
-    assert LineSimilarity().recall(0.8) > 0.99 and LineSimilarity().recall(0.9) > 0.9999
+@pytest.mark.parametrize("shingles", [20, 300])
+def test_the_bands_find_pairs_at_the_threshold_as_often_as_stated(spark, shingles):
+    similarity, pairs = LineSimilarity(), 2_000
+    lines = [prose(n, shingles)[: shingles + WIDTH - 1] for n in range(pairs)]
+    lines += [line[: -shingles // 5] for line in lines]
+    rows = frame(spark, "node long, line string", enumerate(lines))
+    buckets = dict(values(line_dedup._band_keys(rows, similarity), "node", "buckets"))
+    found = sum(not set(buckets[n]).isdisjoint(buckets[n + pairs]) for n in range(pairs))
+    assert found / pairs == pytest.approx(similarity.recall(0.8), abs=0.01)
+    assert similarity.recall(0.8) > 0.99 and similarity.recall(0.9) > 0.9999

@@ -22,7 +22,7 @@ from tideline.sources.scratch import materialize
 # In UTF-32 a character is found by its number, without walking the line.
 _CHAR_BYTES = 4
 # Shingles are hashed in generated code, which array functions aren't, and share a row's overhead.
-_HASHES = [f"hash_{number}" for number in range(8)]
+_HASHES = [f"hash_{number}" for number in range(12)]
 _PARITY_WORDS = 16
 
 
@@ -138,35 +138,41 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The `node` and `copies` of each line in each `group`, a bucket that has several."""
+    """The `node` and `copies` of each line in each `group`, a bucket with a `count` above one."""
     entries = signed.select(F.explode("buckets").alias("group"), "node", "copies")
-    shared = materialize(entries.groupBy("group").count().where("count > 1").select("group"))
+    shared = materialize(entries.groupBy("group").count().where("count > 1"))
     return entries.join(shared.hint("shuffle_hash"), "group")
 
 
 def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> UnionFind:
-    """Unite the similar lines of each bucket. The most copied line makes the best centre."""
-    percent, sketches = similarity.min_percent, materialize(_sketches(texts, similarity))
-    traits = F.struct((-F.col("copies")).alias("rarity"), "size", "parities").alias("traits")
-    sized = materialize(texts.join(sketches.select("node", "size"), "node"))
+    """Unite the similar lines of each bucket.
 
-    def differ_little(differences: Column, sizes: Column) -> Column:
-        return (100 + percent) * differences <= (100 - percent) * sizes
+    Most buckets are a single pair. Only the lines of larger ones are worth sketching, and there the
+    most copied line makes the best centre.
+    """
+    percent = similarity.min_percent
 
     def may_link(a: Column, b: Column) -> Column:
         words = (a["parities"][n].bitwiseXOR(b["parities"][n]) for n in range(_PARITY_WORDS))
-        fewest = F.greatest(sum(map(F.bit_count, words)), F.abs(a["size"] - b["size"]))
-        return differ_little(fewest, a["size"] + b["size"])
+        differences = F.greatest(sum(map(F.bit_count, words)), F.abs(a["size"] - b["size"]))
+        return (100 + percent) * differences <= (100 - percent) * (a["size"] + b["size"])
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = with_both(pairs, sized, "line", "size").selectExpr(
-            "a", "b", "a_size + b_size AS sizes", "explode(array(a_line, b_line)) AS line"
-        )
-        unions, sizes = _shingle_sets(both, similarity), F.col("sizes")
-        return unions.where(differ_little(2 * F.size("shingles") - sizes, sizes)).select("a", "b")
-
-    described = materialize(members.join(sketches, "node").select("group", "node", traits))
-    return link_groups(described, may_link, verify)
+        ends = "stack(2, true, a_line, false, b_line) AS (is_a, line)"
+        lines = with_both(pairs, texts, "line").selectExpr("a", "b", ends).repartition("a", "b")
+        sets = _with_shingle_hashes(lines, similarity).groupBy("a", "b")
+        sets = sets.agg(_shingle_set("is_a").alias("x"), _shingle_set("NOT is_a").alias("y"))
+        # The union is both sizes less the intersection.
+        shared, sizes = "size(array_intersect(x, y))", "(size(x) + size(y))"
+        return sets.where(f"{100 + percent}L * {shared} >= {percent}L * {sizes}").select("a", "b")
+
+    ends = F.min("node").alias("a"), F.max("node").alias("b")
+    couples = members.where("count = 2").groupBy("group").agg(*ends).drop("group")
+    crowds = members.where("count > 2")
+    crowded = texts.join(crowds.select("node").distinct(), "node")
+    traits = F.struct((-F.col("copies")).alias("rarity"), "size", "parities").alias("traits")
+    described = crowds.join(_sketches(crowded, similarity), "node").select("group", "node", traits)
+    return link_groups(materialize(described), may_link, verify, couples)
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -176,23 +182,22 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     in bits. That turns most near misses away for certain, without a look at their texts.
     """
     word = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word"
-    words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
+    words = [F.expr(f"bit_xor(bit) FILTER (WHERE word = {n})") for n in range(_PARITY_WORDS)]
     return (
-        _shingle_sets(texts, similarity)
-        .select("node", F.explode("shingles").alias("shingle"))
+        _with_shingle_hashes(texts.repartition("node"), similarity)
+        .groupBy("node")
+        .agg(_shingle_set().alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
         .selectExpr("node", word, "shiftleft(1L, int(shingle & 63)) AS bit")
         .groupBy("node")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
+        .agg(F.count("*").alias("size"), F.array(*map(F.zeroifnull, words)).alias("parities"))
     )
 
 
-def _shingle_sets(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct `shingles` of each `line`, or of all lines whose other columns are equal."""
-    keys = rows.drop("line").columns
-    # Dealing the lines out first means that their shingles, eight times as large, needn't move.
-    hashed = _with_shingle_hashes(rows.repartition(*keys), similarity)
-    shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
-    return hashed.groupBy(*keys).agg(shingles.alias("shingles"))
+def _shingle_set(condition: str = "true") -> Column:
+    """Gathers distinct `_HASHES`. Deal the lines out first, as these are eight times larger."""
+    rows = f"collect_list(array({', '.join(_HASHES)})) FILTER (WHERE {condition})"
+    return F.expr(f"array_distinct(flatten({rows}))")
 
 
 def _with_shingle_hashes(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -26,15 +26,18 @@ def link_groups(
     members: DataFrame,
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
+    couples: DataFrame | None = None,
 ) -> UnionFind:
     """Unite the similar nodes among the stored `members` (`group`, `node`, `traits`).
 
     The member with the least `traits` is its group's centre. `may_link` is a cheap test on two
     members' traits that a similar pair passes in at least one group. `verify` keeps the similar
-    ones among pairs of nodes (`a`, `b`), and is given no pair twice.
+    ones among pairs of nodes (`a`, `b`), and is given no pair twice. Groups of two may be passed
+    as `couples` (`a` below `b`) instead.
     """
     sets = UnionFind(members.sparkSession)
-    compared = materialize(_node_pairs(_with_centres(members), may_link))
+    pairs = _node_pairs(_with_centres(members), may_link)
+    compared = materialize(pairs if couples is None else pairs.union(couples).distinct())
     sets.union(verify(compared))
     quota = _FIRST_QUOTA
     while True:
