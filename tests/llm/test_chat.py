@@ -49,12 +49,43 @@ def test_a_very_long_turn_and_no_turns(spark):
     assert rotate(spark, []).isEmpty()
 
 
+def test_many_turns_stay_in_one_example_with_their_prompt(spark):
+    turns = [(1, n, "ann" if n % 2 else "bo", str(n)) for n in range(1, 5_001)]
+    examples = rotate(spark, [(1, 0, "system", "Be kind"), *turns]).orderBy("assistant").collect()
+    assert [(e.assistant, e.part, e.n_turns) for e in examples] == [
+        (name, 0, 5_001) for name in ("ann", "bo")
+    ]
+    assert examples[1].text.startswith("<s>system\nBe kind<e>\n<s>user name=ann\n1<e>\n")
+    assert trained_on(examples[1]) == [f"{n}<e>" for n in range(2, 5_001, 2)]
+
+
+def test_each_participant_s_parts_join_into_the_whole_dialogue(strained):
+    # Made up for the test: two who speak only at one end, and stretches without any participant.
+    said = [("system", "Be kind"), ("ann", "Olá"), *[("bo", "🙂" * 9)] * 5, ("bo", "la " * 200)]
+    said += [*[("system", "Go on")] * 12, *[(None, "Hm")] * 12, ("cy", "Yo"), ("cy", "Bye")]
+    turns = [(1, n, *turn) for n, turn in enumerate(said)]
+    other = [(0, n, "di", "Hey") for n in range(9)]
+    examples = rotate(strained, other + turns, max_bytes=100).where("conv_id = 1").collect()
+    assert {example.assistant for example in examples} == {"ann", "bo", "cy"}
+    for name in ("ann", "bo", "cy"):
+        parts = sorted((e for e in examples if e.assistant == name), key=lambda e: e.part)
+        roles = {name: "assistant", "system": "system", None: "user name=unknown"}
+        whole = [f"<s>{roles.get(who, f'user name={who}')}\n{text}<e>\n" for who, text in said]
+        assert len(parts) > 5 and [part.part for part in parts] == list(range(len(parts)))
+        assert "".join(part.text for part in parts) == "".join(whole)
+        own = [f"{text}<e>" for who, text in said if who == name]
+        assert [content for part in parts for content in trained_on(part)] == own
+
+
 def test_a_huge_conversation_is_cut_into_parts_that_spread_over_tasks(wide):
-    huge = [(None, n // 3, f"speaker {n % 3}", str(n)) for n in range(900)]
-    examples = rotate(wide, huge + huge[:50] + [(1, 0, "ann", "short")], max_turns=6)
+    huge = [(None, n // 3, f"speaker {n % 3}", f"{n:03}") for n in range(900)]
+    six_turns = 6 * len("<s>user name=speaker 0\n000<e>\n")
+    examples = rotate(wide, huge + huge[:50] + [(1, 0, "ann", "short")], max_bytes=six_turns)
     parts = examples.where("conv_id IS NULL").collect()
     assert {(part.part, part.assistant, *trained_on(part)) for part in parts} == {
-        (n // 6, f"speaker {n % 3}", f"{n}<e>", f"{n + 3}<e>") for n in range(900) if n % 6 < 3
+        (n // 6, f"speaker {n % 3}", f"{n:03}<e>", f"{n + 3:03}<e>")
+        for n in range(900)
+        if n % 6 < 3
     }
     assert largest_partition(examples) < len(parts) / 5
 

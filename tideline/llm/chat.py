@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once
-from tideline.operators.numbering import number_rows
+from tideline.operators.numbering import with_running_total
 from tideline.operators.skew import Lookup
 
 UNKNOWN_SPEAKER = "unknown"
+# A task holds up to 128 parts while it gathers them, and 100 more while it writes Parquet.
+MAX_PART_BYTES = 2 * 2**20
+
+_PART = ["conversation", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -26,47 +30,56 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
+    def header(self, role: Column) -> Column:
+        """All that precedes the content of a message."""
+        return F.concat(F.lit(self.start), role, F.lit("\n"))
+
 
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     system_speakers: Sequence[str] = ("system",),
-    max_turns: int = 64,
+    max_bytes: int = MAX_PART_BYTES,
     template: ChatTemplate = ChatTemplate(),
 ) -> DataFrame:
     """Render every conversation of `turns` (`conv_id`, `turn`, `speaker`, `text`) per participant.
 
     In a participant's example their own turns are the assistant's, and everyone else is a named
-    user. System speakers stay system and get no example. A conversation of more than `max_turns`
-    turns is cut into consecutive parts of that many, each rendered for those who speak in it, so
-    that no row or task has to hold a huge one.
+    user. System speakers stay system and get no example. An example is one row, unless the
+    conversation is too large for that: then a part holds the turns that begin in the same
+    `max_bytes` of it, as rendered without an assistant. Every participant gets every part, also
+    those in which they are silent, and their parts in order join into exactly their whole example.
 
-    Gives `conv_id`, `part` (from 0), `assistant` (the participant), `n_turns`, `text` and
-    `loss_spans`: the `start` and `stop`, in characters from 0, of the assistant's contents with
-    their end markers. Nothing else is to be trained on.
+    Gives `conv_id`, `part` (from 0), `assistant` (the participant), and the part's `n_turns`,
+    `text` and `loss_spans`: the `start` and `stop`, in characters from 0, of the assistant's
+    contents with their end markers. Nothing else is to be trained on.
 
     Turns are ordered by number, nulls last, then by speaker and text; repeated rows count once. A
     null text is empty. A null speaker is the user "unknown", who gets no example. Rows without a
     `conv_id` form one conversation. Other columns are ignored, and no text is shortened.
     """
-    is_participant = ~F.col("message.speaker").isin(list(system_speakers))
-    dialogues = (
-        _in_parts(_messages(turns, speaker), max_turns)
-        .groupBy("conversation", "part")
-        .agg(
-            F.sort_array(F.collect_set("message")).alias("messages"),
-            F.collect_set(F.when(is_participant, F.col("message.speaker"))).alias("participants"),
-        )
-        .withColumn("assistant", F.explode("participants"))
-    )
-    rendered = F.transform("messages", lambda m: _render(m, system_speakers, template))
-    return dialogues.withColumn("rendered", evaluated_once(rendered)).select(
+    messages, who = _messages(turns, speaker), F.col("message.speaker")
+    rendered = _render(F.col("message"), system_speakers, template)
+    cut = _in_stretches(messages, F.octet_length(F.concat(*rendered)), max_bytes)
+    spoken = messages.where(who.isNotNull() & ~who.isin(list(system_speakers)))
+    participants = spoken.select("conversation", who.alias("assistant")).distinct()
+    # No turn begins in a stretch that a very long one covers, so the others are numbered anew.
+    part = F.row_number().over(Window.partitionBy("conversation").orderBy("stretch")) - 1
+    parts = cut.select(_PART).distinct().withColumn("part", part.cast("long"))
+    examples = _dialogues(cut, *rendered).join(parts.join(participants, "conversation"), _PART)
+    own_header = template.header(F.lit("assistant"))
+
+    def as_seen(message: Column) -> Column:
+        header = F.when(_is_own(message), own_header).otherwise(message["header"])
+        return F.concat(header, message["body"])
+
+    return examples.select(
         "conversation.conv_id",
         "part",
         "assistant",
-        F.size("rendered").alias("n_turns"),
-        F.array_join("rendered.text", "").alias("text"),
-        _loss_spans(F.col("rendered")).alias("loss_spans"),
+        F.size("messages").alias("n_turns"),
+        F.array_join(F.transform("messages", as_seen), "").alias("text"),
+        _loss_spans(F.col("messages"), own_header).alias("loss_spans"),
     )
 
 
@@ -81,44 +94,59 @@ def _messages(turns: DataFrame, speaker: str) -> DataFrame:
     return turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
 
 
-def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only long conversations are numbered, by a sort that spreads them over tasks."""
-    sizes = messages.groupBy("conversation").count()
-    long_ones = Lookup(sizes.where(F.col("count") > max_turns).drop("count"), ["conversation"])
-    short = long_ones.join_to(messages, "left_anti").withColumn("part", F.lit(0).cast("long"))
+def _in_stretches(messages: DataFrame, size: Column, max_bytes: int) -> DataFrame:
+    """Add the `stretch` of `max_bytes` in which each message begins.
+
+    Only large conversations are summed up, along a sort that spreads them over tasks.
+    """
+    sizes = messages.groupBy("conversation").agg(F.sum(size).alias("size"))
+    long_ones = Lookup(sizes.where(F.col("size") > max_bytes).drop("size"), ["conversation"])
+    # A plain constant would be folded out of some keys and not others, each costing a shuffle.
+    zero = evaluated_once(F.lit(0).cast("long"))
+    short = long_ones.join_to(messages, "left_anti").withColumn("stretch", zero)
     if long_ones.rows.isEmpty():
         return short
-    long = long_ones.join_to(messages, "left_semi").distinct()
-    numbered = number_rows(long, F.col("conversation"), F.col("message")).rows
-    firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
-    part = F.floor((F.col("position") - F.col("first")) / max_turns).alias("part")
-    cut = Lookup(firsts, ["conversation"]).join_to(numbered)
-    return short.unionByName(cut.select("conversation", "message", part))
-
-
-def _render(message: Column, system_speakers: Sequence[str], template: ChatTemplate) -> Column:
-    is_own = message["speaker"].eqNullSafe(F.col("assistant"))
+    long = long_ones.join_to(messages, "left_semi").distinct().withColumn("size", size)
+    summed = with_running_total(long, "end", F.col("size"), F.col("conversation"), F.col("message"))
+    placed = summed.withColumn("start", F.col("end") - F.col("size"))
+    firsts = placed.groupBy("conversation").agg(F.min("start").alias("first"))
+    stretch = F.expr(f"(start - first) DIV {max_bytes} AS stretch")
+    cut = Lookup(firsts, ["conversation"]).join_to(placed)
+    return short.unionByName(cut.select("conversation", "message", stretch))
+
+
+def _render(
+    message: Column, system_speakers: Sequence[str], template: ChatTemplate
+) -> tuple[Column, Column]:
+    """The header and the body of a message, as all but its speaker see it."""
     name = F.regexp_replace(F.coalesce(message["speaker"], F.lit(UNKNOWN_SPEAKER)), r"\R", " ")
-    role = (
-        F.when(is_own, "assistant")
-        .when(message["speaker"].isin(list(system_speakers)), "system")
-        .otherwise(F.concat(F.lit("user name="), template.defuse(name)))
+    user = F.concat(F.lit("user name="), template.defuse(name))
+    role = F.when(message["speaker"].isin(list(system_speakers)), "system").otherwise(user)
+    body = F.concat(template.defuse(message["text"]), F.lit(f"{template.end}\n"))
+    return template.header(role), body
+
+
+def _dialogues(cut: DataFrame, header: Column, body: Column) -> DataFrame:
+    """Each part's distinct `messages` in order, each with the character at which it would `end`."""
+    distinct = cut.repartition(*_PART).distinct().withColumns({"header": header, "body": body})
+    so_far = Window.partitionBy(_PART).orderBy("message").rowsBetween(Window.unboundedPreceding, 0)
+    message = F.struct("end", "message.speaker", "header", "body")
+    return (
+        distinct.withColumn("end", F.sum(F.length("header") + F.length("body")).over(so_far))
+        .groupBy(_PART)
+        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
-    header = F.concat(F.lit(template.start), role, F.lit("\n"))
-    text = F.concat(header, template.defuse(message["text"]), F.lit(f"{template.end}\n"))
-    return F.struct(text.alias("text"), F.when(is_own, F.length(header)).alias("loss_from"))
-
-
-def _loss_spans(rendered: Column) -> Column:
-    def add(so_far: Column, message: Column) -> Column:
-        end = so_far["length"] + F.length(message["text"])
-        start = so_far["length"] + message["loss_from"]
-        span = F.struct(start.alias("start"), (end - 1).alias("stop"))
-        spans = F.when(start.isNull(), so_far["spans"]).otherwise(
-            F.array_append(so_far["spans"], span)
-        )
-        return F.struct(end.alias("length"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-    nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    return F.aggregate(rendered, nothing, add)["spans"]
+
+
+def _is_own(message: Column) -> Column:
+    return message["speaker"].eqNullSafe(F.col("assistant"))
+
+
+def _loss_spans(messages: Column, own_header: Column) -> Column:
+    def span(message: Column, earlier: Column) -> Column:
+        # Each of the assistant's headers up to here moves the text by the same distance.
+        shift = (earlier + 1) * (F.length(own_header) - F.length(message["header"]))
+        end = (message["end"] + shift).cast("int")
+        return F.struct((end - F.length(message["body"])).alias("start"), (end - 1).alias("stop"))
+
+    return F.transform(F.filter(messages, _is_own), span)
