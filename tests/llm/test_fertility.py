@@ -81,3 +81,12 @@ def test_the_bands_spare_good_sample_documents_and_catch_bad_ones(spark, data_ro
     outcomes = Counter(values(judged.join(LABELS.read(spark, folder), "doc_id"), "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]
+
+
+def test_the_bands_catch_word_lists_symbol_spam_and_most_other_junk(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    judged = queries.quality_verdicts(spark, folder).where("NOT base_failed")
+    outcomes = Counter(values(judged.join(LABELS.read(spark, folder), "doc_id"), "quality", "kept"))
+    assert outcomes[1, False] <= 0.002 * (outcomes[1, False] + outcomes[1, True])
+    assert outcomes[0, False] >= 0.85 * (outcomes[0, False] + outcomes[0, True])
+    assert values(judged.where("doc_id IN (128, 138, 641)"), "kept") == [False] * 3

@@ -45,7 +45,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    fence: float = 3.0
+    fence: float = 1.5
     min_slack: float = 0.08
     min_fallback_slack: float = 0.03
     min_band_docs: int = 30
