@@ -59,6 +59,13 @@ def test_a_tie_with_the_threshold_links(spark):
     assert values(result.where("n_removed > 0"), "doc_id", "text") == [(2, "")]
 
 
+def test_short_boilerplate_that_differs_in_a_digit_links(spark):
+    # A footer that is made up for the test.
+    footer = "Printed from the archive, page {} of the weekly garden bulletin"
+    result = dedup_lines(documents(spark, [(n, footer.format(n)) for n in (1, 2)]))
+    assert values(result, "doc_id", "text") == [(1, footer.format(1)), (2, "")]
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

@@ -31,10 +31,11 @@ class LineSimilarity:
     """Lines are alike if their sets of `shingle_chars` characters overlap by `min_percent`.
 
     A shorter line is its own only shingle. The default bands find 99.1% of the pairs at 80%
-    similarity and 99.99% of those at 90%.
+    similarity and 99.99% of those at 90%. One changed character in mid-line changes five default
+    shingles, which leaves lines of 49 characters or more alike.
     """
 
-    shingle_chars: int = 7
+    shingle_chars: int = 5
     min_percent: int = 80
     bands: int = 9
     band_rows: int = 4
