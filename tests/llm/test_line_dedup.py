@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, documents, edited, in_order, overlap_by, prose
 from tests.rows import frame, values
@@ -66,6 +67,21 @@ def test_short_boilerplate_that_differs_in_a_digit_links(spark):
     assert values(result, "doc_id", "text") == [(1, footer.format(1)), (2, "")]
 
 
+def test_lines_that_share_buckets_by_chance_stay_out_of_the_linking_passes(spark, monkeypatch):
+    phrase, link_groups, linked = prose("phrase", 4), line_dedup.link_groups, set()
+
+    def recording(members, *rest):
+        linked.update(values(members, "node"))
+        return link_groups(members, *rest)
+
+    monkeypatch.setattr(line_dedup, "link_groups", recording)
+    texts = [f"{prose(n, 24)} {phrase}" for n in range(20_000)]
+    texts += [edited(text, 5) for text in texts[:50]]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert values(result.where("n_removed > 0"), "doc_id") == list(range(20_000, 20_050))
+    assert len(linked) < 50
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
@@ -80,3 +96,15 @@ def test_the_bands_find_pairs_at_the_threshold_as_often_as_stated(spark, shingle
     found = sum(not set(buckets[n]).isdisjoint(buckets[n + pairs]) for n in range(pairs))
     assert found / pairs == pytest.approx(similarity.recall(0.8), abs=0.01)
     assert similarity.recall(0.8) > 0.99 and similarity.recall(0.9) > 0.9999
+
+
+@pytest.mark.parametrize("shingles", [5, 20, 300])
+def test_signatures_of_pairs_at_the_threshold_mostly_agree(spark, shingles):
+    similarity, pairs = LineSimilarity(), 2_000
+    lines = [prose(n, shingles)[: shingles + WIDTH - 1] for n in range(pairs)]
+    lines += [line[: -shingles // 5] for line in lines]
+    rows = frame(spark, "node long, line string", enumerate(lines))
+    signed = line_dedup._band_keys(rows, similarity)
+    both = signed.alias("a").join(signed.alias("b"), F.expr(f"a.node + {pairs} = b.node"))
+    agree = line_dedup._mostly_agree(F.col("a.signature"), F.col("b.signature"), similarity)
+    assert both.where(agree).count() == pairs

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components
 from tests.rows import frame, values
-from tideline.llm.linking import link_groups
+from tideline.llm.linking import link_groups, split_sparse
 from tideline.llm.union_find import UnionFind
 
 
@@ -39,3 +39,13 @@ def test_a_large_group_whose_centre_is_unlike_all_others(spark):
     assert roots(sets, spark, len(points)) == components(points, lambda a, b: abs(a - b) <= 1)
     assert max(compared.values()) == 1
     assert len(compared) < 40 * len(points)
+
+
+def test_pairs_in_a_sparse_group_are_listed_across_its_slices_and_only_crowds_remain(spark):
+    # Points as above: a crowd, a trail, 200 pairs, and loners.
+    points = [0] * 4 + [10, 11, 12] + [*range(100, 1_100, 5)] * 2 + [*range(2_000, 4_000, 5)]
+    members = frame(spark, "node long, traits int", enumerate(points))
+    members = members.withColumns({"group": F.lit(7), "count": F.lit(len(points))})
+    couples, remaining = split_sparse(members, lambda a, b: F.abs(a - b) <= 1)
+    assert set(values(couples)) == {(4, 5), (5, 6), *((n, n + 200) for n in range(7, 207))}
+    assert values(remaining) == [0, 1, 2, 3]

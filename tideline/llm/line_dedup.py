@@ -1,19 +1,21 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame functions only.
 
 Lines get MinHash signatures of their character shingles. Lines that agree in a band of the
-signature are candidates, the exact Jaccard similarity of their shingles decides, and union-find
-gathers the links into components, of which one line stays.
+signature are candidates, unless the rest of it shows that they met by chance. The exact Jaccard
+similarity of their shingles decides, and union-find gathers the links into components, of which one
+line stays.
 """
 
 import math
 import random
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once
-from tideline.llm.linking import link_groups, with_both
+from tideline.llm.linking import link_groups, split_sparse, with_both
 from tideline.llm.union_find import UnionFind
 from tideline.llm.workspace import workspace
 from tideline.operators.skew import Lookup
@@ -24,6 +26,9 @@ _CHAR_BYTES = 4
 # Shingles are hashed in generated code, which array functions aren't, and share a row's overhead.
 _HASHES = [f"hash_{number}" for number in range(12)]
 _PARITY_WORDS = 16
+# A short signature has the low seven bits of each MinHash, nine to a word.
+_LANE_BITS, _LANES = 7, 9
+_SIEVE_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,12 @@ class LineSimilarity:
         """The chance that two lines of this similarity become candidates."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
+    def max_disagreements(self) -> int:
+        """Alike lines in one bucket differ in more MinHashes less than once in a million pairs."""
+        rest, miss = (self.bands - 1) * self.band_rows, 1 - self.min_percent / 100
+        chances = [math.comb(rest, n) * miss**n * (1 - miss) ** (rest - n) for n in range(rest + 1)]
+        return next(n for n in range(rest + 1) if sum(chances[n + 1 :]) < 1e-6)
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row of `docs` with the repeated lines cut from `text`, and their number `n_removed`.
@@ -91,17 +102,22 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each `document` that loses lines, their numbers as `removed`."""
-    signed = materialize(_band_keys(lines, similarity))
-    members = materialize(_in_shared_buckets(signed))
-    in_bucket = members.select("node").distinct().withColumn("in_bucket", F.lit(True))
-    copied = signed.where("copies > 1").select("node")
-    suspects = materialize(copied.join(in_bucket, "node", "full"))
+    with workspace(lines.sparkSession) as keep:
+        signed = materialize(_band_keys(lines, similarity))
+        members = materialize(_in_shared_buckets(signed))
+        couples, crowded = split_sparse(members, lambda a, b: _mostly_agree(a, b, similarity))
+        couples, crowds = keep(couples), keep(members.join(crowded, "node"))
+        paired = couples.select(F.explode(F.array("a", "b")).alias("node")).union(crowded)
+        copied = signed.where("copies > 1").select("node", F.lit(False))
+        listed = paired.withColumn("is_paired", F.lit(True)).union(copied)
+        suspects = keep(listed.groupBy("node").agg(F.max("is_paired").alias("is_paired")))
     found = materialize(
-        lines.join(suspects.hint("shuffle_hash"), "node").select(
-            "place", "node", F.when(F.col("in_bucket"), F.col("line")).alias("line")
+        _join_few(lines, suspects, "node").select(
+            "place", "node", F.when(F.col("is_paired"), F.col("line")).alias("line")
         )
     )
-    sets = _link(members, materialize(found.select("node", "line").dropna().distinct()), similarity)
+    texts = materialize(found.select("node", "line").dropna().distinct())
+    sets = _link(couples, crowds, texts, similarity)
     rooted = materialize(sets.find(found.select("place", "node")))
     keepers = Lookup(rooted.groupBy("root").agg(F.min("place").alias("keeper")), ["root"])
     losers = keepers.join_to(rooted).where("place <> keeper").select("place.*")
@@ -109,7 +125,7 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, its `copies` and the `buckets` of its signature's bands.
+    """For each distinct line, its `copies`, its short `signature` and the `buckets` of its bands.
 
     Each permutation of the shingles' hashes is a rotation and then an exclusive or. The rows of a
     band rotate different bits to the front, which makes them independent.
@@ -124,32 +140,66 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def min_hash(band: int, turn: int) -> Column:
         # The masks of the bands are spread evenly, so that they tend to pick different shingles.
         mask = (band * 2**64 + seeded.getrandbits(64)) // similarity.bands - 2**63
-        return F.expr(f"min(least({', '.join(f'{name}_{turn} ^ {mask}L' for name in _HASHES)}))")
-
-    buckets = [
-        F.xxhash64(F.lit(band), *[min_hash(band, turn) for turn in turns])
-        for band in range(similarity.bands)
+        permuted = ", ".join(f"{name}_{turn} ^ {mask}L" for name in _HASHES)
+        return F.expr(f"min(least({permuted})) AS min_{band}_{turn}")
+
+    bands = range(similarity.bands)
+    minima = [min_hash(band, turn) for band, turn in product(bands, turns)]
+    buckets = [F.xxhash64(F.lit(band), *[f"min_{band}_{turn}" for turn in turns]) for band in bands]
+    lanes = [
+        f"shiftleft(min_{band}_{turn} & {2**_LANE_BITS - 1}, {n % _LANES * _LANE_BITS})"
+        for n, (band, turn) in enumerate(product(bands, turns))
     ]
+    words = [F.expr(" | ".join(lanes[n : n + _LANES])) for n in range(0, len(lanes), _LANES)]
+    keys = F.array(*words).alias("signature"), F.array(*buckets).alias("buckets")
     return (
         _with_shingle_hashes(lines.select("node", "line"), similarity)
         .selectExpr("node", "start", *rotated)
         .groupBy("node")
-        .agg(F.expr("count_if(start = 1) AS copies"), F.array(*buckets).alias("buckets"))
+        .agg(F.expr("count_if(start = 1) AS copies"), *minima)
+        .select("node", "copies", *keys)
     )
 
 
+def _mostly_agree(a: Column, b: Column, similarity: LineSimilarity) -> Column:
+    """Whether two short signatures differ in few enough lanes for their lines to be alike."""
+    ones = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+    tops = ones << _LANE_BITS - 1
+
+    def disagreements(word: int) -> Column:
+        # Adding carries any lower bit of a lane into its top one.
+        bits = a[word].bitwiseXOR(b[word])
+        carried = (bits.bitwiseAND(tops - ones) + (tops - ones)).bitwiseOR(bits)
+        return F.bit_count(carried.bitwiseAND(tops))
+
+    words = range(math.ceil(similarity.bands * similarity.band_rows / _LANES))
+    return sum(map(disagreements, words)) <= similarity.max_disagreements()
+
+
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The `node` and `copies` of each line in each `group`, a bucket with a `count` above one."""
-    entries = signed.select(F.explode("buckets").alias("group"), "node", "copies")
+    """The lines in each `group`, a bucket with a `count` above one, with signatures as `traits`."""
+    entries = signed.select(F.explode("buckets").alias("group"), "node", "copies", "signature")
     shared = materialize(entries.groupBy("group").count().where("count > 1"))
-    return entries.join(shared.hint("shuffle_hash"), "group")
+    return _join_few(entries, shared, "group").withColumnRenamed("signature", "traits")
+
+
+def _join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join on a hashed `key` with a stored table that lacks most keys of `rows`.
+
+    A bitmap of fixed size turns most of those rows away before they are shuffled.
+    """
+    word, bit = f"shiftright({key}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key} & 63))"
+    sieve = few.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    is_marked = F.expr(f"word = ({word}) AND (bits & {bit}) <> 0")
+    return rows.join(F.broadcast(sieve), is_marked, "left_semi").join(few.hint("shuffle_hash"), key)
 
 
-def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> UnionFind:
-    """Unite the similar lines of each bucket.
+def _link(
+    couples: DataFrame, crowds: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> UnionFind:
+    """Unite the similar lines among `couples` and within the buckets of `crowds`.
 
-    Most buckets are a single pair. Only the lines of larger ones are worth sketching, and there the
-    most copied line makes the best centre.
+    Only the lines of crowds are worth sketching, and there the most copied makes the best centre.
     """
     percent = similarity.min_percent
 
@@ -167,9 +217,6 @@ def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> U
         shared, sizes = "size(array_intersect(x, y))", "(size(x) + size(y))"
         return sets.where(f"{100 + percent}L * {shared} >= {percent}L * {sizes}").select("a", "b")
 
-    ends = F.min("node").alias("a"), F.max("node").alias("b")
-    couples = members.where("count = 2").groupBy("group").agg(*ends).drop("group")
-    crowds = members.where("count > 2")
     crowded = texts.join(crowds.select("node").distinct(), "node")
     traits = F.struct((-F.col("copies")).alias("rarity"), "size", "parities").alias("traits")
     described = crowds.join(_sketches(crowded, similarity), "node").select("group", "node", traits)

@@ -55,6 +55,45 @@ def link_groups(
         compared, quota = compared.union(fresh), quota * _QUOTA_GROWTH
 
 
+def split_sparse(
+    members: DataFrame, may_link: Callable[[Column, Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The `couples` for `link_groups`, and each `node` whose groups it must still go through.
+
+    `members` are stored as for `link_groups`, with the `count` of their group. In a group that came
+    about by chance few pairs pass `may_link`, which must be symmetric. A node with at most two such
+    partners in each group has them listed, and needs no passes. Every pair that passes is either
+    listed or between two of the remaining nodes. Members meet their own slice of the group first,
+    which shows up a crowd of near copies in linear work.
+    """
+    slices = F.ceil(F.col("count") / _SLICE_MEMBERS)
+    seated = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
+    hosts = seated.selectExpr("group", "slice", "node AS host", "traits AS host_traits")
+
+    def partners(guests: DataFrame) -> DataFrame:
+        promising = may_link(F.col("traits"), F.col("host_traits")) & F.expr("node <> host")
+        meetings = guests.join(hosts, ["group", "slice"]).where(promising)
+        return meetings.groupBy("group", "slice", "node").agg(
+            F.count("*").alias("partners"), F.min("host").alias("low"), F.max("host").alias("high")
+        )
+
+    at_home = materialize(partners(seated))
+    visits = (
+        seated.where(slices > 1)
+        .join(at_home.where("partners > 2"), "node", "left_anti")
+        .withColumnRenamed("slice", "home")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .where("slice <> home")
+    )
+    totals = "sum(partners) AS partners", "array(min(low), max(high)) AS ends"
+    met = at_home.union(partners(visits)).groupBy("group", "node").agg(*map(F.expr, totals))
+    by_node = "max(partners) > 2 AS remains", "array_distinct(flatten(collect_list(ends))) AS ends"
+    nodes = materialize(met.groupBy("node").agg(*map(F.expr, by_node)))
+    listed = nodes.where("NOT remains").select("node", F.explode("ends").alias("end"))
+    couples = listed.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
+    return couples, nodes.where("remains").select("node")
+
+
 def with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` of the stored `nodes` for both ends, as `a_<column>` and `b_<column>`.
 
