@@ -8,8 +8,8 @@ import pytest
 
 from tests.llm.corpus import documents, edited, in_order, prose
 from tests.rows import frame, values
-from tideline.llm import sample_sort
-from tideline.llm.arrays import from_binary
+from tideline.llm import repeats, sample_sort
+from tideline.llm.arrays import dense_ranks, from_binary, lexical_order
 from tideline.llm.blocks import store_in_blocks, unpack
 from tideline.llm.repeats import remove_repeats
 from tideline.llm.suffix_array import map_sorted_suffixes
@@ -83,5 +83,31 @@ def test_dense_overlaps_whose_runs_cross_stretches(spark, many_ranges):
     assert removal(spark, rows, 12) == brute_force(rows, 12)
 
 
+def test_a_passage_whose_only_twins_are_its_copies_is_not_sorted(spark, monkeypatch):
+    sorted_bytes = []
+
+    def recording(blocks, *rest):
+        sorted_bytes.append(blocks.size)
+        return map_sorted_suffixes(blocks, *rest)
+
+    monkeypatch.setattr(repeats, "map_sorted_suffixes", recording)
+    passage = prose("passage", 3_000)
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, f"({passage[1_000:1_080]})")]
+    assert removal(spark, rows, 50) == brute_force(rows, 50)
+    assert 0 < sum(sorted_bytes) < 400
+
+
+@pytest.mark.parametrize("bits", [(0,), (3, 0, 2), (64,), (54, 54), (40, 36, 24), (64, 64, 1)])
+@pytest.mark.parametrize("count", [0, 1, 1_000])
+def test_rows_of_any_width_are_ordered_and_ranked_as_tuples(bits, count):
+    draw = random.Random(0)
+    pools = [[0, 2**width - 1, *(draw.getrandbits(width) for _ in range(6))] for width in bits]
+    rows = [tuple(map(draw.choice, pools)) for _ in range(count)]
+    columns = np.array(rows, np.uint64).reshape(count, len(bits)).T
+    ranks = {row: rank for rank, row in enumerate(sorted(set(rows)))}
+    assert lexical_order(*columns).tolist() == sorted(range(count), key=rows.__getitem__)
+    assert dense_ranks(*columns).tolist() == [ranks[row] for row in rows]
+
+
 def test_an_empty_corpus(spark):
     assert removal(spark, [], 50) == []

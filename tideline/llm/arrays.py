@@ -1,6 +1,6 @@
 """Numpy views of Arrow batches, so that a task works on whole batches and not row by row."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -116,6 +116,51 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def lexical_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of numbers that aren't negative, the first column deciding first.
+
+    Sorting numbers is several times faster than sorting indexes by them. So the rows are sorted
+    digit by digit from the last, each digit as wide as leaves room for the row's index beside it.
+    """
+    indexes = np.arange(len(columns[0]), dtype=np.uint64)
+    index_bits, order = len(indexes).bit_length(), None
+    for digit in _digits(columns, 64 - index_bits):
+        packed = (digit if order is None else digit[order]) << np.uint64(index_bits)
+        packed |= indexes
+        packed.sort()
+        packed &= np.uint64(2**index_bits - 1)
+        order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
+    return indexes.view(np.int64) if order is None else order
+
+
+def dense_ranks(*columns: np.ndarray) -> np.ndarray:
+    """For each row, how many distinct ones precede it in `lexical_order`."""
+    order = lexical_order(*columns)
+    is_new = run_starts(columns[0][order])
+    for column in columns[1:]:
+        is_new |= run_starts(column[order])
+    is_new[:1] = False
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(is_new)
+    return ranks
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits that vary among the rows, from the last, as the low `width` bits of numbers."""
+    digit, filled = None, 0
+    for column in reversed(columns) if len(columns[0]) else ():
+        rest = (column - column.min()).astype(np.uint64, copy=False)
+        bits = int(rest.max()).bit_length()
+        digit = digit | rest << np.uint64(filled) if filled else rest
+        filled += bits
+        while filled > width:
+            yield digit
+            filled -= width
+            digit = rest >> np.uint64(bits - filled)
+    if filled:
+        yield digit
+
+
 class SparseTable:
     """Values by hashed key, zero for all other keys. A bitmap turns most of those away cheaply."""
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Ragged, SparseTable, in_slices
+from tideline.llm.arrays import Ragged, SparseTable, dense_ranks, in_slices, lexical_order
 from tideline.llm.parcels import parcel_schema, senders, unwrap, wrap
 from tideline.sources.scratch import materialize
 
@@ -62,9 +62,16 @@ class Blocks(NamedTuple):
             totals = unwrap(parcels, "key", "holders")
             keys = senders(parcels).astype(np.uint64) << _HALF | totals["key"]
             table = SparseTable(keys, totals["holders"])
+
+            def holders(asked: np.ndarray) -> np.ndarray:
+                # Searches in ascending order follow much the same path through the table.
+                short, counts = shortened(asked), np.empty(len(asked), np.uint64)
+                order = lexical_order(short)
+                counts[order] = table[short[order]]
+                return counts
+
             slices = _slices(block["payload"][0].as_py())
-            results = [transform(rows, lambda asked: table[shortened(asked)]) for rows in slices]
-            return pa.Table.from_batches(results)
+            return pa.Table.from_batches([transform(rows, holders) for rows in slices])
 
         reports = map_rows(self.rows, report, _COUNTS)
         answers = reports.groupBy("address").applyInArrow(_add_up, _COUNTS)
@@ -128,7 +135,7 @@ def _slices(payload: bytes) -> Iterator[pa.RecordBatch]:
 
 def _add_up(parcels: pa.Table) -> pa.Table:
     reported = unwrap(parcels, "key", "holders")
-    _, slots = np.unique(reported["key"], return_inverse=True)
+    slots = dense_ranks(reported["key"])
     totals = np.bincount(slots, reported["holders"].astype(float))[slots]
     shared = totals > 1
     answers = {"key": reported["key"][shared], "holders": totals[shared]}

@@ -45,6 +45,20 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes[: max(len(data) - width + 1, 0)]
 
 
+def rough_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Cheaper and less even `window_hashes`, for uses in which a collision only costs time."""
+    covered = min(width, 8)
+    hashes = _eight_bytes(data) & _LOW_BYTES[covered]
+    hashes *= _GOLDEN
+    hashes ^= hashes >> np.uint64(32)
+    while covered < width:
+        step = min(covered, width - covered)
+        longer = hashes[:-step] * np.uint64(pow(int(_GOLDEN), covered, 2**64))
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes[: max(len(data) - width + 1, 0)]
+
+
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

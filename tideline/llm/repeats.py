@@ -2,9 +2,9 @@
 
 In the suffix array equal windows are neighbours, so comparing adjacent prefixes gives runs, and in
 each run all but the earliest document lose the window. Sorting a suffix moves about a hundred
-bytes, so two steps that can't change the result come first. Hashes screen out text that provably
-shares no window with another, and a passage that several documents have verbatim is indexed only
-once, for the earliest of them.
+bytes, so three steps that can't change the result come first. Hashes screen out text that provably
+shares no window with another. A passage that several documents have verbatim is indexed only once,
+for the earliest of them. And as many windows then have no twin left, those are screened out too.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from tideline.llm.arrays import from_binary, ranges, run_starts
 from tideline.llm.blocks import Blocks, deliver, store_in_blocks, text_digest, unpack
 from tideline.llm.hashing import window_hashes
 from tideline.llm.parcels import Records, parcel_schema, unwrap, wrap
-from tideline.llm.screening import shared_excerpts
+from tideline.llm.screening import shared_excerpts, trimmed
 from tideline.llm.suffix_array import map_sorted_suffixes
 from tideline.llm.workspace import workspace
 from tideline.sources.scratch import materialize
@@ -52,7 +52,7 @@ def _verdicts(rows: DataFrame, window: int) -> DataFrame:
     excerpts = shared_excerpts(_once_each(rows), window).select(
         F.col("digest").alias("text_digest"), "owner", "start", "text", text_digest()
     )
-    passages = store_in_blocks(_once_each(excerpts), _SUFFIX_BLOCK_BYTES)
+    passages = store_in_blocks(trimmed(_once_each(excerpts), window), _SUFFIX_BLOCK_BYTES)
     of_passages = materialize(_with_first_owners(excerpts, _repeated_spans(passages, window)))
     moved = [(F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "stop")]
     of_texts = (
@@ -81,7 +81,10 @@ def _own_spans(length: Column) -> Column:
 
 
 def _repeated_spans(passages: Blocks, window: int) -> DataFrame:
-    """For each passage's `digest`, the `spans` that a passage with a smaller owner has too."""
+    """For each passage's `digest`, the `spans` that a passage with a smaller owner has too.
+
+    The blocks hold parts of the passages, each with its `start` in the passage.
+    """
 
     def whole_windows(rows: pa.RecordBatch) -> Records:
         texts = from_binary(rows["text"])
@@ -106,7 +109,8 @@ def _repeated_spans(passages: Blocks, window: int) -> DataFrame:
     firsts = materialize(at_borders.groupBy("prefix").agg(F.min("owner").alias("first_owner")))
     overtaken = at_borders.join(firsts, "prefix").where("owner > first_owner").drop("first_owner")
     repeated = found.where("prefix IS NULL").unionByName(overtaken)
-    return deliver(passages.rows, repeated, to_spans, f"digest binary, spans {_SPANS}")
+    of_parts = deliver(passages.rows, repeated, to_spans, f"digest binary, spans {_SPANS}")
+    return of_parts.groupBy("digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _compare_neighbours(suffixes: Records) -> pa.Table:
@@ -138,7 +142,7 @@ def _spans_by_passage(rows: pa.RecordBatch, places: np.ndarray, window: int) ->
     offsets = from_binary(rows["text"]).offsets
     first = np.flatnonzero(run_starts(places - np.arange(len(places))))
     passages = np.searchsorted(offsets, places[first], "right") - 1
-    starts = places[first] - offsets[passages]
+    starts = rows["start"].to_numpy()[passages] + places[first] - offsets[passages]
     stops = starts + np.diff(first, append=len(places)) + window - 1
     spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
     borders = np.searchsorted(passages, np.arange(len(rows) + 1)).astype(np.int32)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tideline.llm.arrays import dense_ranks, offsets_of
 from tideline.llm.blocks import map_rows
 from tideline.llm.parcels import Records, parcel_schema, select, senders, unwrap, wrap
 
@@ -21,8 +22,8 @@ _SAMPLES_PER_RANGE = 24
 class Sorting(NamedTuple):
     """What to sort: at most `size` records with `fields`, which `records_of` makes of each row.
 
-    `keys_of` turns any collection of records into numbers that sort as those records do. The ranges
-    are sorted in `waves`, so that only a share of the records is on disk at a time.
+    `keys_of` turns any collection of records into numbers below its size that sort as those records
+    do. The ranges are sorted in `waves`, so that only a share of the records is on disk at a time.
     """
 
     rows: DataFrame
@@ -46,7 +47,7 @@ class Sorting(NamedTuple):
             splitters, records = shared.value, records_of(row)
             keys = keys_of({f: np.concatenate([splitters[f], records[f]]) for f in fields})
             borders, own = np.split(keys, [len(splitters[fields[0]])])
-            addresses = np.searchsorted(np.sort(borders), own)
+            addresses = offsets_of(np.bincount(borders, minlength=len(keys)))[own]
             due = np.flatnonzero(addresses % waves == wave)
             return wrap(row["block"], addresses[due], select(records, due))
 
@@ -66,7 +67,7 @@ class Sorting(NamedTuple):
 
         def rank(parcels: pa.Table) -> pa.Table:
             records = unwrap(parcels, *fields)
-            answers = {"place": records["place"], "rank": dense_ranks(keys_of(records))}
+            answers = {"place": records["place"], "rank": keys_of(records)}
             return wrap(parcels["address"][0].as_py() * size, senders(parcels), answers)
 
         return self.map_ranges(rank, parcel_schema("place", "rank"), store)
@@ -95,22 +96,6 @@ def ranks_by_place(parcels: pa.Table) -> np.ndarray:
     return ranks
 
 
-def dense_ranks(values: np.ndarray) -> np.ndarray:
-    """For each value, how many distinct ones are smaller."""
-    return np.unique(values, return_inverse=True)[1].view(np.uint64)
-
-
 def tuple_keys(*columns: np.ndarray) -> np.ndarray:
-    """One number per row that compares as the rows do. Columns are shrunk to ranks where needed."""
-    keys = columns[0]
-    for column in columns[1:]:
-        if _bits(keys) + _bits(column) > 64:
-            keys = dense_ranks(keys)
-        if _bits(keys) + _bits(column) > 64:
-            column = dense_ranks(column)
-        keys = keys << np.uint64(_bits(column)) | column
-    return keys
-
-
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
+    """The keys for a `Sorting` of records that compare as tuples of these columns."""
+    return dense_ranks(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tideline.llm.arrays import Ragged, from_binary, ranges, run_starts
 from tideline.llm.blocks import Holders, store_in_blocks
-from tideline.llm.hashing import mix, window_hashes
+from tideline.llm.hashing import mix, rough_window_hashes
 from tideline.llm.workspace import workspace
 
 _EXCERPTS = "digest binary, owner long, start long, text binary"
@@ -37,17 +37,26 @@ def shared_excerpts(texts: DataFrame, window: int) -> DataFrame:
     Every window that two of the texts have lies whole in one excerpt of each. No text may be
     shorter than a window.
     """
-    excerpts = texts.selectExpr("digest", "owner", "0L AS start", "text")
+    excerpts = _whole(texts)
     for anchor_bytes in sorted({max(window * 2 // 3 // 8 * 8, min(window, 8)), window}):
-        excerpts = _screen(excerpts, window, anchor_bytes)
+        excerpts = _screen(excerpts, window, anchor_bytes, may_cut=anchor_bytes == window)
     return excerpts
 
 
-def _screen(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def trimmed(texts: DataFrame, window: int) -> DataFrame:
+    """`shared_excerpts` in one pass and without further cuts, for short texts that share much."""
+    return _screen(_whole(texts), window, window, may_cut=False)
+
+
+def _whole(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("digest", "owner", "0L AS start", "text")
+
+
+def _screen(texts: DataFrame, window: int, anchor_bytes: int, may_cut: bool) -> DataFrame:
     def narrow(rows: pa.RecordBatch, holders: Holders) -> pa.RecordBatch:
         anchors = _anchors(from_binary(rows["text"]), window, anchor_bytes)
         shared = np.flatnonzero(holders(anchors.keys.values) > 1)
-        return _excerpts(rows, anchors, shared, window, may_cut=anchor_bytes == window)
+        return _excerpts(rows, anchors, shared, window, may_cut)
 
     bytes_per_key = (window - anchor_bytes + 2) / 2
     with workspace(texts.sparkSession) as keep:
@@ -61,7 +70,7 @@ def _screen(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 
 def _anchors(texts: Ragged, window: int, anchor_bytes: int) -> _Anchors:
-    least, covered = window_hashes(texts.values, anchor_bytes), 1
+    least, covered = rough_window_hashes(texts.values, anchor_bytes), 1
     while covered <= window - anchor_bytes:
         step = min(covered, window - anchor_bytes + 1 - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step

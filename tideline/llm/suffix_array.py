@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tideline.llm.arrays import from_binary
+from tideline.llm.arrays import dense_ranks, from_binary, lexical_order
 from tideline.llm.blocks import Blocks, deliver, unpack
 from tideline.llm.parcels import (
     Records,
@@ -30,7 +30,7 @@ from tideline.llm.parcels import (
     senders,
     unwrap,
 )
-from tideline.llm.sample_sort import Sorting, dense_ranks, ranks_by_place, tuple_keys
+from tideline.llm.sample_sort import Sorting, ranks_by_place, tuple_keys
 from tideline.llm.workspace import workspace
 from tideline.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def map_sorted_suffixes(
         return records | {field: chosen[field].astype(np.uint64) for field in extra_fields}
 
     def in_order(parcels: pa.Table) -> pa.Table:
-        order = np.argsort(_merge_positions(unwrap(parcels, *_SUFFIX)))
+        order = lexical_order(_merge_positions(unwrap(parcels, *_SUFFIX)))
         stretch = np.full(len(order), parcels["address"][0].as_py())
         records = unwrap(parcels, "place", *extra_fields) | {"block": senders(parcels)}
         return function(select(records, order) | {"stretch": stretch})
@@ -104,7 +104,7 @@ def _name_triples(level: _Level) -> _Level:
 
     def local_names(payload: bytes) -> tuple[list[np.ndarray], np.ndarray]:
         triples = _sampled_triples(read(payload))
-        return triples, dense_ranks(tuple_keys(*triples)).view(np.int64)
+        return triples, dense_ranks(*triples)
 
     def distinct_triples(row: dict) -> Records:
         triples, names = local_names(row["payload"])
@@ -163,28 +163,25 @@ def _byte_triples(payload: bytes) -> np.ndarray:
     return first << np.uint64(16) | second << np.uint64(8) | third
 
 
-def _sample(length: int) -> np.ndarray:
-    return np.concatenate([np.arange(1, length, 3), np.arange(2, length, 3)])
-
-
 def _padded(symbols: np.ndarray) -> np.ndarray:
     return np.concatenate([symbols, np.zeros(2, np.uint64)])
 
 
 def _sampled_triples(symbols: np.ndarray) -> list[np.ndarray]:
-    padded, places = _padded(symbols), _sample(len(symbols))
-    return [padded[places + skipped] for skipped in range(3)]
+    padded = _padded(symbols)
+    shifted = (padded[skipped : skipped + len(symbols)] for skipped in range(3))
+    return [np.concatenate([following[1::3], following[2::3]]) for following in shifted]
 
 
 def _suffix_records(symbols: np.ndarray, sample_ranks: bytes, places: np.ndarray) -> Records:
-    padded, ranks = _padded(symbols), np.zeros(len(symbols) + 2, np.uint64)
-    ranks[_sample(len(symbols))] = numbers_from_bytes(sample_ranks)
+    padded, halves = _padded(symbols), [(len(symbols) + 1) // 3]
+    ranks_1, ranks_2 = map(_padded, np.split(numbers_from_bytes(sample_ranks), halves))
     return {
         "place": places.astype(np.uint64),
         "first": padded[places],
         "second": padded[places + 1],
-        "rank_1": ranks[(places + 1) // 3 * 3 + 1],
-        "rank_2": ranks[places // 3 * 3 + 2],
+        "rank_1": ranks_1[(places + 1) // 3],
+        "rank_2": ranks_2[places // 3],
     }
 
 
@@ -205,7 +202,9 @@ def _merge_positions(suffixes: Records) -> np.ndarray:
     ):
         both = np.concatenate([own, other])
         ranks = np.concatenate([suffixes["rank_1"][own], suffixes["rank_2"][other]])
-        order = np.argsort(tuple_keys(*(suffixes[field][both] for field in symbols), ranks))
-        is_own = order < len(own)
-        positions[both[order]] += np.where(is_own, np.arange(len(order)), np.cumsum(is_own))
+        order = lexical_order(*(suffixes[field][both] for field in symbols), ranks)
+        turns = np.empty_like(order)
+        turns[order] = np.arange(len(order))
+        positions[own] += turns[: len(own)]
+        positions[other] += np.cumsum(order < len(own))[turns[len(own) :]]
     return positions
