@@ -6,17 +6,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tideline.sources.datasets import DATASETS
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of an in-memory DuckDB that has a view for each table of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for dataset in DATASETS:
-            path = Path(dataset.path(data_dir))
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {dataset.name} AS SELECT * FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         return connection.sql(statement).to_arrow_table()
 
 
