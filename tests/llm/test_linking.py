@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import components
@@ -49,3 +50,21 @@ def test_pairs_in_a_sparse_group_are_listed_across_its_slices_and_only_crowds_re
     couples, remaining = split_sparse(members, lambda a, b: F.abs(a - b) <= 1)
     assert set(values(couples)) == {(4, 5), (5, 6), *((n, n + 200) for n in range(7, 207))}
     assert values(remaining) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("crowd, loners", [(200, 0), (2_500, 0), (400, 400)])
+def test_a_crowd_is_recognised_from_a_few_pairs_for_each_member(spark, crowd, loners):
+    points = [0] * crowd + [*range(1, loners + 1)] + [-1, -1]
+    members = frame(spark, "node long, traits int", enumerate(points))
+    members = members.withColumns({"group": F.lit(7), "count": F.lit(len(points))})
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def are_equal(a, b):
+        passed.add(int(a == b))
+        return a == b
+
+    couples, remaining = split_sparse(members, are_equal)
+    assert set(values(couples)) == {(len(points) - 2, len(points) - 1)}
+    assert values(remaining) == list(range(crowd))
+    assert passed.value < 30 * crowd

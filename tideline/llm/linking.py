@@ -20,6 +20,8 @@ from tideline.sources.scratch import materialize
 # A pass makes about this many comparisons per member; the next one this many times as many.
 _FIRST_QUOTA, _QUOTA_GROWTH = 16, 16
 _SLICE_MEMBERS = 256
+# Meeting this many members of a crowd is nearly always enough to find more than two partners.
+_FIRST_REACH = 8
 
 
 def link_groups(
@@ -63,35 +65,22 @@ def split_sparse(
     `members` are stored as for `link_groups`, with the `count` of their group. In a group that came
     about by chance few pairs pass `may_link`, which must be symmetric. A node with at most two such
     partners in each group has them listed, and needs no passes. Every pair that passes is either
-    listed or between two of the remaining nodes. Members meet their own slice of the group first,
-    which shows up a crowd of near copies in linear work.
-    """
-    slices = F.ceil(F.col("count") / _SLICE_MEMBERS)
-    seated = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-    hosts = seated.selectExpr("group", "slice", "node AS host", "traits AS host_traits")
-
-    def partners(guests: DataFrame) -> DataFrame:
-        promising = may_link(F.col("traits"), F.col("host_traits")) & F.expr("node <> host")
-        meetings = guests.join(hosts, ["group", "slice"]).where(promising)
-        return meetings.groupBy("group", "slice", "node").agg(
-            F.count("*").alias("partners"), F.min("host").alias("low"), F.max("host").alias("high")
-        )
+    listed or between two of the remaining nodes.
 
-    at_home = materialize(partners(seated))
-    visits = (
-        seated.where(slices > 1)
-        .join(at_home.where("partners > 2"), "node", "left_anti")
-        .withColumnRenamed("slice", "home")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .where("slice <> home")
-    )
-    totals = "sum(partners) AS partners", "array(min(low), max(high)) AS ends"
-    met = at_home.union(partners(visits)).groupBy("group", "node").agg(*map(F.expr, totals))
-    by_node = "max(partners) > 2 AS remains", "array_distinct(flatten(collect_list(ends))) AS ends"
-    nodes = materialize(met.groupBy("node").agg(*map(F.expr, by_node)))
-    listed = nodes.where("NOT remains").select("node", F.explode("ends").alias("end"))
+    Members meet a few of their group at first, then ever more and at last all. A node stops once it
+    has over two partners, so a crowd of near copies costs a few pairs a member whatever its size.
+    """
+    largest, reach = members.agg(F.max("count")).first()[0] or 0, _FIRST_REACH
+    met = materialize(_partners(members, members, may_link, reach))
+    while reach < largest:
+        hosts = members.where(F.col("count") > reach)
+        guests = hosts.join(_crowded(met), "node", "left_anti")
+        reach *= _QUOTA_GROWTH
+        met = met.union(materialize(_partners(guests, hosts, may_link, reach)))
+    crowded = _crowded(met)
+    listed = met.join(crowded, "node", "left_anti").selectExpr("node", "stack(2, low, high) AS end")
     couples = listed.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
-    return couples, nodes.where("remains").select("node")
+    return couples.distinct(), crowded
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -105,6 +94,31 @@ def with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _partners(
+    guests: DataFrame, hosts: DataFrame, may_link: Callable[[Column, Column], Column], reach: int
+) -> DataFrame:
+    """A guest's number of `partners` among about `reach` hosts of a group, from `low` to `high`.
+
+    In a group of at most that many it meets every host, once.
+    """
+    slice_members = min(reach, _SLICE_MEMBERS)
+    slices = F.ceil(F.col("count") / slice_members)
+    home = F.pmod(F.xxhash64("group", "node"), slices)
+    stops = F.sequence(home, home + F.least(slices, F.lit(-(-reach // slice_members))) - 1)
+    visits = guests.withColumn("stop", F.explode(stops)).withColumn("slice", F.col("stop") % slices)
+    seats = hosts.withColumn("slice", home)
+    seats = seats.selectExpr("group", "slice", "node AS host", "traits AS host_traits")
+    promising = F.expr("node <> host") & may_link(F.col("traits"), F.col("host_traits"))
+    meetings = visits.join(seats, ["group", "slice"]).where(promising)
+    return meetings.groupBy("group", "node").agg(
+        F.count("*").alias("partners"), F.min("host").alias("low"), F.max("host").alias("high")
+    )
+
+
+def _crowded(met: DataFrame) -> DataFrame:
+    return materialize(met.where("partners > 2").select("node").distinct())
+
+
 def _node_pairs(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
     ends = F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
     promising = meetings.where(may_link(F.col("traits"), F.col("leader.traits")))
