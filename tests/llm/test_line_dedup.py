@@ -1,6 +1,7 @@
 """One line of each component of similar lines stays, as comparing all pairs of lines says."""
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,13 @@ def test_signatures_of_pairs_at_the_threshold_mostly_agree(spark, shingles):
     both = signed.alias("a").join(signed.alias("b"), F.expr(f"a.node + {pairs} = b.node"))
     agree = line_dedup._mostly_agree(F.col("a.signature"), F.col("b.signature"), similarity)
     assert both.where(agree).count() == pairs
+
+
+def test_sorting_two_lines_together_judges_them_as_their_sets_do(spark):
+    text = prose("cut", 12, "é ß 日 🙂 a b".split())
+    lines = [text[:n] for n in range(1, len(text))] + [text * 2, text * 3, "a" * 9, "a" * 90]
+    sets = [{s[n : n + WIDTH] for n in range(max(len(s) - WIDTH, 0) + 1)} for s in lines]
+    pairs = [(a, b, lines[a], lines[b]) for a, b in combinations(range(len(lines)), 2)]
+    rows = frame(spark, "a long, b long, a_line string, b_line string", pairs)
+    expected = [(a, b) for a, b, *_ in pairs if overlap_by(80)(sets[a], sets[b])]
+    assert values(line_dedup._alike(rows, LineSimilarity())) == expected

@@ -8,6 +8,7 @@ line stays.
 
 import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -63,8 +64,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     and there the first. Lines of white space alone always stay. A null text stays null, and a text
     that loses all lines becomes empty. Rows equal in `doc_id` and `text` are one document and all
     get its result. Other columns pass through, but for one named `n_removed`. Lines of any length
-    are compared whole, and a tie with the threshold links. Lines and shingles are identified by
-    64-bit hashes.
+    are compared whole, and a tie with the threshold links. Lines are identified by 64-bit hashes,
+    and shingles by 63-bit ones.
     """
     with workspace(docs.sparkSession) as keep:
         removals = keep(_removals(_lines(docs), similarity))
@@ -209,13 +210,7 @@ def _link(
         return (100 + percent) * differences <= (100 - percent) * (a["size"] + b["size"])
 
     def verify(pairs: DataFrame) -> DataFrame:
-        ends = "stack(2, true, a_line, false, b_line) AS (is_a, line)"
-        lines = with_both(pairs, texts, "line").selectExpr("a", "b", ends).repartition("a", "b")
-        sets = _with_shingle_hashes(lines, similarity).groupBy("a", "b")
-        sets = sets.agg(_shingle_set("is_a").alias("x"), _shingle_set("NOT is_a").alias("y"))
-        # The union is both sizes less the intersection.
-        shared, sizes = "size(array_intersect(x, y))", "(size(x) + size(y))"
-        return sets.where(f"{100 + percent}L * {shared} >= {percent}L * {sizes}").select("a", "b")
+        return _alike(with_both(pairs, texts, "line"), similarity)
 
     crowded = texts.join(crowds.select("node").distinct(), "node")
     traits = F.struct((-F.col("copies")).alias("rarity"), "size", "parities").alias("traits")
@@ -223,6 +218,27 @@ def _link(
     return link_groups(materialize(described), may_link, verify, couples)
 
 
+def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs (`a`, `b`) whose `a_line` and `b_line` are alike.
+
+    The shingles of both are sorted together, the lowest bit telling whose they are. So the step
+    from one to the next is in that bit alone at a shared shingle, and in higher ones at a new one.
+    """
+    ours = _shingles("a_line", similarity, lambda shingle: shingle.bitwiseAND(-2))
+    theirs = _shingles("b_line", similarity, lambda shingle: shingle.bitwiseOR(1))
+    sizes = "count_if(step = 1) AS shared", "1 + count_if(step NOT IN (0, 1)) AS total"
+    return (
+        pairs.repartition("a", "b")
+        .select("a", "b", F.sort_array(F.concat(ours, theirs)).alias("merged"))
+        .selectExpr("*", "posexplode_outer(merged) AS (n, shingle)")
+        .selectExpr("a", "b", "shingle ^ get(merged, n - 1) AS step")
+        .groupBy("a", "b")
+        .agg(*map(F.expr, sizes))
+        .where(f"100 * shared >= {similarity.min_percent} * total")
+        .select("a", "b")
+    )
+
+
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's set `size`, and `parities`: bits of which each distinct shingle flips one.
 
@@ -232,9 +248,8 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     word = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word"
     words = [F.expr(f"bit_xor(bit) FILTER (WHERE word = {n})") for n in range(_PARITY_WORDS)]
     return (
-        _with_shingle_hashes(texts.repartition("node"), similarity)
-        .groupBy("node")
-        .agg(_shingle_set().alias("shingles"))
+        texts.repartition("node")
+        .select("node", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
         .select("node", F.explode_outer("shingles").alias("shingle"))
         .selectExpr("node", word, "shiftleft(1L, int(shingle & 63)) AS bit")
         .groupBy("node")
@@ -242,10 +257,19 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _shingle_set(condition: str = "true") -> Column:
-    """Gathers distinct `_HASHES`. Deal the lines out first, as these are eight times larger."""
-    rows = f"collect_list(array({', '.join(_HASHES)})) FILTER (WHERE {condition})"
-    return F.expr(f"array_distinct(flatten({rows}))")
+def _shingles(
+    line: str, similarity: LineSimilarity, marked: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """The hashes of all shingles of `line` as an array, each of them `marked`."""
+    width = _CHAR_BYTES * similarity.shingle_chars
+
+    def hashes(chars: Column) -> Column:
+        last = F.greatest(F.length(chars) - width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda at: marked(F.xxhash64(F.substring(chars, at, width))))
+
+    # As a function's argument the bytes are made once; a column is copied at every mention.
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _with_shingle_hashes(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
