@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, documents, edited, in_order, overlap_by, prose
 from tests.rows import frame, values
+from tests.work import measured
 from tideline.llm import line_dedup
 from tideline.llm.line_dedup import LineSimilarity, dedup_lines
 
@@ -83,6 +84,35 @@ def test_lines_that_share_buckets_by_chance_stay_out_of_the_linking_passes(spark
     assert len(linked) < 50
 
 
+def test_lines_that_meet_in_small_buckets_are_shuffled_once_for_each(strained):
+    # Four lines at a time have half their words in common, so half of their buckets are shared.
+    similarity, letters = LineSimilarity(bands=72, band_rows=1), [*map(chr, range(0x4E00, 0x5000))]
+    texts = [f"{prose(n, 8, letters)} {prose(-1 - n // 4, 8, letters)}" for n in range(400)]
+    with measured(strained) as work:
+        result = dedup_lines(documents(strained, enumerate(texts)), similarity)
+    assert values(result, "doc_id", "text") == [*enumerate(texts)]
+    # A line's bucket travels to be counted, and at most once more to meet the others.
+    assert work.rows_shuffled < 2 * len(texts) * similarity.bands
+
+
+@pytest.mark.parametrize("sieve_words", [1, 2**18])
+def test_small_and_large_buckets_lose_no_pair_however_full_the_sieve(
+    strained, monkeypatch, sieve_words
+):
+    monkeypatch.setattr(line_dedup, "_SIEVE_WORDS", sieve_words)
+    limit = line_dedup._SMALL_BUCKET
+    sizes = [1, 2, 3, 4] * 30 + [limit - 1, limit, limit + 1, 2 * limit] * 8
+    homes = [bucket for bucket, size in enumerate(sizes) for _ in range(size)]
+    signed = frame(strained, "node long, home long", enumerate(homes)).selectExpr(
+        "node", "array(0L) AS signature", "array(xxhash64(home)) AS buckets"
+    )
+    couples, crowds = line_dedup._candidates(signed, LineSimilarity(bands=1))
+    few = [node for node, home in enumerate(homes) if sizes[home] <= 3]
+    assert values(couples) == [(a, b) for a, b in combinations(few, 2) if homes[a] == homes[b]]
+    others = signed.where(~F.col("node").isin(few)).selectExpr("buckets[0]", "node")
+    assert values(crowds, "group", "node") == values(others)
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

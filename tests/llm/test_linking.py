@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components
 from tests.rows import frame, values
+from tests.work import measured
 from tideline.llm.linking import link_groups, split_sparse
 from tideline.llm.union_find import UnionFind
 
@@ -68,3 +69,15 @@ def test_a_crowd_is_recognised_from_a_few_pairs_for_each_member(spark, crowd, lo
     assert set(values(couples)) == {(len(points) - 2, len(points) - 1)}
     assert values(remaining) == list(range(crowd))
     assert passed.value < 30 * crowd
+
+
+def test_the_members_of_small_groups_meet_after_one_shuffle(strained):
+    # Groups of three, of which only the first two hold a pair of partners.
+    small = strained.range(300).selectExpr("id DIV 3 AS group", "id AS node", "id AS traits")
+    counted = small.where("group = 0").withColumn("count", F.lit(3))
+    with measured(strained) as work:
+        couples, remaining = split_sparse(
+            counted, lambda a, b: (a + b).isin(1, 7), small.where("group > 0")
+        )
+    assert values(couples) == [(0, 1), (3, 4)] and remaining.isEmpty()
+    assert work.rows_shuffled < 310

@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ _PARITY_WORDS = 16
 # A short signature has the low seven bits of each MinHash, nine to a word.
 _LANE_BITS, _LANES = 7, 9
 _SIEVE_WORDS = 2**18
+# In a bucket of up to this many lines, each meets all others at once.
+_SMALL_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each `document` that loses lines, their numbers as `removed`."""
     with workspace(lines.sparkSession) as keep:
-        signed = materialize(_band_keys(lines, similarity))
-        members = materialize(_in_shared_buckets(signed))
-        couples, crowded = split_sparse(members, lambda a, b: _mostly_agree(a, b, similarity))
-        couples, crowds = keep(couples), keep(members.join(crowded, "node"))
+        signed = _store_flat(_band_keys(lines, similarity), similarity)
+        couples, crowds = map(keep, _candidates(signed, similarity))
+        crowded = crowds.select("node")
         paired = couples.select(F.explode(F.array("a", "b")).alias("node")).union(crowded)
         copied = signed.where("copies > 1").select("node", F.lit(False))
         listed = paired.withColumn("is_paired", F.lit(True)).union(copied)
@@ -117,7 +119,8 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "place", "node", F.when(F.col("is_paired"), F.col("line")).alias("line")
         )
     )
-    texts = materialize(found.select("node", "line").dropna().distinct())
+    texts = found.select("node", "line").dropna()
+    texts = materialize(texts.groupBy("node", "line").agg(F.count("*").alias("copies")))
     sets = _link(couples, crowds, texts, similarity)
     rooted = materialize(sets.find(found.select("place", "node")))
     keepers = Lookup(rooted.groupBy("root").agg(F.min("place").alias("keeper")), ["root"])
@@ -162,6 +165,19 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _store_flat(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Store `_band_keys` with a column for each element, which is faster to read than arrays."""
+    sizes = {"signature": _signature_words(similarity), "buckets": similarity.bands}
+    columns = {name: [f"{name}_{n}" for n in range(size)] for name, size in sizes.items()}
+    flat = [F.col(name)[n].alias(c) for name in columns for n, c in enumerate(columns[name])]
+    stored = materialize(signed.select("node", "copies", *flat))
+    return stored.select("node", "copies", *[F.array(columns[name]).alias(name) for name in sizes])
+
+
+def _signature_words(similarity: LineSimilarity) -> int:
+    return math.ceil(similarity.bands * similarity.band_rows / _LANES)
+
+
 def _mostly_agree(a: Column, b: Column, similarity: LineSimilarity) -> Column:
     """Whether two short signatures differ in few enough lanes for their lines to be alike."""
     ones = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
@@ -173,26 +189,51 @@ def _mostly_agree(a: Column, b: Column, similarity: LineSimilarity) -> Column:
         carried = (bits.bitwiseAND(tops - ones) + (tops - ones)).bitwiseOR(bits)
         return F.bit_count(carried.bitwiseAND(tops))
 
-    words = range(math.ceil(similarity.bands * similarity.band_rows / _LANES))
+    words = range(_signature_words(similarity))
     return sum(map(disagreements, words)) <= similarity.max_disagreements()
 
 
-def _in_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The lines in each `group`, a bucket with a `count` above one, with signatures as `traits`."""
-    entries = signed.select(F.explode("buckets").alias("group"), "node", "copies", "signature")
+def _candidates(signed: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """The `couples` of `split_sparse`, and the buckets of its other lines as `group` and `node`.
+
+    The larger the corpus, the more of its lines share a small bucket by chance. Their signatures
+    are shuffled once and never stored. Only large buckets, and the few that a sieve takes for
+    them, are cut into slices.
+    """
+    agree = partial(_mostly_agree, similarity=similarity)
+    entries = signed.selectExpr("explode(buckets) AS group", "node", "signature AS traits")
     shared = materialize(entries.groupBy("group").count().where("count > 1"))
-    return _join_few(entries, shared, "group").withColumnRenamed("signature", "traits")
+    large = materialize(_sieve(shared.where(F.col("count") > _SMALL_BUCKET), "group"))
+    small = materialize(_sieve(_sift(shared, large, "group", "left_anti"), "group"))
+    counts = _sift(shared, large, "group").hint("shuffle_hash")
+    members = materialize(_sift(entries, large, "group").join(counts, "group"))
+    couples, crowded = split_sparse(members, agree, _sift(entries, small, "group"))
+    crowds = _join_few(signed, crowded, "node").selectExpr("explode(buckets) AS group", "node")
+    return couples, crowds.join(shared, "group", "left_semi")
 
 
 def _join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner join on a hashed `key` with a stored table that lacks most keys of `rows`.
 
-    A bitmap of fixed size turns most of those rows away before they are shuffled.
+    A sieve turns most of those rows away before they are shuffled.
     """
-    word, bit = f"shiftright({key}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key} & 63))"
-    sieve = few.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    is_marked = F.expr(f"word = ({word}) AND (bits & {bit}) <> 0")
-    return rows.join(F.broadcast(sieve), is_marked, "left_semi").join(few.hint("shuffle_hash"), key)
+    return _sift(rows, _sieve(few, key), key).join(few.hint("shuffle_hash"), key)
+
+
+def _sieve(rows: DataFrame, key: str) -> DataFrame:
+    """A bitmap of fixed size that marks each hashed `key` of `rows`, and some others with it."""
+    word, bit = _sieve_slot(key)
+    return rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+
+
+def _sift(rows: DataFrame, sieve: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The `rows` whose `key` is marked in `sieve`, or with "left_anti" all others."""
+    word, bit = _sieve_slot(key)
+    return rows.join(F.broadcast(sieve), F.expr(f"word = ({word}) AND (bits & {bit}) <> 0"), how)
+
+
+def _sieve_slot(key: str) -> tuple[str, str]:
+    return f"shiftright({key}, 6) & {_SIEVE_WORDS - 1}", f"shiftleft(1L, int({key} & 63))"
 
 
 def _link(
@@ -249,10 +290,10 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     words = [F.expr(f"bit_xor(bit) FILTER (WHERE word = {n})") for n in range(_PARITY_WORDS)]
     return (
         texts.repartition("node")
-        .select("node", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
-        .select("node", F.explode_outer("shingles").alias("shingle"))
-        .selectExpr("node", word, "shiftleft(1L, int(shingle & 63)) AS bit")
-        .groupBy("node")
+        .select("node", "copies", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
+        .select("node", "copies", F.explode_outer("shingles").alias("shingle"))
+        .selectExpr("node", "copies", word, "shiftleft(1L, int(shingle & 63)) AS bit")
+        .groupBy("node", "copies")
         .agg(F.count("*").alias("size"), F.array(*map(F.zeroifnull, words)).alias("parities"))
     )
 

@@ -58,7 +58,9 @@ def link_groups(
 
 
 def split_sparse(
-    members: DataFrame, may_link: Callable[[Column, Column], Column]
+    members: DataFrame,
+    may_link: Callable[[Column, Column], Column],
+    in_small_groups: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The `couples` for `link_groups`, and each `node` whose groups it must still go through.
 
@@ -69,9 +71,13 @@ def split_sparse(
 
     Members meet a few of their group at first, then ever more and at last all. A node stops once it
     has over two partners, so a crowd of near copies costs a few pairs a member whatever its size.
+    Further members `in_small_groups` meet all of theirs at once, and need no `count` or storing.
     """
     largest, reach = members.agg(F.max("count")).first()[0] or 0, _FIRST_REACH
-    met = materialize(_partners(members, members, may_link, reach))
+    seats = members.select("group", "node", "traits", _home(reach).alias("slice"))
+    if in_small_groups is not None:
+        seats = seats.union(in_small_groups.select("group", "node", "traits", F.lit(0)))
+    met = materialize(_partners_at_home(seats, may_link))
     while reach < largest:
         hosts = members.where(F.col("count") > reach)
         guests = hosts.join(_crowded(met), "node", "left_anti")
@@ -94,6 +100,19 @@ def with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _home(slice_members: int) -> Column:
+    """A member's slice when its group is cut into slices of about `slice_members`."""
+    return F.pmod(F.xxhash64("group", "node"), F.ceil(F.col("count") / slice_members))
+
+
+def _partners_at_home(seats: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """The `_partners` of each member in its own `slice`. Both sides of the join share a shuffle."""
+    # Renaming columns before the join would make its sides differ, and each would be shuffled.
+    meetings = seats.alias("guest").join(seats.alias("seat").hint("merge"), ["group", "slice"])
+    ends = "guest.node", "guest.traits", "seat.node AS host", "seat.traits AS host_traits"
+    return _count_partners(meetings.selectExpr("group", *ends), may_link)
+
+
 def _partners(
     guests: DataFrame, hosts: DataFrame, may_link: Callable[[Column, Column], Column], reach: int
 ) -> DataFrame:
@@ -103,14 +122,18 @@ def _partners(
     """
     slice_members = min(reach, _SLICE_MEMBERS)
     slices = F.ceil(F.col("count") / slice_members)
-    home = F.pmod(F.xxhash64("group", "node"), slices)
+    home = _home(slice_members)
     stops = F.sequence(home, home + F.least(slices, F.lit(-(-reach // slice_members))) - 1)
     visits = guests.withColumn("stop", F.explode(stops)).withColumn("slice", F.col("stop") % slices)
     seats = hosts.withColumn("slice", home)
     seats = seats.selectExpr("group", "slice", "node AS host", "traits AS host_traits")
-    promising = F.expr("node <> host") & may_link(F.col("traits"), F.col("host_traits"))
-    meetings = visits.join(seats, ["group", "slice"]).where(promising)
-    return meetings.groupBy("group", "node").agg(
+    return _count_partners(visits.join(seats, ["group", "slice"]), may_link)
+
+
+def _count_partners(meetings: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    is_promising = F.expr("node <> host") & may_link(F.col("traits"), F.col("host_traits"))
+    promising = meetings.where(is_promising)
+    return promising.groupBy("group", "node").agg(
         F.count("*").alias("partners"), F.min("host").alias("low"), F.max("host").alias("high")
     )
 
