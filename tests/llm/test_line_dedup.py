@@ -113,6 +113,45 @@ def test_small_and_large_buckets_lose_no_pair_however_full_the_sieve(
     assert values(crowds, "group", "node") == values(others)
 
 
+def test_the_copies_of_a_line_are_shuffled_once(strained):
+    lines, copies = [prose(n, 12) for n in range(200)], 100
+    text = "\n".join(lines)
+    with measured(strained) as work:
+        result = dedup_lines(documents(strained, enumerate([text] * copies)))
+    assert values(result, "doc_id", "text") == [(0, text), *((n, "") for n in range(1, copies))]
+    assert work.rows_shuffled < 1.5 * copies * len(lines)
+
+
+def test_the_ceiling_changes_no_signature_however_repetitive_the_line(spark):
+    similarity = LineSimilarity()
+    lines = ["a", "日本 🙂", "-" * 500, "-" * 500, "ha " * 3_000, prose("long", 5_000)]
+    lines += [prose(n, n) * repeats for n in range(1, 80) for repeats in (1, 3, 20)]
+    rows = frame(spark, "node long, line string", [(lines.index(line), line) for line in lines])
+    first_pass = line_dedup._minima_below_ceiling(rows, similarity)
+    assert set(values(first_pass, "is_exact")) == {True, False}
+    plain = line_dedup._flat_keys(line_dedup._exact_minima(rows, similarity), similarity)
+    signed = values(line_dedup._band_keys(rows, similarity))
+    flat = [(node, copies, *signature, *buckets) for node, copies, signature, buckets in signed]
+    assert flat == values(plain.drop("is_exact"))
+
+
+def test_repetitive_lines_link_whatever_their_lengths(spark):
+    rows = [*enumerate(["-" * 6, "-" * 900, "ha " * 700, "ha " * 3, "ho " * 50, "ho " * 50])]
+    result = dedup_lines(documents(spark, rows))
+    assert values(result, "doc_id", "text", "n_removed") == brute_force(rows)
+
+
+def test_the_settings_of_the_session_are_left_as_they_were(spark):
+    session = spark.newSession()
+    session.conf.set("parquet.enable.dictionary", "true")
+    before = session.conf.getAll
+    with pytest.raises(KeyError), line_dedup._tuned_for_hashes(session):
+        assert session.conf.get("parquet.enable.dictionary") == "true"
+        assert session.conf.getAll != before
+        raise KeyError
+    assert session.conf.getAll == before
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 

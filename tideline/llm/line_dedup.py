@@ -8,12 +8,13 @@ line stays.
 
 import math
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import evaluated_once
@@ -21,12 +22,15 @@ from tideline.llm.linking import link_groups, split_sparse, with_both
 from tideline.llm.union_find import UnionFind
 from tideline.llm.workspace import workspace
 from tideline.operators.skew import Lookup
-from tideline.sources.scratch import materialize
+from tideline.sources.scratch import materialize, new_folder
 
 # In UTF-32 a character is found by its number, without walking the line.
 _CHAR_BYTES = 4
 # Shingles are hashed in generated code, which array functions aren't, and share a row's overhead.
-_HASHES = [f"hash_{number}" for number in range(12)]
+# With several times as many columns, the JVM would no longer optimise the aggregation over them.
+_HASHES = [f"hash_{number}" for number in range(16)]
+# A line's ceiling has about this many shingles below it, and one more for each span of shingles.
+_BELOW_CEILING, _CEILING_SPAN = 12, 128
 _PARITY_WORDS = 16
 # A short signature has the low seven bits of each MinHash, nine to a word.
 _LANE_BITS, _LANES = 7, 9
@@ -70,7 +74,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     are compared whole, and a tie with the threshold links. Lines are identified by 64-bit hashes,
     and shingles by 63-bit ones.
     """
-    with workspace(docs.sparkSession) as keep:
+    with _tuned_for_hashes(docs.sparkSession), workspace(docs.sparkSession) as keep:
         removals = keep(_removals(_lines(docs), similarity))
     rows = docs.select(_document_key(), F.struct("*").alias("row"))
     rows = rows.join(removals, "document", "left")
@@ -86,6 +90,27 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return rows.select(F.inline(F.array(row)))
 
 
+@contextmanager
+def _tuned_for_hashes(spark: SparkSession) -> Iterator[None]:
+    """Settings for the block's tables of hashes, which gain nothing from dictionaries or order.
+
+    A join skips its sorts only if adaptive execution finds all partitions of one side small.
+    """
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    wanted = {
+        "parquet.enable.dictionary": "false",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small,
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _document_key() -> Column:
     """Identifies a document and sorts in the order of precedence."""
     parts = F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("content")
@@ -107,7 +132,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each `document` that loses lines, their numbers as `removed`."""
     with workspace(lines.sparkSession) as keep:
-        signed = _store_flat(_band_keys(lines, similarity), similarity)
+        signed = _band_keys(lines, similarity)
         couples, crowds = map(keep, _candidates(signed, similarity))
         crowded = crowds.select("node")
         paired = couples.select(F.explode(F.array("a", "b")).alias("node")).union(crowded)
@@ -119,59 +144,116 @@ def _removals(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "place", "node", F.when(F.col("is_paired"), F.col("line")).alias("line")
         )
     )
-    texts = found.select("node", "line").dropna()
-    texts = materialize(texts.groupBy("node", "line").agg(F.count("*").alias("copies")))
-    sets = _link(couples, crowds, texts, similarity)
-    rooted = materialize(sets.find(found.select("place", "node")))
-    keepers = Lookup(rooted.groupBy("root").agg(F.min("place").alias("keeper")), ["root"])
-    losers = keepers.join_to(rooted).where("place <> keeper").select("place.*")
-    return losers.groupBy("document").agg(F.collect_set("number").alias("removed"))
+    texts = materialize(_distinct_lines(found.where("line IS NOT NULL")))
+    return _all_but_first(found, _link(couples, crowds, texts, similarity))
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("node", "line").agg(F.count("*").alias("copies"))
+
+
+def _all_but_first(lines: DataFrame, sets: UnionFind) -> DataFrame:
+    """The `_removals` that leave one line of each set.
+
+    Only the first copy of a line looks up its set. The rest meet the keepers in their documents.
+    """
+    first = F.min("place").alias("place")
+    keepers = sets.find(lines.groupBy("node").agg(first)).groupBy("root").agg(first)
+    places = lines.selectExpr("place.document", "place.number", "int(NULL) AS kept")
+    places = places.union(keepers.selectExpr("place.document", "int(NULL)", "place.number"))
+    removed = F.array_except(F.collect_list("number"), F.collect_list("kept")).alias("removed")
+    return places.groupBy("document").agg(removed).where("size(removed) > 0")
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line, its `copies`, its short `signature` and the `buckets` of its bands.
 
-    Each permutation of the shingles' hashes is a rotation and then an exclusive or. The rows of a
-    band rotate different bits to the front, which makes them independent.
+    They are stored with a column for each element, which is faster to read than arrays.
     """
-    seeded, turns = random.Random(0), range(0, 64, math.ceil(64 / similarity.band_rows))
-    rotated = [
-        f"shiftleft({name}, {turn}) | shiftrightunsigned({name}, {-turn}) AS {name}_{turn}"
-        for name in _HASHES
-        for turn in turns
+    spark = lines.sparkSession
+    first, second = new_folder(spark, "signed"), new_folder(spark, "signed")
+    signed = materialize(_flat_keys(_minima_below_ceiling(lines, similarity), similarity), first)
+    missed = materialize(signed.where("NOT is_exact").select("node"))
+    if not missed.isEmpty():
+        again = _join_few(lines.select("node", "line"), missed, "node")
+        materialize(_flat_keys(_exact_minima(again, similarity), similarity), second)
+        signed = spark.read.schema(signed.schema).parquet(first, second).where("is_exact")
+    arrays = [
+        F.array([column for column in signed.columns if column.startswith(name)]).alias(name)
+        for name in ("signature", "buckets")
     ]
+    return signed.select("node", "copies", *arrays)
 
-    def min_hash(band: int, turn: int) -> Column:
-        # The masks of the bands are spread evenly, so that they tend to pick different shingles.
-        mask = (band * 2**64 + seeded.getrandbits(64)) // similarity.bands - 2**63
-        permuted = ", ".join(f"{name}_{turn} ^ {mask}L" for name in _HASHES)
-        return F.expr(f"min(least({permuted})) AS min_{band}_{turn}")
 
-    bands = range(similarity.bands)
-    minima = [min_hash(band, turn) for band, turn in product(bands, turns)]
-    buckets = [F.xxhash64(F.lit(band), *[f"min_{band}_{turn}" for turn in turns]) for band in bands]
-    lanes = [
-        f"shiftleft(min_{band}_{turn} & {2**_LANE_BITS - 1}, {n % _LANES * _LANE_BITS})"
-        for n, (band, turn) in enumerate(product(bands, turns))
+def _permutations(similarity: LineSimilarity) -> list[tuple[int, int]]:
+    """For each MinHash, band by band, the turn and the mask of `_permuted`.
+
+    The rows of a band rotate different bits to the front, which makes them independent. The masks
+    of the bands are spread evenly, so that they tend to pick different shingles.
+    """
+    seeded, turns = random.Random(0), range(0, 64, math.ceil(64 / similarity.band_rows))
+    return [
+        (turn, (band * 2**64 + seeded.getrandbits(64)) // similarity.bands - 2**63)
+        for band, turn in product(range(similarity.bands), turns)
     ]
-    words = [F.expr(" | ".join(lanes[n : n + _LANES])) for n in range(0, len(lanes), _LANES)]
-    keys = F.array(*words).alias("signature"), F.array(*buckets).alias("buckets")
+
+
+def _permuted(value: str, turn: int, mask: int) -> str:
+    return f"(shiftleft({value}, {turn}) | shiftrightunsigned({value}, {-turn})) ^ {mask}L"
+
+
+def _minima_below_ceiling(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's `copies` and `min_<n>`, which are its MinHashes if it `is_exact`.
+
+    A search that starts from a low ceiling seldom finds a new minimum, so the processor predicts
+    its comparisons. Lines with few distinct shingles for their length may have none below it.
+    """
+    shingles = f"(last DIV {_CHAR_BYTES} + 1)"
+    share = f"least({_BELOW_CEILING << 20} DIV {shingles} + {2**20 // _CEILING_SPAN}, {2**20 - 1})"
+    ceiling = f"shiftleft({share} - {2**19}, 44) AS ceiling"
+
+    def min_hash(number: int, turn: int, mask: int) -> Column:
+        permuted = ", ".join(_permuted(name, turn, mask) for name in _HASHES)
+        return F.expr(f"min(least(ceiling, {permuted})) AS min_{number}")
+
+    minima = [min_hash(n, *permutation) for n, permutation in enumerate(_permutations(similarity))]
+    highest = F.array_max(F.array([f"min_{n}" for n in range(len(minima))]))
     return (
         _with_shingle_hashes(lines.select("node", "line"), similarity)
-        .selectExpr("node", "start", *rotated)
+        .selectExpr("node", "start", ceiling, *_HASHES)
         .groupBy("node")
-        .agg(F.expr("count_if(start = 1) AS copies"), *minima)
-        .select("node", "copies", *keys)
+        .agg(F.expr("count_if(start = 1) AS copies"), F.min("ceiling").alias("ceiling"), *minima)
+        .withColumn("is_exact", highest < F.col("ceiling"))
     )
 
 
-def _store_flat(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Store `_band_keys` with a column for each element, which is faster to read than arrays."""
-    sizes = {"signature": _signature_words(similarity), "buckets": similarity.bands}
-    columns = {name: [f"{name}_{n}" for n in range(size)] for name, size in sizes.items()}
-    flat = [F.col(name)[n].alias(c) for name in columns for n, c in enumerate(columns[name])]
-    stored = materialize(signed.select("node", "copies", *flat))
-    return stored.select("node", "copies", *[F.array(columns[name]).alias(name) for name in sizes])
+def _exact_minima(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """As `_minima_below_ceiling`, but by a row for each distinct shingle and always exact."""
+    minima = [
+        F.expr(f"min({_permuted('shingle', turn, mask)}) AS min_{n}")
+        for n, (turn, mask) in enumerate(_permutations(similarity))
+    ]
+    shingles = _distinct_shingles(_distinct_lines(lines), similarity)
+    return shingles.groupBy("node", "copies").agg(F.lit(True).alias("is_exact"), *minima)
+
+
+def _flat_keys(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """In place of the minima, a column for each word of the signature and for each bucket."""
+    minima = [f"min_{n}" for n in range(len(_permutations(similarity)))]
+    lanes = [
+        f"shiftleft({value} & {2**_LANE_BITS - 1}, {n % _LANES * _LANE_BITS})"
+        for n, value in enumerate(minima)
+    ]
+    words = [
+        f"{' | '.join(lanes[n : n + _LANES])} AS signature_{n // _LANES}"
+        for n in range(0, len(lanes), _LANES)
+    ]
+    rows = len(minima) // similarity.bands
+    buckets = [
+        f"xxhash64({band}, {', '.join(minima[band * rows : (band + 1) * rows])}) AS buckets_{band}"
+        for band in range(similarity.bands)
+    ]
+    return signed.selectExpr("node", "copies", "is_exact", *words, *buckets)
 
 
 def _signature_words(similarity: LineSimilarity) -> int:
@@ -289,15 +371,22 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     word = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word"
     words = [F.expr(f"bit_xor(bit) FILTER (WHERE word = {n})") for n in range(_PARITY_WORDS)]
     return (
-        texts.repartition("node")
-        .select("node", "copies", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
-        .select("node", "copies", F.explode_outer("shingles").alias("shingle"))
+        _distinct_shingles(texts, similarity)
         .selectExpr("node", "copies", word, "shiftleft(1L, int(shingle & 63)) AS bit")
         .groupBy("node", "copies")
         .agg(F.count("*").alias("size"), F.array(*map(F.zeroifnull, words)).alias("parities"))
     )
 
 
+def _distinct_shingles(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A row for each distinct `shingle` of a line, laid out to be grouped without a shuffle."""
+    return (
+        texts.repartition("node")
+        .select("node", "copies", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
+        .select("node", "copies", F.explode_outer("shingles").alias("shingle"))
+    )
+
+
 def _shingles(
     line: str, similarity: LineSimilarity, marked: Callable[[Column], Column] = lambda value: value
 ) -> Column:
